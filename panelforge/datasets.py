@@ -12,8 +12,9 @@ from panelforge.functions import cells
 # A row's place in its source; greater is later. It decides which of several versions is kept.
 ORDER = "ord"
 RECEIVED_AT = "received_at"
+SOURCE_LINE = "source_line"
 # Columns that describe the delivery of a row. They are carried along but are never data.
-BOOKKEEPING = (ORDER, RECEIVED_AT)
+BOOKKEEPING = (ORDER, RECEIVED_AT, SOURCE_LINE)
 
 CellReader = Callable[[str], Column]
 

@@ -37,6 +37,17 @@ def sample_std(name: str) -> Column:
     return F.expr(f"IF({all_equal}, 0D, stddev_samp({value}))")
 
 
+def correlation(first: str, second: str) -> Column:
+    """Aggregate: Pearson's correlation of two columns that are null in the same rows.
+
+    It is null if either is constant, where Spark's own would fail in ANSI mode or report noise.
+    """
+    a, b = quoted(first), quoted(second)
+    both_vary = f"min({a}) < max({a}) AND min({b}) < max({b})"
+    ratio = f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))"
+    return finite_or_null(F.expr(f"IF({both_vary}, {ratio}, NULL)"))
+
+
 def count_positive(name: str, above: float = 0.0) -> Column:
     """Aggregate: how many values lie strictly above zero; nulls do not."""
     return F.count_if(F.col(quoted(name)) > above)

@@ -3,7 +3,7 @@
 from panelforge.plans.extracts import loading
 from panelforge.plans.factors import layouts, regimes, series, structure
 from panelforge.plans.features import merges, panel
-from panelforge.plans.forecasts import classification, returns, windows
+from panelforge.plans.forecasts import classification, evaluation, returns, windows
 from panelforge.plans.fundamentals import profiles
 from panelforge.plans.preparation import steps, tables
 from panelforge.plans.quality import cells, rows, sizes
@@ -31,6 +31,7 @@ _JOBS = (
     steps.min_history,
     steps.missing_share,
     steps.drop_sparse_columns,
+    steps.parquet_sink,
     steps.panel_summary,
     loading.check_extract_files,
     loading.load_stock_extracts,
@@ -85,8 +86,10 @@ _JOBS = (
     checks.signal_long_short_returns,
     checks.signal_monthly_regressions,
     classification.rolling_classifier_predictions,
-    classification.confidence_threshold_metrics,
     classification.feature_importance,
+    evaluation.confidence_threshold_metrics,
+    evaluation.classifier_yearly_auc,
+    evaluation.prediction_portfolio_returns,
     returns.rolling_return_regression,
     returns.select_model_penalty,
     windows.rolling_train_windows,

@@ -47,8 +47,8 @@ class RollingClassifier:
             for expression in (f"nvl({name}, 0D) AS {name}", f"double({name} IS NULL) AS no_{name}")
         ]
         filled = self._encode(rows).selectExpr("month", *pairs, "double(beats_market) AS label")
-        split = 1 + 2 * len(self.market_wide)
-        return MonthlyMoments.of(filled, filled.columns[split:], filled.columns[1:split])
+        coarse = [*self.market_wide, *(f"no_{name}" for name in self.features)]
+        return MonthlyMoments.of(filled, filled.columns[1:], coarse)
 
     def fit(self, history: MonthlyMoments, year: int) -> tuple:
         """The model for ``year``, from the months before its January, as a row of the schema."""

@@ -61,27 +61,31 @@ class MonthlyMoments:
     """The moments of each month that has rows, by month number."""
 
     width: int
-    by_month: Mapping[int, Sequence[Moments]]
+    by_month: Mapping[int, Moments]
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, columns: Sequence[str], market_wide: Sequence[str] = ()
-    ) -> MonthlyMoments:
-        """Summarise the non-null columns ``[*market_wide, *columns]`` of rows with a ``month``.
+    def of(cls, rows: DataFrame, columns: Sequence[str], coarse: Sequence[str] = ()) -> MonthlyMoments:
+        """Summarise the non-null ``columns`` of rows that have a ``month``.
 
-        A ``market_wide`` column has one value per month, so no products are computed for it.
+        Those in ``coarse`` take only one or two values per month, as market-wide features and flags
+        do. Grouping by them is far cheaper than multiplying them out row by row.
         """
-        by_month: dict[int, list[Moments]] = {}
-        for row in moments(rows, ["month", *market_wide], columns).collect():
-            mean = np.array([*(row[name] for name in market_wide), *row["mean"]], dtype=float)
-            scatter = np.pad(np.array(row["scatter"], dtype=float), (len(market_wide), 0))
-            by_month.setdefault(row["month"], []).append(Moments(row["n"], mean, scatter))
-        return cls(len(market_wide) + len(columns), by_month)
+        fine = [name for name in columns if name not in coarse]
+        order = [[*fine, *coarse].index(name) for name in columns]
+        parts: dict[int, list[Moments]] = {}
+        for group in moments(rows, ["month", *coarse], fine).toArrow().to_pylist():
+            mean = np.array([*group["mean"], *(group[name] for name in coarse)], dtype=float)
+            scatter = np.zeros((len(columns), len(columns)))
+            scatter[: len(fine), : len(fine)] = group["scatter"]
+            part = Moments(group["n"], mean[order], scatter[np.ix_(order, order)])
+            parts.setdefault(group["month"], []).append(part)
+        width = len(columns)
+        return cls(width, {month: Moments.pool(parts[month], width) for month in sorted(parts)})
 
     def span(self, first: int, length: int) -> Moments:
         """The moments of ``length`` months from month number ``first`` on."""
-        months = range(first, first + length)
-        return Moments.pool([part for m in months for part in self.by_month.get(m, ())], self.width)
+        months = [month for month in range(first, first + length) if month in self.by_month]
+        return Moments.pool([self.by_month[month] for month in months], self.width)
 
     def before(self, month: int, length: int) -> Moments:
         """The moments of the ``length`` months just before ``month``."""

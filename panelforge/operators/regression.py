@@ -2,39 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.functions.quoting import quoted
+from panelforge.operators.sparsity import feature_array
 
 # An input is redundant if the others leave less than this share of its variance unexplained.
 COLLINEARITY = 1e-12
 
 
-def moments(rows: DataFrame, groups: Sequence[str | Column], columns: Sequence[str]) -> DataFrame:
+def moments(rows: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group: ``n``, the array ``mean`` and the matrix ``scatter`` of non-null ``columns``.
 
     The scatter holds sums of products of deviations from the mean. They are accumulated about
     running means, so large offsets cost no precision, and are exactly 0 for a constant column.
+    Each line of the matrix is aggregated as a row, which keeps the generated code small.
     """
     names = [quoted(name) for name in columns]
-
-    def per_column(template: str) -> str:
-        return f"array({', '.join(template.format(name) for name in names)})"
-
-    def covariances(name: str) -> str:
-        pairs = (sorted([name, other]) for other in names)
-        return f"array({', '.join(f'covar_pop({a}, {b})' for a, b in pairs)})"
-
-    summary = rows.groupBy(*groups).agg(
-        F.count("*").alias("n"),
-        F.expr(per_column("IF(min({0}) = max({0}), min({0}), avg({0}))")).alias("mean"),
-        F.expr(per_column("min({0}) < max({0})")).alias("varies"),
-        F.expr(f"array({', '.join(map(covariances, names))})").alias("covariance"),
-    )
-    scatter = """transform(covariance, (line, i) -> transform(line, (cell, j) ->
-        IF(varies[i] AND varies[j], cell * n, 0D)))"""
-    return summary.withColumn("scatter", F.expr(scatter)).drop("varies", "covariance")
+    cells = rows.select(*groups, *names, F.posexplode(feature_array(columns)).alias("_i", "_x"))
+    line = f"""struct(
+        _i, count(*) AS n, IF(min(_x) = max(_x), min(_x), avg(_x)) AS mean,
+        min(_x) < max(_x) AS varies,
+        array({", ".join(f"covar_pop(_x, {name})" for name in names)}) AS covariances)"""
+    lines = cells.groupBy(*groups, "_i").agg(F.expr(line).alias("line"))
+    matrices = lines.groupBy(*groups).agg(F.sort_array(F.collect_list("line")).alias("lines"))
+    scatter = """transform(lines, line -> transform(line.covariances, (covariance, j) ->
+        IF(line.varies AND lines[j].varies, covariance * line.n, 0D)))"""
+    return matrices.selectExpr(*groups, "lines[0].n AS n", "lines.mean", f"{scatter} AS scatter")
 
 
 def least_squares(

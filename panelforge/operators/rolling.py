@@ -40,15 +40,20 @@ class Trailing:
 def with_rolling_stats(
     rows: DataFrame, value: str, series: Sequence[str], period: str, windows: Windows
 ) -> DataFrame:
-    """Add ``mean_3m``, ``mean_12m``, ``volatility_12m`` and ``sharpe_12m``, named by length."""
+    """Add all of :func:`rolling_stat_names` in one pass; Spark skips those that go unused."""
     short = Trailing(value, series, period, windows.short)
     long = Trailing(value, series, period, windows.long)
-    short_mean, long_mean, volatility, sharpe = rolling_stat_names(windows)
-    moments = {short_mean: short.mean(), long_mean: long.mean(), volatility: long.std()}
-    return rows.withColumns(moments).withColumn(sharpe, sharpe_ratio(long_mean, volatility))
+    short_mean, long_mean, compound, volatility, sharpe = rolling_stat_names(windows)
+    stats = {
+        short_mean: short.mean(),
+        long_mean: long.mean(),
+        compound: long.compound_return(),
+        volatility: long.std(),
+    }
+    return rows.withColumns(stats).withColumn(sharpe, sharpe_ratio(long_mean, volatility))
 
 
 def rolling_stat_names(windows: Windows) -> list[str]:
-    """The columns that :func:`with_rolling_stats` adds."""
-    short, long = windows.short, windows.long
-    return [f"mean_{short}m", f"mean_{long}m", f"volatility_{long}m", f"sharpe_{long}m"]
+    """The short and long mean, and the long compound return, volatility and Sharpe ratio."""
+    long_stats = ("mean", "compound_return", "volatility", "sharpe")
+    return [f"mean_{windows.short}m", *(f"{stat}_{windows.long}m" for stat in long_stats)]

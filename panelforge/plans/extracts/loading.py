@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.datasets import FACTORS, FUNDAMENTALS, ORDER, STOCKS, Dataset
+from panelforge.datasets import FACTORS, FUNDAMENTALS, ORDER, SOURCE_LINE, STOCKS, Dataset
 from panelforge.functions.quoting import quoted
 from panelforge.operators.cleaning import convert_cells, is_valid, keep_latest
 from panelforge.operators.sparsity import measure_coverage, melt
@@ -79,7 +79,7 @@ def load_fundamentals_extracts(
     identifiers, features = FUNDAMENTALS.field_names, FUNDAMENTALS.features(load.column_names())
     valid = load.valid_lines([*identifiers, *features])
     kept = measure_coverage(valid, features).kept(settings.max_missing_share)
-    wide = load.save(valid.selectExpr(ORDER, *map(quoted, [*identifiers, *kept])))
+    wide = load.save(valid.selectExpr(SOURCE_LINE, *map(quoted, [*identifiers, *kept])))
     return melt(wide, [*identifiers, "file_id"], kept).select(
         "cusip", "date", "feature", "feature_value", "ticker", "company_name", "gvkey", "file_id"
     )
@@ -112,9 +112,12 @@ class Load:
         """Set the malformed lines aside, and save the last of the ``valid`` lines of each key."""
         malformed = split_lines(self._lines, self._layouts).where("malformed")
         self._save(malformed.select("file_id", ORDER, "line_text"), "malformed_lines")
-        columns = [quoted(name) for name in valid.columns if name != ORDER]
-        latest = keep_latest(valid, self._dataset.keys)
-        return self._save(latest.selectExpr(*columns, f"{ORDER}.*"), "rows")
+        columns = [quoted(name) for name in valid.columns if name != SOURCE_LINE]
+        latest = keep_latest(valid, self._dataset.keys, [SOURCE_LINE])
+        # A download may have a feature that is itself called ``ord``.
+        line_number = f"line_{ORDER}" if ORDER in valid.columns else ORDER
+        source = f"{SOURCE_LINE}.file_id", f"{SOURCE_LINE}.{ORDER} AS {line_number}"
+        return self._save(latest.selectExpr(*columns, *source), "rows")
 
     def _admit(self, layouts: DataFrame) -> DataFrame:
         """Record the verdict on every file and return the layouts of the usable ones."""

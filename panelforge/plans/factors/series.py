@@ -1,6 +1,6 @@
 """Statistics of each factor's own series of returns."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.statistics import positive_share, sample_std, sharpe_ratio
@@ -60,7 +60,9 @@ def rolling_stats(returns: DataFrame, calendar: DataFrame, windows: Windows) ->
     """Clean factor returns with their rolling statistics over the dates of ``calendar``."""
     numbered = join_calendar(returns, calendar)
     stats = with_rolling_stats(numbered, "return", ["factor_name"], "date_number", windows)
-    return stats.select("factor_name", "date", "return", *rolling_stat_names(windows))
+    # A long-short return is earned on no capital, so it is not compounded.
+    names = [name for name in rolling_stat_names(windows) if not name.startswith("compound")]
+    return stats.select("factor_name", "date", "return", *names)
 
 
 def performance(returns: DataFrame, series: str = "factor_name") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Out-of-sample probabilities that a stock beats the market, and what they are worth."""
+"""Out-of-sample probabilities that a stock beats the market, and what drives them."""
 
 import json
 import logging
@@ -22,47 +22,23 @@ log = logging.getLogger(__name__)
 
 PREDICTION_SCHEMA = (
     "stock_id long, month_end date, train_end date, n_train long, beats_market int, "
-    "probability double, predicted int, test_year int"
+    "probability double, predicted int, next_return double, test_year int"
 )
+YEARS_PER_STEP = 10
 
 # Typical sizes of a monthly return, a yearly return, a volatility, profitability and leverage.
 _STOCK_SCALES = (0.3, 1.0, 0.3, 0.1, 1.0)
 
 
 def rolling_classifier_predictions(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    years_per_step: int = 10,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Save, for every test row, the probability that the stock beats the market next month.
 
-    Each calendar year has a model trained on the window before it. Years are finished
-    ``years_per_step`` at a time, and a rerun on the same inputs trains only those still lacking.
+    Each calendar year has a model of its own, trained on the window before its January.
     """
-    inputs = Inputs(spark, data_dir, settings)
-    origin = json.dumps([inputs.fingerprint(*DATASETS), asdict(settings)], default=str)
-    path = output_path(spark, output_dir, "predictions")
-    table = ResumableTable(spark, path, PREDICTION_SCHEMA, "test_year", origin)
-    if not table.is_complete:
-        classifier, rows, history = _training_data(inputs)
-        pending = [year for year in _test_years(history, settings) if year not in table.finished]
-        for years in batched(pending, years_per_step):
-            log.info("Training the models of %s", years)
-            models = [classifier.fit(history, year) for year in years]
-            in_step = F.col("month").between(years[0] * 12, years[-1] * 12 + 11)
-            table.add(predict(classifier, rows.where(F.col("is_test") & in_step), models), years)
-        table.complete()
-    return table.read().drop("test_year")
-
-
-def confidence_threshold_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Per test year and confidence threshold: how many saved predictions remain, and how good they are."""
-    predictions = rolling_classifier_predictions(spark, data_dir, output_dir, settings)
-    return threshold_metrics(predictions, settings.confidence_thresholds)
+    predictions = saved_predictions(Inputs(spark, data_dir, settings), output_dir)
+    return predictions.drop("next_return", "test_year")
 
 
 def feature_importance(
@@ -96,6 +72,27 @@ def feature_importance(
     )
 
 
+def saved_predictions(inputs: Inputs, output_dir: str | None) -> DataFrame:
+    """The table of predictions, after training whichever years it still lacks.
+
+    Years are finished a few at a time and survive a stop. Other inputs or settings start afresh.
+    """
+    settings = inputs.settings
+    origin = json.dumps([inputs.fingerprint(*DATASETS), asdict(settings)], default=str)
+    path = output_path(inputs.spark, output_dir, "predictions")
+    table = ResumableTable(inputs.spark, path, PREDICTION_SCHEMA, "test_year", origin)
+    if not table.is_complete:
+        classifier, rows, history = _training_data(inputs)
+        pending = [year for year in _test_years(history, settings) if year not in table.finished]
+        for years in batched(pending, YEARS_PER_STEP):
+            log.info("Training the models of %s", years)
+            models = [classifier.fit(history, year) for year in years]
+            in_step = F.col("month").between(years[0] * 12, years[-1] * 12 + 11)
+            table.add(predict(classifier, rows.where(F.col("is_test") & in_step), models), years)
+        table.complete()
+    return table.read()
+
+
 def classifier_for(settings: Settings) -> RollingClassifier:
     """The classifier over all features of the modelling table."""
     groups = feature_groups(settings.windows)
@@ -114,33 +111,14 @@ def predict(classifier: RollingClassifier, rows: DataFrame, models: list[tuple])
         "beats_market",
         "probability",
         "int(probability >= 0.5) AS predicted",
+        "next_return",
         "test_year",
     )
 
 
-def threshold_metrics(predictions: DataFrame, thresholds: tuple[float, ...]) -> DataFrame:
-    """Accuracy and Brier score of the predictions whose likelier class reaches each threshold."""
-    confidence = F.greatest("probability", 1 - F.col("probability"))
-    hit = (F.col("predicted") == F.col("beats_market")).cast("double")
-    squared_error = (F.col("probability") - F.col("beats_market")) ** 2
-    metrics = [
-        F.struct(
-            F.lit(round(threshold * 100)).alias("threshold_pct"),
-            F.count("*").alias("n_rows"),
-            F.avg("beats_market").alias("base_rate"),
-            F.count_if(confidence >= threshold).alias("n_confident"),
-            F.avg(F.when(confidence >= threshold, hit)).alias("accuracy"),
-            F.avg(F.when(confidence >= threshold, squared_error)).alias("brier_score"),
-        )
-        for threshold in thresholds
-    ]
-    years = predictions.groupBy(F.year("month_end").alias("test_year"))
-    return years.agg(F.array(*metrics).alias("metrics")).select("test_year", F.inline("metrics"))
-
-
 def _training_data(inputs: Inputs) -> tuple[RollingClassifier, DataFrame, MonthlyMoments]:
     classifier = classifier_for(inputs.settings)
-    rows = materialize(model_rows(inputs, classifier.features).drop("next_return"), "model-rows")
+    rows = materialize(model_rows(inputs, classifier.features), "model-rows")
     return classifier, rows, classifier.summarize(rows)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.datasets import FUNDAMENTALS
-from panelforge.functions.statistics import approx_percentiles, finite_or_null, sample_std
+from panelforge.functions.statistics import approx_percentiles, correlation, sample_std
 from panelforge.operators.sparsity import feature_array, melt, missing_shares, name_at
 from panelforge.plans.inputs import Inputs
 from panelforge.settings import DEFAULTS, Settings
@@ -77,11 +77,8 @@ def pairwise_correlations(rows: DataFrame, features: list[str]) -> DataFrame:
     )
     pairs = firsts.selectExpr("i", "a", "posexplode(slice(cells, i + 2, size(cells))) AS (k, b)")
     shared = pairs.selectExpr("i", "i + 1 + k AS j", "nvl2(b, a, NULL) AS a", "nvl2(a, b, NULL) AS b")
-    both_vary = F.expr("min(a) < max(a) AND min(b) < max(b)")
-    correlation = F.expr("try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))")
     summary = shared.groupBy("i", "j").agg(
-        F.count("a").alias("n_pairs"),
-        F.when(both_vary, finite_or_null(correlation)).alias("correlation"),
+        F.count("a").alias("n_pairs"), correlation("a", "b").alias("correlation")
     )
     return summary.select(
         name_at(features, "i").alias("feature_a"),

@@ -14,6 +14,8 @@ from panelforge.operators.sparsity import missing_shares
 from panelforge.plans.inputs import Inputs, per_dataset
 from panelforge.plans.preparation.tables import FUNDAMENTALS_TABLE, REGIME_TABLE, STOCK_PANEL
 from panelforge.settings import DEFAULTS, Settings
+from panelforge.sources.parquet import save_table
+from panelforge.sources.scratch import output_path
 
 
 def resolve_headers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -104,6 +106,14 @@ def drop_sparse_columns(
     return Inputs(spark, data_dir, settings).fundamentals()
 
 
+def parquet_sink(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Save every typed stock row, sorted by key, so that all versions of a key are quick to find."""
+    typed = Inputs(spark, data_dir, settings).typed(STOCKS).orderBy(*STOCKS.keys, ORDER)
+    return save_table(typed, output_path(spark, output_dir, "typed_stock_rows"))
+
+
 def panel_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A dry run: rows, entities, date range and features of the three tables, saving nothing."""
     inputs = Inputs(spark, data_dir, settings)

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.functions.statistics import without_noise
+from panelforge.functions.statistics import correlation, without_noise
 from panelforge.operators.ranking import Ranker
 from panelforge.operators.regression import least_squares
 from panelforge.operators.sparsity import feature_array, name_at
@@ -59,11 +59,9 @@ def signal_monthly_regressions(
 
 def rank_correlations(rows: DataFrame, ranker: Ranker, first: str, second: str) -> DataFrame:
     """Spearman's correlation of two non-null columns per group; null if either is constant."""
-    ranked = ranker.with_average_rank(ranker.with_average_rank(rows, first, "x"), second, "y")
-    correlation = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
+    ranked = ranker.with_average_rank(ranker.with_average_rank(rows, first, "_x"), second, "_y")
     groups = ranked.groupBy(*ranker.groups).agg(
-        F.count("*").alias("n_stocks"),
-        F.expr(f"IF(min(x) < max(x) AND min(y) < max(y), {correlation}, NULL) AS rank_correlation"),
+        F.count("*").alias("n_stocks"), correlation("_x", "_y").alias("rank_correlation")
     )
     return groups.withColumn("rank_correlation", without_noise("rank_correlation"))
 

@@ -10,7 +10,7 @@ from panelforge.functions.cells import to_number
 from panelforge.functions.months import month_number
 from panelforge.functions.statistics import without_noise
 from panelforge.operators.headers import match_key
-from panelforge.operators.rolling import Trailing, rolling_stat_names, with_rolling_stats
+from panelforge.operators.rolling import rolling_stat_names, with_rolling_stats
 from panelforge.plans.inputs import Inputs
 from panelforge.settings import DEFAULTS, Settings, Windows
 
@@ -42,7 +42,7 @@ def stock_rolling_features(
     """Each stock's trailing mean and compound return, volatility and Sharpe ratio per month."""
     monthly = by_month(Inputs(spark, data_dir, settings).stock_panel())
     features = with_trailing_returns(monthly, settings.windows)
-    return features.select("stock_id", "month_end", *trailing_return_names(settings.windows))
+    return features.select("stock_id", "month_end", *rolling_stat_names(settings.windows))
 
 
 def next_month_targets(
@@ -99,18 +99,10 @@ def is_investable(settings: Settings) -> Column:
     return investable & (F.col("market_cap") >= settings.min_market_cap)
 
 
-def trailing_return_names(windows: Windows) -> list[str]:
-    """The columns that :func:`with_trailing_returns` adds."""
-    short_mean, long_mean, volatility, sharpe = rolling_stat_names(windows)
-    return [short_mean, long_mean, f"compound_return_{windows.long}m", volatility, sharpe]
-
-
 def with_trailing_returns(monthly: DataFrame, windows: Windows) -> DataFrame:
     """Add rolling statistics over calendar months, null unless the stock has a row in each."""
-    compound = Trailing("stock_return", ["stock_id"], "month", windows.long).compound_return()
     stats = with_rolling_stats(monthly, "stock_return", ["stock_id"], "month", windows)
-    stats = stats.withColumn(f"compound_return_{windows.long}m", compound)
-    return stats.withColumns({name: without_noise(name) for name in trailing_return_names(windows)})
+    return stats.withColumns({name: without_noise(name) for name in rolling_stat_names(windows)})
 
 
 def with_targets(monthly: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelforge.datasets import FUNDAMENTALS, STOCKS
-from panelforge.operators.cleaning import unique_rows, valid_rows, keep_latest
+from panelforge.operators.cleaning import unique_rows
 from panelforge.operators.headers import with_absent_as_null
 from panelforge.operators.recipes import identifiers_then
 from panelforge.plans.inputs import Inputs
@@ -66,18 +66,14 @@ def stock_panel_changes(
 def panel_changes(raw: DataFrame, delivery: DataFrame, min_history: int) -> DataFrame:
     """One row per key that is a ``new_stock``, a ``new_date`` or ``revised`` in a number.
 
-    Only stocks that the delivery names can change, so no others are de-duplicated or compared.
+    Both versions of a key, and both lengths of a stock's history, meet in one shuffle by stock.
     """
 
     def numbers(rows: DataFrame, side: str) -> DataFrame:
-        complete = with_absent_as_null(rows, _COMPARED, "double")
+        complete = with_absent_as_null(unique_rows(rows, STOCKS), _COMPARED, "double")
         return complete.select(*STOCKS.keys, F.struct(*_COMPARED).alias(side))
 
-    named = valid_rows(delivery, STOCKS).select("stock_id").distinct()
-    before = keep_latest(valid_rows(raw, STOCKS).join(named, "stock_id", "left_semi"), STOCKS.keys)
-    both = numbers(before, "old").unionByName(
-        numbers(unique_rows(delivery, STOCKS), "update"), allowMissingColumns=True
-    )
+    both = numbers(raw, "old").unionByName(numbers(delivery, "update"), allowMissingColumns=True)
     keys = both.repartition("stock_id").groupBy(*STOCKS.keys).agg(
         F.max("old").alias("old"), F.coalesce(F.max("update"), F.max("old")).alias("new")
     )

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelforge.datasets import DATASETS, ORDER, Dataset
+from panelforge.datasets import DATASETS, ORDER, SOURCE_LINE, Dataset
 from panelforge.functions.cells import WHITE_SPACE
 from panelforge.functions.csv_records import header_content, record_content, split_record
 from panelforge.functions.quoting import literal
@@ -58,12 +58,12 @@ def split_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 def read_cells(lines: DataFrame, layouts: DataFrame, names: Sequence[str]) -> DataFrame:
     """The text of the columns ``names`` in every sound line, null where a file or line lacks it.
 
-    ``ord`` becomes the pair of ``file_id`` and the line's ``ord``, so a later download is later.
+    ``source_line`` is the pair of ``file_id`` and the line's ``ord``, and is greater for later lines.
     """
     places = f"transform({_texts(names)}, name -> int(array_position(columns, name)) - 1)"
     sound = split_lines(lines, layouts.withColumn("places", F.expr(places))).where("NOT malformed")
     cells = [f"get(fields, places[{index}])" for index in range(len(names))]
-    return sound.selectExpr(f"struct(file_id, {ORDER})", *cells).toDF(ORDER, *names)
+    return sound.selectExpr(f"struct(file_id, {ORDER})", *cells).toDF(SOURCE_LINE, *names)
 
 
 def _resolved_names(dataset: Dataset) -> str:

@@ -1,0 +1 @@
+"""Tests of the library. All rows that they build are made up."""

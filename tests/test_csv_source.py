@@ -1,0 +1,74 @@
+"""Reading headed CSV files as text, in file order."""
+
+import gzip
+
+import pytest
+
+from panelforge import FACTORS
+from panelforge.operators import recipes
+from panelforge.operators.headers import HeaderError, with_clean_headers
+from panelforge.sources.raw import locate, read_csv
+from tests.building import rows_of
+
+
+def in_order(table):
+    return [tuple(row) for row in table.orderBy("ord").drop("ord").collect()]
+
+
+def test_quotes_padding_zeros_and_odd_file_names_survive(spark, tmp_path):
+    path = tmp_path / "[home]_{all} factors.csv"
+    text = 'code, Name ,eps.px\r\n007,"Beta ""B"", Inc", 1 \r\n\r\n008,back\\slash\r\n'
+    path.write_text(text, encoding="utf-8-sig", newline="")
+    table = read_csv(spark, str(path))
+    assert table.columns == ["code", " Name ", "eps.px", "ord"]
+    assert in_order(table) == [("007", 'Beta "B", Inc', " 1 "), ("008", "back\\slash", None)]
+
+
+@pytest.mark.parametrize("split_bytes", [700, 10**6])
+def test_order_is_that_of_the_files_at_any_split_size(spark, configure, tmp_path, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    configure("spark.sql.files.openCostInBytes", 1)
+    for name, numbers in {"a.csv": range(100), "b.csv": range(100, 2000)}.items():
+        (tmp_path / name).write_text("n\n" + "".join(f"{n}\n" for n in numbers))
+    assert in_order(read_csv(spark, str(tmp_path))) == [(str(n),) for n in range(2000)]
+
+
+def test_the_last_line_of_a_key_wins_in_a_compressed_file(spark, tmp_path):
+    text = "name,date,ret\n" + "".join(f"a,2020-01-31,{n}\n" for n in (3, 9, 5))
+    (tmp_path / "factor_monthly.csv.gz").write_bytes(gzip.compress(text.encode()))
+    table = read_csv(spark, locate(spark, str(tmp_path), "factor_monthly"))
+    assert rows_of(recipes.factor_returns(table), "return") == [(5.0,)]
+
+
+def test_a_files_own_numbering_is_used(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("ord,n\n10,late\n9,early\n")
+    assert in_order(read_csv(spark, str(tmp_path / "a.csv"))) == [("early",), ("late",)]
+
+
+def test_line_breaks_in_quotes_on_request(spark, tmp_path):
+    (tmp_path / "[a].csv").write_text('a,b\n"one\ntwo",3\n')
+    assert in_order(read_csv(spark, str(tmp_path / "[a].csv"), multiLine=True)) == [("one\ntwo", "3")]
+
+
+def test_a_repeated_header_is_a_collision_and_not_renamed(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("name,date,ret,ret\na,2020-01-31,1,2\n")
+    with pytest.raises(HeaderError, match="colliding"):
+        with_clean_headers(read_csv(spark, str(tmp_path / "a.csv")), FACTORS)
+
+
+def test_an_empty_file_lacks_its_required_columns(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("")
+    with pytest.raises(HeaderError, match="missing"):
+        with_clean_headers(read_csv(spark, str(tmp_path / "a.csv")), FACTORS)
+
+
+def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+    (tmp_path / "b.csv").write_text("y,x\n2,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
+def test_an_absent_table_is_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="stock_monthly"):
+        locate(spark, str(tmp_path), "stock_monthly")
