@@ -36,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         spark = SparkSession.builder.appName(f"panelforge {options.job}").getOrCreate()
     try:
         run_job(spark, options.job, options.input, options.output, settings).show(options.show)
-    except (HeaderError, FileNotFoundError) as error:
+    except (HeaderError, FileExistsError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column
 
@@ -12,9 +13,8 @@ from panelforge.functions import cells
 # A row's place in its source; greater is later. It decides which of several versions is kept.
 ORDER = "ord"
 RECEIVED_AT = "received_at"
-SOURCE_LINE = "source_line"
 # Columns that describe the delivery of a row. They are carried along but are never data.
-BOOKKEEPING = (ORDER, RECEIVED_AT, SOURCE_LINE)
+BOOKKEEPING = (ORDER, RECEIVED_AT)
 
 CellReader = Callable[[str], Column]
 
@@ -30,7 +30,7 @@ class Field:
 
 @dataclass(frozen=True)
 class Dataset:
-    """A kind of raw file, keyed by ``entity`` and ``date``: a main ``table`` and its later ``feed``.
+    """A main ``table`` and its later ``feed`` of raw rows, keyed by ``entity`` and ``date``.
 
     A row is valid if it has both keys and, where the dataset has a ``return_column``, a return
     strictly above any ``return_floor``. With ``has_features``, unknown columns are numeric
@@ -45,6 +45,7 @@ class Dataset:
     return_column: str | None = None
     return_floor: float | None = None
     has_features: bool = False
+    missing_tokens: tuple[str, ...] = cells.MISSING_TOKENS
 
     @property
     def keys(self) -> list[str]:
@@ -70,7 +71,12 @@ class Dataset:
     def reader(self, name: str) -> CellReader:
         """How the cells of the resolved column ``name`` are converted."""
         unknown = cells.to_number if self.has_features else cells.to_text
-        return next((field.read for field in self.fields if field.name == name), unknown)
+        read = next((field.read for field in self.fields if field.name == name), unknown)
+        return partial(read, missing=self.missing_tokens) if read in cells.TEXT_READERS else read
+
+    def extended(self, *fields: Field) -> Dataset:
+        """A variant that knows more columns, and so can name and type them."""
+        return replace(self, fields=(*self.fields, *fields))
 
     def reading(self, **readers: CellReader) -> Dataset:
         """A variant that converts some fields differently, such as ``siccd=cells.to_number``."""

@@ -57,6 +57,10 @@ def to_identifier(name: str, missing: Sequence[str] = MISSING_TOKENS) -> Column:
     return F.when(~F.lower(text).isin("", "nan"), text)
 
 
+# The readers whose result depends on the missing tokens.
+TEXT_READERS = (to_text, to_trimmed_text, to_identifier)
+
+
 def trimmed_or_null(name: str) -> Column:
     """Text without surrounding white space, or null if nothing else is left."""
     return F.expr(f"nullif({_trimmed_sql(_cell(name))}, '')")
@@ -79,7 +83,7 @@ def to_integer(name: str) -> Column:
     """A number truncated toward zero, or null if that does not fit in 64 bits."""
     cell = _cell(name)
     # The cast clips 2 ** 63 to the largest long, which no double in range truncates to.
-    truncated = f"nullif(try_cast({_number_sql(name)} AS BIGINT), {2**63 - 1})"
+    truncated = f"nullif(try_cast({_decimal_sql(name)} AS BIGINT), {2**63 - 1})"
     return F.expr(f"IF({cell} RLIKE {_PLAIN_INTEGER}, try_cast({cell} AS BIGINT), {truncated})")
 
 
@@ -119,12 +123,19 @@ def _text_sql(name: str, missing: Sequence[str]) -> str:
     return f"IF({cell} IN ({', '.join(map(literal, missing))}), NULL, {cell})"
 
 
-def _number_sql(name: str) -> str:
+def _decimal_sql(name: str) -> str:
+    """The cell as a double if it is written as a decimal; one that overflows is infinite."""
     cell = _cell(name)
     padded_decimal = literal(rf"^{_PADDING}{_DECIMAL}{_PADDING}\z")
-    value = f"try_cast(regexp_extract({cell}, {literal(_DECIMAL)}, 0) AS DOUBLE)"
-    return f"""CASE WHEN {cell} RLIKE {_PLAIN_DECIMAL} THEN try_cast({cell} AS DOUBLE)
-        WHEN {cell} RLIKE {padded_decimal} AND abs({value}) < double('inf') THEN {value} END"""
+    return f"""try_cast(CASE WHEN {cell} RLIKE {_PLAIN_DECIMAL} THEN {cell}
+        WHEN {cell} RLIKE {padded_decimal} THEN {_trimmed_sql(cell)} END AS DOUBLE)"""
+
+
+def _number_sql(name: str) -> str:
+    # Infinity times zero is NaN. Unlike a CASE, this lets Spark evaluate the value once, in a
+    # method of its own, which keeps the code for a wide file small enough for the JIT compiler.
+    value = _decimal_sql(name)
+    return f"nanvl({value} + {value} * 0, NULL)"
 
 
 def _date_sql(name: str, formats: Sequence[str]) -> str:

@@ -19,6 +19,8 @@ MODEL_SCHEMA = f"test_year int, n_train long, {linear.PARAMETER_SCHEMA}"
 # A market-wide feature is seen once per month, not once per stock, so it is shrunk much harder.
 _STOCK_PENALTY = 0.01
 _MARKET_PENALTY = 5.0
+# A feature of this size has overflowed on its way here, and counts as missing.
+_OVERFLOW = 1e100
 
 
 @dataclass(frozen=True)
@@ -53,9 +55,8 @@ class RollingClassifier:
     def fit(self, history: MonthlyMoments, year: int) -> tuple:
         """The model for ``year``, from the months before its January, as a row of the schema."""
         train = history.before(year * 12, self.window_months).mean_imputed()
-        penalties = [
-            _STOCK_PENALTY if name in self.stock_scales else _MARKET_PENALTY for name in self.features
-        ]
+        penalties = [_MARKET_PENALTY] * len(self.market_wide)
+        penalties += [_STOCK_PENALTY] * len(self.stock_scales)
         return year, train.n, *linear.fit_discriminant(train, penalties).parameters()
 
     def with_models(self, rows: DataFrame, models: Iterable[Sequence]) -> DataFrame:
@@ -73,8 +74,9 @@ class RollingClassifier:
         return dict(zip(self.features, linear.terms(self.features)))
 
     def _encode(self, rows: DataFrame) -> DataFrame:
-        encoded = {name: f"double({name})" for name in self.market_wide}
-        encoded |= {name: f"{name} / ({scale} + abs({name}))" for name, scale in self.stock_scales.items()}
-        return rows.withColumns(
-            {name: F.expr(f"IF(abs({name}) < 1e100, {sql}, NULL)") for name, sql in encoded.items()}
-        )
+        def encoded(name: str) -> Column:
+            scale = self.stock_scales.get(name)
+            value = f"{name} / ({scale} + abs({name}))" if scale else f"double({name})"
+            return F.expr(f"IF(abs({name}) < {_OVERFLOW}, {value}, NULL)")
+
+        return rows.withColumns({name: encoded(name) for name in self.features})

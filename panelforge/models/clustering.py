@@ -8,37 +8,31 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelforge.functions.statistics import vector_length
 from panelforge.sources.scratch import materialize
 
 _MAX_ITERATIONS = 100
 _ENTRIES_PER_TASK = 2_000_000
 
 
-def k_means(rows: DataFrame, k: int, seed: int, tolerance: float = 1e-4) -> DataFrame:
+def k_means(rows: DataFrame, key: str, k: int, seed: int) -> DataFrame:
     """Split rows by their array ``vector``, adding ``cluster`` and the ``distance`` to its mean.
 
     There are ``k`` non-empty clusters, or one per distinct vector if those are fewer. Spark ML
-    draws its first centres per partition, so the vectors are laid out by their content alone: the
-    same seed then gives the same clusters however the input is stored. The search ends when no
-    centre moves by more than ``tolerance``.
+    draws its first centres per partition, so the rows are laid out by their unique ``key`` alone:
+    the same seed then gives the same clusters however the input is stored.
     """
     rows = materialize(rows, "vectors")
     n_entries = rows.agg(F.sum(F.size("vector"))).first()[0]
     if not n_entries:
         return rows.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
-    content = F.xxhash64("vector")
-    points = rows.select("vector").repartition(math.ceil(n_entries / _ENTRIES_PER_TASK), content)
+    n_tasks = math.ceil(n_entries / _ENTRIES_PER_TASK)
+    point = array_to_vector("vector").alias("_point")
     estimator = KMeans(
-        featuresCol="_point",
-        predictionCol="cluster",
-        k=k,
-        seed=seed,
-        tol=tolerance,
-        maxIter=_MAX_ITERATIONS,
+        featuresCol="_point", predictionCol="cluster", k=k, seed=seed, maxIter=_MAX_ITERATIONS
     )
-    point = array_to_vector("vector").alias("_point")
-    model = estimator.fit(points.sortWithinPartitions(content).select(point))
+    model = estimator.fit(rows.repartition(n_tasks, key).sortWithinPartitions(key).select(point))
     return fill_empty_clusters(model.transform(rows.select("*", point)).drop("_point"), k)
 
 
@@ -57,13 +51,13 @@ def fill_empty_clusters(assigned: DataFrame, k: int) -> DataFrame:
         farthest = mixed.where("n_vectors > 1").agg(F.max("farthest")).first()[0]
         if farthest is None:
             return measured
-        moved = F.when(F.xxhash64("vector") == farthest["content"], unused[0])
-        assigned = measured.drop("distance").withColumn("cluster", moved.otherwise(F.col("cluster")))
+        is_farthest = F.xxhash64("vector") == farthest["content"]
+        cluster = F.when(is_farthest, unused[0]).otherwise(F.col("cluster"))
+        assigned = measured.drop("distance").withColumn("cluster", cluster)
 
 
 def _with_distance(assigned: DataFrame) -> DataFrame:
     mean = vector_to_array(Summarizer.mean(array_to_vector("vector"))).alias("_mean")
     at_most_k_means = F.broadcast(assigned.groupBy("cluster").agg(mean))
-    squares = "zip_with(vector, _mean, (x, m) -> (x - m) * (x - m))"
-    distance = F.expr(f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))")
+    distance = vector_length(F.zip_with("vector", "_mean", lambda entry, center: entry - center))
     return assigned.join(at_most_k_means, "cluster").withColumn("distance", distance).drop("_mean")

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from panelforge.sources.scratch import materialize
 
+# A square of this side takes 32 MB.
+MAX_GRAM_WIDTH = 2048
+
 _MIN_VARIANCE_SHARE = 1e-12
 _SIGN_TIE = 1e-9
 
@@ -23,27 +26,44 @@ class Component:
     variance_share: float
 
 
-def principal_components(rows: DataFrame, k: int) -> list[Component]:
-    """Up to ``k`` components, strongest first, of rows with a ``vector`` and its ``sum_of_squares``.
+def principal_components(
+    rows: DataFrame, width: int, k: int, max_gram_width: int = MAX_GRAM_WIDTH
+) -> list[Component]:
+    """Up to ``k`` components, strongest first, of rows with a ``vector`` of ``width`` entries.
 
-    Spark sums the rows' outer products in a tree, or iterates over the rows if they are very long,
-    so only the vectors' length limits the size. Negligible components are left out, and each is
-    signed so that its entry of greatest magnitude, the first if tied, is positive.
+    The number of rows is unlimited. Their outer products are summed in a tree, in a single pass;
+    if that square would be too large to hold, Spark iterates over the rows instead. Negligible
+    components are left out, and each is signed so that its largest entry is positive.
     """
-    rows = materialize(rows.select("vector", "sum_of_squares"), "matrix")
-    total, width = rows.agg(F.sum("sum_of_squares"), F.max(F.size("vector"))).first()
-    if not total or not np.isfinite(total):
+    if width == 0:
         return []
-    vectors = MLUtils.convertVectorColumnsFromML(rows.select(array_to_vector("vector").alias("row")))
-    svd = RowMatrix(vectors, numCols=width).computeSVD(min(k, width))
+    if width <= max_gram_width:
+        gram = _row_matrix(rows, width).computeGramianMatrix().toArray()
+        total = np.trace(gram)
+        if not 0 < total < np.inf:
+            return []
+        squares, directions = np.linalg.eigh(gram)
+    else:
+        rows = materialize(rows.select("vector"), "matrix")
+        total = rows.select(F.explode("vector")).agg(F.expr("nvl(sum(col * col), 0)")).first()[0]
+        if not 0 < total < np.inf:
+            return []
+        svd = _row_matrix(rows, width).computeSVD(min(k, width))
+        squares, directions = svd.s.toArray() ** 2, svd.V.toArray()
     return [
-        Component(_signed(direction), float(share))
-        for direction, share in zip(svd.V.toArray().T, svd.s.toArray() ** 2 / total)
-        if share >= _MIN_VARIANCE_SHARE
+        Component(_signed(directions[:, place]), float(squares[place] / total))
+        for place in np.argsort(-squares)[:k]
+        if squares[place] / total >= _MIN_VARIANCE_SHARE
     ]
 
 
+def _row_matrix(rows: DataFrame, width: int) -> RowMatrix:
+    vectors = rows.select(array_to_vector("vector").alias("vector"))
+    return RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), numCols=width)
+
+
 def _signed(direction: np.ndarray) -> np.ndarray:
+    """Of entries with the same magnitude the first decides."""
     magnitudes = np.abs(direction)
     leading = np.argmax(magnitudes >= magnitudes.max() - _SIGN_TIE)
     return direction * np.sign(direction[leading])

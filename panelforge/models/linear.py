@@ -64,7 +64,9 @@ class MonthlyMoments:
     by_month: Mapping[int, Moments]
 
     @classmethod
-    def of(cls, rows: DataFrame, columns: Sequence[str], coarse: Sequence[str] = ()) -> MonthlyMoments:
+    def of(
+        cls, rows: DataFrame, columns: Sequence[str], coarse: Sequence[str] = ()
+    ) -> MonthlyMoments:
         """Summarise the non-null ``columns`` of rows that have a ``month``.
 
         Those in ``coarse`` take only one or two values per month, as market-wide features and flags

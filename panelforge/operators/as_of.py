@@ -62,5 +62,5 @@ def _block(month: Column) -> Column:
 
     The remote past and the future are one block each, so a stray date cannot multiply the spans.
     """
-    clamped = F.least(F.greatest(month, F.lit(_FIRST_BLOCK_YEAR * 12)), F.lit(date.today().year * 12))
-    return F.floor(clamped / _BLOCK_MONTHS)
+    earliest, latest = F.lit(_FIRST_BLOCK_YEAR * 12), F.lit(date.today().year * 12)
+    return F.floor(F.least(F.greatest(month, earliest), latest) / _BLOCK_MONTHS)

@@ -24,11 +24,13 @@ def computed_once(columns: Sequence[Column]) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
-def convert_cells(rows: DataFrame, dataset: Dataset) -> DataFrame:
+def convert_cells(
+    rows: DataFrame, dataset: Dataset, untouched: Sequence[str] = BOOKKEEPING
+) -> DataFrame:
     """Convert the columns that ``rows`` has, under their clean names; none is added or moved."""
     names = rows.columns
     converted = {
-        name: F.col(name) if name in BOOKKEEPING else dataset.reader(name)(name).alias(name)
+        name: F.col(name) if name in untouched else dataset.reader(name)(name).alias(name)
         for name in names
     }
     required = computed_once([converted.pop(name) for name in dataset.required])

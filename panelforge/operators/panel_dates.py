@@ -51,7 +51,7 @@ def complete_grid(rows: DataFrame, calendar: DataFrame, series: str, value: str)
 
 
 def centered_vectors(rows: DataFrame, calendar: DataFrame, series: str, value: str) -> DataFrame:
-    """Per series: ``n_obs``, a ``vector`` over all panel dates and its ``sum_of_squares``.
+    """Per series, its number of values ``n_obs`` and a ``vector`` over all panel dates.
 
     An entry is the value minus the series' own mean, and 0 where it has none. A constant series
     gives exactly the zero vector. What is collected per series is calendar-bounded.
@@ -63,8 +63,7 @@ def centered_vectors(rows: DataFrame, calendar: DataFrame, series: str, value: s
     )
     deviations = F.transform("cells", lambda cell: cell[value] - F.col("mean"))
     vector = _dense(F.col("cells.date_number"), deviations, F.col("n_dates"))
-    squares = F.aggregate(deviations, F.lit(0.0), lambda total, entry: total + entry * entry)
-    return histories.select(series, "n_obs", vector.alias("vector"), squares.alias("sum_of_squares"))
+    return histories.select(series, "n_obs", vector.alias("vector"))
 
 
 def _dense(places: Column, values: Column, size: Column) -> Column:

@@ -51,7 +51,9 @@ class Ranker:
         )
         return rows.join(ranks, [*self.groups, value])
 
-    def _with_running_total(self, rows: DataFrame, order: Sequence[str], weight: Column) -> DataFrame:
+    def _with_running_total(
+        self, rows: DataFrame, order: Sequence[str], weight: Column
+    ) -> DataFrame:
         if not self.sliced:
             so_far, in_all = _sums(weight, self.groups, order)
             return rows.withColumns({"position": so_far, "group_size": in_all})
@@ -60,12 +62,10 @@ class Ranker:
         ranged = rows.repartitionByRange(*self.groups, *order)
         slices = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "rank-slices")
         slice_keys = [*self.groups, "_slice"]
+        sizes = slices.groupBy(*slice_keys).agg(F.sum(weight).alias("_size"))
         so_far, in_all = _sums(F.col("_size"), self.groups, ["_slice"])
-        offsets = (
-            slices.groupBy(*slice_keys)
-            .agg(F.sum(weight).alias("_size"))
-            .select(*slice_keys, (so_far - F.col("_size")).alias("_before"), in_all.alias("group_size"))
-        )
+        before = so_far - F.col("_size")
+        offsets = sizes.select(*slice_keys, before.alias("_before"), in_all.alias("group_size"))
         within_slice, _ = _sums(weight, slice_keys, order)
         placed = slices.withColumn("position", within_slice).join(offsets, slice_keys)
         return placed.withColumn("position", F.expr("position + _before")).drop("_slice", "_before")

@@ -29,7 +29,7 @@ def stock_panel(
 def sorted_stock_panel(
     raw: DataFrame, min_history: int = DEFAULTS.min_history, dataset: Dataset = STOCKS
 ) -> DataFrame:
-    """:func:`stock_panel` in order of stock and date; the history rule shares the sort's shuffle."""
+    """:func:`stock_panel` sorted by stock and date; the history rule shares the sort's shuffle."""
     by_stock = unique_rows(raw, dataset).repartitionByRange(dataset.entity)
     panel = keep_long_histories(by_stock, dataset.entity, min_history)
     return panel.sortWithinPartitions(*dataset.keys)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SUMMARY_SCHEMA = "n_rows long, n_entities long, first_date date, last_date date, n_features int"
+
 
 def summarize(
     table: DataFrame, entity: str | None = None, n_features: int | None = None

@@ -36,16 +36,19 @@ def as_base(unique: DataFrame) -> DataFrame:
     return unique.withColumn(ORDER, F.lit(None).cast("long"))
 
 
-def upsert(saved: DataFrame | None, delivered: DataFrame, dataset: Dataset) -> DataFrame:
-    """Per key, the row with the greatest ``ord`` among unique ``saved`` and valid ``delivered`` rows.
+def latest_delivered(delivered: DataFrame, dataset: Dataset) -> DataFrame:
+    """Each key's last valid row in a delivery, with the ``ord`` that later ones compare against."""
+    return keep_latest(delivered.drop(RECEIVED_AT), dataset.keys)
+
+
+def upsert(saved: DataFrame, delivered: DataFrame, dataset: Dataset) -> DataFrame:
+    """Of the unique ``saved`` and the valid ``delivered`` rows, each key's with the greatest ord.
 
     Because ``ord`` decides and arrival does not, deliveries may come in any order and any number
     of times. The delivery is de-duplicated first; the saved rows then need just one shuffle, by
     entity, which leaves them ready for windows over an entity's history.
     """
-    latest = keep_latest(delivered.drop(RECEIVED_AT), dataset.keys)
-    if saved is None:
-        return latest
+    latest = latest_delivered(delivered, dataset)
     if _is_numbered(saved) and not _is_numbered(latest):
         raise ValueError(f"A delivery needs the sender's sequence number in a column {ORDER!r}")
     both = saved.unionByName(latest, allowMissingColumns=True)

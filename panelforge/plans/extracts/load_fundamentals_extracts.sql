@@ -11,7 +11,8 @@ WITH texts AS (
     WHERE date IS NOT NULL AND lower(cusip) NOT IN ('', 'nan')
 ), numbers AS (
     SELECT ord, feature, @number(cell) AS feature_value
-    FROM (SELECT ord, unnest(map_keys(cells)) AS feature, unnest(map_values(cells)) AS cell FROM valid)
+    FROM (SELECT ord, unnest(map_keys(cells)) AS feature, unnest(map_values(cells)) AS cell
+          FROM valid)
     WHERE feature NOT IN ('cusip', 'date', 'ticker', 'company_name', 'gvkey')
 ), kept AS (
     SELECT feature FROM numbers GROUP BY feature

@@ -6,14 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.datasets import FACTORS, FUNDAMENTALS, ORDER, SOURCE_LINE, STOCKS, Dataset
+from panelforge.datasets import FACTORS, FUNDAMENTALS, ORDER, STOCKS, Dataset
 from panelforge.functions.quoting import quoted
 from panelforge.operators.cleaning import convert_cells, is_valid, keep_latest
 from panelforge.operators.sparsity import measure_coverage, melt
 from panelforge.plans.inputs import Inputs
 from panelforge.settings import DEFAULTS, Settings
 from panelforge.sources import files
-from panelforge.sources.downloads import file_layouts, read_cells, split_lines
+from panelforge.sources.downloads import SOURCE_LINE, file_layouts, read_cells, split_lines
 from panelforge.sources.parquet import save_table
 from panelforge.sources.scratch import output_path
 
@@ -70,13 +70,14 @@ def load_factor_extracts(
 def load_fundamentals_extracts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Load the accounting downloads into one table, uniting their features and dropping sparse ones.
+    """Load the accounting downloads into one table, with all features that are not too sparse.
 
     The saved table is wide. The returned rows are long, one per report and kept feature, so that
     their schema does not depend on the downloads.
     """
     load = Load(Inputs(spark, data_dir, settings), FUNDAMENTALS, output_dir)
-    identifiers, features = FUNDAMENTALS.field_names, FUNDAMENTALS.features(load.column_names())
+    identifiers = FUNDAMENTALS.field_names
+    features = [name for name in load.column_names() if name not in identifiers]
     valid = load.valid_lines([*identifiers, *features])
     kept = measure_coverage(valid, features).kept(settings.max_missing_share)
     wide = load.save(valid.selectExpr(SOURCE_LINE, *map(quoted, [*identifiers, *kept])))
@@ -106,7 +107,7 @@ class Load:
     def valid_lines(self, names: Sequence[str]) -> DataFrame:
         """The columns ``names`` of all valid lines, converted, repeats included."""
         cells = read_cells(self._lines, self._layouts, names)
-        return convert_cells(cells, self._dataset).where(is_valid(self._dataset))
+        return convert_cells(cells, self._dataset, [SOURCE_LINE]).where(is_valid(self._dataset))
 
     def save(self, valid: DataFrame) -> DataFrame:
         """Set the malformed lines aside, and save the last of the ``valid`` lines of each key."""
@@ -122,7 +123,7 @@ class Load:
     def _admit(self, layouts: DataFrame) -> DataFrame:
         """Record the verdict on every file and return the layouts of the usable ones."""
         reasons = [
-            F.when(F.size(fault) > 0, F.concat(F.lit(f"{fault} columns: "), F.array_join(fault, ", ")))
+            F.expr(f"IF(size({fault}) > 0, '{fault} columns: ' || array_join({fault}, ', '), NULL)")
             for fault in ("missing", "colliding")
         ]
         refusal = F.when(~F.col("usable"), F.concat_ws("; ", *reasons))

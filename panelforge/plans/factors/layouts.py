@@ -45,7 +45,8 @@ def factor_wide_table(
     says which sheet and column hold a factor, since not every name can serve as a column's.
     """
     folder = output_path(spark, output_dir, "factor_wide_table")
-    columns, sheets = pivot_in_sheets(Inputs(spark, data_dir, settings).factor_returns(), sheet_width)
+    returns = Inputs(spark, data_dir, settings).factor_returns()
+    columns, sheets = pivot_in_sheets(returns, sheet_width)
     save_table(columns, files.join(folder, "columns"))
     saved = {
         number: save_table(sheet, files.join(folder, f"sheet_{number}"))

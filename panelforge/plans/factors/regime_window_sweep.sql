@@ -1,8 +1,8 @@
 -- The regime statistics for five window lengths.
 WITH grid AS @factor_return_grid, windows AS (
     SELECT date, unnest([3, 6, 12, 24, 60]) AS window_length, recent
-    FROM (SELECT date, list("return") OVER (PARTITION BY factor_name ORDER BY date ROWS 59 PRECEDING)
-                     AS recent FROM grid)
+    FROM (SELECT date, list("return") OVER w AS recent FROM grid
+          WINDOW w AS (PARTITION BY factor_name ORDER BY date ROWS 59 PRECEDING))
 ), full_windows AS (
     SELECT date, window_length, list_avg(recent[-window_length:]) AS m,
            list_stddev_samp(recent[-window_length:]) AS s

@@ -108,7 +108,10 @@ def regime_features_by_market(
     regimes = regime_features(returns, settings.windows, Panel(groups=_SELECTION))
     folders = {f"{name}_folder": safe_name(F.col(name)) for name in _SELECTION}
     path = output_path(spark, output_dir, "regime_features_by_market")
-    return save_table(regimes.withColumns(folders), path, list(folders)).drop(*folders)
+    # The cost lies in creating many small files, so they are spread wider than their size asks.
+    spread = regimes.repartition(spark.sparkContext.defaultParallelism, *_SELECTION)
+    ordered = spread.withColumns(folders).sortWithinPartitions(*folders, "date")
+    return save_table(ordered, path, list(folders)).drop(*folders)
 
 
 def read_market(spark: SparkSession, path: str, market: str, weighting: str) -> DataFrame:

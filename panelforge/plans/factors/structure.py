@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelforge.functions.statistics import vector_length
 from panelforge.models.clustering import k_means
 from panelforge.models.decomposition import principal_components
+from panelforge.operators.cleaning import computed_once
 from panelforge.operators.panel_dates import centered_vectors, join_calendar
 from panelforge.operators.regimes import regime_feature_names
 from panelforge.plans.inputs import Inputs
@@ -23,16 +25,15 @@ def factor_principal_components(
     inputs = Inputs(spark, data_dir, settings)
     calendar = materialize(inputs.factor_calendar(), "calendar")
     vectors = centered_vectors(inputs.factor_returns(), calendar, "factor_name", "return")
+    found = principal_components(vectors, width=calendar.count(), k=n_components)
     components = literal_table(
         spark,
-        (
-            (number, component.direction.tolist(), component.variance_share)
-            for number, component in enumerate(principal_components(vectors, n_components), 1)
-        ),
+        [(n, one.direction.tolist(), one.variance_share) for n, one in enumerate(found, 1)],
         "component int, scores array<double>, variance_share double",
     )
     scores = components.select("*", F.posexplode("scores").alias("place", "score"))
-    dated = join_calendar(scores.withColumn("date_number", F.col("place") + 1), calendar, "date_number")
+    numbered = scores.withColumn("date_number", F.col("place") + 1)
+    dated = join_calendar(numbered, calendar, on="date_number")
     return dated.select("component", "date", "score", "variance_share")
 
 
@@ -46,11 +47,11 @@ def factor_clusters(
     """
     inputs = Inputs(spark, data_dir, settings)
     returns, calendar = inputs.factor_returns(), inputs.factor_calendar()
-    vectors = centered_vectors(returns, calendar, "factor_name", "return").where(
-        (F.col("n_obs") >= settings.min_history) & (F.col("sum_of_squares") > 0)
-    )
-    unit = F.expr("transform(vector, entry -> entry / sqrt(sum_of_squares))")
-    clustered = k_means(vectors.withColumn("vector", unit), n_clusters, settings.seed)
+    vectors = centered_vectors(returns, calendar, "factor_name", "return")
+    measured = vectors.select("*", computed_once([vector_length("vector").alias("length")]))
+    usable = measured.where((F.col("n_obs") >= settings.min_history) & (F.col("length") > 0))
+    directions = usable.withColumn("vector", F.expr("transform(vector, entry -> entry / length)"))
+    clustered = k_means(directions, "factor_name", n_clusters, settings.seed)
     numbered = _number_clusters(clustered, F.min("factor_name"), "cluster_id")
     return numbered.select("factor_name", "n_obs", "cluster_id", "distance")
 
@@ -62,20 +63,22 @@ def regime_states(
 
     States are numbered from calm to turbulent. They use the whole sample and are no forecast.
     """
-    all_dates = "OVER ()"
-    scores = [
-        f"IF(min({name}) {all_dates} = max({name}) {all_dates}, 0D, nvl(try_divide("
-        f"{name} - avg({name}) {all_dates}, stddev_pop({name}) {all_dates}), 0D))"
-        for name in regime_feature_names(settings.windows)
-    ]
+    scores = F.array(*map(_standardised, regime_feature_names(settings.windows)))
     volatility = f"factor_volatility_{settings.long_window}m"
     regimes = Inputs(spark, data_dir, settings).regimes()
-    vectors = regimes.selectExpr("date", volatility, f"array({', '.join(scores)}) AS vector")
-    clustered = k_means(vectors, n_states, settings.seed)
+    vectors = regimes.select("date", volatility, scores.alias("vector"))
+    clustered = k_means(vectors, "date", n_states, settings.seed)
     numbered = _number_clusters(clustered, F.struct(F.avg(volatility), F.min("date")), "state_id")
     return numbered.select("date", volatility, "state_id", "distance")
 
 
+def _standardised(name: str) -> Column:
+    """A feature's standard score over all rows of a calendar-bounded table; 0 if it is constant."""
+    varies = f"min({name}) OVER () < max({name}) OVER ()"
+    score = f"try_divide({name} - avg({name}) OVER (), stddev_pop({name}) OVER ())"
+    return F.expr(f"coalesce(IF({varies}, {score}, NULL), 0D)")
+
+
 def _number_clusters(clustered: DataFrame, order: Column, name: str) -> DataFrame:
     """Number the few clusters from 1, in ascending order of an aggregate."""
     numbers = clustered.groupBy("cluster").agg(order.alias("order")).select(

@@ -35,14 +35,16 @@ def attach_fundamentals(
     The merged panel is saved with all kept features; the headline items are returned.
     """
     inputs = Inputs(spark, data_dir, settings)
-    merged = with_reports(inputs.stock_panel(), inputs.fundamentals(), settings.publication_lag_months)
+    panel, reports = inputs.stock_panel(), inputs.fundamentals()
+    merged = with_reports(panel, reports, settings.publication_lag_months)
     saved = save_table(merged, output_path(spark, output_dir, "stocks_with_fundamentals"))
-    saved = with_absent_as_null(with_absent_as_null(saved, HEADLINE_ITEMS, "double"), ["gvkey"], "string")
+    saved = with_absent_as_null(saved, HEADLINE_ITEMS, "double")
+    saved = with_absent_as_null(saved, ["gvkey"], "string")
     return saved.select(*STOCKS.required, "report_cusip", "report_date", "gvkey", *HEADLINE_ITEMS)
 
 
 def merge_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """By year, how much of the stock panel finds a regime and a report, and how stale reports are."""
+    """By year, how much of the stock panel finds a regime and a report, and the reports' age."""
     inputs = Inputs(spark, data_dir, settings)
     rows = with_regimes(inputs.stock_panel(), inputs.regimes())
     rows = with_reports(rows, inputs.fundamentals(only=[]), settings.publication_lag_months)
@@ -71,8 +73,8 @@ def with_regimes(rows: DataFrame, regimes: DataFrame) -> DataFrame:
     Stocks are dated on trading days and factors on month ends, so only the month is compared. One
     regime row per month is calendar-bounded and is broadcast; the stock rows do not move.
     """
-    dated = regimes.withColumn("_month", month_number("date")).withColumnRenamed("date", "regime_date")
-    monthly = F.broadcast(keep_latest(dated, ["_month"], ["regime_date"]))
+    latest = keep_latest(regimes.withColumn("_month", month_number("date")), ["_month"], ["date"])
+    monthly = F.broadcast(latest.withColumnRenamed("date", "regime_date"))
     return rows.join(monthly, month_number("date") == F.col("_month"), "left").drop("_month")
 
 
@@ -88,8 +90,9 @@ def with_reports(rows: DataFrame, fundamentals: DataFrame, lag_months: int) -> D
     reports = fundamentals.withColumnsRenamed(
         {name: f"report_{name}" for name in fundamentals.columns if name.lower() in taken}
     )
+    code = F.coalesce(trimmed_or_null("hdr_cusip"), trimmed_or_null("cusip"))
     return as_of_join(
-        rows.withColumn("_code", F.coalesce(trimmed_or_null("hdr_cusip"), trimmed_or_null("cusip"))),
+        rows.withColumn("_code", code),
         reports.withColumn("_code", F.substring("report_cusip", 1, CODE_LENGTH)),
         keys=["_code"],
         month=month_number("date"),

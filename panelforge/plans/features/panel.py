@@ -49,7 +49,8 @@ def model_dataset(
     rows = model_rows(Inputs(spark, data_dir, settings), feature_names(settings.windows))
     by_year = rows.drop("month").withColumn("year", F.year("month_end")).hint("rebalance", "year")
     ordered = by_year.sortWithinPartitions("year", "month_end", "stock_id")
-    return save_table(ordered, output_path(spark, output_dir, "model_dataset"), ["year"]).drop("year")
+    path = output_path(spark, output_dir, "model_dataset")
+    return save_table(ordered, path, partition_by=["year"]).drop("year")
 
 
 def read_months(spark: SparkSession, path: str, first: date, last: date) -> DataFrame:
@@ -62,8 +63,9 @@ def read_months(spark: SparkSession, path: str, first: date, last: date) -> Data
 
 def feature_groups(windows: Windows) -> dict[str, list[str]]:
     """The features by the dataset that they come from."""
+    long = windows.long
     return {
-        "stock": ["stock_return", f"compound_return_{windows.long}m", f"volatility_{windows.long}m"],
+        "stock": ["stock_return", f"compound_return_{long}m", f"volatility_{long}m"],
         "accounting": list(_RATIO_ITEMS),
         "regime": regime_feature_names(windows),
     }

@@ -67,8 +67,10 @@ def feature_importance(
     )
     of_year = F.sum("importance").over(Window.partitionBy("test_year"))
     of_group = F.sum("importance").over(Window.partitionBy("test_year", "feature_group"))
-    return years.select("test_year", "n_rows", F.inline("features")).withColumns(
-        {"share": F.try_divide("importance", of_year), "group_share": F.try_divide(of_group, of_year)}
+    return (
+        years.select("test_year", "n_rows", F.inline("features"))
+        .withColumn("share", F.try_divide("importance", of_year))
+        .withColumn("group_share", F.try_divide(of_group, of_year))
     )
 
 
@@ -102,8 +104,8 @@ def classifier_for(settings: Settings) -> RollingClassifier:
 
 def predict(classifier: RollingClassifier, rows: DataFrame, models: list[tuple]) -> DataFrame:
     """Score modelling rows with the model of their year."""
-    scored = classifier.with_models(rows, models).withColumn("probability", classifier.probability())
-    return scored.selectExpr(
+    joined = classifier.with_models(rows, models)
+    return joined.withColumn("probability", classifier.probability()).selectExpr(
         "stock_id",
         "month_end",
         "make_date(test_year - 1, 12, 31) AS train_end",

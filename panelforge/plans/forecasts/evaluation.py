@@ -15,7 +15,7 @@ from panelforge.settings import DEFAULTS, Settings
 def confidence_threshold_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Per test year and confidence threshold: how many predictions remain, and how good they are."""
+    """Per test year and confidence threshold: how many predictions remain, and their quality."""
     predictions = saved_predictions(Inputs(spark, data_dir, settings), output_dir)
     return threshold_metrics(predictions, settings.confidence_thresholds)
 
@@ -31,7 +31,7 @@ def classifier_yearly_auc(
 def prediction_portfolio_returns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Per month and cost level, the return of buying the likeliest winners and selling the losers."""
+    """Per month and cost level, the return of buying likely winners and selling likely losers."""
     predictions = saved_predictions(Inputs(spark, data_dir, settings), output_dir)
     ranker = Ranker.sized_for(predictions, ["month_end"])
     legs = long_short_legs(predictions, ranker, "probability", settings.long_short_cutoff)

@@ -27,7 +27,7 @@ def fundamentals_missing_share(
 def fundamentals_yearly_profile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Profile every kept feature by year, to see when coverage starts and where values are extreme."""
+    """Profile the kept features by year, to see when coverage starts and where extremes lie."""
     reports = Inputs(spark, data_dir, settings).fundamentals()
     # With a firm's reports side by side, its values combine before the distinct count shuffles.
     values = melt(
@@ -76,7 +76,9 @@ def pairwise_correlations(rows: DataFrame, features: list[str]) -> DataFrame:
         "cells", "posexplode(cells) AS (i, a)"
     )
     pairs = firsts.selectExpr("i", "a", "posexplode(slice(cells, i + 2, size(cells))) AS (k, b)")
-    shared = pairs.selectExpr("i", "i + 1 + k AS j", "nvl2(b, a, NULL) AS a", "nvl2(a, b, NULL) AS b")
+    shared = pairs.selectExpr(
+        "i", "i + 1 + k AS j", "nvl2(b, a, NULL) AS a", "nvl2(a, b, NULL) AS b"
+    )
     summary = shared.groupBy("i", "j").agg(
         F.count("a").alias("n_pairs"), correlation("a", "b").alias("correlation")
     )

@@ -53,7 +53,8 @@ def clean_identifiers(
 ) -> DataFrame:
     """The trimmed identifiers of the raw reports that have a usable security code."""
     typed = Inputs(spark, data_dir, settings).typed(FUNDAMENTALS)
-    return typed.where("cusip IS NOT NULL").select(ORDER, "cusip", "ticker", "company_name", "gvkey")
+    usable = typed.where("cusip IS NOT NULL")
+    return usable.select(ORDER, "cusip", "ticker", "company_name", "gvkey")
 
 
 def coerce_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -109,7 +110,7 @@ def drop_sparse_columns(
 def parquet_sink(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Save every typed stock row, sorted by key, so that all versions of a key are quick to find."""
+    """Save every typed stock row, sorted by key, so that a key's versions are quick to find."""
     typed = Inputs(spark, data_dir, settings).typed(STOCKS).orderBy(*STOCKS.keys, ORDER)
     return save_table(typed, output_path(spark, output_dir, "typed_stock_rows"))
 

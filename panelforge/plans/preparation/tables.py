@@ -1,20 +1,20 @@
 """The preparation jobs: clean a raw file, save the table and report what was saved."""
 
+import json
 import logging
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.datasets import FACTORS, FUNDAMENTALS, STOCKS, Dataset
 from panelforge.operators import recipes
 from panelforge.operators.headers import with_absent_as_null, with_clean_headers
-from panelforge.operators.summary import summarize
+from panelforge.operators.summary import SUMMARY_SCHEMA, summarize
 from panelforge.plans.inputs import Inputs
+from panelforge.plans.parallel import for_each
 from panelforge.settings import DEFAULTS, Settings
 from panelforge.sources import files
 from panelforge.sources.literals import literal_table
@@ -70,7 +70,9 @@ STOCK_PANEL = PreparedTable(
     name="stock_panel",
     dataset=STOCKS,
     settings=("min_history",),
-    build=lambda inputs: recipes.sorted_stock_panel(inputs.raw(STOCKS), inputs.settings.min_history),
+    build=lambda inputs: recipes.sorted_stock_panel(
+        inputs.raw(STOCKS), inputs.settings.min_history
+    ),
     summarize=lambda table: summarize(table, STOCKS.entity),
 )
 FUNDAMENTALS_TABLE = PreparedTable(
@@ -151,20 +153,8 @@ def prepare_all_datasets(
         with_clean_headers(inputs.raw(table.dataset), table.dataset)
 
     output_dir = output_dir or new_folder(spark, "output")
-    with ThreadPoolExecutor(len(PREPARED_TABLES)) as pool:
-        runs = [
-            pool.submit(inheritable_thread_target(spark)(table.ensure), inputs, output_dir)
-            for table in PREPARED_TABLES
-        ]
-    facts = ("n_rows", "n_entities", "first_date", "last_date", "n_features")
-    rows = [
-        (table.dataset.name, *(run.result()[fact] for fact in facts))
-        for table, run in zip(PREPARED_TABLES, runs)
-    ]
-    reports = literal_table(
-        spark,
-        rows,
-        "dataset string, n_rows long, n_entities long, first_date string, last_date string, "
-        "n_features int",
-    )
-    return reports.withColumns({name: F.to_date(name) for name in ("first_date", "last_date")})
+    reports = for_each(spark, PREPARED_TABLES, lambda table: table.ensure(inputs, output_dir))
+    documents = [(table.dataset.name, json.dumps(report)) for table, report in reports.items()]
+    summaries = literal_table(spark, documents, "dataset string, report string")
+    parsed = summaries.withColumn("report", F.from_json("report", SUMMARY_SCHEMA))
+    return parsed.select("dataset", "report.*")

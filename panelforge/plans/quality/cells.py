@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType, StringType
 
 from panelforge.datasets import BOOKKEEPING, Dataset
-from panelforge.functions.cells import to_text
+from panelforge.functions.cells import to_number, to_text
 from panelforge.functions.quoting import quoted
 from panelforge.operators.cleaning import typed_rows
 from panelforge.operators.sparsity import name_at
@@ -25,7 +25,7 @@ def unreadable(raw: DataFrame, dataset: Dataset) -> DataFrame:
     Cells are stacked first, so the plan holds each kind of conversion once, however wide the file.
     """
     readers = {
-        header: dataset.reader(field.name)
+        header: to_number if isinstance(field.dataType, NumericType) else dataset.reader(field.name)
         for header, field in zip(raw.columns, typed_rows(raw, dataset).schema)
         if field.name not in BOOKKEEPING and not isinstance(field.dataType, StringType)
     }

@@ -1,13 +1,14 @@
 """Accounting for every raw row: which were dropped, at what stage, and where repeats disagree."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelforge.datasets import FACTORS, ORDER, STOCKS, Dataset
+from panelforge.datasets import DATASETS, FACTORS, ORDER, STOCKS, Dataset
 from panelforge.functions.quoting import quoted
 from panelforge.operators.cleaning import computed_once, is_above_floor, is_complete, is_valid
 from panelforge.operators.headers import with_clean_headers
 from panelforge.plans.inputs import Inputs, per_dataset
+from panelforge.plans.parallel import for_each
 from panelforge.settings import DEFAULTS, Settings
 from panelforge.sources import files
 from panelforge.sources.parquet import save_table
@@ -31,7 +32,7 @@ def rejected_rows(
         rejected = rejections(inputs.raw(dataset), dataset, _min_history(dataset, settings))
         return save_table(rejected, files.join(folder, dataset.name)).drop("cells")
 
-    return per_dataset(quarantine)
+    return per_dataset(for_each(spark, DATASETS, quarantine).get)
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -10,14 +10,14 @@ WITH cells AS (
     UNPIVOT (cell_text FOR column_name IN (mthcaldt, ret, n_stocks))
 )
 SELECT dataset, column_name,
-       (row_number() OVER (PARTITION BY dataset, column_name ORDER BY count(*) DESC, cell_text))::INTEGER
-           AS place,
+       (row_number() OVER (w ORDER BY count(*) DESC, cell_text))::INTEGER AS place,
        cell_text, count(*) AS n_cells,
-       (sum(count(*)) OVER (PARTITION BY dataset, column_name))::BIGINT AS n_unparsed
+       (sum(count(*)) OVER w)::BIGINT AS n_unparsed
 FROM cells
 WHERE @text(cell_text) IS NOT NULL
   AND CASE column_name WHEN 'mthcaldt' THEN @month_first_date(cell_text) IS NULL
                        WHEN 'data_date' THEN @day_first_date(cell_text) IS NULL
                        ELSE @number(cell_text) IS NULL END
 GROUP BY dataset, column_name, cell_text
+WINDOW w AS (PARTITION BY dataset, column_name)
 QUALIFY place <= 10

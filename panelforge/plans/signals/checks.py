@@ -71,11 +71,12 @@ def long_short_legs(rows: DataFrame, ranker: Ranker, value: str, cutoff: float)
 
     Adds the group's ``n_stocks`` and its ``leg_size``, the whole part of that share.
     """
-    placed = ranker.with_position(rows, [value, "stock_id"]).withColumnRenamed("group_size", "n_stocks")
+    placed = ranker.with_position(rows, [value, "stock_id"])
+    placed = placed.withColumnRenamed("group_size", "n_stocks")
     leg_size = F.floor(F.col("n_stocks") * F.lit(Decimal(str(cutoff)))).cast("long")
-    side = F.expr("CASE WHEN position <= leg_size THEN -1 WHEN position > n_stocks - leg_size THEN 1 END")
+    side = F.expr("int(position > n_stocks - leg_size) - int(position <= leg_size)")
     sided = placed.withColumn("leg_size", leg_size).withColumn("side", side)
-    return sided.where("side IS NOT NULL").drop("position")
+    return sided.where("side <> 0").drop("position")
 
 
 def _signal_values(inputs: Inputs) -> tuple[list[str], DataFrame, Ranker]:

@@ -12,7 +12,7 @@ from panelforge.settings import DEFAULTS, Settings
 def stock_history_profile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each stock's length of history, its gaps in months, and whether it passes the history rule."""
+    """Each stock's length of history, its gaps, and whether it passes the history rule."""
     month = month_number("date")
     step = month - F.lag(month).over(Window.partitionBy("stock_id").orderBy("date"))
     rows = Inputs(spark, data_dir, settings).unique(STOCKS)

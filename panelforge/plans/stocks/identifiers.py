@@ -67,7 +67,9 @@ def companies(panel: DataFrame, fundamentals: DataFrame) -> DataFrame:
     members = materialize(members, "company-members")
     sizes = members.groupBy("component").agg(
         F.min("stock_id").alias("company_id"),
-        *(F.count_if(F.col("kind") == kind).alias(f"n_{kind}s") for kind in ("stock", "code", "gvkey")),
+        F.expr("count_if(kind = 'stock') AS n_stocks"),
+        F.expr("count_if(kind = 'code') AS n_codes"),
+        F.expr("count_if(kind = 'gvkey') AS n_gvkeys"),
     )
     stocks = members.where("kind = 'stock'").select("stock_id", "component")
     return stocks.join(materialize(sizes, "companies"), "component").drop("component")
@@ -80,7 +82,8 @@ def _links(panel: DataFrame, fundamentals: DataFrame) -> DataFrame:
     reports = with_absent_as_null(fundamentals, ["gvkey"], "string").select("cusip", "gvkey")
 
     stock = _node("stock", F.col("stock_id").cast("string"))
-    known_as = [stock, _node("firm", trimmed_or_null("firm_id")), _code("cusip"), _code("hdr_cusip")]
+    firm = _node("firm", trimmed_or_null("firm_id"))
+    known_as = [stock, firm, _code("cusip"), _code("hdr_cusip")]
     links = listings.select(stock.alias("source"), F.explode(F.array(*known_as)).alias("target"))
     links = links.union(reports.select(_code("cusip"), _node("gvkey", trimmed_or_null("gvkey"))))
     return links.dropna().distinct()

@@ -1,10 +1,12 @@
 -- Companies, by passing the least stock id along links until nothing changes.
 WITH RECURSIVE listings AS (
     SELECT DISTINCT stock_id, nullif(@trimmed(firm_id), '') AS firm,
-           nullif(left(@trimmed(cusip), 8), '') AS code, nullif(left(@trimmed(hdr_cusip), 8), '') AS latest
+           nullif(left(@trimmed(cusip), 8), '') AS code,
+           nullif(left(@trimmed(hdr_cusip), 8), '') AS latest
     FROM @clean_stock_panel
 ), links AS (
-    SELECT 's' || stock_id AS a, unnest(['f' || firm, 'c' || code, 'c' || latest]) AS b FROM listings
+    SELECT 's' || stock_id AS a, unnest(['f' || firm, 'c' || code, 'c' || latest]) AS b
+    FROM listings
     UNION ALL
     SELECT DISTINCT 'c' || left(cusip, 8), 'g' || nullif(gvkey, '') FROM @clean_fundamentals
 ), neighbours AS (

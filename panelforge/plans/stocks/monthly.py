@@ -50,7 +50,9 @@ def next_month_targets(
 ) -> DataFrame:
     """What models predict per stock and month: next month's return, and if it beats the market."""
     targets = with_targets(by_month(Inputs(spark, data_dir, settings).stock_panel()))
-    return targets.select("stock_id", "month_end", "next_return", "next_excess_return", "beats_market")
+    return targets.select(
+        "stock_id", "month_end", "next_return", "next_excess_return", "beats_market"
+    )
 
 
 def rolling_market_beta(
@@ -108,14 +110,16 @@ def with_trailing_returns(monthly: DataFrame, windows: Windows) -> DataFrame:
 def with_targets(monthly: DataFrame) -> DataFrame:
     """Add the outcomes of the very next calendar month; a later row after a gap does not count."""
     excess = F.col("stock_return") - F.col("mkt_return")
-    outcomes = monthly.withColumns(
-        {"next_return": months_later("stock_return", 1), "next_excess_return": months_later(excess, 1)}
-    )
-    return outcomes.withColumn("beats_market", (F.col("next_excess_return") > 0).cast("int"))
+    outcomes = {
+        "next_return": months_later("stock_return", 1),
+        "next_excess_return": months_later(excess, 1),
+    }
+    beats_market = (F.col("next_excess_return") > 0).cast("int")
+    return monthly.withColumns(outcomes).withColumn("beats_market", beats_market)
 
 
 def months_later(value: Column | str, step: int) -> Column:
-    """The stock's ``value`` in the next month (``step`` 1) or the previous (-1), if it has a row."""
+    """The stock's ``value`` in the next month (``step`` 1) or the previous (-1), else null."""
     history = Window.partitionBy("stock_id").orderBy("month")
     adjacent = F.lead("month", step).over(history) == F.col("month") + step
     return F.when(adjacent, F.lead(value, step).over(history))

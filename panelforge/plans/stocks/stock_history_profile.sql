@@ -1,7 +1,8 @@
 -- Each stock's length of history and its gaps.
 WITH gaps AS (
     SELECT stock_id, date,
-           date_diff('month', date, lead(date) OVER (PARTITION BY stock_id ORDER BY date)) - 1 AS gap
+           date_diff('month', date, lead(date) OVER (PARTITION BY stock_id ORDER BY date)) - 1
+               AS gap
     FROM @unique_stock_rows
 )
 SELECT stock_id, count(*) AS n_obs, min(date) AS first_date, max(date) AS last_date,

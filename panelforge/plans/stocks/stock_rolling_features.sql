@@ -8,7 +8,8 @@ WITH windows AS (
     SELECT stock_id, month_end,
            CASE WHEN len(r3) = 3 THEN list_avg(r3) END AS mean_3m,
            CASE WHEN len(r12) = 12 THEN list_avg(r12) END AS mean_12m,
-           CASE WHEN len(r12) = 12 THEN list_product([1 + r FOR r IN r12]) - 1 END AS compound_return_12m,
+           CASE WHEN len(r12) = 12 THEN list_product([1 + r FOR r IN r12]) - 1 END
+               AS compound_return_12m,
            CASE WHEN len(r12) = 12 THEN list_stddev_samp(r12) END AS volatility_12m,
            mean_12m / nullif(volatility_12m, 0) AS sharpe_12m
     FROM windows

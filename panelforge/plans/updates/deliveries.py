@@ -58,7 +58,7 @@ def refresh_regime_features(
 def stock_panel_changes(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """List what the delivery adds to or revises in the stock panel, so dependent work can be redone."""
+    """List what the delivery changes in the stock panel, so that dependent work can be redone."""
     inputs = Inputs(spark, data_dir, settings)
     return panel_changes(inputs.raw(STOCKS), inputs.table(STOCKS.feed), settings.min_history)
 

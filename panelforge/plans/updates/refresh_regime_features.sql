@@ -4,4 +4,5 @@ WITH combined AS (
     UNION ALL BY NAME
     SELECT * EXCLUDE (received_at) REPLACE ([1, ord] AS ord) FROM factor_updates
 )
-SELECT * FROM (WITH factor_monthly AS (SELECT * FROM combined) SELECT * FROM @factor_regime_features)
+SELECT *
+FROM (WITH factor_monthly AS (SELECT * FROM combined) SELECT * FROM @factor_regime_features)

@@ -18,7 +18,14 @@ from panelforge.operators.cleaning import history_length, unique_rows, valid_row
 from panelforge.operators.recipes import identifiers_then
 from panelforge.operators.regimes import has_regime, regimes_on_all_dates
 from panelforge.operators.sparsity import Coverage, measure_coverage
-from panelforge.operators.upsert import as_base, first_dates, period, period_of, upsert
+from panelforge.operators.upsert import (
+    as_base,
+    first_dates,
+    latest_delivered,
+    period,
+    period_of,
+    upsert,
+)
 from panelforge.settings import DEFAULTS, Settings
 from panelforge.sources.scratch import materialize
 from panelforge.sources.snapshots import PART, Snapshot
@@ -48,13 +55,14 @@ class Store(ABC):
             self._load(current.emptied(), raw).noting(**notes).publish()
 
     def merge(self, delivery: DataFrame) -> None:
-        """Apply raw rows that outrank the initial load and each other by ``ord``."""
+        """Apply raw rows, which outrank the initial load and rank among each other by ``ord``."""
         current = self.snapshot()
-        if current.notes.get("settings", self._fixed()) != self._fixed():
-            raise ValueError(f"{self.path} was built with {current.notes['settings']}; load it anew")
+        built_with = current.notes.get("settings", self._fixed())
+        if built_with != self._fixed():
+            raise ValueError(f"{self.path} was built with {built_with}; load it anew")
         merged = self._merge(current, valid_rows(delivery, self.dataset))
         if merged is not current:
-            merged.noting(settings=self._fixed()).publish()
+            merged.noting(settings=built_with).publish()
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -71,14 +79,6 @@ class Store(ABC):
     def _fixed(self) -> dict[str, Any]:
         return {name: getattr(self.settings, name) for name in self.fixed_settings}
 
-    def _upsert(self, current: Snapshot, valid: DataFrame, parts: set[str]) -> DataFrame:
-        saved = current.read(ROWS, parts) if ROWS in current.tables else None
-        return upsert(saved, valid, self.dataset)
-
-    def _write(self, to: Snapshot, rows: DataFrame, part: Column, replacing: set[str]) -> Snapshot:
-        placed = rows.withColumn(PART, part).sortWithinPartitions(PART, *self.dataset.keys)
-        return to.write(ROWS, placed.drop("_released"), replacing)
-
 
 class StockPanelStore(Store):
     """The stock panel. Rows of stocks still short of history wait in a partition of their own."""
@@ -92,24 +92,30 @@ class StockPanelStore(Store):
         return current.read(ROWS, current.parts(ROWS) - {self.WAITING}).drop(ORDER)
 
     def _load(self, empty: Snapshot, raw: DataFrame) -> Snapshot:
-        return self._write(empty, as_base(unique_rows(raw, STOCKS)), self._part(F.lit(False)), set())
+        return empty.write(ROWS, self._placed(as_base(unique_rows(raw, STOCKS))))
 
     def _merge(self, current: Snapshot, valid: DataFrame) -> Snapshot:
-        touched = {self.WAITING, *first_dates(valid)} if current.tables else set()
-        if touched == {self.WAITING}:
+        if not current.tables:
+            return current.write(ROWS, self._placed(latest_delivered(valid, STOCKS)))
+        periods = set(first_dates(valid))
+        if not periods:
             return current
-        rows = self._upsert(current, valid, touched)
-        untouched = current.parts(ROWS) - touched
-        if not untouched:
-            return self._write(current, rows, self._part(F.lit(False)), touched)
+        touched = periods | {self.WAITING}
+        rows = upsert(current.read(ROWS, touched), valid, STOCKS)
         # Nothing is ever deleted, so a stock with a row in any period has been released for good.
-        released = current.read(ROWS, untouched).selectExpr("stock_id", "true AS _released")
-        rows = rows.join(released.distinct(), "stock_id", "left")
-        return self._write(current, rows, self._part(F.col("_released")), touched)
+        untouched = current.parts(ROWS) - touched
+        released = current.read(ROWS, untouched).select("stock_id") if untouched else None
+        return current.write(ROWS, self._placed(rows, released), replacing=touched)
 
-    def _part(self, released_before: Column) -> Column:
-        long_enough = history_length(STOCKS.entity) >= self.settings.min_history
-        return F.when(released_before | long_enough, period()).otherwise(self.WAITING)
+    def _placed(self, rows: DataFrame, released: DataFrame | None = None) -> DataFrame:
+        """Send each row to its period if its stock has enough ``rows`` or is already released."""
+        passes = history_length(STOCKS.entity) >= self.settings.min_history
+        if released is not None:
+            roster = released.distinct().toDF("_released")
+            rows = rows.join(roster, F.col("stock_id") == F.col("_released"), "left")
+            passes |= F.col("_released").isNotNull()
+        part = F.when(passes, period()).otherwise(self.WAITING)
+        return _in_parts(rows, STOCKS, part).drop("_released")
 
 
 class FundamentalsStore(Store):
@@ -131,8 +137,8 @@ class FundamentalsStore(Store):
     def _load(self, empty: Snapshot, raw: DataFrame) -> Snapshot:
         valid = valid_rows(raw, FUNDAMENTALS)
         coverage = measure_coverage(valid, FUNDAMENTALS.features(valid.columns))
-        loaded = self._write(empty, as_base(unique_rows(raw, FUNDAMENTALS)), period(), set())
-        return loaded.noting(coverage=asdict(coverage))
+        rows = _in_parts(as_base(unique_rows(raw, FUNDAMENTALS)), FUNDAMENTALS, period())
+        return empty.write(ROWS, rows).noting(coverage=asdict(coverage))
 
     def _merge(self, current: Snapshot, valid: DataFrame) -> Snapshot:
         fresh = valid.dropDuplicates([ORDER])
@@ -143,7 +149,11 @@ class FundamentalsStore(Store):
         if current.tables and not added.n_rows:
             return current
         touched = set(first_dates(fresh))
-        merged = self._write(current, self._upsert(current, fresh, touched), period(), touched)
+        if current.tables:
+            rows = upsert(current.read(ROWS, touched), fresh, FUNDAMENTALS)
+        else:
+            rows = latest_delivered(fresh, FUNDAMENTALS)
+        merged = current.write(ROWS, _in_parts(rows, FUNDAMENTALS, period()), replacing=touched)
         merged = merged.write(self.COUNTED, fresh.select(ORDER), replacing=())
         return merged.noting(coverage=asdict(self._coverage(current) + added))
 
@@ -171,27 +181,40 @@ class RegimeStore(Store):
         return self.snapshot().read(ROWS).drop(ORDER)
 
     def _load(self, empty: Snapshot, raw: DataFrame) -> Snapshot:
-        returns = as_base(identifiers_then(unique_rows(raw, FACTORS), [], FACTORS))
-        return self._recompute_all(self._write(empty, returns, period(), set()))
+        returns = identifiers_then(unique_rows(raw, FACTORS), [], FACTORS)
+        return self._start(empty, as_base(returns))
 
     def _merge(self, current: Snapshot, valid: DataFrame) -> Snapshot:
         valid = identifiers_then(valid, [ORDER], FACTORS)
-        starts = first_dates(valid) if current.tables else {}
-        if current.tables and not starts:
+        if not current.tables:
+            return self._start(current, latest_delivered(valid, FACTORS))
+        starts = first_dates(valid)
+        if not starts:
             return current
-        merged = self._write(current, self._upsert(current, valid, set(starts)), period(), set(starts))
-        return self._recompute_from(merged, min(starts.values())) if starts else self._recompute_all(merged)
+        returns = upsert(current.read(ROWS, starts), valid, FACTORS)
+        merged = current.write(ROWS, _in_parts(returns, FACTORS, period()), replacing=starts)
+        return self._recompute_from(merged, min(starts.values()))
 
-    def _recompute_all(self, snapshot: Snapshot) -> Snapshot:
-        regimes = regimes_on_all_dates(snapshot.read(ROWS), self.settings.windows)
-        return snapshot.write(self.REGIMES, regimes)
+    def _start(self, empty: Snapshot, returns: DataFrame) -> Snapshot:
+        saved = empty.write(ROWS, _in_parts(returns, FACTORS, period()))
+        regimes = regimes_on_all_dates(saved.read(ROWS), self.settings.windows)
+        return saved.write(self.REGIMES, regimes)
 
     def _recompute_from(self, snapshot: Snapshot, start: date) -> Snapshot:
         windows = self.settings.windows
-        unchanged = snapshot.read(self.REGIMES).where(F.col("date") < start)
+        unchanged = snapshot.read(self.REGIMES).where(~_dated_from(start))
         warm_up = unchanged.select("date").orderBy(F.desc("date")).limit(windows.long - 1)
         first_needed = min((row["date"] for row in warm_up.collect()), default=start)
         parts = {part for part in snapshot.parts(ROWS) if int(part) >= int(period_of(first_needed))}
-        returns = snapshot.read(ROWS, parts).where(F.col("date") >= first_needed)
-        changed = regimes_on_all_dates(returns, windows).where(F.col("date") >= start)
+        returns = snapshot.read(ROWS, parts).where(_dated_from(first_needed))
+        changed = regimes_on_all_dates(returns, windows).where(_dated_from(start))
         return snapshot.write(self.REGIMES, unchanged.unionByName(changed))
+
+
+def _in_parts(rows: DataFrame, dataset: Dataset, part: Column) -> DataFrame:
+    return rows.withColumn(PART, part).sortWithinPartitions(PART, *dataset.keys)
+
+
+def _dated_from(day: date) -> Column:
+    """The day is passed as text, because PySpark cannot send a stray year below 1000 as a date."""
+    return F.expr(f"date >= DATE '{day.isoformat()}'")

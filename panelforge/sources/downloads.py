@@ -9,12 +9,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelforge.datasets import DATASETS, ORDER, SOURCE_LINE, Dataset
+from panelforge.datasets import DATASETS, ORDER, Dataset
 from panelforge.functions.cells import WHITE_SPACE
 from panelforge.functions.csv_records import header_content, record_content, split_record
 from panelforge.functions.quoting import literal
 from panelforge.operators.cleaning import computed_once
 
+SOURCE_LINE = "source_line"
+
 
 def file_layouts(downloads: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """Resolve the header of each file that belongs to one of the ``datasets``.
@@ -58,7 +60,7 @@ def split_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 def read_cells(lines: DataFrame, layouts: DataFrame, names: Sequence[str]) -> DataFrame:
     """The text of the columns ``names`` in every sound line, null where a file or line lacks it.
 
-    ``source_line`` is the pair of ``file_id`` and the line's ``ord``, and is greater for later lines.
+    ``source_line`` is the pair of ``file_id`` and the line's ``ord``; greater is later.
     """
     places = f"transform({_texts(names)}, name -> int(array_position(columns, name)) - 1)"
     sound = split_lines(lines, layouts.withColumn("places", F.expr(places))).where("NOT malformed")

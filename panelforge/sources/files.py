@@ -57,6 +57,12 @@ def create_json(spark: SparkSession, path: str, document: Any) -> None:
         raise FileExistsError(f"{path} was created by another run")
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this run created removed when the application ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A text that changes with the name, size or modification time of any file under ``paths``.
 

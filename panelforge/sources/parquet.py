@@ -1,18 +1,32 @@
 """Saving results as plain Parquet tables."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from panelforge.sources import files
 
+_WRITTEN_BY_SPARK = re.compile(r"[_.]|part-.*\.parquet$|\w+=")
+
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite the Parquet table at ``path``, creating its folders, and return the saved rows.
 
     Sorted rows stay sorted: the part files, taken in the order of their names, hold them in order.
+    A folder with anything other than a table written by Spark is refused, not overwritten.
     """
+    require_table_or_nothing(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(str(path))
     saved = rows.sparkSession.read.schema(rows.schema).parquet(files.literal_path(path))
     return saved.select(*rows.columns) if partition_by else saved
+
+
+def require_table_or_nothing(spark: SparkSession, path: str) -> None:
+    """Guard against a mistyped output path, whose content an overwrite would destroy."""
+    if files.exists(spark, files.join(path, "_SUCCESS")):
+        return
+    for name in files.list_names(spark, path):
+        if not _WRITTEN_BY_SPARK.match(name):
+            raise FileExistsError(f"{path} is not a saved table: it holds {name}")

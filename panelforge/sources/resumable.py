@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelforge.sources import files
 from panelforge.sources.literals import literal_table
+from panelforge.sources.parquet import require_table_or_nothing
 
 
 class ResumableTable:
@@ -42,6 +43,7 @@ class ResumableTable:
 
     def add(self, rows: DataFrame, values: Sequence[int]) -> None:
         """Write the partitions ``values``, replacing whatever a stopped run left of them."""
+        require_table_or_nothing(self._spark, self._path)
         writer = rows.hint("rebalance", self._partition).write.partitionBy(self._partition)
         scope = "dynamic" if self._notes else "static"
         writer.mode("overwrite").option("partitionOverwriteMode", scope).parquet(self._path)
@@ -58,5 +60,6 @@ class ResumableTable:
 
     def _note(self, values: Sequence[int], complete: bool) -> None:
         note = {"origin": self._origin, "values": list(values), "complete": complete}
-        files.create_json(self._spark, files.join(self._folder, f"{len(self._notes):06d}.json"), note)
+        path = files.join(self._folder, f"{len(self._notes):06d}.json")
+        files.create_json(self._spark, path, note)
         self._notes.append(note)

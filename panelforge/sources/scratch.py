@@ -40,6 +40,10 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     """Compute ``rows`` once and continue from a written table.
 
     Unlike a cache the table outlives lost executors, cuts the lineage, lets each reader prune
-    columns and tells the planner its true size.
+    columns and tells the planner its true size. It lies in a new folder of its own, which is
+    removed when the application ends.
     """
-    return save_table(rows, new_folder(rows.sparkSession, label), partition_by)
+    path = new_folder(rows.sparkSession, label)
+    written = save_table(rows, path, partition_by)
+    files.remove_at_exit(rows.sparkSession, path)
+    return written

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from panelforge.sources import files
 
 # The string column by which ``Snapshot.write`` splits rows, if they have it. It is not read back.
-PART = "part"
+PART = "snapshot_part"
 _WHOLE = "all"
 _MANIFESTS = "_versions"
 

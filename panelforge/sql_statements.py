@@ -2,7 +2,7 @@
 
 The ``.sql`` files lie beside the code that they describe. They state the results for the default
 settings in the plainest way, with no thought of scale, over views named like the raw tables. In
-them ``@name`` stands for the content of ``name.sql``, and ``@name(x)`` also puts ``x`` for ``$cell``.
+them ``@name`` stands for the content of ``name.sql``, and ``@name(x)`` puts ``x`` for ``$cell``.
 """
 
 import re

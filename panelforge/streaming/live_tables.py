@@ -56,14 +56,16 @@ def stream_latest_fundamentals(
     def publish(changed: DataFrame, _batch_id: int) -> None:
         current = Snapshot.latest(spark, folder)
         known = changed.unionByName(current.read(LATEST_REPORTS)) if current.tables else changed
-        current.write(LATEST_REPORTS, keep_latest(known, ["cusip"], ["date", "n_versions"])).publish()
+        latest = keep_latest(known, ["cusip"], ["date", "n_versions"])
+        current.write(LATEST_REPORTS, latest).publish()
 
-    catch_up(spark, report_versions(feed).writeStream.outputMode("update").foreachBatch(publish), folder)
+    changes = report_versions(feed).writeStream.outputMode("update")
+    catch_up(spark, changes.foreachBatch(publish), folder)
     return Snapshot.latest(spark, folder).read(LATEST_REPORTS)
 
 
 def report_versions(feed: DataFrame) -> DataFrame:
-    """Per firm and date, the valid report with the greatest ``ord`` and the count of distinct ones."""
+    """Per firm and date, the valid report with the greatest ``ord`` and the number of versions."""
     names = ["ticker", "company_name", "gvkey"]
     valid = with_absent_as_null(valid_rows(feed, FUNDAMENTALS), names, "string")
     reports = with_absent_as_null(valid, HEADLINE_ITEMS, "double").select(

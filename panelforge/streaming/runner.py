@@ -1,38 +1,38 @@
 """Reading a raw table as a stream, and running a stream until it has caught up."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelforge.plans.inputs import Inputs
 from panelforge.sources import files
-from panelforge.sources.parquet import save_table
 
-MIN_BATCHES = 3
+# A backlog is worked off in about this many batches, and in more once they would get too large.
+N_BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
+_LANDED_FILES = 4 * N_BATCHES
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_feed(inputs: Inputs, table: str, folder: str, min_batches: int = MIN_BATCHES) -> DataFrame:
+def read_feed(inputs: Inputs, table: str, folder: str) -> DataFrame:
     """A raw table as a stream with a declared schema, in batches of a bounded number of files.
 
-    A Parquet folder with enough files is followed where it lies. Any other table is first dealt
-    out, unchanged, into files under ``folder``, because Spark never splits a file between batches.
-    A restarted job finds that copy and goes on where it stopped.
+    A Parquet folder with several files is followed where it lies. Spark never splits a file between
+    batches, so any other table is first cut, unchanged, into files under ``folder``. A restarted
+    job finds those and goes on where it stopped.
     """
     spark, rows, source = inputs.spark, inputs.table(table), inputs.path(table)
+    reader = spark.readStream.schema(rows.schema)
     landing = files.join(folder, "landing")
     n_files = len(rows.inputFiles())
-    if n_files < min_batches or not source.endswith(".parquet") or files.exists(spark, landing):
-        copy = files.join(landing, files.fingerprint(spark, source))
-        source, n_files = landing, min_batches * max(rows.rdd.getNumPartitions(), 1)
-        if not files.exists(spark, files.join(copy, "_landed.json")):
-            save_table(rows.repartition(n_files), copy)
-            files.create_json(spark, files.join(copy, "_landed.json"), {"table": table})
-    files_per_batch = min(max(n_files // min_batches, 1), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("recursiveFileLookup", True).parquet(files.literal_path(source))
+    if n_files < N_BATCHES or not source.endswith(".parquet") or files.exists(spark, landing):
+        n_files = _land(rows, files.join(landing, files.fingerprint(spark, source)))
+        reader, source = reader.option("recursiveFileLookup", True), landing
+    files_per_batch = min(math.ceil(n_files / N_BATCHES), MAX_FILES_PER_BATCH)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(files.literal_path(source))
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
@@ -54,3 +54,14 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _land(rows: DataFrame, path: str) -> int:
+    """Cut a table into files at ``path``, unless an earlier run has, and return their number."""
+    spark, receipt = rows.sparkSession, files.join(path, "_landed.json")
+    if not files.exists(spark, receipt):
+        rows_per_file = math.ceil(rows.count() / _LANDED_FILES)
+        rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(path)
+        landed = spark.read.schema(rows.schema).parquet(files.literal_path(path))
+        files.create_json(spark, receipt, {"n_files": len(landed.inputFiles())})
+    return files.read_json(spark, receipt)["n_files"]

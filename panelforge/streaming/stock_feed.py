@@ -25,7 +25,7 @@ _REGIMES = "regimes"
 def stream_delivery_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Per day of arrival: how much the stock feed brings, how much is unusable or rewrites history."""
+    """Per day: how much the stock feed brings, and how much is unusable or rewrites history."""
     folder = output_path(spark, output_dir, "delivery_monitor_stream")
     days = daily_deliveries(read_feed(Inputs(spark, data_dir, settings), STOCKS.feed, folder))
 
@@ -57,7 +57,7 @@ def stream_attach_regimes(
 
 
 def daily_deliveries(feed: DataFrame) -> DataFrame:
-    """Count distinct rows per UTC day. A backdated row is older than the month before that day's."""
+    """Count distinct rows per UTC day. A row older than the previous month is backdated."""
     utc_day = F.expr(f"date_from_unix_date(int(floor(unix_seconds({RECEIVED_AT}) / 86400)))")
     arrivals = typed_rows(feed, STOCKS).select(
         ORDER, utc_day.alias("received_day"), F.when(is_valid(STOCKS), F.col("date")).alias("date")

@@ -15,7 +15,7 @@ def month_end(number: int, first_year: int = 2020) -> date:
 
 
 def raw_table(headers: str, rows, ords=None) -> pa.Table:
-    """Rows as text under comma-separated headers, numbered in the given order unless told otherwise."""
+    """Rows as text under comma-separated headers, numbered from 1 or by ``ords``."""
     rows = list(rows)
     columns = {"ord": pa.array(range(1, len(rows) + 1) if ords is None else ords, pa.int64())}
     for place, header in enumerate(headers.split(",")):
@@ -51,7 +51,7 @@ class Stop(Exception):
 
 
 def stop_on_call(monkeypatch, owner, name: str, number: int) -> list:
-    """Make the ``number``-th call of a function fail, and return the list of all calls' arguments."""
+    """Make the ``number``-th call of a function fail, and list the arguments of all calls."""
     original, calls = getattr(owner, name), []
 
     def failing(*args, **kwargs):

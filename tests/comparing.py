@@ -12,10 +12,14 @@ from panelforge.sql_statements import statement
 
 def stated(name: str, data_dir: str) -> pa.Table:
     """The result of a library SQL statement over the Parquet tables in ``data_dir``."""
+    return run_sql(statement(name), data_dir)
+
+
+def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
-        return connection.sql(statement(name)).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

@@ -65,7 +65,8 @@ def test_reports_serve_from_the_third_month_on_and_are_taken_whole(spark):
         ],
         "stock_id int, hdr_cusip string, cusip string, date date, price double",
     )
-    assert rows_of(with_reports(stocks, reports, 3), "stock_id", "report_cusip", "report_price") == [
+    merged = with_reports(stocks, reports, 3)
+    assert rows_of(merged, "stock_id", "report_cusip", "report_price") == [
         (1, "AAAAAAAA1", 1.0),
         (2, "AAAAAAAA2", None),
         (3, None, None),
@@ -74,7 +75,9 @@ def test_reports_serve_from_the_third_month_on_and_are_taken_whole(spark):
 
 
 def test_regimes_attach_by_month_and_are_not_carried_over(spark):
-    regimes = literal_table(spark, [(date(2020, 1, 15), 1), (date(2020, 1, 31), 2)], "date date, x int")
+    regimes = literal_table(
+        spark, [(date(2020, 1, 15), 1), (date(2020, 1, 31), 2)], "date date, x int"
+    )
     days = [date(2020, 1, 2), date(2020, 2, 3), date(2021, 1, 29)]
     stocks = literal_table(spark, [(day,) for day in days], "date date")
     assert rows_of(with_regimes(stocks, regimes), "date", "x") == list(zip(days, [2, None, None]))

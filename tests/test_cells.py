@@ -97,7 +97,9 @@ def test_missing_tokens_match_exactly(spark):
 def test_trimming_and_identifiers(spark):
     padded = cells.WHITE_SPACE + "0 1" + cells.WHITE_SPACE
     assert_converts(spark, cells.to_trimmed_text, {padded: "0 1", " ": "", "NA": None, " NA": "NA"})
-    assert_converts(spark, cells.to_identifier, {padded: "0 1", " ": None, " nAn": None, " NA": "NA"})
+    assert_converts(
+        spark, cells.to_identifier, {padded: "0 1", " ": None, " nAn": None, " NA": "NA"}
+    )
 
 
 def test_white_space_is_pythons_without_the_information_separators():

@@ -47,7 +47,8 @@ def test_a_files_own_numbering_is_used(spark, tmp_path):
 
 def test_line_breaks_in_quotes_on_request(spark, tmp_path):
     (tmp_path / "[a].csv").write_text('a,b\n"one\ntwo",3\n')
-    assert in_order(read_csv(spark, str(tmp_path / "[a].csv"), multiLine=True)) == [("one\ntwo", "3")]
+    table = read_csv(spark, str(tmp_path / "[a].csv"), multiLine=True)
+    assert in_order(table) == [("one\ntwo", "3")]
 
 
 def test_a_repeated_header_is_a_collision_and_not_renamed(spark, tmp_path):

@@ -12,10 +12,10 @@ from panelforge.functions.csv_records import split_record
 from panelforge.plans.extracts import loading
 from tests.building import raw, rows_of, write_inputs
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 DOWNLOADS = [
     (1, "factors", "name,date,ret,n stocks", ["a,2020-01-31,1,10", "b,2020-01-31,2", None, "\r"]),
-    (2, "factors", f'{BYTE_ORDER_MARK}"Return",Month,Factor\r', ["3,1/31/2020,a\r", '4,2020-01,"x,""y"""']),
+    (2, "factors", f'{BOM}"Return",Month,Factor\r', ["3,1/31/2020,a\r", '4,2020-01,"x,""y"""']),
     (3, "factors", "name,date,ret", ["name,date,ret", "a,2020-01-31,5,6", 'a,2020-01-31,"5']),
     (4, "factors", "name,Factor,date,Tag,TAG", ["a,a,2020-01-31"]),
     (5, "factors", '"name,date,ret', ["a"]),
@@ -56,7 +56,8 @@ def test_every_short_record_is_split_or_refused_rightly(spark):
 
     texts = ["".join(chars) for length in range(1, 8) for chars in product('a,"', repeat=length)]
     table = raw(spark, "text", [(text,) for text in texts])
-    assert dict(rows_of(table, "text", split_record(F.col("text")))) == {t: expected(t) for t in texts}
+    split = rows_of(table, "text", split_record(F.col("text")))
+    assert dict(split) == {text: expected(text) for text in texts}
 
 
 def test_a_very_long_record_is_split_whole(spark):
@@ -84,7 +85,10 @@ def test_the_latest_download_wins_and_nothing_is_dropped_unseen(spark, download_
         ('x,"y"', date(2020, 1, 1), 4.0, None, 2),
     ]
     malformed = spark.read.parquet(str(tmp_path / "factors_extracts" / "malformed_lines"))
-    assert rows_of(malformed, "file_id", "line_text") == [(3, 'a,2020-01-31,"5'), (3, "a,2020-01-31,5,6")]
+    assert rows_of(malformed, "file_id", "line_text") == [
+        (3, 'a,2020-01-31,"5'),
+        (3, "a,2020-01-31,5,6"),
+    ]
     verdicts = spark.read.parquet(str(tmp_path / "factors_extracts" / "files"))
     reasons = dict(rows_of(verdicts, "file_id", "refused_because"))
     assert reasons[1] is None

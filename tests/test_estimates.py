@@ -20,12 +20,14 @@ def assert_near_their_ranks(estimates, values, percents):
 
 
 def test_return_breakpoints(spark, sample_dir):
-    months = stated("monthly_stock_panel", sample_dir).to_pandas().groupby("month_end")["stock_return"]
+    panel = stated("monthly_stock_panel", sample_dir).to_pandas()
+    months = panel.groupby("month_end")["stock_return"]
     result = to_pandas(approx_return_breakpoints(spark, sample_dir)).set_index("month_end")
     assert len(result) == len(months)
     for month, returns in months:
         row = result.loc[month]
-        assert list(row[["n_stocks", "min_return", "max_return"]]) == list(returns.agg(["size", "min", "max"]))
+        assert row["n_stocks"] == len(returns)
+        assert (row["min_return"], row["max_return"]) == (returns.min(), returns.max())
         assert_near_their_ranks(row, returns, [1, 20, 50, 80, 99])
 
 
@@ -45,7 +47,9 @@ def test_percentiles_of_a_group_that_is_merged_from_many_tasks(spark):
 
 
 def test_panel_sizes(spark, sample_dir):
-    exact = sorted(tuple(row.values()) for row in stated("exact_panel_sizes", sample_dir).to_pylist())
+    exact = sorted(
+        tuple(row.values()) for row in stated("exact_panel_sizes", sample_dir).to_pylist()
+    )
     assert rows_of(approx_panel_summary(spark, sample_dir)) == [
         (*row[:5], *(pytest.approx(count, rel=0.05, abs=2) for count in row[5:])) for row in exact
     ]

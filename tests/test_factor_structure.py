@@ -6,6 +6,7 @@ import pytest
 
 from panelforge import Settings
 from panelforge.models.clustering import fill_empty_clusters, k_means
+from panelforge.models.decomposition import principal_components
 from panelforge.plans.factors import layouts, regimes, structure
 from panelforge.sources.literals import literal_table
 from tests.building import month_end, raw_table, rows_of, to_pandas, write_inputs
@@ -31,28 +32,40 @@ def assert_good_split(points, labels, distances, k, settled_share):
 def test_wide_table_in_several_sheets_is_the_matrix(spark, sample_dir, tmp_path, matrix):
     wide = to_pandas(layouts.factor_wide_table(spark, sample_dir, str(tmp_path), sheet_width=20))
     columns = pd.read_parquet(tmp_path / "factor_wide_table" / "columns")
-    restored = wide.set_index("date").rename(columns=dict(zip(columns["column_name"], columns["factor_name"])))
+    restored = wide.set_index("date").rename(
+        columns=dict(zip(columns["column_name"], columns["factor_name"]))
+    )
     assert columns["sheet"].nunique() == 3
-    pd.testing.assert_frame_equal(restored, matrix, check_like=True, check_names=False, check_exact=True)
+    pd.testing.assert_frame_equal(
+        restored, matrix, check_like=True, check_names=False, check_exact=True
+    )
 
 
 def test_every_factor_gets_a_column_whatever_its_name(spark, tmp_path):
-    names = ["size", "Size", "size ", "date", "a.b", "a`b", "\N{GREEK CAPITAL LETTER DELTA}", "x" * 300]
+    names = ["size", "Size", "size ", "date", "a.b", "a`b", "\N{INCREMENT}", "x" * 300]
     rows = [(name, "2020-01-31", number) for number, name in enumerate(names)]
-    wide = layouts.factor_pivot(spark, write_inputs(tmp_path, factor_monthly=raw_table("name,date,ret", rows)))
+    wide = layouts.factor_pivot(
+        spark, write_inputs(tmp_path, factor_monthly=raw_table("name,date,ret", rows))
+    )
     assert wide.select("size").first()[0] == 0
     assert sorted(wide.select(*wide.columns[1:]).first()) == list(range(len(names)))
 
 
 def test_one_market_can_be_read_alone(spark, tmp_path):
     markets = ["home", "Home", "home ", "a/b", "now", "NA"]
-    rows = [(m, "ew", f, month_end(t), t * len(f)) for m in markets for f in ("a", "bb") for t in (1, 2)]
-    data_dir = write_inputs(tmp_path, factor_markets=raw_table("market,weighting,name,date,ret", rows))
+    rows = [
+        (m, "ew", f, month_end(t), t * len(f)) for m in markets for f in ("a", "bb") for t in (1, 2)
+    ]
+    data_dir = write_inputs(
+        tmp_path, factor_markets=raw_table("market,weighting,name,date,ret", rows)
+    )
     settings = Settings(short_window=1, long_window=2)
     saved = regimes.regime_features_by_market(spark, data_dir, str(tmp_path), settings)
     assert rows_of(saved, "market") == [(market,) for market in sorted(markets[:-1])]
     for market in ("Home", "now"):
-        alone = regimes.read_market(spark, str(tmp_path / "regime_features_by_market"), market, "ew")
+        alone = regimes.read_market(
+            spark, str(tmp_path / "regime_features_by_market"), market, "ew"
+        )
         assert rows_of(alone, "market") == [(market,)]
 
 
@@ -64,19 +77,37 @@ def test_principal_components_are_the_singular_vectors(spark, sample_dir, matrix
         vector = vectors[:, number - 1]
         assert list(rows["date"]) == list(matrix.index)
         np.testing.assert_allclose(rows["score"], vector * np.sign(max(vector, key=abs)), atol=1e-7)
-        np.testing.assert_allclose(rows["variance_share"], values[number - 1] ** 2 / (values**2).sum())
+        np.testing.assert_allclose(
+            rows["variance_share"], values[number - 1] ** 2 / (values**2).sum()
+        )
 
 
 @pytest.mark.parametrize("n_dates", [2, 400])
 def test_components_without_variance_are_left_out(spark, tmp_path, n_dates):
     sizes = {"swinging": 1, "mirrored": -2, "constant": 0}
-    rows = [(f, month_end(t), 0.1 + size * (-1) ** t) for f, size in sizes.items() for t in range(n_dates)]
+    rows = [
+        (f, month_end(t), 0.1 + size * (-1) ** t)
+        for f, size in sizes.items()
+        for t in range(n_dates)
+    ]
     data_dir = write_inputs(tmp_path, factor_monthly=raw_table("name,date,ret", rows))
     assert rows_of(structure.factor_principal_components(spark, data_dir)) == [
-        (1, month_end(t), pytest.approx((-1) ** t / n_dates**0.5), pytest.approx(1)) for t in range(n_dates)
+        (1, month_end(t), pytest.approx((-1) ** t / n_dates**0.5), pytest.approx(1)) for t in range(
+            n_dates
+        )
     ]
 
 
+def test_very_long_vectors_give_the_same_components_by_iteration(spark):
+    vectors = np.random.default_rng(4).normal(size=(30, 150)) * np.arange(30)[:, None]
+    table = literal_table(spark, [(vector,) for vector in vectors.tolist()], "vector array<double>")
+    direct, iterated = (principal_components(table, 150, 3, limit) for limit in (150, 149))
+    assert len(direct) == 3
+    for one, other in zip(direct, iterated, strict=True):
+        assert one.variance_share == pytest.approx(other.variance_share)
+        np.testing.assert_allclose(one.direction, other.direction, atol=1e-7)
+
+
 def test_factor_clusters(spark, sample_dir, matrix):
     result = to_pandas(structure.factor_clusters(spark, sample_dir)).sort_values("factor_name")
     used = matrix.loc[:, (matrix.count() >= 24) & (matrix.nunique() > 1)]
@@ -88,7 +119,8 @@ def test_factor_clusters(spark, sample_dir, matrix):
 
 
 def test_regime_states(spark, sample_dir):
-    features = stated("factor_regime_features", sample_dir).to_pandas().set_index("date").sort_index()
+    features = stated("factor_regime_features", sample_dir).to_pandas()
+    features = features.set_index("date").sort_index()
     result = to_pandas(structure.regime_states(spark, sample_dir)).sort_values("date")
     assert list(result["date"]) == list(features.index)
     assert result.groupby("state_id")["factor_volatility_12m"].mean().is_monotonic_increasing
@@ -99,15 +131,19 @@ def test_regime_states(spark, sample_dir):
 def test_clusters_do_not_depend_on_how_the_input_is_stored(spark):
     rows = list(enumerate(np.random.default_rng(2).normal(size=(60, 3)).tolist()))
     tables = [literal_table(spark, r, "n int, vector array<double>") for r in (rows, rows[::-1])]
-    first, second = (k_means(t.repartition(n), 5, seed=42) for t, n in zip(tables, (2, 7)))
+    first, second = (k_means(t.repartition(n), "n", 5, seed=42) for t, n in zip(tables, (2, 7)))
     assert rows_of(first, "n", "cluster") == rows_of(second, "n", "cluster")
 
 
 def test_few_distinct_vectors_are_a_cluster_each(spark):
-    table = literal_table(spark, [([0.1],)] * 7 + [([0.7],)] * 3, "vector array<double>")
-    assert rows_of(k_means(table, 3, seed=42).groupBy("cluster").count(), "count") == [(3,), (7,)]
+    rows = enumerate([[0.1]] * 7 + [[0.7]] * 3)
+    clustered = k_means(literal_table(spark, rows, "n int, vector array<double>"), "n", 3, seed=42)
+    assert rows_of(clustered.groupBy("cluster").count(), "count") == [(3,), (7,)]
 
 
 def test_an_empty_cluster_takes_the_farthest_vector(spark):
-    table = literal_table(spark, [([x], 0) for x in (0.0, 1.0, 9.0)], "vector array<double>, cluster int")
-    assert rows_of(fill_empty_clusters(table, 2), "cluster", "distance") == [(0, 0.5), (0, 0.5), (1, 0)]
+    table = literal_table(
+        spark, [([x], 0) for x in (0.0, 1.0, 9.0)], "vector array<double>, cluster int"
+    )
+    filled = fill_empty_clusters(table, 2)
+    assert rows_of(filled, "cluster", "distance") == [(0, 0.5), (0, 0.5), (1, 0)]

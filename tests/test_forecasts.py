@@ -59,8 +59,11 @@ def test_return_forecasts_equal_a_refit_per_month(spark, sample_dir, dataset):
         train = before(complete, month)
         fit = np.linalg.lstsq(train[PREDICTORS].assign(one=1), train["next_return"])[0]
         forecast, baseline = rows[PREDICTORS].assign(one=1) @ fit, train["next_return"].mean()
-        expected.append(rows.assign(n_train=len(train), predicted_return=forecast, baseline_return=baseline))
-    actual = to_pandas(returns.rolling_return_regression(spark, sample_dir)).set_index(KEYS).sort_index()
+        expected.append(
+            rows.assign(n_train=len(train), predicted_return=forecast, baseline_return=baseline)
+        )
+    actual = to_pandas(returns.rolling_return_regression(spark, sample_dir))
+    actual = actual.set_index(KEYS).sort_index()
     expected = pd.concat(expected).set_index(KEYS).sort_index()[actual.columns]
     pd.testing.assert_frame_equal(actual, expected, rtol=1e-8, atol=1e-12)
 
@@ -73,20 +76,25 @@ def test_penalties_are_scored_as_by_refitting(spark, sample_dir, dataset):
         center, spread = train[PREDICTORS].mean(), train[PREDICTORS].std(ddof=0)
         x, y = (train[PREDICTORS] - center) / spread, train["next_return"]
         slopes = np.linalg.solve(x.T @ x + len(x) * penalty * np.eye(5), x.T @ y)
-        return held_out["next_return"] - y.mean() - (held_out[PREDICTORS] - center) / spread @ slopes
+        forecast = y.mean() + (held_out[PREDICTORS] - center) / spread @ slopes
+        return held_out["next_return"] - forecast
 
-    squared = [pd.concat(errors(p, year) for year in range(1995, 2000)) ** 2 for p in returns.PENALTIES]
-    least = min(values.mean() for values in squared)
+    squared = [
+        pd.concat(errors(p, year) for year in range(1995, 2000)) ** 2 for p in returns.PENALTIES
+    ]
+    means = [values.mean() for values in squared]
     assert rows_of(returns.select_model_penalty(spark, sample_dir)) == [
-        (number, penalty, len(values), pytest.approx(values.mean(), rel=1e-10), values.mean() == least)
-        for number, (penalty, values) in enumerate(zip(returns.PENALTIES, squared), 1)
+        (number, penalty, len(squared[0]), pytest.approx(mean, rel=1e-10), mean == min(means))
+        for number, (penalty, mean) in enumerate(zip(returns.PENALTIES, means), 1)
     ]
 
 
 def test_train_windows_count_stocks_that_leave_and_return(spark):
     months = {1: [0, 1, 2, 9], 2: [0, 3, 4], 3: [2, 5, 6, 20]}
     rows = [(stock, 24_000 + month, 1) for stock, own in months.items() for month in own]
-    windows = train_windows(literal_table(spark, rows, "stock_id int, month int, beats_market int"), 3)
+    windows = train_windows(
+        literal_table(spark, rows, "stock_id int, month int, beats_market int"), 3
+    )
     assert [count for _, count in rows_of(windows, "month_end", "n_train_stocks")] == [
         len({stock for stock, month, _ in rows if now - 3 <= month < now})
         for now in sorted({month for _, month, _ in rows})
@@ -95,7 +103,7 @@ def test_train_windows_count_stocks_that_leave_and_return(spark):
 
 def test_every_test_row_gets_a_useful_probability(predictions, dataset):
     labelled = [*KEYS, "beats_market"]
-    assert predictions[labelled].values.tolist() == dataset[dataset["is_test"]][labelled].values.tolist()
+    np.testing.assert_array_equal(predictions[labelled], dataset[dataset["is_test"]][labelled])
     assert predictions["probability"].between(0, 1).all()
     assert (predictions["predicted"] == (predictions["probability"] >= 0.5)).all()
     for (year, train_end, n_train), _ in predictions.groupby(["year", "train_end", "n_train"]):
@@ -115,7 +123,9 @@ def test_no_row_outside_its_window_influences_a_model(spark, sample_dir):
     np.testing.assert_allclose(with_all, with_window, rtol=1e-9)
 
 
-def test_a_stopped_run_trains_only_the_lacking_years(spark, sample_dir, tmp_path, monkeypatch, predictions):
+def test_a_stopped_run_trains_only_the_lacking_years(
+    spark, sample_dir, tmp_path, monkeypatch, predictions
+):
     def run():
         return classification.rolling_classifier_predictions(spark, sample_dir, str(tmp_path))
 
@@ -135,10 +145,14 @@ def test_other_settings_replace_the_predictions(spark, small_dir, tmp_path):
 
     run(test_start=date(2020, 1, 31))
     untrained = run(sample_start=date(2010, 1, 1), sample_end=date(2010, 12, 31))
-    assert set(rows_of(untrained, "train_end", "n_train", "probability")) == {(date(2009, 12, 31), 0, 0.5)}
+    assert set(rows_of(untrained, "train_end", "n_train", "probability")) == {
+        (date(2009, 12, 31), 0, 0.5)
+    }
 
 
-def test_threshold_metrics_agree_with_the_saved_predictions(spark, sample_dir, prediction_dir, predictions):
+def test_threshold_metrics_agree_with_the_saved_predictions(
+    spark, sample_dir, prediction_dir, predictions
+):
     metrics = to_pandas(evaluation.confidence_threshold_metrics(spark, sample_dir, prediction_dir))
     expected = []
     for year, rows in predictions.groupby("year"):
@@ -146,7 +160,9 @@ def test_threshold_metrics_agree_with_the_saved_predictions(spark, sample_dir, p
             sure = rows[np.maximum(rows["probability"], 1 - rows["probability"]) >= percent / 100]
             accuracy = (sure["predicted"] == sure["beats_market"]).mean()
             brier = ((sure["probability"] - sure["beats_market"]) ** 2).mean()
-            expected.append((year, percent, len(rows), rows["beats_market"].mean(), len(sure), accuracy, brier))
+            expected.append(
+                (year, percent, len(rows), rows["beats_market"].mean(), len(sure), accuracy, brier)
+            )
     np.testing.assert_allclose(metrics.sort_values(["test_year", "threshold_pct"]), expected)
 
 
@@ -156,13 +172,18 @@ def test_yearly_auc(spark, sample_dir, prediction_dir, predictions):
     assert dict(rows_of(areas, "test_year", "auc")) == pytest.approx(expected)
 
 
-def test_portfolio_against_a_book_kept_month_by_month(spark, sample_dir, prediction_dir, predictions, dataset):
+def test_portfolio_against_a_book_kept_month_by_month(
+    spark, sample_dir, prediction_dir, predictions, dataset
+):
     portfolio = evaluation.prediction_portfolio_returns(spark, sample_dir, prediction_dir)
     held, expected = pd.Series(dtype=float), []
     for _, rows in predictions.merge(dataset[[*KEYS, "next_return"]]).groupby("month_end"):
-        ranked, size = rows.sort_values(["probability", "stock_id"]).set_index("stock_id"), len(rows) // 5
-        weights = pd.Series([-1] * size + [0] * (len(rows) - 2 * size) + [1] * size, ranked.index) / size
-        expected.append(weights @ ranked["next_return"] - 0.005 * weights.sub(held, fill_value=0).abs().sum())
+        ranked = rows.sort_values(["probability", "stock_id"]).set_index("stock_id")
+        size = len(rows) // 5
+        sides = [-1] * size + [0] * (len(rows) - 2 * size) + [1] * size
+        weights = pd.Series(sides, ranked.index) / size
+        turnover = weights.sub(held, fill_value=0).abs().sum()
+        expected.append(weights @ ranked["next_return"] - 0.005 * turnover)
         held = weights
     actual = rows_of(portfolio.where("cost = 0.005"), "month_end", "net_return")
     np.testing.assert_allclose([value for _, value in actual], [*expected, -0.01], atol=1e-12)
@@ -171,7 +192,8 @@ def test_portfolio_against_a_book_kept_month_by_month(spark, sample_dir, predict
 def test_importances_share_out_each_year(spark, sample_dir):
     importance = to_pandas(classification.feature_importance(spark, sample_dir))
     groups = importance.groupby(["test_year", "feature_group"])
-    assert importance.groupby("test_year")["feature"].nunique().to_dict() == dict.fromkeys(range(2000, 2025), 13)
+    n_features = importance.groupby("test_year")["feature"].nunique()
+    assert n_features.to_dict() == dict.fromkeys(range(2000, 2025), 13)
     np.testing.assert_allclose(importance.groupby("test_year")["share"].sum(), 1)
     np.testing.assert_allclose(groups["share"].sum(), groups["group_share"].max())
 
@@ -180,13 +202,17 @@ def test_the_one_informative_feature_contributes_most(spark):
     random = np.random.default_rng(1)
     signal, noise = random.normal(size=(2, 2400))
     label = (signal + random.normal(size=2400) > 0).astype(int)
-    rows = [(24_000 + n % 24, date(2002, 1, 31), signal[n], noise[n], n % 24, label[n]) for n in range(2400)]
+    rows = [
+        (24_000 + n % 24, date(2002, 1, 31), signal[n], noise[n], n % 24, label[n])
+        for n in range(2400)
+    ]
     rows[0] = (24_000, date(2002, 1, 31), float("inf"), 1e300, None, 1)
     schema = "month int, month_end date, signal double, noise double, trend int, beats_market int"
     table = literal_table(spark, rows, schema)
     classifier = RollingClassifier({"signal": 1.0, "noise": 1.0}, ["trend"], 120)
     scored = classifier.with_models(table, [classifier.fit(classifier.summarize(table), 2002)])
-    sizes = scored.agg(*(F.avg(F.abs(c)).alias(n) for n, c in classifier.contributions().items())).first()
+    means = [F.avg(F.abs(term)).alias(name) for name, term in classifier.contributions().items()]
+    sizes = scored.agg(*means).first()
     assert sizes["signal"] > 10 * (sizes["noise"] + sizes["trend"])
 
 

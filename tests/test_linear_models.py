@@ -68,7 +68,9 @@ def test_ridge_and_its_error_on_other_rows(sample):
     train, held_out = sample[:150], sample[150:]
     varying = train[:, [0, 2]]
     scaled = (varying - varying.mean(axis=0)) / varying.std(axis=0)
-    slopes = np.linalg.solve(scaled.T @ scaled / 150 + 0.1 * np.eye(2), scaled.T @ train[:, 3] / 150)
+    slopes = np.linalg.solve(
+        scaled.T @ scaled / 150 + 0.1 * np.eye(2), scaled.T @ train[:, 3] / 150
+    )
 
     model = linear.fit_ridge(moments_of(train), 0.1)
     np.testing.assert_allclose(model.slopes, np.insert(slopes / varying.std(axis=0), 1, 0))
@@ -106,7 +108,12 @@ def test_mean_imputation_from_moments(sample):
 
 
 def test_correlations_use_only_the_rows_that_a_pair_shares(spark):
-    rows = [(1.0, 2.0, 0.1, None), (2.0, 4.0, 0.1, None), (3.0, 6.0, 0.1, None), (None, 0.0, 9.0, 1.0)]
+    rows = [
+        (1.0, 2.0, 0.1, None),
+        (2.0, 4.0, 0.1, None),
+        (3.0, 6.0, 0.1, None),
+        (None, 0.0, 9.0, 1.0),
+    ]
     table = literal_table(spark, rows, "a double, `b.x` double, c double, d double")
     assert rows_of(pairwise_correlations(table, table.columns)) == [
         ("a", "b.x", 3, pytest.approx(1)),

@@ -16,7 +16,9 @@ from panelforge.plans.preparation import tables
 from tests.building import Stop, month_end, rows_of
 
 FACTOR_FILE = "[home]_[all]_[monthly].csv"
-SETTINGS = Settings(min_history=2, short_window=2, long_window=3, files={"factor_monthly": FACTOR_FILE})
+SETTINGS = Settings(
+    min_history=2, short_window=2, long_window=3, files={"factor_monthly": FACTOR_FILE}
+)
 SUMMARY = [
     ("factors", 2, None, date(2020, 3, 31), date(2020, 4, 30), 8),
     ("fundamentals", 1, 1, date(2020, 4, 3), date(2020, 4, 3), 1),
@@ -29,7 +31,9 @@ def csv_dir(tmp_path):
     folder = tmp_path / "raw"
     folder.mkdir()
     stocks = "PERMNO,date,ret\n1,2020-01-31,0.1\n1,2020-02-28,0.2\n2,2020-01-31,0.3\n"
-    factors = "".join(f"{name},{month_end(m)},{m * len(name)}\n" for name in ("a", "bb") for m in range(1, 5))
+    factors = "".join(
+        f"{name},{month_end(m)},{m * len(name)}\n" for name in ("a", "bb") for m in range(1, 5)
+    )
     (folder / "stock_monthly.csv").write_text(stocks)
     (folder / "firm_reports.csv").write_text("cusip,datadate,atq,note\nA,03/04/2020,1,text\n")
     (folder / FACTOR_FILE).write_text("name,date,ret\n" + factors)
@@ -49,7 +53,11 @@ def rewritten_by(run, output: Path) -> set[str]:
 def test_saved_tables_are_sorted_across_their_files(spark, configure, small_dir, tmp_path):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     tables.prepare_all_datasets(spark, small_dir, str(tmp_path))
-    keys = {"stock_panel": ["stock_id", "date"], "fundamentals": ["cusip", "date"], "regime_features": ["date"]}
+    keys = {
+        "stock_panel": ["stock_id", "date"],
+        "fundamentals": ["cusip", "date"],
+        "regime_features": ["date"],
+    }
     for name, columns in keys.items():
         parts = sorted((tmp_path / name).glob("part-*"))
         saved = pa.concat_tables(pq.read_table(part, columns=columns) for part in parts)
@@ -95,10 +103,18 @@ def test_a_bad_header_stops_everything_before_any_write(spark, csv_dir, tmp_path
     assert not (tmp_path / "out").exists()
 
 
+def test_a_folder_that_is_no_table_is_not_overwritten(spark, csv_dir, tmp_path):
+    (tmp_path / "stock_panel").mkdir()
+    (tmp_path / "stock_panel" / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        tables.clean_stock_panel(spark, str(csv_dir), str(tmp_path))
+
+
 def test_command_line_passes_settings_and_saves_results(spark, csv_dir, tmp_path, capsys):
     folders = ["--input", str(csv_dir), "--output", str(tmp_path / "out")]
     windows = ["--short-window", "2", "--long-window", "4"]
-    assert main(["factor_regime_features", *folders, *windows, "--files", f"factor_monthly={FACTOR_FILE}"]) == 0
+    renamed = ["--files", f"factor_monthly={FACTOR_FILE}"]
+    assert main(["factor_regime_features", *folders, *windows, *renamed]) == 0
     assert "factor_sharpe_4m" in capsys.readouterr().out
 
     assert main(["stock_history_profile", *folders, "--min-history", "2"]) == 0

@@ -24,7 +24,7 @@ def ranker(request, configure):
 
 @pytest.fixture(scope="module")
 def values():
-    """One large group, in which a third of the values are zeros of either sign, and two tiny ones."""
+    """Two tiny groups and a large one, in which a third of the values are zeros of either sign."""
     chance = random.Random(3)
     pool = [0.0, -0.0] * 25 + [chance.gauss(0, 1) for _ in range(100)]
     rows = [(n, "large", chance.choice(pool), chance.randrange(2)) for n in range(900)]

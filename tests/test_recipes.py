@@ -1,10 +1,12 @@
 """The cleaning of each dataset, on made-up files that hold its edge cases."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from panelforge import STOCKS
+from panelforge.datasets import Field
 from panelforge.functions import cells
 from panelforge.operators import recipes
 from panelforge.operators.summary import summarize
@@ -97,6 +99,14 @@ def test_industry_codes_and_times_of_day_are_opt_in(spark):
     assert rows_of(recipes.stock_panel(table, 1, variant), "siccd") == [(100.0,), (100.0,)]
 
 
+def test_missing_tokens_and_further_typed_columns_can_be_chosen(spark):
+    table = raw(spark, "permno,date,ret,ticker,Mth Vol", [(1, "2020-01-31", 0.1, "NA", "1e3")])
+    variant = replace(STOCKS, missing_tokens=("",))
+    variant = variant.extended(Field("volume", ("mthvol",), cells.to_integer))
+    assert rows_of(recipes.stock_panel(table, 1), "ticker", "Mth Vol") == [(None, "1e3")]
+    assert rows_of(recipes.stock_panel(table, 1, variant), "ticker", "volume") == [("NA", 1000)]
+
+
 def test_fundamentals_measure_sparsity_before_repeats_go(csv):
     clean = recipes.fundamentals(csv(REPORT_FILE))
     assert clean.columns == ["cusip", "date", "ticker", "company_name", "gvkey", "saleq", "edge"]

@@ -85,14 +85,18 @@ def test_gappy_panel_against_a_dense_matrix(spark, windows):
         if not np.isnan(m_long).all() and not np.isnan(dispersions).any():
             averages = [np.nanmean(x) for x in (m_short, m_long, spread, m_long / spread)]
             counts = [(m_short > 0).sum(), (m_long > 0).sum()]
-            expected[matrix.index[end - 1]] = [*averages, dispersions[-1], dispersions.mean(), *counts]
+            day = matrix.index[end - 1]
+            expected[day] = [*averages, dispersions[-1], dispersions.mean(), *counts]
     actual = features(spark, rows, windows)
     assert expected and [row[0] for row in actual] == list(expected)
     np.testing.assert_allclose([row[1:] for row in actual], list(expected.values()), rtol=1e-9)
 
 
 def test_panels_do_not_affect_each_other(spark):
-    panels = {"x": three_factors(), "y": [("A", day, r) for f, day, r in gappy_factors(2) if f == "f0"]}
+    panels = {
+        "x": three_factors(),
+        "y": [("A", day, r) for f, day, r in gappy_factors(2) if f == "f0"],
+    }
     rows = [(name, *row) for name, panel in panels.items() for row in panel]
     table = literal_table(spark, rows, f"market string, {SCHEMA}")
     together = rows_of(regime_features(table, Windows(), Panel(groups=("market",))))

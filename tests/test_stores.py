@@ -48,7 +48,9 @@ def test_stock_deliveries_may_be_split_reordered_and_repeated(spark, stocks):
     untouched = {name for name in stocks.read().inputFiles() if "part=1990" in name}
     for numbers in [(1, 3, 3), (5, 4, 2), (0,), (1, 3)]:
         stocks.merge(updates(spark, *numbers))
-    assert_same_rows(stocks.read(), recipes.stock_panel(raw(spark, STOCK_HEADERS, BASE + UPDATES), 3))
+    assert_same_rows(
+        stocks.read(), recipes.stock_panel(raw(spark, STOCK_HEADERS, BASE + UPDATES), 3)
+    )
     assert untouched and untouched <= set(stocks.read().inputFiles())
 
 
@@ -100,25 +102,34 @@ def test_changes_of_a_delivery(spark):
 def test_features_enter_with_old_values_and_leave_and_no_row_counts_twice(spark, tmp_path):
     headers, day = "cusip,date,rising,falling,steady", "31/12/2000"
     store = FundamentalsStore(spark, tmp_path, SETTINGS)
-    store.load(raw(spark, headers, [("A", day, 1, 2, 3), ("B", day, None, 4, 5), ("C", day, None, None, 6)]))
+    reports = [("A", day, 1, 2, 3), ("B", day, None, 4, 5), ("C", day, None, None, 6)]
+    store.load(raw(spark, headers, reports))
     assert store.read().columns == ["cusip", "date", "falling", "steady"]
 
     delivery = raw(spark, headers, [("D", "31/12/2020", 7, None, None)] * 4, ords=[1, 1, 2, 3])
     for _ in range(2):
         store.merge(delivery)
         assert store.read().columns == ["cusip", "date", "rising", "steady"]
-    assert rows_of(store.read(), "cusip", "rising") == [("A", 1), ("B", None), ("C", None), ("D", 7)]
+    assert rows_of(store.read(), "cusip", "rising") == [
+        ("A", 1),
+        ("B", None),
+        ("C", None),
+        ("D", 7),
+    ]
 
 
 def test_regime_rows_appear_change_and_vanish_as_in_a_rebuild(spark, tmp_path):
     def returns(months, names="ab"):
-        return [(name, month_end(m, 2014), (m * ord(name)) % 11 / 64) for m in months for name in names]
+        return [
+            (name, month_end(m, 2014), (m * ord(name)) % 11 / 64) for m in months for name in names
+        ]
 
     so_far = returns([*range(1, 9), *range(10, 14)])
     store = RegimeStore(spark, tmp_path, SETTINGS)
     store.load(raw(spark, "name,date,ret", so_far))
     new_month, lone_date_between, invalid = returns([14], "abc"), returns([9], "a"), [("a", "?", 1)]
-    for delivery in (new_month, lone_date_between, invalid):
+    stray_year = [("a", "0214-01-31", 1)]
+    for delivery in (new_month, lone_date_between, invalid, stray_year):
         store.merge(raw(spark, "name,date,ret", delivery))
         so_far += delivery
         rebuilt = recipes.factor_returns(raw(spark, "name,date,ret", so_far))

@@ -27,9 +27,16 @@ def arrival(number, received_at, day):
 
 @pytest.mark.parametrize(
     "name",
-    ["stream_stock_panel", "stream_regime_features", "stream_latest_fundamentals", "stream_delivery_monitor"],
+    [
+        "stream_stock_panel",
+        "stream_regime_features",
+        "stream_latest_fundamentals",
+        "stream_delivery_monitor",
+    ],
 )
-def test_a_batch_that_is_replayed_after_a_stop_changes_nothing(spark, small_dir, tmp_path, monkeypatch, name):
+def test_a_batch_that_is_replayed_after_a_stop_changes_nothing(
+    spark, small_dir, tmp_path, monkeypatch, name
+):
     publish, published = Snapshot.publish, []
 
     def stop_after_the_second(snapshot):
@@ -76,9 +83,12 @@ def test_enriched_rows_are_appended_once_across_restarts(spark, tmp_path):
 
     def run(numbers):
         for number in numbers:
-            deliver(tmp_path / "in" / "stock_updates.parquet", arrival(number, datetime(2031, 2, 1), days[number]))
+            row = arrival(number, datetime(2031, 2, 1), days[number])
+            deliver(tmp_path / "in" / "stock_updates.parquet", row)
         settings = Settings(short_window=1, long_window=2)
-        enriched = stock_feed.stream_attach_regimes(spark, data_dir, str(tmp_path / "out"), settings)
+        enriched = stock_feed.stream_attach_regimes(
+            spark, data_dir, str(tmp_path / "out"), settings
+        )
         return rows_of(enriched, "ord", "regime_date")
 
     expected = list(enumerate([None, month_end(2), month_end(3), month_end(3)]))
