@@ -29,9 +29,9 @@ def k_means(rows: DataFrame, key: str, k: int, seed: int) -> DataFrame:
 
     n_tasks = math.ceil(n_entries / _ENTRIES_PER_TASK)
     point = array_to_vector("vector").alias("_point")
-    estimator = KMeans(
-        featuresCol="_point", predictionCol="cluster", k=k, seed=seed, maxIter=_MAX_ITERATIONS
-    )
+    # The block solver fails when there are fewer distinct vectors than clusters.
+    estimator = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, solver="row")
+    estimator.setFeaturesCol("_point").setPredictionCol("cluster")
     model = estimator.fit(rows.repartition(n_tasks, key).sortWithinPartitions(key).select(point))
     return fill_empty_clusters(model.transform(rows.select("*", point)).drop("_point"), k)
 

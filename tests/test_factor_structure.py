@@ -135,8 +135,9 @@ def test_clusters_do_not_depend_on_how_the_input_is_stored(spark):
     assert rows_of(first, "n", "cluster") == rows_of(second, "n", "cluster")
 
 
-def test_few_distinct_vectors_are_a_cluster_each(spark):
-    rows = enumerate([[0.1]] * 7 + [[0.7]] * 3)
+@pytest.mark.parametrize("width", [1, 700])
+def test_few_distinct_vectors_are_a_cluster_each(spark, width):
+    rows = enumerate([[0.1] * width] * 7 + [[0.7] * width] * 3)
     clustered = k_means(literal_table(spark, rows, "n int, vector array<double>"), "n", 3, seed=42)
     assert rows_of(clustered.groupBy("cluster").count(), "count") == [(3,), (7,)]
 
