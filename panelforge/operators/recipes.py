@@ -49,15 +49,13 @@ def fundamentals(
     valid = valid_rows(raw, dataset)
     candidates = [name for name in dataset.features(valid.columns) if only is None or name in only]
     kept = measure_coverage(valid, candidates).kept(max_missing_share) if candidates else []
-    return identifiers_then(keep_latest(valid, dataset.keys), kept, dataset)
+    return known_fields_then(keep_latest(valid, dataset.keys), dataset, kept)
 
 
-def identifiers_then(
-    rows: DataFrame, features: Sequence[str], dataset: Dataset = FUNDAMENTALS
-) -> DataFrame:
-    """Those of the dataset's identifiers that ``rows`` has, in fixed order, then ``features``."""
-    identifiers = [name for name in dataset.field_names if name in rows.columns]
-    return rows.selectExpr(*map(quoted, [*identifiers, *features]))
+def known_fields_then(rows: DataFrame, dataset: Dataset, others: Sequence[str] = ()) -> DataFrame:
+    """Those of the dataset's known fields that ``rows`` has, in fixed order, then ``others``."""
+    known = [name for name in dataset.field_names if name in rows.columns]
+    return rows.selectExpr(*map(quoted, [*known, *others]))
 
 
 def factor_returns(
@@ -71,5 +69,4 @@ def factor_returns(
     valid = require_columns(valid_rows(raw, dataset), groups, dataset.name)
     if groups:
         valid = valid.dropna(subset=list(groups))
-    known = [name for name in dataset.field_names if name in valid.columns]
-    return keep_latest(valid, [*groups, *dataset.keys]).select(*groups, *known)
+    return known_fields_then(keep_latest(valid, [*groups, *dataset.keys]), dataset, groups)

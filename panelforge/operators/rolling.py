@@ -10,16 +10,18 @@ from panelforge.settings import Windows
 
 
 class Trailing:
-    """The current and ``length - 1`` previous periods of the column ``value``, per series.
+    """The current and ``length - 1`` previous periods of the non-null ``value``, per series.
 
-    ``period`` is an integer column that counts calendar months or panel dates. A period in which
-    the series has no row, or a null, voids every window over it.
+    ``period`` is an integer column that counts calendar months or panel dates, with at most one row
+    each. A period in which the series has no row voids every window over it. Rows are ordered by
+    ``date``, like all other windows over a series, so that they share one sort.
     """
 
     def __init__(self, value: str, series: Sequence[str], period: str, length: int) -> None:
+        history = Window.partitionBy(*series).orderBy("date")
         self._value = F.col(value)
-        self._frame = Window.partitionBy(*series).orderBy(period).rangeBetween(1 - length, 0)
-        self._is_full = F.count(self._value).over(self._frame) == length
+        self._frame = history.rowsBetween(1 - length, 0)
+        self._is_full = F.col(period) - F.lag(period, length - 1).over(history) == length - 1
 
     def mean(self) -> Column:
         """The arithmetic mean."""

@@ -1,58 +1,41 @@
-"""Merging deliveries into a table that is partitioned by period.
+"""Which version of a row counts when deliveries follow an initial load.
 
-A delivery is mostly a new month for every entity. Partitions by entity would all be touched by it,
-whereas of partitions by time only the last one is, and those that corrections reach.
+The sender's sequence number ``ord`` decides and arrival does not, so deliveries may come in any
+order and any number of times.
 """
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from panelforge.datasets import ORDER, RECEIVED_AT, Dataset
 from panelforge.operators.cleaning import keep_latest
 
-YEARS_PER_PERIOD = 5
-
-
-def period() -> Column:
-    """The partition of a row: the first year of the period that its ``date`` lies in, as text."""
-    return F.expr(f"string(year(date) - year(date) % {YEARS_PER_PERIOD})")
-
-
-def period_of(day: date) -> str:
-    """What :func:`period` gives for one day."""
-    return str(day.year - day.year % YEARS_PER_PERIOD)
-
-
-def first_dates(rows: DataFrame) -> dict[str, date]:
-    """The earliest date in each period that ``rows`` touch."""
-    return dict(rows.groupBy(period()).agg(F.min("date")).collect())
-
 
 def as_base(unique: DataFrame) -> DataFrame:
     """Give the rows of an initial load a null ``ord``, which every delivered row outranks."""
     return unique.withColumn(ORDER, F.lit(None).cast("long"))
 
 
-def latest_delivered(delivered: DataFrame, dataset: Dataset) -> DataFrame:
+def latest_delivered(valid: DataFrame, dataset: Dataset) -> DataFrame:
     """Each key's last valid row in a delivery, with the ``ord`` that later ones compare against."""
-    return keep_latest(delivered.drop(RECEIVED_AT), dataset.keys)
+    return keep_latest(valid.drop(RECEIVED_AT), dataset.keys)
+
+
+def stacked(saved: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The rows of both, with nulls in any column that only one of them has."""
+    if _is_numbered(saved) and not _is_numbered(delivered):
+        raise ValueError(f"A delivery needs the sender's sequence number in a column {ORDER!r}")
+    return saved.unionByName(delivered, allowMissingColumns=True)
 
 
-def upsert(saved: DataFrame, delivered: DataFrame, dataset: Dataset) -> DataFrame:
-    """Of the unique ``saved`` and the valid ``delivered`` rows, each key's with the greatest ord.
+def current_versions(layers: DataFrame, dataset: Dataset) -> DataFrame:
+    """Each key's row with the greatest ``ord``, from layers that are each unique by key.
 
-    Because ``ord`` decides and arrival does not, deliveries may come in any order and any number
-    of times. The delivery is de-duplicated first; the saved rows then need just one shuffle, by
-    entity, which leaves them ready for windows over an entity's history.
+    No key can be hot in them, so one shuffle by entity does it. Windows over an entity's history
+    need that very shuffle and reuse it.
     """
-    latest = latest_delivered(delivered, dataset)
-    if _is_numbered(saved) and not _is_numbered(latest):
-        raise ValueError(f"A delivery needs the sender's sequence number in a column {ORDER!r}")
-    both = saved.unionByName(latest, allowMissingColumns=True)
-    return keep_latest(both.repartition(dataset.entity), dataset.keys)
+    return keep_latest(layers.repartition(dataset.entity), dataset.keys)
 
 
 def _is_numbered(rows: DataFrame) -> bool:

@@ -109,8 +109,9 @@ def regime_features_by_market(
     folders = {f"{name}_folder": safe_name(F.col(name)) for name in _SELECTION}
     path = output_path(spark, output_dir, "regime_features_by_market")
     # The cost lies in creating many small files, so they are spread wider than their size asks.
-    spread = regimes.repartition(spark.sparkContext.defaultParallelism, *_SELECTION)
-    ordered = spread.withColumns(folders).sortWithinPartitions(*folders, "date")
+    n_tasks = spark.sparkContext.defaultParallelism
+    spread = regimes.withColumns(folders).repartition(n_tasks, *folders)
+    ordered = spread.sortWithinPartitions(*folders, "date")
     return save_table(ordered, path, list(folders)).drop(*folders)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.datasets import FUNDAMENTALS
+from panelforge.functions.quoting import quoted
 from panelforge.functions.statistics import approx_percentiles, correlation, sample_std
 from panelforge.operators.sparsity import feature_array, melt, missing_shares, name_at
 from panelforge.plans.inputs import Inputs
@@ -29,16 +30,17 @@ def fundamentals_yearly_profile(
 ) -> DataFrame:
     """Profile the kept features by year, to see when coverage starts and where extremes lie."""
     reports = Inputs(spark, data_dir, settings).fundamentals()
-    # With a firm's reports side by side, its values combine before the distinct count shuffles.
-    values = melt(
-        reports.repartition("cusip"),
-        ["cusip", F.year("date").alias("data_year")],
-        FUNDAMENTALS.features(reports.columns),
-    )
-    return values.groupBy("data_year", "feature").agg(
-        F.count("*").alias("n_reports"),
+    features = FUNDAMENTALS.features(reports.columns)
+    reports = reports.withColumn("data_year", F.year("date"))
+    # Reducing each firm's year while rows are wide spares a shuffle of one row per feature.
+    any_value = [F.expr(f"max({name}) AS {name}") for name in map(quoted, ["date", *features])]
+    firm_years = reports.groupBy("data_year", "cusip").agg(*any_value)
+    values = melt(reports, ["data_year", F.lit(True).alias("is_report")], features)
+    firms = melt(firm_years, ["data_year"], features).withColumnRenamed("feature_value", "of_firm")
+    return values.unionByName(firms, allowMissingColumns=True).groupBy("data_year", "feature").agg(
+        F.count("is_report").alias("n_reports"),
         F.count("feature_value").alias("n_values"),
-        F.expr("count(DISTINCT IF(feature_value IS NULL, NULL, cusip)) AS n_firms"),
+        F.count("of_firm").alias("n_firms"),
         F.avg("feature_value").alias("mean_value"),
         sample_std("feature_value").alias("std_value"),
         F.min("feature_value").alias("min_value"),

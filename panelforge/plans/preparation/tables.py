@@ -117,7 +117,8 @@ def clean_fundamentals(
     saved = FUNDAMENTALS_TABLE.save(inputs, output_dir)
     delivered = with_clean_headers(inputs.raw(FUNDAMENTALS), FUNDAMENTALS)
     features = FUNDAMENTALS.features(delivered.columns)
-    return recipes.identifiers_then(with_absent_as_null(saved, features, "double"), features)
+    padded = with_absent_as_null(saved, features, "double")
+    return recipes.known_fields_then(padded, FUNDAMENTALS, features)
 
 
 def clean_factor_returns(

@@ -6,15 +6,9 @@ from pyspark.sql import functions as F
 from panelforge.datasets import FUNDAMENTALS, STOCKS
 from panelforge.operators.cleaning import unique_rows
 from panelforge.operators.headers import with_absent_as_null
-from panelforge.operators.recipes import identifiers_then
+from panelforge.operators.recipes import known_fields_then
 from panelforge.plans.inputs import Inputs
-from panelforge.plans.updates.stores import (
-    ROWS,
-    FundamentalsStore,
-    RegimeStore,
-    StockPanelStore,
-    Store,
-)
+from panelforge.plans.updates.stores import FundamentalsStore, RegimeStore, StockPanelStore, Store
 from panelforge.settings import DEFAULTS, Settings
 from panelforge.sources.scratch import output_path
 
@@ -42,8 +36,9 @@ def upsert_fundamentals(
     """
     store = FundamentalsStore(spark, output_path(spark, output_dir, "fundamentals_store"), settings)
     _bring_up_to_date(store, Inputs(spark, data_dir, settings))
-    features = FUNDAMENTALS.features(store.snapshot().read(ROWS).columns)
-    return identifiers_then(with_absent_as_null(store.read(), features, "double"), features)
+    features = store.all_features()
+    padded = with_absent_as_null(store.read(), features, "double")
+    return known_fields_then(padded, FUNDAMENTALS, features)
 
 
 def refresh_regime_features(

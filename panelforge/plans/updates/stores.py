@@ -1,11 +1,16 @@
 """The three clean tables in a form that deliveries can be merged into.
 
-A merge rewrites only the periods that its delivery touches and then publishes them in one step, so
-a stopped merge leaves the earlier table readable. Merging is idempotent and commutative, which
-lets batch jobs and streams simply run it again.
+Rows are saved by five-year period. Corrections are scattered over all of history, so rewriting
+what a delivery touches would mean rewriting everything. A merge therefore adds its rows to their
+periods as a further layer, which readers resolve, and a period is rewritten only once several
+later layers outweigh its first. What is written thus stays in proportion to what is delivered.
+
+Each merge is published in one step, so a stopped one leaves the earlier table readable. Merging is
+idempotent and commutative, which lets batch jobs and streams simply run it again.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 from dataclasses import asdict
 from datetime import date
 from typing import Any
@@ -15,22 +20,17 @@ from pyspark.sql import functions as F
 
 from panelforge.datasets import FACTORS, FUNDAMENTALS, ORDER, STOCKS, Dataset
 from panelforge.operators.cleaning import history_length, unique_rows, valid_rows
-from panelforge.operators.recipes import identifiers_then
+from panelforge.operators.recipes import known_fields_then
 from panelforge.operators.regimes import has_regime, regimes_on_all_dates
 from panelforge.operators.sparsity import Coverage, measure_coverage
-from panelforge.operators.upsert import (
-    as_base,
-    first_dates,
-    latest_delivered,
-    period,
-    period_of,
-    upsert,
-)
+from panelforge.operators.upsert import as_base, current_versions, latest_delivered, stacked
 from panelforge.settings import DEFAULTS, Settings
 from panelforge.sources.scratch import materialize
 from panelforge.sources.snapshots import PART, Snapshot
 
 ROWS = "rows"
+YEARS_PER_PERIOD = 5
+MIN_LAYERS_TO_COMPACT = 4
 
 
 class Store(ABC):
@@ -61,8 +61,12 @@ class Store(ABC):
         if built_with != self._fixed():
             raise ValueError(f"{self.path} was built with {built_with}; load it anew")
         merged = self._merge(current, valid_rows(delivery, self.dataset))
-        if merged is not current:
-            merged.noting(settings=built_with).publish()
+        self._compacted(merged, _outgrown(merged)).noting(settings=built_with).publish()
+
+    def compact(self) -> None:
+        """Rewrite every layered period now, so that plain scans of the table need no shuffle."""
+        current = self.snapshot()
+        self._compacted(current, _layered(current)).publish()
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -74,11 +78,30 @@ class Store(ABC):
 
     @abstractmethod
     def _merge(self, current: Snapshot, valid: DataFrame) -> Snapshot:
-        """Write what the valid rows change, or return ``current`` if that is nothing."""
+        """Write what the valid rows of a delivery change; the store may still be empty."""
 
     def _fixed(self) -> dict[str, Any]:
         return {name: getattr(self.settings, name) for name in self.fixed_settings}
 
+    def _rows(self, snapshot: Snapshot, parts: Collection[str]) -> DataFrame:
+        """The current version of every row in these partitions."""
+        layered = _layered(snapshot) & set(parts)
+        settled = snapshot.read(ROWS, set(parts) - layered)
+        if not layered:
+            return settled
+        resolved = current_versions(snapshot.read(ROWS, layered), self.dataset)
+        return resolved if layered == set(parts) else resolved.unionByName(settled)
+
+    def _add(self, to: Snapshot, rows: DataFrame, replacing: Collection[str] = ()) -> Snapshot:
+        """Save rows that are unique by key as a layer, in their periods unless they name a part."""
+        if ROWS in to.tables:
+            rows = stacked(to.read(ROWS, parts=()), rows)
+        placed = rows if PART in rows.columns else rows.withColumn(PART, _period())
+        return to.write(ROWS, placed.sortWithinPartitions(PART, *self.dataset.keys), replacing)
+
+    def _compacted(self, snapshot: Snapshot, parts: Collection[str]) -> Snapshot:
+        return self._add(snapshot, self._rows(snapshot, parts), parts) if parts else snapshot
+
 
 class StockPanelStore(Store):
     """The stock panel. Rows of stocks still short of history wait in a partition of their own."""
@@ -89,23 +112,19 @@ class StockPanelStore(Store):
 
     def read(self) -> DataFrame:
         current = self.snapshot()
-        return current.read(ROWS, current.parts(ROWS) - {self.WAITING}).drop(ORDER)
+        return self._rows(current, current.parts(ROWS) - {self.WAITING}).drop(ORDER)
 
     def _load(self, empty: Snapshot, raw: DataFrame) -> Snapshot:
-        return empty.write(ROWS, self._placed(as_base(unique_rows(raw, STOCKS))))
+        return self._add(empty, self._placed(as_base(unique_rows(raw, STOCKS))))
 
     def _merge(self, current: Snapshot, valid: DataFrame) -> Snapshot:
+        delivered = latest_delivered(valid, STOCKS)
         if not current.tables:
-            return current.write(ROWS, self._placed(latest_delivered(valid, STOCKS)))
-        periods = set(first_dates(valid))
-        if not periods:
-            return current
-        touched = periods | {self.WAITING}
-        rows = upsert(current.read(ROWS, touched), valid, STOCKS)
+            return self._add(current, self._placed(delivered))
+        rows = current_versions(stacked(current.read(ROWS, {self.WAITING}), delivered), STOCKS)
         # Nothing is ever deleted, so a stock with a row in any period has been released for good.
-        untouched = current.parts(ROWS) - touched
-        released = current.read(ROWS, untouched).select("stock_id") if untouched else None
-        return current.write(ROWS, self._placed(rows, released), replacing=touched)
+        released = current.read(ROWS, current.parts(ROWS) - {self.WAITING}).select("stock_id")
+        return self._add(current, self._placed(rows, released), replacing={self.WAITING})
 
     def _placed(self, rows: DataFrame, released: DataFrame | None = None) -> DataFrame:
         """Send each row to its period if its stock has enough ``rows`` or is already released."""
@@ -114,8 +133,8 @@ class StockPanelStore(Store):
             roster = released.distinct().toDF("_released")
             rows = rows.join(roster, F.col("stock_id") == F.col("_released"), "left")
             passes |= F.col("_released").isNotNull()
-        part = F.when(passes, period()).otherwise(self.WAITING)
-        return _in_parts(rows, STOCKS, part).drop("_released")
+        part = F.when(passes, _period()).otherwise(self.WAITING)
+        return rows.withColumn(PART, part).drop("_released")
 
 
 class FundamentalsStore(Store):
@@ -131,31 +150,28 @@ class FundamentalsStore(Store):
 
     def read(self) -> DataFrame:
         current = self.snapshot()
-        rows = current.read(ROWS)
-        return identifiers_then(rows, self._coverage(current).kept(self.settings.max_missing_share))
+        kept = self._coverage(current).kept(self.settings.max_missing_share)
+        return known_fields_then(self._rows(current, current.parts(ROWS)), FUNDAMENTALS, kept)
+
+    def all_features(self) -> list[str]:
+        """Every feature that was ever delivered, kept or not."""
+        return list(self._coverage(self.snapshot()).n_values)
 
     def _load(self, empty: Snapshot, raw: DataFrame) -> Snapshot:
-        valid = valid_rows(raw, FUNDAMENTALS)
-        coverage = measure_coverage(valid, FUNDAMENTALS.features(valid.columns))
-        rows = _in_parts(as_base(unique_rows(raw, FUNDAMENTALS)), FUNDAMENTALS, period())
-        return empty.write(ROWS, rows).noting(coverage=asdict(coverage))
+        counted = self._counting(empty, valid_rows(raw, FUNDAMENTALS))
+        return self._add(counted, as_base(unique_rows(raw, FUNDAMENTALS)))
 
     def _merge(self, current: Snapshot, valid: DataFrame) -> Snapshot:
         fresh = valid.dropDuplicates([ORDER])
         if self.COUNTED in current.tables:
             fresh = fresh.join(current.read(self.COUNTED), ORDER, "left_anti")
         fresh = materialize(fresh, "delivery")
-        added = measure_coverage(fresh, FUNDAMENTALS.features(fresh.columns))
-        if current.tables and not added.n_rows:
-            return current
-        touched = set(first_dates(fresh))
-        if current.tables:
-            rows = upsert(current.read(ROWS, touched), fresh, FUNDAMENTALS)
-        else:
-            rows = latest_delivered(fresh, FUNDAMENTALS)
-        merged = current.write(ROWS, _in_parts(rows, FUNDAMENTALS, period()), replacing=touched)
-        merged = merged.write(self.COUNTED, fresh.select(ORDER), replacing=())
-        return merged.noting(coverage=asdict(self._coverage(current) + added))
+        merged = self._add(self._counting(current, fresh), latest_delivered(fresh, FUNDAMENTALS))
+        return merged.write(self.COUNTED, fresh.select(ORDER), replacing=())
+
+    def _counting(self, snapshot: Snapshot, valid: DataFrame) -> Snapshot:
+        added = measure_coverage(valid, FUNDAMENTALS.features(valid.columns))
+        return snapshot.noting(coverage=asdict(self._coverage(snapshot) + added))
 
     @staticmethod
     def _coverage(snapshot: Snapshot) -> Coverage:
@@ -178,41 +194,52 @@ class RegimeStore(Store):
 
     def returns(self) -> DataFrame:
         """The clean factor returns."""
-        return self.snapshot().read(ROWS).drop(ORDER)
+        return self._returns_from(self.snapshot(), date.min).drop(ORDER)
 
     def _load(self, empty: Snapshot, raw: DataFrame) -> Snapshot:
-        returns = identifiers_then(unique_rows(raw, FACTORS), [], FACTORS)
-        return self._start(empty, as_base(returns))
+        return self._started(empty, as_base(known_fields_then(unique_rows(raw, FACTORS), FACTORS)))
 
     def _merge(self, current: Snapshot, valid: DataFrame) -> Snapshot:
-        valid = identifiers_then(valid, [ORDER], FACTORS)
+        delivered = known_fields_then(latest_delivered(valid, FACTORS), FACTORS, [ORDER])
         if not current.tables:
-            return self._start(current, latest_delivered(valid, FACTORS))
-        starts = first_dates(valid)
-        if not starts:
-            return current
-        returns = upsert(current.read(ROWS, starts), valid, FACTORS)
-        merged = current.write(ROWS, _in_parts(returns, FACTORS, period()), replacing=starts)
-        return self._recompute_from(merged, min(starts.values()))
-
-    def _start(self, empty: Snapshot, returns: DataFrame) -> Snapshot:
-        saved = empty.write(ROWS, _in_parts(returns, FACTORS, period()))
+            return self._started(current, delivered)
+        start = valid.agg(F.min("date")).first()[0]
+        return self._refreshed(self._add(current, delivered), start) if start else current
+
+    def _started(self, empty: Snapshot, returns: DataFrame) -> Snapshot:
+        saved = self._add(empty, returns)
         regimes = regimes_on_all_dates(saved.read(ROWS), self.settings.windows)
         return saved.write(self.REGIMES, regimes)
 
-    def _recompute_from(self, snapshot: Snapshot, start: date) -> Snapshot:
+    def _refreshed(self, snapshot: Snapshot, start: date) -> Snapshot:
         windows = self.settings.windows
         unchanged = snapshot.read(self.REGIMES).where(~_dated_from(start))
         warm_up = unchanged.select("date").orderBy(F.desc("date")).limit(windows.long - 1)
         first_needed = min((row["date"] for row in warm_up.collect()), default=start)
-        parts = {part for part in snapshot.parts(ROWS) if int(part) >= int(period_of(first_needed))}
-        returns = snapshot.read(ROWS, parts).where(_dated_from(first_needed))
-        changed = regimes_on_all_dates(returns, windows).where(_dated_from(start))
-        return snapshot.write(self.REGIMES, unchanged.unionByName(changed))
+        recomputed = regimes_on_all_dates(self._returns_from(snapshot, first_needed), windows)
+        regimes = unchanged.unionByName(recomputed.where(_dated_from(start)))
+        return snapshot.write(self.REGIMES, regimes)
+
+    def _returns_from(self, snapshot: Snapshot, day: date) -> DataFrame:
+        parts = [part for part in snapshot.parts(ROWS) if int(part) + YEARS_PER_PERIOD > day.year]
+        return current_versions(snapshot.read(ROWS, parts).where(_dated_from(day)), FACTORS)
+
+
+def _period() -> Column:
+    """The first year of the period in which a row's date lies, as text."""
+    return F.expr(f"string(year(date) - year(date) % {YEARS_PER_PERIOD})")
+
+
+def _layered(snapshot: Snapshot) -> set[str]:
+    return {part for part, sizes in snapshot.layer_sizes(ROWS).items() if len(sizes) > 1}
 
 
-def _in_parts(rows: DataFrame, dataset: Dataset, part: Column) -> DataFrame:
-    return rows.withColumn(PART, part).sortWithinPartitions(PART, *dataset.keys)
+def _outgrown(snapshot: Snapshot) -> set[str]:
+    return {
+        part
+        for part, sizes in snapshot.layer_sizes(ROWS).items()
+        if len(sizes) >= MIN_LAYERS_TO_COMPACT and sum(sizes[1:]) > sizes[0]
+    }
 
 
 def _dated_from(day: date) -> Column:

@@ -47,6 +47,10 @@ class Snapshot:
         """The partitions in which ``table`` has files."""
         return set(self._folders(table))
 
+    def layer_sizes(self, table: str) -> dict[str, list[int]]:
+        """Per partition, the bytes in each of its folders, oldest first."""
+        return {part: list(layers.values()) for part, layers in self._folders(table).items()}
+
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of ``table``, from the given partitions only if any are given."""
         if table not in self.tables:
@@ -58,7 +62,8 @@ class Snapshot:
             if parts is None or part in parts
             for folder in folders
         ]
-        return self.spark.read.schema(schema).parquet(*paths)
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows if paths else rows.limit(0)
 
     def write(
         self, table: str, rows: DataFrame, replacing: Collection[str] | None = None
@@ -66,7 +71,7 @@ class Snapshot:
         """Write ``rows`` and return a version with them, which is not yet published.
 
         They take the place of the partitions in ``replacing``, or of the whole table if that is
-        None. Rows of any other partition are added to it.
+        None. Rows of any other partition are added to it as a further layer.
         """
         folder = f"{table}/{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         path = files.join(self.root, folder)
@@ -79,12 +84,13 @@ class Snapshot:
             written = {_WHOLE: folder}
 
         folders = {
-            part: list(earlier)
+            part: dict(earlier)
             for part, earlier in self._folders(table).items()
             if replacing is not None and part not in replacing
         }
         for part, location in written.items():
-            folders.setdefault(part, []).append(location)
+            size = files.size_in_bytes(self.spark, files.join(self.root, location))
+            folders.setdefault(part, {})[location] = size
         entry = {"schema": rows.drop(PART).schema.jsonValue(), "folders": folders}
         return replace(self, tables={**self.tables, table: entry})
 
@@ -122,7 +128,7 @@ class Snapshot:
                     unused.append(step)
         return [files.join(self.root, folder) for folder in unused]
 
-    def _folders(self, table: str) -> Mapping[str, list[str]]:
+    def _folders(self, table: str) -> Mapping[str, Mapping[str, int]]:
         return self.tables.get(table, {}).get("folders", {})
 
     def _below(self, folder: str) -> list[str]:

@@ -7,7 +7,7 @@ step, so no row is lost or doubled.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.datasets import FUNDAMENTALS, ORDER
+from panelforge.datasets import FACTORS, FUNDAMENTALS, ORDER, STOCKS
 from panelforge.operators.cleaning import keep_latest, valid_rows
 from panelforge.operators.headers import with_absent_as_null
 from panelforge.plans.features.merges import HEADLINE_ITEMS
@@ -29,7 +29,7 @@ def stream_stock_panel(
     A stock is held back until it has enough history, and then appears with all its earlier rows.
     """
     store = StockPanelStore(spark, output_path(spark, output_dir, "stock_panel_stream"), settings)
-    return _follow(store, Inputs(spark, data_dir, settings))
+    return _follow(store, read_feed(Inputs(spark, data_dir, settings), STOCKS.table, store.path))
 
 
 def stream_regime_features(
@@ -38,9 +38,11 @@ def stream_regime_features(
     """Keep the regime features current while factor returns stream in, late ones included.
 
     A new panel date shifts every window after it, so rows shown earlier may change or vanish.
+    One old return means recomputing all later dates, so a backlog is taken in few, large batches.
     """
     store = RegimeStore(spark, output_path(spark, output_dir, "regime_stream"), settings)
-    return _follow(store, Inputs(spark, data_dir, settings))
+    inputs = Inputs(spark, data_dir, settings)
+    return _follow(store, read_feed(inputs, FACTORS.table, store.path, max_files=None))
 
 
 def stream_latest_fundamentals(
@@ -77,8 +79,7 @@ def report_versions(feed: DataFrame) -> DataFrame:
     return versions.select(*FUNDAMENTALS.keys, "report.*", "n_versions")
 
 
-def _follow(store: Store, inputs: Inputs) -> DataFrame:
-    rows = read_feed(inputs, store.dataset.table, store.path)
+def _follow(store: Store, rows: DataFrame) -> DataFrame:
     writer = rows.writeStream.foreachBatch(lambda batch, _batch_id: store.merge(batch))
-    catch_up(inputs.spark, writer, store.path)
+    catch_up(store.spark, writer, store.path)
     return store.read()

@@ -17,8 +17,10 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_feed(inputs: Inputs, table: str, folder: str) -> DataFrame:
-    """A raw table as a stream with a declared schema, in batches of a bounded number of files.
+def read_feed(
+    inputs: Inputs, table: str, folder: str, max_files: int | None = MAX_FILES_PER_BATCH
+) -> DataFrame:
+    """A raw table as a stream with a declared schema, in batches of at most ``max_files`` files.
 
     A Parquet folder with several files is followed where it lies. Spark never splits a file between
     batches, so any other table is first cut, unchanged, into files under ``folder``. A restarted
@@ -31,7 +33,7 @@ def read_feed(inputs: Inputs, table: str, folder: str) -> DataFrame:
     if n_files < N_BATCHES or not source.endswith(".parquet") or files.exists(spark, landing):
         n_files = _land(rows, files.join(landing, files.fingerprint(spark, source)))
         reader, source = reader.option("recursiveFileLookup", True), landing
-    files_per_batch = min(math.ceil(n_files / N_BATCHES), MAX_FILES_PER_BATCH)
+    files_per_batch = min(math.ceil(n_files / N_BATCHES), max_files or n_files)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(files.literal_path(source))
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from panelforge.session import local_session
+from tests.market import write_market
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -28,6 +29,14 @@ def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session", params=["made_up", "sample"])
+def market_dir(request, tmp_path_factory):
+    """A whole market: first a small one that the tests build, then the sample data."""
+    if request.param == "sample":
+        return request.getfixturevalue("sample_dir")
+    return write_market(tmp_path_factory.mktemp("market"))
+
+
 @pytest.fixture
 def configure(spark):
     """Set session options for the length of one test."""

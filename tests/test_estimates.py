@@ -19,10 +19,10 @@ def assert_near_their_ranks(estimates, values, percents):
         assert np.abs(places - percent / 100 * len(values)).min() <= slack
 
 
-def test_return_breakpoints(spark, sample_dir):
-    panel = stated("monthly_stock_panel", sample_dir).to_pandas()
+def test_return_breakpoints(spark, market_dir):
+    panel = stated("monthly_stock_panel", market_dir).to_pandas()
     months = panel.groupby("month_end")["stock_return"]
-    result = to_pandas(approx_return_breakpoints(spark, sample_dir)).set_index("month_end")
+    result = to_pandas(approx_return_breakpoints(spark, market_dir)).set_index("month_end")
     assert len(result) == len(months)
     for month, returns in months:
         row = result.loc[month]
@@ -31,9 +31,9 @@ def test_return_breakpoints(spark, sample_dir):
         assert_near_their_ranks(row, returns, [1, 20, 50, 80, 99])
 
 
-def test_feature_quantiles(spark, sample_dir):
-    features = stated("kept_feature_values", sample_dir).to_pandas().groupby("feature")["x"]
-    result = to_pandas(approx_feature_quantiles(spark, sample_dir)).set_index("feature")
+def test_feature_quantiles(spark, market_dir):
+    features = stated("kept_feature_values", market_dir).to_pandas().groupby("feature")["x"]
+    result = to_pandas(approx_feature_quantiles(spark, market_dir)).set_index("feature")
     assert len(result) == len(features)
     for feature, values in features:
         assert result.loc[feature, "n_values"] == values.count()
@@ -46,11 +46,11 @@ def test_percentiles_of_a_group_that_is_merged_from_many_tasks(spark):
     assert_near_their_ranks(estimates, np.arange(600_000), [1, 50, 99])
 
 
-def test_panel_sizes(spark, sample_dir):
+def test_panel_sizes(spark, market_dir):
     exact = sorted(
-        tuple(row.values()) for row in stated("exact_panel_sizes", sample_dir).to_pylist()
+        tuple(row.values()) for row in stated("exact_panel_sizes", market_dir).to_pylist()
     )
-    assert rows_of(approx_panel_summary(spark, sample_dir)) == [
+    assert rows_of(approx_panel_summary(spark, market_dir)) == [
         (*row[:5], *(pytest.approx(count, rel=0.05, abs=2) for count in row[5:])) for row in exact
     ]
 

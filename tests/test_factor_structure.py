@@ -1,5 +1,7 @@
 """Layouts, principal components and clusters of the factor returns."""
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -14,8 +16,8 @@ from tests.comparing import stated
 
 
 @pytest.fixture(scope="module")
-def matrix(sample_dir):
-    returns = stated("clean_factor_returns", sample_dir).to_pandas()
+def matrix(market_dir):
+    returns = stated("clean_factor_returns", market_dir).to_pandas()
     return returns.set_index(["date", "factor_name"])["return"].unstack()
 
 
@@ -29,13 +31,13 @@ def assert_good_split(points, labels, distances, k, settled_share):
     assert (own**2).sum() <= 0.8 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-def test_wide_table_in_several_sheets_is_the_matrix(spark, sample_dir, tmp_path, matrix):
-    wide = to_pandas(layouts.factor_wide_table(spark, sample_dir, str(tmp_path), sheet_width=20))
+def test_wide_table_in_several_sheets_is_the_matrix(spark, market_dir, tmp_path, matrix):
+    wide = to_pandas(layouts.factor_wide_table(spark, market_dir, str(tmp_path), sheet_width=20))
     columns = pd.read_parquet(tmp_path / "factor_wide_table" / "columns")
     restored = wide.set_index("date").rename(
         columns=dict(zip(columns["column_name"], columns["factor_name"]))
     )
-    assert columns["sheet"].nunique() == 3
+    assert columns["sheet"].nunique() == math.ceil(len(matrix.columns) / 20) > 1
     pd.testing.assert_frame_equal(
         restored, matrix, check_like=True, check_names=False, check_exact=True
     )
@@ -69,9 +71,9 @@ def test_one_market_can_be_read_alone(spark, tmp_path):
         assert rows_of(alone, "market") == [(market,)]
 
 
-def test_principal_components_are_the_singular_vectors(spark, sample_dir, matrix):
+def test_principal_components_are_the_singular_vectors(spark, market_dir, matrix):
     vectors, values, _ = np.linalg.svd((matrix - matrix.mean()).fillna(0), full_matrices=False)
-    result = to_pandas(structure.factor_principal_components(spark, sample_dir)).sort_values("date")
+    result = to_pandas(structure.factor_principal_components(spark, market_dir)).sort_values("date")
     assert set(result["component"]) == {1, 2, 3}
     for number, rows in result.groupby("component"):
         vector = vectors[:, number - 1]
@@ -108,8 +110,8 @@ def test_very_long_vectors_give_the_same_components_by_iteration(spark):
         np.testing.assert_allclose(one.direction, other.direction, atol=1e-7)
 
 
-def test_factor_clusters(spark, sample_dir, matrix):
-    result = to_pandas(structure.factor_clusters(spark, sample_dir)).sort_values("factor_name")
+def test_factor_clusters(spark, market_dir, matrix):
+    result = to_pandas(structure.factor_clusters(spark, market_dir)).sort_values("factor_name")
     used = matrix.loc[:, (matrix.count() >= 24) & (matrix.nunique() > 1)]
     centered = (used - used.mean()).fillna(0).to_numpy().T
     assert list(zip(result["factor_name"], result["n_obs"])) == list(used.count().items())
@@ -118,10 +120,10 @@ def test_factor_clusters(spark, sample_dir, matrix):
     assert_good_split(points, result["cluster_id"].to_numpy(), result["distance"], 8, 0.95)
 
 
-def test_regime_states(spark, sample_dir):
-    features = stated("factor_regime_features", sample_dir).to_pandas()
+def test_regime_states(spark, market_dir):
+    features = stated("factor_regime_features", market_dir).to_pandas()
     features = features.set_index("date").sort_index()
-    result = to_pandas(structure.regime_states(spark, sample_dir)).sort_values("date")
+    result = to_pandas(structure.regime_states(spark, market_dir)).sort_values("date")
     assert list(result["date"]) == list(features.index)
     assert result.groupby("state_id")["factor_volatility_12m"].mean().is_monotonic_increasing
     points = ((features - features.mean()) / features.std(ddof=0)).to_numpy()

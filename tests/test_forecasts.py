@@ -1,6 +1,7 @@
 """Rolling models against refits from the rows, and on data that they have not seen."""
 
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ from panelforge.plans.forecasts.windows import train_windows
 from panelforge.sources.literals import literal_table
 from tests.building import Stop, rows_of, stop_on_call, to_pandas
 from tests.comparing import assert_same_rows, stated
+from tests.market import write_market
 
 KEYS = ["stock_id", "month_end"]
 PREDICTORS = [
@@ -28,19 +30,19 @@ PREDICTORS = [
 
 
 @pytest.fixture(scope="module")
-def dataset(sample_dir):
-    rows = stated("model_dataset", sample_dir).to_pandas().sort_values(KEYS)
+def dataset(market_dir):
+    rows = stated("model_dataset", market_dir).to_pandas().sort_values(KEYS)
     return rows.assign(month=[day.year * 12 + day.month - 1 for day in rows["month_end"]])
 
 
 @pytest.fixture(scope="module")
-def prediction_dir(tmp_path_factory):
-    return str(tmp_path_factory.mktemp("predictions"))
+def prediction_dir(tmp_path_factory, market_dir):
+    return str(tmp_path_factory.mktemp(f"predictions-{Path(market_dir).name}"))
 
 
 @pytest.fixture(scope="module")
-def predictions(spark, sample_dir, prediction_dir):
-    saved = classification.rolling_classifier_predictions(spark, sample_dir, prediction_dir)
+def predictions(spark, market_dir, prediction_dir):
+    saved = classification.rolling_classifier_predictions(spark, market_dir, prediction_dir)
     return to_pandas(saved.withColumn("year", F.year("month_end"))).sort_values(KEYS)
 
 
@@ -53,7 +55,7 @@ def auc(rows):
     return (winners.mean() - (len(winners) + 1) / 2) / (len(rows) - len(winners))
 
 
-def test_return_forecasts_equal_a_refit_per_month(spark, sample_dir, dataset):
+def test_return_forecasts_equal_a_refit_per_month(spark, market_dir, dataset):
     complete, expected = dataset.dropna(subset=PREDICTORS), []
     for month, rows in complete[complete["is_test"]].groupby("month"):
         train = before(complete, month)
@@ -62,13 +64,24 @@ def test_return_forecasts_equal_a_refit_per_month(spark, sample_dir, dataset):
         expected.append(
             rows.assign(n_train=len(train), predicted_return=forecast, baseline_return=baseline)
         )
-    actual = to_pandas(returns.rolling_return_regression(spark, sample_dir))
+    actual = to_pandas(returns.rolling_return_regression(spark, market_dir))
     actual = actual.set_index(KEYS).sort_index()
     expected = pd.concat(expected).set_index(KEYS).sort_index()[actual.columns]
     pd.testing.assert_frame_equal(actual, expected, rtol=1e-8, atol=1e-12)
 
 
-def test_penalties_are_scored_as_by_refitting(spark, sample_dir, dataset):
+def test_no_forecast_and_no_penalty_come_from_too_few_rows(spark, tmp_path):
+    data_dir, settings = write_market(tmp_path), Settings(sample_start=date(2000, 1, 1))
+    forecasts = to_pandas(returns.rolling_return_regression(spark, data_dir, settings=settings))
+    assert forecasts["n_train"].min() == 0 and forecasts["n_train"].max() > 30
+    assert (forecasts["predicted_return"].isna() == (forecasts["n_train"] < 30)).all()
+    assert (forecasts["baseline_return"].isna() == (forecasts["n_train"] == 0)).all()
+
+    scores = returns.select_model_penalty(spark, data_dir, settings)
+    assert rows_of(scores, "n_validation", "validation_mse", "chosen") == [(0, None, False)] * 5
+
+
+def test_penalties_are_scored_as_by_refitting(spark, market_dir, dataset):
     complete = dataset.dropna(subset=PREDICTORS)
 
     def errors(penalty, year):
@@ -83,7 +96,7 @@ def test_penalties_are_scored_as_by_refitting(spark, sample_dir, dataset):
         pd.concat(errors(p, year) for year in range(1995, 2000)) ** 2 for p in returns.PENALTIES
     ]
     means = [values.mean() for values in squared]
-    assert rows_of(returns.select_model_penalty(spark, sample_dir)) == [
+    assert rows_of(returns.select_model_penalty(spark, market_dir)) == [
         (number, penalty, len(squared[0]), pytest.approx(mean, rel=1e-10), mean == min(means))
         for number, (penalty, mean) in enumerate(zip(returns.PENALTIES, means), 1)
     ]
@@ -101,19 +114,23 @@ def test_train_windows_count_stocks_that_leave_and_return(spark):
     ]
 
 
-def test_every_test_row_gets_a_useful_probability(predictions, dataset):
+def test_every_test_row_gets_a_probability(predictions, dataset):
     labelled = [*KEYS, "beats_market"]
     np.testing.assert_array_equal(predictions[labelled], dataset[dataset["is_test"]][labelled])
     assert predictions["probability"].between(0, 1).all()
     assert (predictions["predicted"] == (predictions["probability"] >= 0.5)).all()
     for (year, train_end, n_train), _ in predictions.groupby(["year", "train_end", "n_train"]):
         assert (train_end, n_train) == (date(year - 1, 12, 31), len(before(dataset, year * 12)))
+
+
+def test_the_signal_in_the_sample_data_is_found_out_of_sample(spark, sample_dir):
+    predictions = to_pandas(classification.rolling_classifier_predictions(spark, sample_dir))
     assert auc(predictions) >= 0.53
     assert (predictions["predicted"] == predictions["beats_market"]).mean() > 0.51
 
 
-def test_no_row_outside_its_window_influences_a_model(spark, sample_dir):
-    rows = spark.createDataFrame(stated("model_dataset", sample_dir))
+def test_no_row_outside_its_window_influences_a_model(spark, market_dir):
+    rows = spark.createDataFrame(stated("model_dataset", market_dir))
     rows = rows.withColumn("month", month_number("month_end"))
     classifier = classification.classifier_for(Settings())
     with_all, with_window = (
@@ -124,17 +141,20 @@ def test_no_row_outside_its_window_influences_a_model(spark, sample_dir):
 
 
 def test_a_stopped_run_trains_only_the_lacking_years(
-    spark, sample_dir, tmp_path, monkeypatch, predictions
+    spark, market_dir, tmp_path, monkeypatch, predictions
 ):
     def run():
-        return classification.rolling_classifier_predictions(spark, sample_dir, str(tmp_path))
+        return classification.rolling_classifier_predictions(spark, market_dir, str(tmp_path))
 
-    calls = stop_on_call(monkeypatch, RollingClassifier, "fit", 11)
+    years = sorted(set(predictions["year"]))
+    step = len(years) // 2
+    monkeypatch.setattr(classification, "YEARS_PER_STEP", step)
+    calls = stop_on_call(monkeypatch, RollingClassifier, "fit", step + 1)
     with pytest.raises(Stop):
         run()
     run()
     resumed = to_pandas(run()).sort_values(KEYS)
-    assert [year for *_, year in calls] == [*range(2000, 2011), *range(2010, 2025)]
+    assert [year for *_, year in calls] == years[: step + 1] + years[step:]
     np.testing.assert_allclose(resumed["probability"], predictions["probability"], rtol=1e-9)
 
 
@@ -151,9 +171,9 @@ def test_other_settings_replace_the_predictions(spark, small_dir, tmp_path):
 
 
 def test_threshold_metrics_agree_with_the_saved_predictions(
-    spark, sample_dir, prediction_dir, predictions
+    spark, market_dir, prediction_dir, predictions
 ):
-    metrics = to_pandas(evaluation.confidence_threshold_metrics(spark, sample_dir, prediction_dir))
+    metrics = to_pandas(evaluation.confidence_threshold_metrics(spark, market_dir, prediction_dir))
     expected = []
     for year, rows in predictions.groupby("year"):
         for percent in (50, 55, 60, 65):
@@ -166,16 +186,16 @@ def test_threshold_metrics_agree_with_the_saved_predictions(
     np.testing.assert_allclose(metrics.sort_values(["test_year", "threshold_pct"]), expected)
 
 
-def test_yearly_auc(spark, sample_dir, prediction_dir, predictions):
-    areas = evaluation.classifier_yearly_auc(spark, sample_dir, prediction_dir)
+def test_yearly_auc(spark, market_dir, prediction_dir, predictions):
+    areas = evaluation.classifier_yearly_auc(spark, market_dir, prediction_dir)
     expected = {year: auc(rows) for year, rows in predictions.groupby("year")}
     assert dict(rows_of(areas, "test_year", "auc")) == pytest.approx(expected)
 
 
 def test_portfolio_against_a_book_kept_month_by_month(
-    spark, sample_dir, prediction_dir, predictions, dataset
+    spark, market_dir, prediction_dir, predictions, dataset
 ):
-    portfolio = evaluation.prediction_portfolio_returns(spark, sample_dir, prediction_dir)
+    portfolio = evaluation.prediction_portfolio_returns(spark, market_dir, prediction_dir)
     held, expected = pd.Series(dtype=float), []
     for _, rows in predictions.merge(dataset[[*KEYS, "next_return"]]).groupby("month_end"):
         ranked = rows.sort_values(["probability", "stock_id"]).set_index("stock_id")
@@ -189,11 +209,11 @@ def test_portfolio_against_a_book_kept_month_by_month(
     np.testing.assert_allclose([value for _, value in actual], [*expected, -0.01], atol=1e-12)
 
 
-def test_importances_share_out_each_year(spark, sample_dir):
-    importance = to_pandas(classification.feature_importance(spark, sample_dir))
+def test_importances_share_out_each_year(spark, market_dir, predictions):
+    importance = to_pandas(classification.feature_importance(spark, market_dir))
     groups = importance.groupby(["test_year", "feature_group"])
     n_features = importance.groupby("test_year")["feature"].nunique()
-    assert n_features.to_dict() == dict.fromkeys(range(2000, 2025), 13)
+    assert n_features.to_dict() == dict.fromkeys(predictions["year"], 13)
     np.testing.assert_allclose(importance.groupby("test_year")["share"].sum(), 1)
     np.testing.assert_allclose(groups["share"].sum(), groups["group_share"].max())
 

@@ -9,7 +9,7 @@ from panelforge import Settings
 from panelforge.operators import recipes
 from panelforge.operators.regimes import regime_features
 from panelforge.plans.updates.deliveries import panel_changes
-from panelforge.plans.updates.stores import FundamentalsStore, RegimeStore, StockPanelStore
+from panelforge.plans.updates.stores import ROWS, FundamentalsStore, RegimeStore, StockPanelStore
 from panelforge.sources.snapshots import Snapshot
 from tests.building import Stop, month_end, raw, rows_of, stop_on_call
 from tests.comparing import assert_same_rows
@@ -45,13 +45,39 @@ def stocks(spark, tmp_path):
 
 
 def test_stock_deliveries_may_be_split_reordered_and_repeated(spark, stocks):
-    untouched = {name for name in stocks.read().inputFiles() if "part=1990" in name}
     for numbers in [(1, 3, 3), (5, 4, 2), (0,), (1, 3)]:
         stocks.merge(updates(spark, *numbers))
-    assert_same_rows(
-        stocks.read(), recipes.stock_panel(raw(spark, STOCK_HEADERS, BASE + UPDATES), 3)
-    )
-    assert untouched and untouched <= set(stocks.read().inputFiles())
+    rebuilt = recipes.stock_panel(raw(spark, STOCK_HEADERS, BASE + UPDATES), min_history=3)
+    assert_same_rows(stocks.read(), rebuilt)
+
+
+def test_a_period_is_rewritten_only_once_deliveries_outweigh_it(spark, tmp_path):
+    def rows(n_stocks, year):
+        return [(stock, f"{year}-01-31", stock / n_stocks, 1) for stock in range(n_stocks)]
+
+    def n_layers():
+        return {part: len(sizes) for part, sizes in store.snapshot().layer_sizes(ROWS).items()}
+
+    base, few, many = rows(5000, 1990) + rows(5000, 2020), rows(3, 1990), rows(9000, 2020)
+    store = StockPanelStore(spark, tmp_path, Settings(min_history=1))
+    store.load(raw(spark, STOCK_HEADERS, base))
+    first_files = set(store.read().inputFiles())
+    store.merge(raw(spark, STOCK_HEADERS, few))
+    assert first_files < set(store.read().inputFiles())
+
+    for start in range(3):
+        store.merge(raw(spark, STOCK_HEADERS, few + many[start::3]))
+    rebuilt = recipes.stock_panel(raw(spark, STOCK_HEADERS, base + few + many), 1).toArrow()
+    assert n_layers() == {"1990": 5, "2020": 1}
+    assert_same_rows(store.read(), rebuilt)
+    store.compact()
+    assert n_layers() == {"1990": 1, "2020": 1}
+    assert_same_rows(store.read(), rebuilt)
+
+
+def test_a_delivery_may_lack_columns_and_bring_new_ones(spark, stocks):
+    stocks.merge(raw(spark, "permno,date,ret,ticker", [(1, "2020-01-31", 0.5, "A")]))
+    assert rows_of(stocks.read(), "price", "ticker") == [(None, "A"), (1.0, None), (2.0, None)]
 
 
 def test_a_stopped_merge_leaves_the_earlier_table_and_can_be_run_again(spark, stocks, monkeypatch):
