@@ -117,7 +117,7 @@ def regime_features_by_market(
 
 def read_market(spark: SparkSession, path: str, market: str, weighting: str) -> DataFrame:
     """The saved regime features of one market and weighting; no other's files are read."""
-    saved = spark.read.parquet(files.literal_path(path))
+    saved = files.load(spark.read, path)
     for name, value in zip(_SELECTION, (market, weighting)):
         folder = f"{name}_folder"
         saved = saved.where(F.col(folder) == safe_name(F.lit(value))).drop(folder)

@@ -55,9 +55,7 @@ def model_dataset(
 
 def read_months(spark: SparkSession, path: str, first: date, last: date) -> DataFrame:
     """The rows of a saved modelling table whose month ends from ``first`` to ``last``."""
-    years = spark.read.parquet(files.literal_path(path)).where(
-        F.col("year").between(first.year, last.year)
-    )
+    years = files.load(spark.read, path).where(F.col("year").between(first.year, last.year))
     return years.where(F.col("month_end").between(first, last)).drop("year")
 
 

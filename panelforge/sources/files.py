@@ -5,7 +5,7 @@ import re
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -14,8 +14,19 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def literal_path(path: str) -> str:
-    """Escape a path so that Spark's readers do not take ``[all]_[monthly].csv`` for a pattern."""
+def load(reader: DataFrameReader, *paths: str, file_format: str = "parquet") -> DataFrame:
+    """Read exactly these paths; Spark would take ``[all]_[monthly].csv`` for a pattern.
+
+    With patterns switched off Spark reads each of several such paths several times, so those are
+    escaped instead. A single one is not, because its streaming log would then be overlooked.
+    """
+    if len(paths) == 1:
+        return reader.option("__globPaths__", False).load(str(paths[0]), file_format)
+    return reader.load([as_pattern(path) for path in paths], file_format)
+
+
+def as_pattern(path: str) -> str:
+    """The pattern that matches just this path."""
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", str(path))
 
 
@@ -73,9 +84,7 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
 
     Spark lists the files and folds their metadata; no content is read.
     """
-    listing = spark.read.load(
-        [literal_path(path) for path in paths], format="binaryFile", recursiveFileLookup=True
-    )
+    listing = load(spark.read.option("recursiveFileLookup", True), *paths, file_format="binaryFile")
     n_files, n_bytes, digest = listing.agg(
         F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     ).first()

@@ -8,12 +8,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of ``rows`` with the DDL ``schema``.
+def literal_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """A DataFrame of ``rows`` with this ``schema``.
 
     Going through Arrow puts the rows into the plan with a known size; a list would be spread
     over Python workers first.
     """
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

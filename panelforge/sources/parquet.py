@@ -19,7 +19,7 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     require_table_or_nothing(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(str(path))
-    saved = rows.sparkSession.read.schema(rows.schema).parquet(files.literal_path(path))
+    saved = files.load(rows.sparkSession.read.schema(rows.schema), path)
     return saved.select(*rows.columns) if partition_by else saved
 
 

@@ -23,7 +23,7 @@ def locate(spark: SparkSession, data_dir: str, table: str) -> str:
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table or, if the name does not end in ``.parquet``, headed CSV."""
     if str(path).rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(files.literal_path(path))
+        return files.load(spark.read, path)
     return read_csv(spark, path)
 
 
@@ -35,18 +35,17 @@ def read_csv(spark: SparkSession, path: str, **options: str | bool | int) -> Dat
     that sorts like the rows' positions however Spark splits the input. ``options`` go to Spark's
     reader: ``multiLine=True`` allows line breaks in quotes, but then a file is read by one task.
     """
-    pattern = files.literal_path(path)
     dialect = _DIALECT | options
-    first_row = spark.read.options(**dialect).csv(pattern, multiLine=False).first() or ()
+    by_line = spark.read.options(**dialect).option("multiLine", False)
+    first_row = files.load(by_line, path, file_format="csv").first() or ()
     headers = [header or f"unnamed{place}" for place, header in enumerate(first_row)]
 
     # Only real, distinct names let Spark check that all files of a folder share the header.
     checkable = all(first_row) and len({header.lower() for header in headers}) == len(headers)
     names = headers if checkable else [f"column{place}" for place in range(len(headers))]
     schema = StructType([StructField(name, StringType()) for name in names])
-    rows = spark.read.options(**dialect).csv(
-        pattern, schema=schema, header=True, enforceSchema=not checkable
-    )
+    reader = spark.read.schema(schema).options(**dialect, header=True, enforceSchema=not checkable)
+    rows = files.load(reader, path, file_format="csv")
     if ORDER in headers:
         return rows.toDF(*headers).withColumn(ORDER, F.col(ORDER).cast("long"))
 

@@ -56,7 +56,7 @@ class ResumableTable:
         self._note([], complete=True)
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(files.literal_path(self._path))
+        return files.load(self._spark.read.schema(self._schema), self._path)
 
     def _note(self, values: Sequence[int], complete: bool) -> None:
         note = {"origin": self._origin, "values": list(values), "complete": complete}

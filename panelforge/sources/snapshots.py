@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelforge.sources import files
+from panelforge.sources.literals import literal_table
 
 # The string column by which ``Snapshot.write`` splits rows, if they have it. It is not read back.
 PART = "snapshot_part"
@@ -57,13 +58,14 @@ class Snapshot:
             raise FileNotFoundError(f"No table {table!r} has been published in {self.root}")
         schema = StructType.fromJson(self.tables[table]["schema"])
         paths = [
-            files.literal_path(files.join(self.root, folder))
+            files.join(self.root, folder)
             for part, folders in self._folders(table).items()
             if parts is None or part in parts
             for folder in folders
         ]
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        if not paths:
+            return literal_table(self.spark, [], schema)
+        return files.load(self.spark.read.schema(schema), *paths)
 
     def write(
         self, table: str, rows: DataFrame, replacing: Collection[str] | None = None

@@ -34,7 +34,7 @@ def read_feed(
         n_files = _land(rows, files.join(landing, files.fingerprint(spark, source)))
         reader, source = reader.option("recursiveFileLookup", True), landing
     files_per_batch = min(math.ceil(n_files / N_BATCHES), max_files or n_files)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(files.literal_path(source))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(files.as_pattern(source))
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
@@ -64,6 +64,6 @@ def _land(rows: DataFrame, path: str) -> int:
     if not files.exists(spark, receipt):
         rows_per_file = math.ceil(rows.count() / _LANDED_FILES)
         rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(path)
-        landed = spark.read.schema(rows.schema).parquet(files.literal_path(path))
+        landed = files.load(spark.read.schema(rows.schema), path)
         files.create_json(spark, receipt, {"n_files": len(landed.inputFiles())})
     return files.read_json(spark, receipt)["n_files"]

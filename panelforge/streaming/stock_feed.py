@@ -53,7 +53,7 @@ def stream_attach_regimes(
     enriched = with_newest_regime(read_feed(inputs, STOCKS.feed, folder), fixed.read(_REGIMES))
     path = files.join(folder, "rows")
     catch_up(spark, enriched.writeStream.format("parquet").option("path", path), folder)
-    return spark.read.schema(enriched.schema).parquet(files.literal_path(path))
+    return files.load(spark.read.schema(enriched.schema), path)
 
 
 def daily_deliveries(feed: DataFrame) -> DataFrame:

@@ -28,9 +28,11 @@ def test_quotes_padding_zeros_and_odd_file_names_survive(spark, tmp_path):
 def test_order_is_that_of_the_files_at_any_split_size(spark, configure, tmp_path, split_bytes):
     configure("spark.sql.files.maxPartitionBytes", split_bytes)
     configure("spark.sql.files.openCostInBytes", 1)
+    folder = tmp_path / "[parts]"
+    folder.mkdir()
     for name, numbers in {"a.csv": range(100), "b.csv": range(100, 2000)}.items():
-        (tmp_path / name).write_text("n\n" + "".join(f"{n}\n" for n in numbers))
-    assert in_order(read_csv(spark, str(tmp_path))) == [(str(n),) for n in range(2000)]
+        (folder / name).write_text("n\n" + "".join(f"{n}\n" for n in numbers))
+    assert in_order(read_csv(spark, str(folder))) == [(str(n),) for n in range(2000)]
 
 
 def test_the_last_line_of_a_key_wins_in_a_compressed_file(spark, tmp_path):

@@ -52,10 +52,10 @@ def test_a_batch_that_is_replayed_after_a_stop_changes_nothing(
 
 
 def test_a_stock_is_released_by_a_later_file(spark, tmp_path):
-    feed = tmp_path / "in" / "stock_monthly.parquet"
+    feed = tmp_path / "[in]" / "stock_monthly.parquet"
 
     def run():
-        folders = str(tmp_path / "in"), str(tmp_path / "out")
+        folders = str(tmp_path / "[in]"), str(tmp_path / "[out]")
         return rows_of(live_tables.stream_stock_panel(spark, *folders, Settings(min_history=2)))
 
     for number, value in [(5, 0.5), (4, 0.4), (6, "C")]:
@@ -63,7 +63,7 @@ def test_a_stock_is_released_by_a_later_file(spark, tmp_path):
     assert run() == []
     deliver(feed, raw_table("permno,date,ret", [(1, "2020-01-31", 0.1)], ords=[1]))
     assert run() == run() == [(1, date(1990, 1, 31), 0.5), (1, date(2020, 1, 31), 0.1)]
-    assert not list((tmp_path / "out").glob("*/landing"))
+    assert not list((tmp_path / "[out]").glob("*/landing"))
 
 
 def test_the_monitor_counts_utc_days_and_each_row_once(spark, configure, tmp_path):
@@ -78,16 +78,16 @@ def test_the_monitor_counts_utc_days_and_each_row_once(spark, configure, tmp_pat
 
 def test_enriched_rows_are_appended_once_across_restarts(spark, tmp_path):
     returns = [(name, month_end(m), m * len(name)) for name in ("a", "bb") for m in (1, 2, 3)]
-    data_dir = write_inputs(tmp_path / "in", factor_monthly=raw_table("name,date,ret", returns))
+    data_dir = write_inputs(tmp_path / "[in]", factor_monthly=raw_table("name,date,ret", returns))
     days = ["2020-01-31", "2020-02-03", "2031-01-31", "2020-03-02"]
 
     def run(numbers):
         for number in numbers:
             row = arrival(number, datetime(2031, 2, 1), days[number])
-            deliver(tmp_path / "in" / "stock_updates.parquet", row)
+            deliver(tmp_path / "[in]" / "stock_updates.parquet", row)
         settings = Settings(short_window=1, long_window=2)
         enriched = stock_feed.stream_attach_regimes(
-            spark, data_dir, str(tmp_path / "out"), settings
+            spark, data_dir, str(tmp_path / "[out]"), settings
         )
         return rows_of(enriched, "ord", "regime_date")
 
