@@ -48,7 +48,7 @@ def current_spans(
 
 
 def join_spans(rows: DataFrame, spans: DataFrame, keys: Sequence[str], month: Column) -> DataFrame:
-    """Left-join the result of :func:`current_spans`; ``rows`` may be a stream."""
+    """Left-join the result of :func:`current_spans`, which the caller may hint at or reuse."""
     span_keys = {key: f"_span_{key}" for key in keys}
     condition = (_block(month) == F.col("_block")) & month.between(F.col("_from"), F.col("_until"))
     for key, span_key in span_keys.items():

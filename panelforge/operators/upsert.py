@@ -22,6 +22,20 @@ def latest_delivered(valid: DataFrame, dataset: Dataset) -> DataFrame:
     return keep_latest(valid.drop(RECEIVED_AT), dataset.keys)
 
 
+def not_yet_seen(delivered: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """One copy of each delivered row whose ``ord`` is not in ``seen``.
+
+    Sequence numbers grow with time, so limiting ``seen`` to the delivery's range skips nearly all
+    of a long history by Parquet's statistics alone.
+    """
+    distinct = keep_latest(delivered, [ORDER])
+    if seen is None:
+        return distinct
+    lowest, highest = delivered.agg(F.min(ORDER), F.max(ORDER)).first()
+    nearby = seen.select(ORDER).where(F.col(ORDER).between(lowest, highest))
+    return distinct.join(nearby, ORDER, "left_anti")
+
+
 def stacked(saved: DataFrame, delivered: DataFrame) -> DataFrame:
     """The rows of both, with nulls in any column that only one of them has."""
     if _is_numbered(saved) and not _is_numbered(delivered):

@@ -23,7 +23,13 @@ from panelforge.operators.cleaning import history_length, unique_rows, valid_row
 from panelforge.operators.recipes import known_fields_then
 from panelforge.operators.regimes import has_regime, regimes_on_all_dates
 from panelforge.operators.sparsity import Coverage, measure_coverage
-from panelforge.operators.upsert import as_base, current_versions, latest_delivered, stacked
+from panelforge.operators.upsert import (
+    as_base,
+    current_versions,
+    latest_delivered,
+    not_yet_seen,
+    stacked,
+)
 from panelforge.settings import DEFAULTS, Settings
 from panelforge.sources.scratch import materialize
 from panelforge.sources.snapshots import PART, Snapshot
@@ -162,10 +168,8 @@ class FundamentalsStore(Store):
         return self._add(counted, as_base(unique_rows(raw, FUNDAMENTALS)))
 
     def _merge(self, current: Snapshot, valid: DataFrame) -> Snapshot:
-        fresh = valid.dropDuplicates([ORDER])
-        if self.COUNTED in current.tables:
-            fresh = fresh.join(current.read(self.COUNTED), ORDER, "left_anti")
-        fresh = materialize(fresh, "delivery")
+        counted = current.read(self.COUNTED) if self.COUNTED in current.tables else None
+        fresh = materialize(not_yet_seen(valid, counted), "delivery")
         merged = self._add(self._counting(current, fresh), latest_delivered(fresh, FUNDAMENTALS))
         return merged.write(self.COUNTED, fresh.select(ORDER), replacing=())
 

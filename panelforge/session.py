@@ -13,6 +13,7 @@ def local_session(
     cores = cores or os.cpu_count() or 1
     defaults = {
         "spark.driver.memory": memory,
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": cores,
         # With Spark's own minimum sizes, a file of a few megabytes would keep one core busy.
         "spark.sql.files.openCostInBytes": "256k",

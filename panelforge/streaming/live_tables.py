@@ -14,11 +14,12 @@ from panelforge.plans.features.merges import HEADLINE_ITEMS
 from panelforge.plans.inputs import Inputs
 from panelforge.plans.updates.stores import RegimeStore, StockPanelStore, Store
 from panelforge.settings import DEFAULTS, Settings
-from panelforge.sources.scratch import output_path
+from panelforge.sources.scratch import materialize, output_path
 from panelforge.sources.snapshots import Snapshot
 from panelforge.streaming.runner import catch_up, read_feed
 
 LATEST_REPORTS = "latest_reports"
+_VERSIONS = "report_versions"
 
 
 def stream_stock_panel(
@@ -55,28 +56,36 @@ def stream_latest_fundamentals(
     folder = output_path(spark, output_dir, "latest_fundamentals_stream")
     feed = read_feed(Inputs(spark, data_dir, settings), FUNDAMENTALS.feed, folder)
 
-    def publish(changed: DataFrame, _batch_id: int) -> None:
-        current = Snapshot.latest(spark, folder)
-        known = changed.unionByName(current.read(LATEST_REPORTS)) if current.tables else changed
-        latest = keep_latest(known, ["cusip"], ["date", "n_versions"])
-        current.write(LATEST_REPORTS, latest).publish()
+    def publish(batch: DataFrame, _batch_id: int) -> None:
+        with_latest_reports(Snapshot.latest(spark, folder), batch).publish()
 
-    changes = report_versions(feed).writeStream.outputMode("update")
-    catch_up(spark, changes.foreachBatch(publish), folder)
+    catch_up(spark, headline_reports(feed).writeStream.foreachBatch(publish), folder)
     return Snapshot.latest(spark, folder).read(LATEST_REPORTS)
 
 
-def report_versions(feed: DataFrame) -> DataFrame:
-    """Per firm and date, the valid report with the greatest ``ord`` and the number of versions."""
+def headline_reports(feed: DataFrame) -> DataFrame:
+    """The identifiers and headline items of the valid reports; no item is dropped for sparsity."""
     names = ["ticker", "company_name", "gvkey"]
     valid = with_absent_as_null(valid_rows(feed, FUNDAMENTALS), names, "string")
-    reports = with_absent_as_null(valid, HEADLINE_ITEMS, "double").select(
-        *FUNDAMENTALS.keys, ORDER, F.struct(ORDER, *names, *HEADLINE_ITEMS).alias("report")
-    )
-    versions = reports.dropDuplicates([ORDER]).groupBy(*FUNDAMENTALS.keys).agg(
-        F.max_by("report", ORDER).alias("report"), F.count("*").alias("n_versions")
-    )
-    return versions.select(*FUNDAMENTALS.keys, "report.*", "n_versions")
+    complete = with_absent_as_null(valid, HEADLINE_ITEMS, "double")
+    return complete.select(*FUNDAMENTALS.keys, ORDER, *names, *HEADLINE_ITEMS)
+
+
+def with_latest_reports(current: Snapshot, reports: DataFrame) -> Snapshot:
+    """Merge reports into the table of each firm's latest one.
+
+    To count a version once, the sequence numbers of that one period are remembered. A firm's
+    latest period never moves back, so older ones can be forgotten and the state does not grow.
+    """
+    keys = FUNDAMENTALS.keys
+    versions = reports.select(*keys, ORDER)
+    if current.tables:
+        versions = versions.unionByName(current.read(_VERSIONS))
+        reports = reports.unionByName(current.read(LATEST_REPORTS).drop("n_versions"))
+    latest = materialize(keep_latest(reports, ["cusip"], ["date", ORDER]), "latest-reports")
+    merged = current.write(_VERSIONS, versions.distinct().join(latest, keys, "left_semi"))
+    counts = merged.read(_VERSIONS).groupBy(*keys).agg(F.count("*").alias("n_versions"))
+    return merged.write(LATEST_REPORTS, latest.join(counts, keys))
 
 
 def _follow(store: Store, rows: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Watching and enriching the feed of stock updates as it arrives.
 
-Rows that are delivered again share their ``ord`` and are dropped by Spark's state store, however
-far apart they come.
+Rows that are delivered again share their ``ord`` and count once, however far apart they come. A
+stream's own ``dropDuplicates`` would send all copies of a row to one task, so both jobs use ways
+that combine copies before the shuffle.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,11 @@ from panelforge.datasets import ORDER, RECEIVED_AT, STOCKS
 from panelforge.functions.months import month_number
 from panelforge.operators.as_of import current_spans, join_spans
 from panelforge.operators.cleaning import is_valid, typed_rows, valid_rows
+from panelforge.operators.upsert import not_yet_seen
 from panelforge.plans.inputs import Inputs
 from panelforge.settings import DEFAULTS, Settings
 from panelforge.sources import files
+from panelforge.sources.parquet import save_table
 from panelforge.sources.scratch import output_path
 from panelforge.sources.snapshots import Snapshot
 from panelforge.streaming.runner import catch_up, read_feed
@@ -25,14 +28,18 @@ _REGIMES = "regimes"
 def stream_delivery_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Per day: how much the stock feed brings, and how much is unusable or rewrites history."""
+    """Per day: how much the stock feed brings, and how much is unusable or rewrites history.
+
+    Days are those of arrival in UTC. A valid row older than the previous month is backdated.
+    """
     folder = output_path(spark, output_dir, "delivery_monitor_stream")
-    days = daily_deliveries(read_feed(Inputs(spark, data_dir, settings), STOCKS.feed, folder))
+    feed = read_feed(Inputs(spark, data_dir, settings), STOCKS.feed, folder, max_files=None)
 
-    def publish(all_days: DataFrame, _batch_id: int) -> None:
-        Snapshot.latest(spark, folder).write(DAYS, all_days).publish()
+    def publish(blocks: DataFrame, _batch_id: int) -> None:
+        Snapshot.latest(spark, folder).write(DAYS, daily_totals(blocks)).publish()
 
-    catch_up(spark, days.writeStream.outputMode("complete").foreachBatch(publish), folder)
+    writer = arrival_blocks(feed).writeStream.outputMode("complete").foreachBatch(publish)
+    catch_up(spark, writer, folder)
     return Snapshot.latest(spark, folder).read(DAYS)
 
 
@@ -42,39 +49,65 @@ def stream_attach_regimes(
     """Append each valid stock update to a Parquet folder, with the newest regime for its month.
 
     The regime table is computed on the first run and then stays fixed, so that rows from before
-    and after a restart are enriched alike.
+    and after a restart are enriched alike. Each batch has a partition, which a replay overwrites.
     """
     inputs = Inputs(spark, data_dir, settings)
     folder = output_path(spark, output_dir, "enriched_stock_stream")
+    path = files.join(folder, "rows")
     fixed = Snapshot.latest(spark, folder)
     if not fixed.tables:
         fixed = fixed.write(_REGIMES, inputs.regimes()).publish()
+    regimes = fixed.read(_REGIMES)
 
-    enriched = with_newest_regime(read_feed(inputs, STOCKS.feed, folder), fixed.read(_REGIMES))
-    path = files.join(folder, "rows")
-    catch_up(spark, enriched.writeStream.format("parquet").option("path", path), folder)
-    return files.load(spark.read.schema(enriched.schema), path)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        earlier = None
+        if batch_id > 0:
+            appended = files.load(spark.read.schema(f"{ORDER} long, batch long"), path)
+            earlier = appended.where(F.col("batch") < batch_id)
+        enriched = with_newest_regime(not_yet_seen(batch, earlier), regimes)
+        save_table(enriched, files.join(path, f"batch={batch_id}"))
+
+    feed = valid_rows(read_feed(inputs, STOCKS.feed, folder), STOCKS)
+    catch_up(spark, feed.select(ORDER, *STOCKS.required).writeStream.foreachBatch(append), folder)
+    return files.load(spark.read, path).drop("batch")
 
 
-def daily_deliveries(feed: DataFrame) -> DataFrame:
-    """Count distinct rows per UTC day. A row older than the previous month is backdated."""
+def arrival_blocks(feed: DataFrame) -> DataFrame:
+    """Per day and block of 64 sequence numbers, one bit for each row that has arrived.
+
+    Setting a bit twice changes nothing, so copies need not be removed, and the stream's state
+    takes a few bits per row where the numbers are dense.
+    """
     utc_day = F.expr(f"date_from_unix_date(int(floor(unix_seconds({RECEIVED_AT}) / 86400)))")
     arrivals = typed_rows(feed, STOCKS).select(
-        ORDER, utc_day.alias("received_day"), F.when(is_valid(STOCKS), F.col("date")).alias("date")
+        utc_day.alias("received_day"),
+        F.expr(f"shiftright({ORDER}, 6) AS block"),
+        F.expr(f"shiftleft(1L, int({ORDER} & 63)) AS bit"),
+        F.when(is_valid(STOCKS), F.col("date")).alias("date"),
     )
-    previous_month = F.add_months(F.trunc("received_day", "month"), -1)
-    return arrivals.dropDuplicates([ORDER]).groupBy("received_day").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("date").isNull()).alias("n_invalid"),
-        F.count_if(F.col("date") < previous_month).alias("n_backdated"),
+    previous_month = "add_months(trunc(received_day, 'month'), -1)"
+    return arrivals.groupBy("received_day", "block").agg(
+        F.expr("bit_or(bit) AS arrived"),
+        F.expr("bit_or(IF(date IS NULL, bit, 0)) AS invalid"),
+        F.expr(f"bit_or(IF(date < {previous_month}, bit, 0)) AS backdated"),
         F.min("date").alias("oldest_date"),
         F.max("date").alias("newest_date"),
     )
 
 
-def with_newest_regime(feed: DataFrame, regimes: DataFrame) -> DataFrame:
-    """Each distinct valid row with the latest regime up to the end of its month, however old."""
+def daily_totals(blocks: DataFrame) -> DataFrame:
+    """Add up the result of :func:`arrival_blocks` per day."""
+    return blocks.groupBy("received_day").agg(
+        F.sum(F.bit_count("arrived")).alias("n_rows"),
+        F.sum(F.bit_count("invalid")).alias("n_invalid"),
+        F.sum(F.bit_count("backdated")).alias("n_backdated"),
+        F.min("oldest_date").alias("oldest_date"),
+        F.max("newest_date").alias("newest_date"),
+    )
+
+
+def with_newest_regime(rows: DataFrame, regimes: DataFrame) -> DataFrame:
+    """Add the latest regime up to the end of each row's month, however old, or nulls."""
     dated = regimes.withColumnRenamed("date", "regime_date")
     calendar_bounded = current_spans(dated, [], month_number("regime_date"), ["regime_date"])
-    rows = valid_rows(feed, STOCKS).select(ORDER, *STOCKS.required).dropDuplicates([ORDER])
     return join_spans(rows, F.broadcast(calendar_bounded), [], month_number("date"))

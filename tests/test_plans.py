@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from panelforge.jobs import JOBS
+from panelforge.operators.upsert import not_yet_seen
 from panelforge.sources.scratch import materialize, shared_folder
 
 
@@ -52,6 +53,15 @@ def test_repeats_are_dropped_before_the_first_shuffle(spark, small_dir):
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
+def test_redelivered_rows_are_dropped_before_the_first_shuffle(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    delivered, seen = (spark.range(n).selectExpr("id % 5 AS ord") for n in (100, 3))
+    fresh = not_yet_seen(delivered, seen)
+    steps = operators(plan_of(fresh))
+    assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+    assert sorted(fresh.collect()) == [(3,), (4,)]
+
+
 def test_only_the_needed_columns_are_read_and_each_is_converted_once(spark, small_dir):
     plan = plan_of(JOBS["stock_rolling_features"](spark, small_dir))
     assert "ReadSchema: struct<ord:bigint,permno:string,mthcaldt:string,mthret:string>" in plan

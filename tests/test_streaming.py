@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from panelforge import Settings
 from panelforge.jobs import JOBS
+from panelforge.sources.parquet import save_table
 from panelforge.sources.snapshots import Snapshot
 from panelforge.streaming import live_tables, stock_feed
 from tests.building import Stop, month_end, raw_table, rows_of, write_inputs
@@ -76,7 +77,7 @@ def test_the_monitor_counts_utc_days_and_each_row_once(spark, configure, tmp_pat
     ]
 
 
-def test_enriched_rows_are_appended_once_across_restarts(spark, tmp_path):
+def test_enriched_rows_are_appended_once_across_restarts(spark, tmp_path, monkeypatch):
     returns = [(name, month_end(m), m * len(name)) for name in ("a", "bb") for m in (1, 2, 3)]
     data_dir = write_inputs(tmp_path / "[in]", factor_monthly=raw_table("name,date,ret", returns))
     days = ["2020-01-31", "2020-02-03", "2031-01-31", "2020-03-02"]
@@ -93,4 +94,33 @@ def test_enriched_rows_are_appended_once_across_restarts(spark, tmp_path):
 
     expected = list(enumerate([None, month_end(2), month_end(3), month_end(3)]))
     assert run([0, 1, 2]) == expected[:3]
-    assert run([1, 3]) == expected
+
+    def stop_after_saving(rows, path):
+        save_table(rows, path)
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(stock_feed, "save_table", stop_after_saving)
+        run([1, 3])
+    assert run([3]) == expected
+
+
+def test_sequence_numbers_of_any_size_count_once_each(spark):
+    numbers = [*range(-70, 200), -(2**63), 2**63 - 1, 10**15]
+    rows = [arrival(number, datetime(2025, 4, 1), "2025-03-31") for number in numbers]
+    feed = spark.createDataFrame(pa.concat_tables(rows + rows[:50] + [rows[0]] * 500))
+    totals = stock_feed.daily_totals(stock_feed.arrival_blocks(feed))
+    assert rows_of(totals, "n_rows", "n_invalid", "n_backdated") == [(len(numbers), 0, 0)]
+
+
+def test_a_restated_old_period_never_displaces_a_newer_one(spark, tmp_path):
+    def run(*reports):
+        for number, day, assets in reports:
+            table = raw_table("cusip,date,atq", [("A", day, assets)], ords=[number])
+            deliver(tmp_path / "firm_updates.parquet", table)
+        latest = live_tables.stream_latest_fundamentals(spark, str(tmp_path), str(tmp_path))
+        return rows_of(latest, "ord", "atq", "n_versions")
+
+    march, june = "31/03/2025", "30/06/2025"
+    assert run((2, march, None), (1, march, 1), (2, march, None)) == [(2, None, 2)]
+    assert run((3, june, 3), (4, march, 4), (1, march, 1)) == [(3, 3.0, 1)]
