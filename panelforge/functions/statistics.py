@@ -26,11 +26,6 @@ def without_noise(name: str) -> Column:
     return F.expr(f"IF(abs({quoted(name)}) <= {NOISE}, 0D, {quoted(name)})")
 
 
-def vector_length(vector: Column | str) -> Column:
-    """The Euclidean length of an array."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, entry: total + entry * entry))
-
-
 def sample_std(name: str) -> Column:
     """Aggregate: the sample standard deviation; null for one value, exactly 0 for equal ones.
 

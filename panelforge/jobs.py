@@ -84,6 +84,7 @@ _JOBS = (
     panel.model_dataset,
     checks.signal_rank_correlation,
     checks.signal_long_short_returns,
+    checks.signal_summary,
     checks.signal_monthly_regressions,
     classification.rolling_classifier_predictions,
     classification.feature_importance,

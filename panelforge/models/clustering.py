@@ -8,7 +8,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelforge.functions.statistics import vector_length
+from panelforge.functions.arrays import vector_length
 from panelforge.sources.scratch import materialize
 
 _MAX_ITERATIONS = 100

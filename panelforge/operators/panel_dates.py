@@ -1,9 +1,11 @@
 """The calendar of a panel, and long tables laid out on it as a grid or as vectors."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from panelforge.functions.arrays import densify
+
 
 def panel_calendar(rows: DataFrame) -> DataFrame:
     """Each distinct ``date`` with its ``date_number``, from 1, and their count ``n_dates``."""
@@ -62,14 +64,5 @@ def centered_vectors(rows: DataFrame, calendar: DataFrame, series: str, value: s
         F.sort_array(F.collect_list(F.struct("date_number", value))).alias("cells"),
     )
     deviations = F.transform("cells", lambda cell: cell[value] - F.col("mean"))
-    vector = _dense(F.col("cells.date_number"), deviations, F.col("n_dates"))
+    vector = densify(F.col("cells.date_number"), deviations, F.col("n_dates"), fill=0.0)
     return histories.select(series, "n_obs", vector.alias("vector"))
-
-
-def _dense(places: Column, values: Column, size: Column) -> Column:
-    """An array of ``size`` zeros with ``values`` at the ascending, one-based ``places``."""
-    previous = F.slice(F.array_prepend(places, 0), 1, F.size(places))
-    gaps = F.zip_with(places, previous, lambda place, before: place - before - 1)
-    zero = F.lit(0.0)
-    runs = F.zip_with(gaps, values, lambda gap, v: F.array_append(F.array_repeat(zero, gap), v))
-    return F.concat(F.flatten(runs), F.array_repeat(zero, size - F.array_max(places)))

@@ -1,14 +1,16 @@
 """The date-by-factor matrix of returns, in long and in wide form."""
 
 import math
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelforge.functions.arrays import densify
 from panelforge.functions.names import safe_name
+from panelforge.functions.quoting import quoted
 from panelforge.operators.panel_dates import complete_grid
 from panelforge.plans.inputs import Inputs
+from panelforge.plans.parallel import for_each
 from panelforge.settings import DEFAULTS, Settings
 from panelforge.sources import files
 from panelforge.sources.parquet import save_table
@@ -48,32 +50,51 @@ def factor_wide_table(
     returns = Inputs(spark, data_dir, settings).factor_returns()
     columns, sheets = pivot_in_sheets(returns, sheet_width)
     save_table(columns, files.join(folder, "columns"))
-    saved = {
-        number: save_table(sheet, files.join(folder, f"sheet_{number}"))
-        for number, sheet in sheets.items()
-    }
-    return side_by_side(saved)
+
+    def save(number: int) -> DataFrame:
+        return save_table(sheets[number], files.join(folder, f"sheet_{number}"))
+
+    return side_by_side(list(for_each(spark, range(len(sheets)), save).values()))
 
 
 def pivot_in_sheets(
     returns: DataFrame, sheet_width: int = SHEET_WIDTH
-) -> tuple[DataFrame, dict[int, DataFrame]]:
-    """Each factor's ``column_name`` and ``sheet``, and the wide table of each sheet."""
-    named = returns.select("date", "return", "factor_name")
-    named = materialize(named, "returns").withColumn("column_name", safe_name(F.col("factor_name")))
-    n_sheets = math.ceil(named.select("factor_name").distinct().count() / sheet_width) or 1
-    placed = named.withColumn("sheet", F.pmod(F.hash("factor_name"), n_sheets))
-    if n_sheets > 1:
-        placed = materialize(placed.hint("rebalance", "sheet"), "sheets", partition_by=["sheet"])
-
-    def pivot(number: int) -> DataFrame:
-        cells = placed.where(F.col("sheet") == number)
-        return cells.groupBy("date").pivot("column_name").agg(F.first("return"))
-
-    columns = placed.select("factor_name", "sheet", "column_name").distinct()
-    return columns, {number: pivot(number) for number in range(n_sheets)}
-
-
-def side_by_side(sheets: dict[int, DataFrame]) -> DataFrame:
-    """Align the sheets on their dates."""
-    return reduce(lambda left, right: left.join(right, "date", "full"), sheets.values())
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Each factor's ``column_name``, ``sheet`` and ``place``, and the wide table of each sheet.
+
+    One shuffle gathers every sheet's cells into an array per date, and a sheet is then a plain
+    projection. Spark's own ``pivot`` would plan an aggregate with a buffer for every column.
+    """
+    returns = materialize(returns.select("factor_name", "date", "return"), "returns")
+    factors = returns.select("factor_name").distinct()
+    n_sheets = math.ceil(factors.count() / sheet_width) or 1
+    named = factors.select(
+        "factor_name",
+        safe_name(F.col("factor_name")).alias("column_name"),
+        F.pmod(F.xxhash64("factor_name"), n_sheets).alias("sheet"),
+    )
+    place = F.row_number().over(Window.partitionBy("sheet").orderBy("column_name"))
+    columns = materialize(named.withColumn("place", place), "columns")
+
+    gathered = returns.join(columns, "factor_name").groupBy("sheet", "date").agg(
+        F.sort_array(F.collect_list(F.struct("place", "return"))).alias("cells")
+    )
+    places = F.col("cells.place")
+    line = densify(places, F.col("cells.return"), F.array_max(places), fill=None)
+    lines = materialize(gathered.withColumn("cells", line), "lines", partition_by=["sheet"])
+
+    headers = [["date"] for _ in range(n_sheets)]
+    for sheet, place, name in sorted(columns.select("sheet", "place", "column_name").collect()):
+        headers[sheet].append(f"get(cells, {place - 1}) AS {quoted(name)}")
+    return columns, [
+        lines.where(F.col("sheet") == sheet).selectExpr(*header)
+        for sheet, header in enumerate(headers)
+    ]
+
+
+def side_by_side(sheets: list[DataFrame]) -> DataFrame:
+    """Align the sheets on their dates, joining halves so that no column passes many joins."""
+    if len(sheets) == 1:
+        return sheets[0]
+    middle = len(sheets) // 2
+    return side_by_side(sheets[:middle]).join(side_by_side(sheets[middle:]), "date", "full")

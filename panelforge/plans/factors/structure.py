@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelforge.functions.statistics import vector_length
+from panelforge.functions.arrays import vector_length
+from panelforge.functions.statistics import finite_or_null
 from panelforge.models.clustering import k_means
 from panelforge.models.decomposition import principal_components
 from panelforge.operators.cleaning import computed_once
@@ -48,7 +49,8 @@ def factor_clusters(
     inputs = Inputs(spark, data_dir, settings)
     returns, calendar = inputs.factor_returns(), inputs.factor_calendar()
     vectors = centered_vectors(returns, calendar, "factor_name", "return")
-    measured = vectors.select("*", computed_once([vector_length("vector").alias("length")]))
+    length = finite_or_null(vector_length("vector"))
+    measured = vectors.select("*", computed_once([length.alias("length")]))
     usable = measured.where((F.col("n_obs") >= settings.min_history) & (F.col("length") > 0))
     directions = usable.withColumn("vector", F.expr("transform(vector, entry -> entry / length)"))
     clustered = k_means(directions, "factor_name", n_clusters, settings.seed)
@@ -76,7 +78,7 @@ def _standardised(name: str) -> Column:
     """A feature's standard score over all rows of a calendar-bounded table; 0 if it is constant."""
     varies = f"min({name}) OVER () < max({name}) OVER ()"
     score = f"try_divide({name} - avg({name}) OVER (), stddev_pop({name}) OVER ())"
-    return F.expr(f"coalesce(IF({varies}, {score}, NULL), 0D)")
+    return F.expr(f"coalesce(IF({varies}, nanvl({score}, NULL), NULL), 0D)")
 
 
 def _number_clusters(clustered: DataFrame, order: Column, name: str) -> DataFrame:

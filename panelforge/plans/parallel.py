@@ -7,6 +7,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_JOBS_AT_ONCE = 8
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -14,7 +16,7 @@ Result = TypeVar("Result")
 def for_each(
     spark: SparkSession, items: Sequence[Item], action: Callable[[Item], Result]
 ) -> dict[Item, Result]:
-    """Run ``action`` on all items at once, in the caller's job group; all end before any raises."""
-    with ThreadPoolExecutor(len(items)) as pool:
+    """Run ``action`` on every item, in the caller's job group; all end before any raises."""
+    with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
         runs = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
     return {item: run.result() for item, run in runs.items()}

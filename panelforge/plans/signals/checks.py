@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.functions.statistics import correlation, without_noise
+from panelforge.functions.statistics import correlation, positive_share, sample_std, without_noise
 from panelforge.operators.ranking import Ranker
 from panelforge.operators.regression import least_squares
 from panelforge.operators.sparsity import feature_array, name_at
@@ -24,8 +24,7 @@ def signal_rank_correlation(
 ) -> DataFrame:
     """Per signal and month, how well its ranking agrees with that of next month's returns."""
     signals, values, ranker = _signal_values(Inputs(spark, data_dir, settings))
-    correlations = rank_correlations(values, ranker, "value", "next_return")
-    return _named(correlations.where(F.col("n_stocks") >= MIN_STOCKS_TO_RANK), signals)
+    return _named(_monthly_correlations(values, ranker), signals)
 
 
 def signal_long_short_returns(
@@ -33,12 +32,32 @@ def signal_long_short_returns(
 ) -> DataFrame:
     """Per signal and month, the next return of its top fifth of stocks minus its bottom fifth."""
     signals, values, ranker = _signal_values(Inputs(spark, data_dir, settings))
-    legs = long_short_legs(values, ranker, "value", settings.long_short_cutoff)
-    spreads = legs.groupBy(*ranker.groups, "n_stocks", "leg_size").agg(
-        F.expr("avg(next_return) FILTER (WHERE side = 1) AS long_return"),
-        F.expr("avg(next_return) FILTER (WHERE side = -1) AS short_return"),
+    return _named(_monthly_spreads(values, ranker, settings.long_short_cutoff), signals)
+
+
+def signal_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether each signal works on the whole: its mean rank correlation and spread over all months.
+
+    The t-statistic treats months as independent, which suits returns that do not overlap.
+    """
+    signals, values, ranker = _signal_values(Inputs(spark, data_dir, settings))
+    monthly = {
+        "rank_correlation": _monthly_correlations(values, ranker),
+        "spread": _monthly_spreads(values, ranker, settings.long_short_cutoff),
+    }
+    correlations, spreads = (
+        rows.select("signal", F.lit(measure).alias("measure"), F.col(measure).alias("value"))
+        for measure, rows in monthly.items()
+    )
+    n_months, mean, std = F.count("value"), F.avg("value"), sample_std("value")
+    summary = correlations.union(spreads).groupBy("signal", "measure").agg(
+        n_months.alias("n_months"),
+        mean.alias("mean_value"),
+        std.alias("std_value"),
+        (F.try_divide(mean, std) * F.sqrt(n_months)).alias("t_statistic"),
+        positive_share("value").alias("positive_share"),
     )
-    return _named(spreads.withColumn("spread", F.expr("long_return - short_return")), signals)
+    return _named(summary, signals)
 
 
 def signal_monthly_regressions(
@@ -90,5 +109,19 @@ def _signal_values(inputs: Inputs) -> tuple[list[str], DataFrame, Ranker]:
     return signals, values, Ranker.sized_for(values, ["signal", "month_end"])
 
 
+def _monthly_correlations(values: DataFrame, ranker: Ranker) -> DataFrame:
+    correlations = rank_correlations(values, ranker, "value", "next_return")
+    return correlations.where(F.col("n_stocks") >= MIN_STOCKS_TO_RANK)
+
+
+def _monthly_spreads(values: DataFrame, ranker: Ranker, cutoff: float) -> DataFrame:
+    legs = long_short_legs(values, ranker, "value", cutoff)
+    returns = legs.groupBy(*ranker.groups, "n_stocks", "leg_size").agg(
+        F.expr("avg(next_return) FILTER (WHERE side = 1) AS long_return"),
+        F.expr("avg(next_return) FILTER (WHERE side = -1) AS short_return"),
+    )
+    return returns.withColumn("spread", F.expr("long_return - short_return"))
+
+
 def _named(results: DataFrame, signals: Sequence[str]) -> DataFrame:
     return results.select(name_at(signals, "signal").alias("signal_name"), "*").drop("signal")

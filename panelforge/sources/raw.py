@@ -22,9 +22,16 @@ def locate(spark: SparkSession, data_dir: str, table: str) -> str:
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table or, if the name does not end in ``.parquet``, headed CSV."""
-    if str(path).rstrip("/").endswith(".parquet"):
-        return files.load(spark.read, path)
-    return read_csv(spark, path)
+    is_parquet = str(path).rstrip("/").endswith(".parquet")
+    return read_parquet(spark, path) if is_parquet else read_csv(spark, path)
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table whose cells are text or typed; without an ``ord`` its stored order counts."""
+    rows = files.load(spark.read, path)
+    if ORDER in rows.columns:
+        return rows
+    return rows.withColumn(ORDER, F.struct("_metadata.file_path", "_metadata.row_index"))
 
 
 def read_csv(spark: SparkSession, path: str, **options: str | bool | int) -> DataFrame:

@@ -5,8 +5,9 @@ stream's own ``dropDuplicates`` would send all copies of a row to one task, so b
 that combine copies before the shuffle.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from panelforge.datasets import ORDER, RECEIVED_AT, STOCKS
 from panelforge.functions.months import month_number
@@ -78,9 +79,8 @@ def arrival_blocks(feed: DataFrame) -> DataFrame:
     Setting a bit twice changes nothing, so copies need not be removed, and the stream's state
     takes a few bits per row where the numbers are dense.
     """
-    utc_day = F.expr(f"date_from_unix_date(int(floor(unix_seconds({RECEIVED_AT}) / 86400)))")
     arrivals = typed_rows(feed, STOCKS).select(
-        utc_day.alias("received_day"),
+        _utc_day(feed).alias("received_day"),
         F.expr(f"shiftright({ORDER}, 6) AS block"),
         F.expr(f"shiftleft(1L, int({ORDER} & 63)) AS bit"),
         F.when(is_valid(STOCKS), F.col("date")).alias("date"),
@@ -111,3 +111,10 @@ def with_newest_regime(rows: DataFrame, regimes: DataFrame) -> DataFrame:
     dated = regimes.withColumnRenamed("date", "regime_date")
     calendar_bounded = current_spans(dated, [], month_number("regime_date"), ["regime_date"])
     return join_spans(rows, F.broadcast(calendar_bounded), [], month_number("date"))
+
+
+def _utc_day(feed: DataFrame) -> Column:
+    """The day of arrival, whatever the session's time zone; a time without a zone is UTC."""
+    if isinstance(feed.schema[RECEIVED_AT].dataType, TimestampType):
+        return F.expr(f"date_from_unix_date(int(floor(unix_seconds({RECEIVED_AT}) / 86400)))")
+    return F.col(RECEIVED_AT).try_cast("date")

@@ -9,6 +9,7 @@ import pytest
 
 from panelforge.jobs import JOBS
 from panelforge.operators.upsert import not_yet_seen
+from panelforge.plans.features.merges import with_reports
 from panelforge.sources.scratch import materialize, shared_folder
 
 
@@ -62,6 +63,20 @@ def test_redelivered_rows_are_dropped_before_the_first_shuffle(spark, configure)
     assert sorted(fresh.collect()) == [(3,), (4,)]
 
 
+def test_the_as_of_join_splits_a_code_that_most_rows_share(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    day = "make_date(2020, 1 + int(id % 12), 1) AS date"
+    stocks = spark.range(0, 100_000, numPartitions=8).selectExpr(
+        "id AS stock_id", "string(IF(id % 50 = 0, id, 0)) AS cusip", day
+    )
+    reports = spark.range(1000).selectExpr("string(id) AS cusip", day)
+    merged = with_reports(stocks, reports, lag_months=3)
+    assert merged.toArrow().num_rows == 100_000
+    assert "skew=true" in plan_of(merged)
+
+
 def test_only_the_needed_columns_are_read_and_each_is_converted_once(spark, small_dir):
     plan = plan_of(JOBS["stock_rolling_features"](spark, small_dir))
     assert "ReadSchema: struct<ord:bigint,permno:string,mthcaldt:string,mthret:string>" in plan

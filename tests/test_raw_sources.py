@@ -1,14 +1,16 @@
-"""Reading headed CSV files as text, in file order."""
+"""Reading raw files, with their rows in file order."""
 
 import gzip
+from datetime import date
 
+import pyarrow as pa
 import pytest
 
 from panelforge import FACTORS
 from panelforge.operators import recipes
 from panelforge.operators.headers import HeaderError, with_clean_headers
-from panelforge.sources.raw import locate, read_csv
-from tests.building import rows_of
+from panelforge.sources.raw import locate, read_csv, read_raw
+from tests.building import rows_of, write_inputs
 
 
 def in_order(table):
@@ -47,6 +49,15 @@ def test_a_files_own_numbering_is_used(spark, tmp_path):
     assert in_order(read_csv(spark, str(tmp_path / "a.csv"))) == [("early",), ("late",)]
 
 
+def test_a_typed_parquet_table_is_cleaned_in_stored_order(spark, tmp_path):
+    returns = [9.0, 1 / 3, float("nan"), float("inf")]
+    table = pa.table({"name": ["a"] * 4, "date": [date(2020, 1, 31)] * 4, "ret": returns})
+    path = locate(spark, write_inputs(tmp_path, factors=table), "factors")
+    assert rows_of(recipes.factor_returns(read_raw(spark, path))) == [
+        ("a", date(2020, 1, 31), 1 / 3)
+    ]
+
+
 def test_line_breaks_in_quotes_on_request(spark, tmp_path):
     (tmp_path / "[a].csv").write_text('a,b\n"one\ntwo",3\n')
     table = read_csv(spark, str(tmp_path / "[a].csv"), multiLine=True)
