@@ -18,6 +18,13 @@ from panelforge.sources.parquet import save_table
 
 log = logging.getLogger("panelforge")
 
+_PARSERS = {int: int, date: date.fromisoformat, str | None: str}
+_HELP = {
+    "files": "the file name of each input table that has another one",
+    "csv_options": "options for Spark's CSV reader, such as multiLine=true",
+    "prepared_dir": "output folder of prepare_all_datasets, whose tables are then reused",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job, print the start of its result and return the exit status."""
@@ -71,31 +78,29 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--memory", default="4g", help="heap size with --local (default 4g)")
 
     group = parser.add_argument_group("settings")
-    group.add_argument(
-        "--files", nargs="+", metavar="TABLE=NAME", help="input files that have other names"
-    )
     for setting in fields(Settings):
-        if setting.name == "files":
-            continue
-        default = getattr(DEFAULTS, setting.name)
-        group.add_argument(
-            "--" + setting.name.replace("_", "-"),
-            type={date: date.fromisoformat, int: int}.get(type(default), float),
-            nargs="+" if isinstance(default, tuple) else None,
-            metavar="VALUE",
-            help=f"default {default}",
-        )
+        flag, default = "--" + setting.name.replace("_", "-"), getattr(DEFAULTS, setting.name)
+        if isinstance(default, dict):
+            shape = {"type": _pair, "nargs": "+", "metavar": "KEY=VALUE"}
+        elif isinstance(default, tuple):
+            shape = {"type": float, "nargs": "+", "metavar": "VALUE"}
+        else:
+            shape = {"type": _PARSERS.get(setting.type, float), "metavar": "VALUE"}
+        group.add_argument(flag, help=_HELP.get(setting.name, f"default {default}"), **shape)
     return parser
 
 
+def _pair(text: str) -> tuple[str, str]:
+    key, _, value = text.partition("=")
+    if not value:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return key, value
+
+
 def _settings(options: argparse.Namespace) -> Settings:
-    given = {setting.name: getattr(options, setting.name) for setting in fields(Settings)}
-    pairs = [pair.partition("=") for pair in given.pop("files") or ()]
-    if not all(name for _, _, name in pairs):
-        raise ValueError("--files takes pairs of the form TABLE=NAME")
-    values = {
-        name: tuple(value) if isinstance(value, list) else value
-        for name, value in given.items()
-        if value is not None
-    }
-    return Settings(**values, files={table: name for table, _, name in pairs})
+    given = {}
+    for setting in fields(Settings):
+        value, default = getattr(options, setting.name), getattr(DEFAULTS, setting.name)
+        if value is not None:
+            given[setting.name] = type(default)(value) if isinstance(value, list) else value
+    return Settings(**given)

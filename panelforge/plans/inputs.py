@@ -1,7 +1,9 @@
 """The datasets of one input folder, at every stage of cleaning."""
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +12,13 @@ from panelforge.datasets import DATASETS, FACTORS, FUNDAMENTALS, STOCKS, Dataset
 from panelforge.operators import cleaning, recipes
 from panelforge.operators.panel_dates import panel_calendar
 from panelforge.operators.regimes import regime_features
+from panelforge.plans import prepared
 from panelforge.settings import DEFAULTS, Settings
 from panelforge.sources import files
 from panelforge.sources.raw import locate, read_raw
 
+log = logging.getLogger(__name__)
+
 
 class Inputs:
     """Opens the raw tables in ``data_dir`` and hands out plans over them; nothing is saved."""
@@ -37,7 +42,8 @@ class Inputs:
     def table(self, table: str) -> DataFrame:
         """A table as it was delivered."""
         if table not in self._opened:
-            self._opened[table] = read_raw(self.spark, self.path(table))
+            options = self.settings.csv_options
+            self._opened[table] = read_raw(self.spark, self.path(table), **options)
         return self._opened[table]
 
     def raw(self, dataset: Dataset) -> DataFrame:
@@ -58,10 +64,16 @@ class Inputs:
 
     def stock_panel(self) -> DataFrame:
         """The clean stock panel."""
+        if (saved := self._saved(prepared.STOCK_PANEL)) is not None:
+            return saved
         return recipes.stock_panel(self.raw(STOCKS), self.settings.min_history)
 
     def fundamentals(self, only: Sequence[str] | None = None) -> DataFrame:
         """The clean fundamentals; naming the features needed saves profiling the others."""
+        if (saved := self._saved(prepared.FUNDAMENTALS_TABLE)) is not None:
+            features = FUNDAMENTALS.features(saved.columns)
+            wanted = [name for name in features if only is None or name in only]
+            return recipes.known_fields_then(saved, FUNDAMENTALS, wanted)
         return recipes.fundamentals(self.raw(FUNDAMENTALS), self.settings.max_missing_share, only)
 
     def factor_returns(self) -> DataFrame:
@@ -74,8 +86,24 @@ class Inputs:
 
     def regimes(self) -> DataFrame:
         """The regime features per date."""
+        if (saved := self._saved(prepared.REGIME_TABLE)) is not None:
+            return saved
         return regime_features(self.factor_returns(), self.settings.windows)
 
+    def origin(self, table: prepared.PreparedTable) -> dict[str, Any]:
+        """The present state of the raw files and settings behind a clean table."""
+        return table.origin(self.spark, self.path(table.dataset.table), self.settings)
+
+    def _saved(self, table: prepared.PreparedTable) -> DataFrame | None:
+        """The table from the settings' prepared folder, if it is there and up to date."""
+        if self.settings.prepared_dir is None:
+            return None
+        path = files.join(self.settings.prepared_dir, table.name)
+        if prepared.is_current(self.spark, path, self.origin(table)):
+            return files.load(self.spark.read, path)
+        log.warning("%s is absent or out of date, so the raw file is cleaned instead", path)
+        return None
+
 
 def per_dataset(
     report: Callable[[Dataset], DataFrame], datasets: Sequence[Dataset] = DATASETS

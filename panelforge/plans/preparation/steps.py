@@ -12,7 +12,8 @@ from panelforge.operators.cleaning import history_length, is_complete, keep_late
 from panelforge.operators.headers import reduce_headers, with_clean_headers
 from panelforge.operators.sparsity import missing_shares
 from panelforge.plans.inputs import Inputs, per_dataset
-from panelforge.plans.preparation.tables import FUNDAMENTALS_TABLE, REGIME_TABLE, STOCK_PANEL
+from panelforge.plans.preparation.tables import summary_of
+from panelforge.plans.prepared import FUNDAMENTALS_TABLE, REGIME_TABLE, STOCK_PANEL
 from panelforge.settings import DEFAULTS, Settings
 from panelforge.sources.parquet import save_table
 from panelforge.sources.scratch import output_path
@@ -119,9 +120,9 @@ def panel_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """A dry run: rows, entities, date range and features of the three tables, saving nothing."""
     inputs = Inputs(spark, data_dir, settings)
     summaries = {
-        STOCKS: STOCK_PANEL.summarize(inputs.stock_panel()),
-        FUNDAMENTALS: FUNDAMENTALS_TABLE.summarize(inputs.fundamentals()),
-        FACTORS: REGIME_TABLE.summarize(inputs.regimes()),
+        STOCKS: summary_of(STOCK_PANEL, inputs.stock_panel()),
+        FUNDAMENTALS: summary_of(FUNDAMENTALS_TABLE, inputs.fundamentals()),
+        FACTORS: summary_of(REGIME_TABLE, inputs.regimes()),
     }
     return per_dataset(summaries.get)
 

@@ -2,19 +2,27 @@
 
 import json
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.datasets import FACTORS, FUNDAMENTALS, STOCKS, Dataset
+from panelforge.datasets import FUNDAMENTALS, STOCKS
 from panelforge.operators import recipes
 from panelforge.operators.headers import with_absent_as_null, with_clean_headers
+from panelforge.operators.regimes import regime_features
 from panelforge.operators.summary import SUMMARY_SCHEMA, summarize
 from panelforge.plans.inputs import Inputs
 from panelforge.plans.parallel import for_each
+from panelforge.plans.prepared import (
+    FUNDAMENTALS_TABLE,
+    PREPARED_TABLES,
+    REGIME_TABLE,
+    STOCK_PANEL,
+    PreparedTable,
+    is_current,
+    mark_finished,
+)
 from panelforge.settings import DEFAULTS, Settings
 from panelforge.sources import files
 from panelforge.sources.literals import literal_table
@@ -23,75 +31,7 @@ from panelforge.sources.scratch import new_folder, output_path
 
 log = logging.getLogger(__name__)
 
-# Both lie inside the table's folder, so they go when it is overwritten. Parquet readers skip them.
 REPORT = "_report.json"
-FINISHED = "_finished.json"
-
-
-@dataclass(frozen=True)
-class PreparedTable:
-    """How one clean table is built and summarised, and on which settings it depends."""
-
-    name: str
-    dataset: Dataset
-    settings: tuple[str, ...]
-    build: Callable[[Inputs], DataFrame]
-    summarize: Callable[[DataFrame], DataFrame]
-
-    def save(self, inputs: Inputs, output_dir: str | None) -> DataFrame:
-        """Overwrite the table, then log and store a report that is taken from the saved rows."""
-        path = output_path(inputs.spark, output_dir, self.name)
-        saved = save_table(self.build(inputs), path)
-        dates_as_text = {name: F.col(name).cast("string") for name in ("first_date", "last_date")}
-        report = self.summarize(saved).withColumns(dates_as_text).first().asDict()
-        files.create_json(inputs.spark, files.join(path, REPORT), {"path": path, **report})
-        log.info("Saved %s: %s", path, report)
-        return saved
-
-    def ensure(self, inputs: Inputs, output_dir: str) -> dict[str, Any]:
-        """Return the table's report, first saving the table unless it is finished and current."""
-        spark, path = inputs.spark, files.join(output_dir, self.name)
-        origin = {name: getattr(inputs.settings, name) for name in self.settings}
-        origin["input"] = inputs.fingerprint(self.dataset)
-
-        def state() -> dict[str, Any]:
-            return {**origin, "output": files.fingerprint(spark, path)}
-
-        finished = files.read_json(spark, files.join(path, FINISHED))
-        if finished and finished == state():
-            log.info("Keeping %s, which is finished and up to date", path)
-        else:
-            self.save(inputs, output_dir)
-            files.create_json(spark, files.join(path, FINISHED), state())
-        return files.read_json(spark, files.join(path, REPORT))
-
-
-STOCK_PANEL = PreparedTable(
-    name="stock_panel",
-    dataset=STOCKS,
-    settings=("min_history",),
-    build=lambda inputs: recipes.sorted_stock_panel(
-        inputs.raw(STOCKS), inputs.settings.min_history
-    ),
-    summarize=lambda table: summarize(table, STOCKS.entity),
-)
-FUNDAMENTALS_TABLE = PreparedTable(
-    name="fundamentals",
-    dataset=FUNDAMENTALS,
-    settings=("max_missing_share",),
-    build=lambda inputs: inputs.fundamentals().orderBy(*FUNDAMENTALS.keys),
-    summarize=lambda table: summarize(
-        table, FUNDAMENTALS.entity, len(FUNDAMENTALS.features(table.columns))
-    ),
-)
-REGIME_TABLE = PreparedTable(
-    name="regime_features",
-    dataset=FACTORS,
-    settings=("short_window", "long_window"),
-    build=lambda inputs: inputs.regimes().orderBy("date"),
-    summarize=lambda table: summarize(table, n_features=len(table.columns) - 1),
-)
-PREPARED_TABLES = (STOCK_PANEL, FUNDAMENTALS_TABLE, REGIME_TABLE)
 
 
 def clean_stock_panel(
@@ -102,7 +42,7 @@ def clean_stock_panel(
     A row is valid with an id, a date and a return above -100%. Of several valid rows for one key
     the last in the file wins. The table is sorted by stock and date.
     """
-    return STOCK_PANEL.save(Inputs(spark, data_dir, settings), output_dir)
+    return _save(STOCK_PANEL, Inputs(spark, data_dir, settings), output_dir)
 
 
 def clean_fundamentals(
@@ -114,7 +54,7 @@ def clean_fundamentals(
     so that a caller's schema follows the input's header and not its values.
     """
     inputs = Inputs(spark, data_dir, settings)
-    saved = FUNDAMENTALS_TABLE.save(inputs, output_dir)
+    saved = _save(FUNDAMENTALS_TABLE, inputs, output_dir)
     delivered = with_clean_headers(inputs.raw(FUNDAMENTALS), FUNDAMENTALS)
     features = FUNDAMENTALS.features(delivered.columns)
     padded = with_absent_as_null(saved, features, "double")
@@ -137,7 +77,7 @@ def factor_regime_features(
     dispersion of the date's returns and its long mean, and the numbers of factors with a positive
     short and long mean. Dates that lack any of them are dropped.
     """
-    return REGIME_TABLE.save(Inputs(spark, data_dir, settings), output_dir)
+    return _save(REGIME_TABLE, Inputs(spark, data_dir, settings), output_dir)
 
 
 def prepare_all_datasets(
@@ -154,8 +94,48 @@ def prepare_all_datasets(
         with_clean_headers(inputs.raw(table.dataset), table.dataset)
 
     output_dir = output_dir or new_folder(spark, "output")
-    reports = for_each(spark, PREPARED_TABLES, lambda table: table.ensure(inputs, output_dir))
+    reports = for_each(spark, PREPARED_TABLES, lambda table: _ensure(table, inputs, output_dir))
     documents = [(table.dataset.name, json.dumps(report)) for table, report in reports.items()]
     summaries = literal_table(spark, documents, "dataset string, report string")
     parsed = summaries.withColumn("report", F.from_json("report", SUMMARY_SCHEMA))
     return parsed.select("dataset", "report.*")
+
+
+def summary_of(table: PreparedTable, rows: DataFrame) -> DataFrame:
+    """The one-row summary of a clean table; stocks have no features and regimes no entities."""
+    if table is STOCK_PANEL:
+        return summarize(rows, STOCKS.entity)
+    if table is FUNDAMENTALS_TABLE:
+        return summarize(rows, FUNDAMENTALS.entity, len(FUNDAMENTALS.features(rows.columns)))
+    return summarize(rows, n_features=len(rows.columns) - 1)
+
+
+def _sorted_from_raw(table: PreparedTable, inputs: Inputs) -> DataFrame:
+    raw, settings = inputs.raw(table.dataset), inputs.settings
+    if table is STOCK_PANEL:
+        return recipes.sorted_stock_panel(raw, settings.min_history)
+    if table is FUNDAMENTALS_TABLE:
+        return recipes.fundamentals(raw, settings.max_missing_share).orderBy(*FUNDAMENTALS.keys)
+    return regime_features(recipes.factor_returns(raw), settings.windows).orderBy("date")
+
+
+def _save(table: PreparedTable, inputs: Inputs, output_dir: str | None) -> DataFrame:
+    """Overwrite the table, then log and store a report that is taken from the saved rows."""
+    path = output_path(inputs.spark, output_dir, table.name)
+    saved = save_table(_sorted_from_raw(table, inputs), path)
+    dates_as_text = {name: F.col(name).cast("string") for name in ("first_date", "last_date")}
+    report = summary_of(table, saved).withColumns(dates_as_text).first().asDict()
+    files.create_json(inputs.spark, files.join(path, REPORT), {"path": path, **report})
+    log.info("Saved %s: %s", path, report)
+    return saved
+
+
+def _ensure(table: PreparedTable, inputs: Inputs, output_dir: str) -> dict[str, Any]:
+    """Return the table's report, first saving the table unless it is finished and up to date."""
+    spark, path, origin = inputs.spark, files.join(output_dir, table.name), inputs.origin(table)
+    if is_current(spark, path, origin):
+        log.info("Keeping %s, which is finished and up to date", path)
+    else:
+        _save(table, inputs, output_dir)
+        mark_finished(spark, path, origin)
+    return files.read_json(spark, files.join(path, REPORT))

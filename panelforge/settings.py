@@ -44,6 +44,10 @@ class Settings:
 
     # File names by table, for inputs that are not called ``<table>.parquet`` or ``<table>.csv``.
     files: Mapping[str, str] = field(default_factory=dict)
+    # Options for Spark's CSV reader, such as another ``sep``, or ``multiLine`` for quoted breaks.
+    csv_options: Mapping[str, str] = field(default_factory=dict)
+    # Where ``prepare_all_datasets`` saved its tables, for jobs to read instead of cleaning again.
+    prepared_dir: str | None = None
 
     def __post_init__(self) -> None:
         Windows(self.short_window, self.long_window)

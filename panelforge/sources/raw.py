@@ -20,10 +20,10 @@ def locate(spark: SparkSession, data_dir: str, table: str) -> str:
     raise FileNotFoundError(f"{data_dir} holds no {table} ending in {', '.join(_SUFFIXES)}")
 
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
+def read_raw(spark: SparkSession, path: str, **csv_options: str | bool | int) -> DataFrame:
     """Read a Parquet table or, if the name does not end in ``.parquet``, headed CSV."""
     is_parquet = str(path).rstrip("/").endswith(".parquet")
-    return read_parquet(spark, path) if is_parquet else read_csv(spark, path)
+    return read_parquet(spark, path) if is_parquet else read_csv(spark, path, **csv_options)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

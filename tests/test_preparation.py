@@ -12,8 +12,12 @@ import pytest
 from panelforge import Settings
 from panelforge.cli import main
 from panelforge.operators.headers import HeaderError
+from panelforge.plans.features.panel import features_panel
+from panelforge.plans.inputs import Inputs
 from panelforge.plans.preparation import tables
+from panelforge.plans.prepared import FINISHED
 from tests.building import Stop, month_end, rows_of
+from tests.comparing import assert_same_rows, stated
 
 FACTOR_FILE = "[home]_[all]_[monthly].csv"
 SETTINGS = Settings(
@@ -84,7 +88,7 @@ def test_only_unfinished_or_outdated_tables_are_redone(spark, csv_dir, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(tables, "save_table", stop_after_writing_fundamentals)
         run()
-    assert not (output / "fundamentals" / tables.FINISHED).exists()
+    assert not (output / "fundamentals" / FINISHED).exists()
     assert rewritten_by(run, output) == {"fundamentals"}
     assert rewritten_by(run, output) == set()
     assert run() == SUMMARY
@@ -96,6 +100,21 @@ def test_only_unfinished_or_outdated_tables_are_redone(spark, csv_dir, tmp_path,
     assert rewritten_by(lambda: run(replace(SETTINGS, min_history=1)), output) == {"stock_panel"}
 
 
+def test_later_jobs_read_prepared_tables_only_while_they_are_current(spark, small_dir, tmp_path):
+    def from_prepared(settings):
+        inputs = Inputs(spark, small_dir, settings)
+        clean = inputs.stock_panel(), inputs.fundamentals(), inputs.regimes()
+        return [str(tmp_path) in table.inputFiles()[0] for table in clean]
+
+    settings = Settings(prepared_dir=str(tmp_path))
+    assert from_prepared(settings) == [False, False, False]
+    tables.prepare_all_datasets(spark, small_dir, str(tmp_path), settings)
+    assert from_prepared(settings) == [True, True, True]
+    assert from_prepared(replace(settings, min_history=12)) == [False, True, True]
+    features = features_panel(spark, small_dir, settings=settings)
+    assert_same_rows(features, stated("features_panel", small_dir))
+
+
 def test_a_bad_header_stops_everything_before_any_write(spark, csv_dir, tmp_path):
     (csv_dir / FACTOR_FILE).write_text("name,date\n")
     with pytest.raises(HeaderError, match="return"):
@@ -117,7 +136,10 @@ def test_command_line_passes_settings_and_saves_results(spark, csv_dir, tmp_path
     assert main(["factor_regime_features", *folders, *windows, *renamed]) == 0
     assert "factor_sharpe_4m" in capsys.readouterr().out
 
-    assert main(["stock_history_profile", *folders, "--min-history", "2"]) == 0
+    stocks = csv_dir / "stock_monthly.csv"
+    stocks.write_text(stocks.read_text().replace(",", ";"))
+    options = ["--min-history", "2", "--csv-options", "sep=;"]
+    assert main(["stock_history_profile", *folders, *options]) == 0
     saved = spark.read.parquet(str(tmp_path / "out" / "stock_history_profile"))
     assert rows_of(saved, "stock_id", "kept") == [(1, True), (2, False)]
 
