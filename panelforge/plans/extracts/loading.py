@@ -13,7 +13,13 @@ from panelforge.operators.sparsity import measure_coverage, melt
 from panelforge.plans.inputs import Inputs
 from panelforge.settings import DEFAULTS, Settings
 from panelforge.sources import files
-from panelforge.sources.downloads import SOURCE_LINE, file_layouts, read_cells, split_lines
+from panelforge.sources.downloads import (
+    SOURCE_LINE,
+    count_lines,
+    file_layouts,
+    read_cells,
+    split_lines,
+)
 from panelforge.sources.parquet import save_table
 from panelforge.sources.scratch import output_path
 
@@ -32,10 +38,7 @@ def check_extract_files(
     """
     inputs = Inputs(spark, data_dir, settings)
     layouts = file_layouts(inputs.table(FILES_TABLE))
-    counts = split_lines(inputs.table(LINES_TABLE), layouts).groupBy("file_id").agg(
-        F.count("*").alias("n_lines"), F.count_if("malformed").alias("n_malformed")
-    )
-    return layouts.join(counts, "file_id", "left").selectExpr(
+    return count_lines(inputs.table(LINES_TABLE), layouts).selectExpr(
         "file_id",
         "dataset",
         "size(columns) AS n_columns",
@@ -43,8 +46,8 @@ def check_extract_files(
         "array_join(missing, '|') AS missing_columns",
         "array_join(colliding, '|') AS colliding_columns",
         "usable",
-        "coalesce(n_lines, 0) AS n_lines",
-        "coalesce(n_malformed, 0) AS n_malformed",
+        "n_lines",
+        "n_malformed",
     )
 
 

@@ -43,18 +43,29 @@ def file_layouts(downloads: DataFrame, datasets: Sequence[Dataset] = DATASETS) -
     ).withColumn("usable", F.expr("size(missing) + size(colliding) = 0"))
 
 
+def count_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Add to each layout the file's non-blank ``n_lines`` and the ``n_malformed`` among them.
+
+    Lines are tallied by their number of fields first, so a very long file shuffles no more than a
+    short one.
+    """
+    shapes = _non_blank(lines).groupBy("file_id", F.array_size(_fields()).alias("n_fields")).count()
+    malformed = F.when(_is_malformed(F.col("n_fields")), F.col("count"))
+    return layouts.join(shapes, "file_id", "left").groupBy(*layouts.columns).agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("n_lines"),
+        F.coalesce(F.sum(malformed), F.lit(0)).alias("n_malformed"),
+    )
+
+
 def split_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The non-blank lines of the files in ``layouts``, with ``fields`` and a ``malformed`` flag.
 
-    A line is malformed if its quotes are wrong or it has more fields than its header. The join has
-    no hint: Spark broadcasts the layouts while they are small, and else splits very long files.
+    The join has no hint: Spark broadcasts the layouts while they are small, and otherwise splits
+    the partitions of very long files.
     """
-    content = record_content(F.col("line_text"))
-    filled = lines.select("file_id", ORDER, "line_text").where(~F.col("line_text").isin("", "\r"))
-    split = filled.join(layouts, "file_id").select(
-        "*", computed_once([split_record(content).alias("fields")])
-    )
-    return split.withColumn("malformed", F.expr("fields IS NULL OR size(fields) > size(columns)"))
+    joined = _non_blank(lines).join(layouts, "file_id")
+    split = joined.select("*", computed_once([_fields().alias("fields")]))
+    return split.withColumn("malformed", _is_malformed(F.array_size("fields")))
 
 
 def read_cells(lines: DataFrame, layouts: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -68,6 +79,19 @@ def read_cells(lines: DataFrame, layouts: DataFrame, names: Sequence[str]) -> Da
     return sound.selectExpr(f"struct(file_id, {ORDER})", *cells).toDF(SOURCE_LINE, *names)
 
 
+def _non_blank(lines: DataFrame) -> DataFrame:
+    return lines.select("file_id", ORDER, "line_text").where(~F.col("line_text").isin("", "\r"))
+
+
+def _fields() -> Column:
+    return split_record(record_content(F.col("line_text")))
+
+
+def _is_malformed(n_fields: Column) -> Column:
+    """Whether a line's quotes are wrong, or it has more fields than its header."""
+    return n_fields.isNull() | (n_fields > F.size("columns"))
+
+
 def _resolved_names(dataset: Dataset) -> str:
     """SQL that does to the array ``headers`` what ``with_clean_headers`` does to a schema."""
     trimmed = f"btrim(header, {literal(WHITE_SPACE)})"
