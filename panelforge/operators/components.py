@@ -10,7 +10,7 @@ gathered, so hubs are harmless, and every step is written to the shared folder.
 from collections.abc import Iterable
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.sources.literals import literal_table
@@ -44,10 +44,12 @@ def connected_components(
 
 
 def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    rank = f"xxhash64({step}, {{}})".format
-    lower_end = f"IF({rank('source')} < {rank('target')}, source, target) AS candidate"
-    ends = edges.selectExpr("explode(array(source, target)) AS node", lower_end)
-    return ends.groupBy("node").agg(F.expr(f"min_by(candidate, {rank('candidate')}) AS name"))
+    def rank(name: str) -> Column:
+        return F.xxhash64(F.lit(step), name)
+
+    lower_end = F.when(rank("source") < rank("target"), F.col("source")).otherwise(F.col("target"))
+    ends = edges.select(F.explode(F.array("source", "target")), lower_end).toDF("node", "candidate")
+    return ends.groupBy("node").agg(F.min_by("candidate", rank("candidate")).alias("name"))
 
 
 def _contract(edges: DataFrame, renaming: DataFrame) -> DataFrame:

@@ -33,8 +33,8 @@ def fundamentals_yearly_profile(
     features = FUNDAMENTALS.features(reports.columns)
     reports = reports.withColumn("data_year", F.year("date"))
     # Reducing each firm's year while rows are wide spares a shuffle of one row per feature.
-    any_value = [F.expr(f"max({name}) AS {name}") for name in map(quoted, ["date", *features])]
-    firm_years = reports.groupBy("data_year", "cusip").agg(*any_value)
+    any_value = [F.expr(f"max({name}) AS {name}") for name in map(quoted, features)]
+    firm_years = reports.groupBy("data_year", "cusip").agg(F.count("*"), *any_value)
     values = melt(reports, ["data_year", F.lit(True).alias("is_report")], features)
     firms = melt(firm_years, ["data_year"], features).withColumnRenamed("feature_value", "of_firm")
     return values.unionByName(firms, allowMissingColumns=True).groupBy("data_year", "feature").agg(

@@ -1,6 +1,7 @@
 """The datasets of one input folder, at every stage of cleaning."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Any
@@ -108,6 +109,13 @@ class Inputs:
 def per_dataset(
     report: Callable[[Dataset], DataFrame], datasets: Sequence[Dataset] = DATASETS
 ) -> DataFrame:
-    """Stack the same report for several datasets, naming each in a leading ``dataset`` column."""
+    """Stack the same report for several datasets, naming each in a leading ``dataset`` column.
+
+    A column whose type differs between them becomes text. That happens to ``ord`` where only some
+    of the files number their rows.
+    """
     reports = [report(one).select(F.lit(one.name).alias("dataset"), "*") for one in datasets]
+    n_types = Counter(name for name, _ in {pair for one in reports for pair in one.dtypes})
+    if as_text := {name: F.col(name).cast("string") for name, n in n_types.items() if n > 1}:
+        reports = [one.withColumns(as_text) for one in reports]
     return reduce(DataFrame.unionByName, reports)

@@ -3,6 +3,7 @@
 import io
 import re
 from contextlib import redirect_stdout
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
@@ -54,6 +55,11 @@ def test_repeats_are_dropped_before_the_first_shuffle(spark, small_dir):
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
+def test_distinct_texts_are_cut_to_the_top_before_they_meet(spark, small_dir):
+    steps = operators(plan_of(JOBS["unparsed_cells"](spark, small_dir)))
+    assert ("WindowGroupLimit", "Exchange") in pairwise(steps)
+
+
 def test_redelivered_rows_are_dropped_before_the_first_shuffle(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     delivered, seen = (spark.range(n).selectExpr("id % 5 AS ord") for n in (100, 3))

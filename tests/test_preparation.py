@@ -16,7 +16,8 @@ from panelforge.plans.features.panel import features_panel
 from panelforge.plans.inputs import Inputs
 from panelforge.plans.preparation import tables
 from panelforge.plans.prepared import FINISHED
-from tests.building import Stop, month_end, rows_of
+from panelforge.plans.quality.rows import rejected_rows
+from tests.building import Stop, month_end, raw_table, rows_of, write_inputs
 from tests.comparing import assert_same_rows, stated
 
 FACTOR_FILE = "[home]_[all]_[monthly].csv"
@@ -115,6 +116,15 @@ def test_later_jobs_read_prepared_tables_only_while_they_are_current(spark, smal
     assert_same_rows(features, stated("features_panel", small_dir))
 
 
+def test_rejections_of_numbered_and_unnumbered_files_are_listed_together(spark, csv_dir, tmp_path):
+    write_inputs(csv_dir, firm_reports=raw_table("cusip,date", [("A", "never")], ords=[7]))
+    listed = rows_of(rejected_rows(spark, str(csv_dir), str(tmp_path), SETTINGS))
+    assert listed[0] == ("fundamentals", "7", "no_date", None)
+    assert "stock_monthly.csv" in listed[1][1] and listed[1][2] == "short_history"
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine" / "fundamentals"))
+    assert rows_of(quarantined, "ord", "cells.*") == [(7, "A", "never")]
+
+
 def test_a_bad_header_stops_everything_before_any_write(spark, csv_dir, tmp_path):
     (csv_dir / FACTOR_FILE).write_text("name,date\n")
     with pytest.raises(HeaderError, match="return"):
