@@ -28,6 +28,10 @@ log = logging.getLogger(__name__)
 FILES_TABLE = "extract_files"
 LINES_TABLE = "extract_lines"
 
+# Within these limits headers are sent to the lines, which then never move by file.
+MAX_BROADCAST_FILES = 10_000
+MAX_BROADCAST_HEADER_BYTES = 8 * 2**20
+
 
 def check_extract_files(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -131,9 +135,14 @@ class Load:
         ]
         refusal = F.when(~F.col("usable"), F.concat_ws("; ", *reasons))
         verdicts = self._save(layouts.withColumn("refused_because", refusal), "files")
-        if n_refused := verdicts.where("NOT usable").count():
+        n_refused, n_files, n_bytes = verdicts.selectExpr(
+            "count_if(NOT usable)", "count(*)", "nvl(sum(octet_length(to_json(columns))), 0)"
+        ).first()
+        if n_refused:
             log.warning("Refused %d downloads; %s/files says why", n_refused, self._folder)
-        return verdicts.where("usable").select("file_id", "columns")
+        usable = verdicts.where("usable").select("file_id", "columns")
+        is_small = n_files <= MAX_BROADCAST_FILES and n_bytes <= MAX_BROADCAST_HEADER_BYTES
+        return F.broadcast(usable) if is_small else usable
 
     def _save(self, rows: DataFrame, name: str) -> DataFrame:
         return save_table(rows, files.join(self._folder, name))

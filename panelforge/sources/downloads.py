@@ -60,8 +60,8 @@ def count_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 def split_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The non-blank lines of the files in ``layouts``, with ``fields`` and a ``malformed`` flag.
 
-    The join has no hint: Spark broadcasts the layouts while they are small, and otherwise splits
-    the partitions of very long files.
+    Layouts that are known to be small should carry a broadcast hint. Without one the lines are
+    shuffled by file, and Spark splits the partitions of very long files.
     """
     joined = _non_blank(lines).join(layouts, "file_id")
     split = joined.select("*", computed_once([_fields().alias("fields")]))

@@ -8,8 +8,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from panelforge import FACTORS
 from panelforge.functions.csv_records import split_record
 from panelforge.plans.extracts import loading
+from panelforge.plans.inputs import Inputs
 from tests.building import raw, rows_of, write_inputs
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -95,6 +97,18 @@ def test_the_latest_download_wins_and_nothing_is_dropped_unseen(spark, download_
     assert reasons[4] == "missing columns: return; colliding columns: factor_name, tag"
 
 
+@pytest.mark.parametrize(("max_files", "join"), [(100, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_headers_are_broadcast_only_while_they_are_few(
+    spark, configure, download_dir, monkeypatch, capsys, max_files, join
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(loading, "MAX_BROADCAST_FILES", max_files)
+    valid = loading.Load(Inputs(spark, download_dir), FACTORS, None).valid_lines(FACTORS.required)
+    valid.explain()
+    assert join in capsys.readouterr().out
+    assert rows_of(valid, "return") == [(1,), (2,), (3,), (4,)]
+
+
 def test_features_are_united_whatever_they_are_called(spark, download_dir):
     loaded = loading.load_fundamentals_extracts(spark, download_dir)
     assert rows_of(loaded, "cusip", "feature", "feature_value", "file_id") == [
