@@ -1,6 +1,13 @@
 """Turn raw stock, accounting and factor files into clean research panels with Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from panelforge.datasets import FACTORS, FUNDAMENTALS, STOCKS, Dataset
 from panelforge.settings import Settings, Windows
 
 __all__ = ["FACTORS", "FUNDAMENTALS", "STOCKS", "Dataset", "Settings", "Windows"]
+
+# Functions that run inside tasks travel with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,7 +1,8 @@
 """A session for a single machine. On a cluster, use the one that ``spark-submit`` configures."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,3 +28,17 @@ def local_session(
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("panelforge")
     return builder.config(map={**defaults, **(config or {})}).getOrCreate()
+
+
+@contextmanager
+def option_set(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session option another value for the length of a ``with`` block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -31,26 +31,26 @@ def as_pattern(path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     return file_system.getContentSummary(location).getLength()
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The document at ``path``, or None if there is none."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -62,8 +62,8 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def create_json(spark: SparkSession, path: str, document: Any) -> None:
     """Create a document that readers see whole or not at all; fail if it already exists."""
-    file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, join(location.getParent().toString(), f"_{uuid.uuid4().hex}.draft"))
+    file_system, location = locate(spark, path)
+    _, draft = locate(spark, join(location.getParent().toString(), f"_{uuid.uuid4().hex}.draft"))
     stream = file_system.create(draft, False)
     try:
         stream.write(json.dumps(document, indent=1).encode())
@@ -75,7 +75,7 @@ def create_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this run created removed when the application ends."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.deleteOnExit(location)
 
 
@@ -91,6 +91,7 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     return f"files{n_files}-bytes{n_bytes or 0}-{(digest or 0) % 2**64:016x}"
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path object for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

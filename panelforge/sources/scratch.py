@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,3 +53,18 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     written = save_table(rows, path, partition_by)
     files.remove_at_exit(rows.sparkSession, path)
     return written
+
+
+@contextmanager
+def working_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for tables that are read only inside the ``with`` block.
+
+    They lie in one new folder, which is removed on leaving the block, so that a long job does not
+    pile up the working data of all its steps.
+    """
+    folder = new_folder(spark, label)
+    try:
+        yield lambda rows: save_table(rows, files.join(folder, uuid.uuid4().hex[:12]))
+    finally:
+        file_system, location = files.locate(spark, folder)
+        file_system.delete(location, True)

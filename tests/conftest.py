@@ -19,14 +19,21 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def data_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
     """Enough dirty rows for every job to have work to do."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def small_dir(data_root):
+    return str(data_root / "sf0.001")
 
 
 @pytest.fixture(scope="session", params=["made_up", "sample"])
