@@ -169,8 +169,8 @@ def _fit(examples: pa.Table, labels: list[str], markers: np.ndarray) -> TextClas
         return TextClassifier((), markers, np.zeros((0, 0)))
     words = examples["words"].combine_chunks()
     hashes = words.values.to_numpy().view(np.uint64)
-    presence = np.zeros((examples.num_rows, len(markers)))
-    presence[_markers_present(hashes, words.offsets.to_numpy(), markers)] = 1
+    presence = np.zeros((examples.num_rows, len(markers)), bool)
+    presence[_markers_present(hashes, words.offsets.to_numpy(), markers)] = True
     features = np.hstack([examples["style"].to_pylist(), presence])
 
     weights = {}

@@ -132,7 +132,9 @@ def _enclosing(label: str, children: Sequence[Term]) -> Term:
     )
 
 
-def _generalize_sequences(a: Sequence[Term], b: Sequence[Term], same_pages: bool) -> tuple[Term, ...]:
+def _generalize_sequences(
+    a: Sequence[Term], b: Sequence[Term], same_pages: bool
+) -> tuple[Term, ...]:
     labels = [term.label for term in a]
     if labels == [term.label for term in b] and len(set(labels)) == len(labels):
         return tuple([generalize(x, y, same_pages) for x, y in zip(a, b)])

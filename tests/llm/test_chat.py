@@ -35,7 +35,9 @@ def test_segments_and_digests(spark):
 def test_the_machine_counts_illegal_turns_across_parts(spark, turns_per_part):
     orders = {"suaua": 0, "uatta": 0, "uau": 0, "a": 1, "uaaau": 2, "uasua": 1, "u?a": 2}
     rows = [
-        (n, turn, ROLES[role], "x") for n, order in enumerate(orders) for turn, role in enumerate(order)
+        (n, turn, ROLES[role], "x")
+        for n, order in enumerate(orders)
+        for turn, role in enumerate(order)
     ]
     found = sorted(format_conversations(table(spark, rows, SCHEMA), None, turns_per_part).collect())
     assert [(row.n_turns, row.n_illegal, row.valid, row.complete) for row in found] == [
@@ -63,7 +65,9 @@ def test_any_text_reads_back(spark, template):
     assert len(found) == 41
     for conv_id, turns in found:
         own = [
-            (row[1] is None, row[1], row[2] or "", row[3] or "") for row in rows if row[0] == conv_id
+            (row[1] is None, row[1], row[2] or "", row[3] or "")
+            for row in rows
+            if row[0] == conv_id
         ]
         assert list(map(tuple, turns)) == [row[2:] for row in sorted(own)]
 

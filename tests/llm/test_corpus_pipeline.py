@@ -33,7 +33,8 @@ def test_junk_copies_and_repeated_passages_go_and_the_rest_is_packed(spark, run_
     pieces = run_on(clean + junk + copies + quoting, labels)
     remaining = table(spark, [*clean, (300, prose(300, 90))])
     expected = remaining.select("doc_id", Tokenizer.from_file().count(remaining.text) + 1)
-    assert in_order(pieces.groupBy("doc_id").sum("n_tokens").collect()) == in_order(expected.collect())
+    packed = pieces.groupBy("doc_id").sum("n_tokens")
+    assert in_order(packed.collect()) == in_order(expected.collect())
 
 
 def test_empty_tables(run_on):
