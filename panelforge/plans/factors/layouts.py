@@ -1,8 +1,6 @@
 """The date-by-factor matrix of returns, in long and in wide form."""
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.functions.arrays import densify
@@ -10,14 +8,15 @@ from panelforge.functions.names import safe_name
 from panelforge.functions.quoting import quoted
 from panelforge.operators.panel_dates import complete_grid
 from panelforge.plans.inputs import Inputs
-from panelforge.plans.parallel import for_each
 from panelforge.settings import DEFAULTS, Settings
 from panelforge.sources import files
+from panelforge.sources.literals import literal_table
 from panelforge.sources.parquet import save_table
 from panelforge.sources.scratch import materialize, output_path
 
-# About this many factors share a sheet. Spark's plans and Parquet's writers suffer beyond it.
-SHEET_WIDTH = 1000
+# Spark's plans and Parquet's writers suffer beyond this many columns.
+MAX_WIDTH = 5000
+COLUMNS = "_columns.json"
 
 
 def factor_return_grid(
@@ -30,71 +29,45 @@ def factor_return_grid(
 
 def factor_pivot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The clean returns with one row per date and one column per factor, without saving them."""
-    _, sheets = pivot_in_sheets(Inputs(spark, data_dir, settings).factor_returns())
-    return side_by_side(sheets)
+    wide, _ = pivot(Inputs(spark, data_dir, settings).factor_returns())
+    return wide
 
 
 def factor_wide_table(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    sheet_width: int = SHEET_WIDTH,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Save the clean returns with one row per date and one column per factor.
+    """Save the clean returns as one table with a row per date and a column per factor.
 
-    Very many factors are saved as several sheets, and returned side by side. The table ``columns``
-    says which sheet and column hold a factor, since not every name can serve as a column's.
+    Not every name can serve as a column's, so a file inside the table gives each column's factor.
     """
-    folder = output_path(spark, output_dir, "factor_wide_table")
-    returns = Inputs(spark, data_dir, settings).factor_returns()
-    columns, sheets = pivot_in_sheets(returns, sheet_width)
-    save_table(columns, files.join(folder, "columns"))
-
-    def save(number: int) -> DataFrame:
-        return save_table(sheets[number], files.join(folder, f"sheet_{number}"))
+    path = output_path(spark, output_dir, "factor_wide_table")
+    wide, factor_of_column = pivot(Inputs(spark, data_dir, settings).factor_returns())
+    saved = save_table(wide, path)
+    files.create_json(spark, files.join(path, COLUMNS), factor_of_column)
+    return saved
 
-    return side_by_side(list(for_each(spark, range(len(sheets)), save).values()))
 
+def pivot(returns: DataFrame, max_width: int = MAX_WIDTH) -> tuple[DataFrame, dict[str, str]]:
+    """The wide table and the factor of each of its columns, or an error if they are too many.
 
-def pivot_in_sheets(
-    returns: DataFrame, sheet_width: int = SHEET_WIDTH
-) -> tuple[DataFrame, list[DataFrame]]:
-    """Each factor's ``column_name``, ``sheet`` and ``place``, and the wide table of each sheet.
-
-    One shuffle gathers every sheet's cells into an array per date, and a sheet is then a plain
-    projection. Spark's own ``pivot`` would plan an aggregate with a buffer for every column.
+    One shuffle gathers the cells into an array per date, and the table is then a plain projection.
+    Spark's own ``pivot`` would plan an aggregate with a buffer for every column.
     """
     returns = materialize(returns.select("factor_name", "date", "return"), "returns")
     factors = returns.select("factor_name").distinct()
-    n_sheets = math.ceil(factors.count() / sheet_width) or 1
-    named = factors.select(
-        "factor_name",
-        safe_name(F.col("factor_name")).alias("column_name"),
-        F.pmod(F.xxhash64("factor_name"), n_sheets).alias("sheet"),
-    )
-    place = F.row_number().over(Window.partitionBy("sheet").orderBy("column_name"))
-    columns = materialize(named.withColumn("place", place), "columns")
-
-    gathered = returns.join(columns, "factor_name").groupBy("sheet", "date").agg(
+    if (n_factors := factors.count()) > max_width:
+        raise ValueError(
+            f"{n_factors} factors are more than the {max_width} columns that can be planned; "
+            "factor_return_grid gives the same cells in long form"
+        )
+    named = factors.select(safe_name(F.col("factor_name")), "factor_name")
+    factor_of_column = dict(sorted(named.collect()))
+
+    numbered = enumerate(factor_of_column.values(), 1)
+    places = literal_table(returns.sparkSession, numbered, "place int, factor_name string")
+    gathered = returns.join(F.broadcast(places), "factor_name").groupBy("date").agg(
         F.sort_array(F.collect_list(F.struct("place", "return"))).alias("cells")
     )
-    places = F.col("cells.place")
-    line = densify(places, F.col("cells.return"), F.array_max(places), fill=None)
-    lines = materialize(gathered.withColumn("cells", line), "lines", partition_by=["sheet"])
-
-    headers = [["date"] for _ in range(n_sheets)]
-    for sheet, place, name in sorted(columns.select("sheet", "place", "column_name").collect()):
-        headers[sheet].append(f"get(cells, {place - 1}) AS {quoted(name)}")
-    return columns, [
-        lines.where(F.col("sheet") == sheet).selectExpr(*header)
-        for sheet, header in enumerate(headers)
-    ]
-
-
-def side_by_side(sheets: list[DataFrame]) -> DataFrame:
-    """Align the sheets on their dates, joining halves so that no column passes many joins."""
-    if len(sheets) == 1:
-        return sheets[0]
-    middle = len(sheets) // 2
-    return side_by_side(sheets[:middle]).join(side_by_side(sheets[middle:]), "date", "full")
+    line = densify(F.col("cells.place"), F.col("cells.return"), F.lit(n_factors), fill=None)
+    columns = [f"get(line, {n}) AS {quoted(name)}" for n, name in enumerate(factor_of_column)]
+    return gathered.withColumn("line", line).selectExpr("date", *columns), factor_of_column

@@ -1,6 +1,6 @@
 """Layouts, principal components and clusters of the factor returns."""
 
-import math
+import json
 
 import numpy as np
 import pandas as pd
@@ -10,6 +10,7 @@ from panelforge import Settings
 from panelforge.models.clustering import fill_empty_clusters, k_means
 from panelforge.models.decomposition import principal_components
 from panelforge.plans.factors import layouts, regimes, structure
+from panelforge.plans.inputs import Inputs
 from panelforge.sources.literals import literal_table
 from tests.building import month_end, raw_table, rows_of, to_pandas, write_inputs
 from tests.comparing import stated
@@ -31,18 +32,25 @@ def assert_good_split(points, labels, distances, k, settled_share):
     assert (own**2).sum() <= 0.8 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-def test_wide_table_in_several_sheets_is_the_matrix(spark, market_dir, tmp_path, matrix):
-    wide = to_pandas(layouts.factor_wide_table(spark, market_dir, str(tmp_path), sheet_width=20))
-    columns = pd.read_parquet(tmp_path / "factor_wide_table" / "columns")
-    restored = wide.set_index("date").rename(
-        columns=dict(zip(columns["column_name"], columns["factor_name"]))
-    )
-    assert columns["sheet"].nunique() == math.ceil(len(matrix.columns) / 20) > 1
+def test_wide_table_is_the_matrix(spark, market_dir, tmp_path, matrix):
+    wide = to_pandas(layouts.factor_wide_table(spark, market_dir, str(tmp_path)))
+    columns = json.loads((tmp_path / "factor_wide_table" / layouts.COLUMNS).read_text())
+    restored = wide.set_index("date").rename(columns=columns)
     pd.testing.assert_frame_equal(
         restored, matrix, check_like=True, check_names=False, check_exact=True
     )
 
 
+def test_any_width_is_one_table_that_a_rerun_replaces_whole(spark, tmp_path):
+    for width in (1001, 2):
+        rows = [(f"f{n}", month_end(1 + (n == 0)), n) for n in range(width)]
+        data_dir = write_inputs(tmp_path / "in", factor_monthly=raw_table("name,date,ret", rows))
+        layouts.factor_wide_table(spark, data_dir, str(tmp_path))
+        assert pd.read_parquet(tmp_path / "factor_wide_table").shape == (2, width + 1)
+    with pytest.raises(ValueError, match="factor_return_grid"):
+        layouts.pivot(Inputs(spark, data_dir).factor_returns(), max_width=1)
+
+
 def test_every_factor_gets_a_column_whatever_its_name(spark, tmp_path):
     names = ["size", "Size", "size ", "date", "a.b", "a`b", "\N{INCREMENT}", "x" * 300]
     rows = [(name, "2020-01-31", number) for number, name in enumerate(names)]
