@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from panelforge.datasets import FUNDAMENTALS
 from panelforge.functions.quoting import quoted
-from panelforge.functions.statistics import approx_percentiles, correlation, sample_std
-from panelforge.operators.sparsity import feature_array, melt, missing_shares, name_at
+from panelforge.functions.statistics import approx_percentiles, sample_std
+from panelforge.operators.correlations import pairwise_correlations
+from panelforge.operators.sparsity import melt, missing_shares
 from panelforge.plans.inputs import Inputs
 from panelforge.settings import DEFAULTS, Settings
 
@@ -65,28 +66,3 @@ def fundamentals_correlations(
     """The correlation of every two kept features, to find redundant ones."""
     reports = Inputs(spark, data_dir, settings).fundamentals()
     return pairwise_correlations(reports, FUNDAMENTALS.features(reports.columns))
-
-
-def pairwise_correlations(rows: DataFrame, features: list[str]) -> DataFrame:
-    """Pearson's correlation per pair of columns, over the ``n_pairs`` rows that have both.
-
-    It is null if either column is constant there. A row's values are paired up inside the
-    aggregating loop; only one running state per pair of columns and task leaves it.
-    """
-    features = sorted(features)
-    firsts = rows.select(feature_array(features).alias("cells")).selectExpr(
-        "cells", "posexplode(cells) AS (i, a)"
-    )
-    pairs = firsts.selectExpr("i", "a", "posexplode(slice(cells, i + 2, size(cells))) AS (k, b)")
-    shared = pairs.selectExpr(
-        "i", "i + 1 + k AS j", "nvl2(b, a, NULL) AS a", "nvl2(a, b, NULL) AS b"
-    )
-    summary = shared.groupBy("i", "j").agg(
-        F.count("a").alias("n_pairs"), correlation("a", "b").alias("correlation")
-    )
-    return summary.select(
-        name_at(features, "i").alias("feature_a"),
-        name_at(features, "j").alias("feature_b"),
-        "n_pairs",
-        "correlation",
-    )

@@ -1,12 +1,14 @@
 """Fits from moments against fits from the rows themselves."""
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from panelforge.models import linear
 from panelforge.models.linear import Moments, MonthlyMoments
+from panelforge.operators.correlations import pairwise_correlations
 from panelforge.operators.regression import least_squares
-from panelforge.plans.fundamentals.profiles import pairwise_correlations
 from panelforge.sources.literals import literal_table
 from tests.building import rows_of
 
@@ -123,3 +125,18 @@ def test_correlations_use_only_the_rows_that_a_pair_shares(spark):
         ("b.x", "d", 1, None),
         ("c", "d", 1, None),
     ]
+
+
+def test_correlations_of_a_wide_table_with_gaps_constants_and_offsets(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+    draw = np.random.default_rng(0)
+    cells = draw.normal(size=(10_000, 200)) + draw.normal(size=(10_000, 1))
+    cells[:, 0], cells[:, 1] = 0.1, cells[:, 1] + 1e9
+    cells[draw.random(cells.shape) < 0.3] = np.nan
+    # Where the fifth column is filled, the third is constant and the fourth far from its median.
+    cells[:3000, 2], cells[:3000, 3], cells[3000:, 4] = 0.7, cells[:3000, 3] + 1e8, np.nan
+    wide = pd.DataFrame(draw.permutation(cells), columns=[f"f{n:03d}" for n in range(200)])
+    table = spark.createDataFrame(pa.Table.from_pandas(wide)).repartition(3)
+    found = rows_of(pairwise_correlations(table, table.columns))
+    expected = wide.corr().to_numpy()[np.triu_indices(200, 1)]
+    np.testing.assert_allclose(np.array([row[3] for row in found], float), expected, atol=1e-6)
