@@ -8,15 +8,12 @@ Spark broadcasts the spans if it finds them small, and otherwise splits any skew
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelforge.operators.cleaning import keep_latest
-
 _BLOCK_MONTHS = 36
-_FIRST_BLOCK_YEAR = 1900
+_FIRST_BLOCK_YEAR, _LAST_BLOCK_YEAR = 1900, 2030
 _FOREVER = 2**31 - 1
 
 
@@ -40,9 +37,11 @@ def current_spans(
     versions: DataFrame, keys: Sequence[str], available: Column, order: Sequence[str]
 ) -> DataFrame:
     """Prepare the right side of an as-of join. Per key, the result is calendar-bounded."""
-    monthly = keep_latest(versions.withColumn("_from", available), [*keys, "_from"], order)
-    succession = Window.partitionBy(*keys).orderBy("_from")
-    spans = monthly.withColumn("_until", F.lead("_from", 1, _FOREVER).over(succession) - 1)
+    succession = Window.partitionBy(*keys).orderBy("_from", *order)
+    until = F.lead("_from", 1, _FOREVER).over(succession) - 1
+    # A version that another of the same month outranks ends before it begins.
+    spans = versions.withColumn("_from", available).withColumn("_until", until)
+    spans = spans.where("_from <= _until")
     blocks = F.sequence(_block(F.col("_from")), _block(F.col("_until")))
     return spans.withColumn("_block", F.explode(blocks))
 
@@ -62,5 +61,5 @@ def _block(month: Column) -> Column:
 
     The remote past and the future are one block each, so a stray date cannot multiply the spans.
     """
-    earliest, latest = F.lit(_FIRST_BLOCK_YEAR * 12), F.lit(date.today().year * 12)
+    earliest, latest = F.lit(_FIRST_BLOCK_YEAR * 12), F.lit(_LAST_BLOCK_YEAR * 12)
     return F.floor(F.least(F.greatest(month, earliest), latest) / _BLOCK_MONTHS)

@@ -106,7 +106,9 @@ def _signal_values(inputs: Inputs) -> tuple[list[str], DataFrame, Ranker]:
     rows = materialize(model_rows(inputs, signals).select(*kept, *signals), "signals")
     stacked = rows.select(*kept, F.posexplode(feature_array(signals)).alias("signal", "value"))
     values = stacked.where("value IS NOT NULL")
-    return signals, values, Ranker.sized_for(values, ["signal", "month_end"])
+    # No signal has more values in a month than the month has rows, which are cheaper to count.
+    sliced = Ranker.sized_for(rows, ["month_end"]).sliced
+    return signals, values, Ranker(("signal", "month_end"), sliced)
 
 
 def _monthly_correlations(values: DataFrame, ranker: Ranker) -> DataFrame:

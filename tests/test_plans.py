@@ -11,6 +11,7 @@ import pytest
 from panelforge.jobs import JOBS
 from panelforge.operators.upsert import not_yet_seen
 from panelforge.plans.features.merges import with_reports
+from panelforge.plans.inputs import Inputs
 from panelforge.sources.scratch import materialize, shared_folder
 
 
@@ -83,6 +84,13 @@ def test_the_as_of_join_splits_a_code_that_most_rows_share(spark, configure):
     assert "skew=true" in plan_of(merged)
 
 
+def test_attaching_reports_takes_six_shuffles(spark, configure, small_dir):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    inputs = Inputs(spark, small_dir)
+    merged = with_reports(inputs.stock_panel(), inputs.fundamentals(), lag_months=3)
+    assert operators(plan_of(merged)).count("Exchange") == 6
+
+
 def test_only_the_needed_columns_are_read_and_each_is_converted_once(spark, small_dir):
     plan = plan_of(JOBS["stock_rolling_features"](spark, small_dir))
     assert "ReadSchema: struct<ord:bigint,permno:string,mthcaldt:string,mthret:string>" in plan
