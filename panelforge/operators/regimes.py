@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panelforge.functions.statistics import count_positive, sample_std, sharpe_ratio
+from panelforge.functions.statistics import count_positive, finite_or_null, sample_std, sharpe_ratio
 from panelforge.settings import Windows
 
 
@@ -121,10 +121,10 @@ def cross_sections(
         F.struct(
             "start",
             F.count("*").alias("n_series"),
-            F.avg("mean").alias("mean"),
-            F.avg("volatility").alias("volatility"),
-            F.avg(sharpe_ratio("mean", "volatility")).alias("sharpe"),
-            sample_std("mean").alias("dispersion"),
+            finite_or_null(F.avg("mean")).alias("mean"),
+            finite_or_null(F.avg("volatility")).alias("volatility"),
+            finite_or_null(F.avg(sharpe_ratio("mean", "volatility"))).alias("sharpe"),
+            finite_or_null(sample_std("mean")).alias("dispersion"),
             count_positive("mean", panel.positive_above).alias("n_positive"),
         ).alias("summary")
     )

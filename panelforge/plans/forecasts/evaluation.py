@@ -78,7 +78,8 @@ def net_returns(legs: DataFrame, costs: Sequence[float]) -> DataFrame:
     """The next month's return of equal-weight legs of one unit each, before and after trading.
 
     ``turnover`` adds up the absolute changes of the target weights, and each unit of it costs
-    ``cost``. A month in which positions are only closed has no holdings and just that cost.
+    ``cost``. A month in which positions are only closed has no holdings and just that cost;
+    ``only_closes`` marks it, since it is no month of the strategy to average over.
     """
     weighted = legs.withColumn("weight", F.col("side") / F.col("leg_size"))
     moves = weighted.selectExpr(
@@ -95,4 +96,5 @@ def net_returns(legs: DataFrame, costs: Sequence[float]) -> DataFrame:
         F.sum("traded").alias("turnover"),
     )
     priced = months.withColumn("cost", F.explode(F.lit([float(cost) for cost in costs])))
-    return priced.withColumn("net_return", F.expr("gross_return - cost * turnover"))
+    net_return = "gross_return - cost * turnover AS net_return"
+    return priced.selectExpr("*", net_return, "n_holdings = 0 AS only_closes")

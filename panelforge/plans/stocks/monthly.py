@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelforge.functions.cells import to_number
 from panelforge.functions.months import month_number
 from panelforge.functions.statistics import without_noise
-from panelforge.operators.headers import match_key
+from panelforge.operators.headers import match_key, with_absent_as_null
 from panelforge.operators.rolling import rolling_stat_names, with_rolling_stats
 from panelforge.plans.inputs import Inputs
 from panelforge.settings import DEFAULTS, Settings, Windows
@@ -32,7 +32,7 @@ def investable_universe(
 ) -> DataFrame:
     """The clean panel's rows in the sample period that reach the minimum price and market value."""
     panel = with_market_cap(Inputs(spark, data_dir, settings).stock_panel())
-    investable = panel.where(is_investable(settings))
+    investable = with_absent_as_null(panel, ["price"], "double").where(is_investable(settings))
     return investable.select("stock_id", "date", "stock_return", "price", "market_cap")
 
 
@@ -67,7 +67,10 @@ def by_month(panel: DataFrame) -> DataFrame:
     """Each stock's whole latest row per month; returns of several dates are not compounded.
 
     Adds ``month``, ``month_end``, ``market_cap`` and ``n_dates``, the stock's rows in that month.
+    Optional columns that the monthly jobs use are null if the file lacks them.
     """
+    panel = with_absent_as_null(panel, ["mkt_return", "price"], "double")
+    panel = with_absent_as_null(panel, ["firm_id", "siccd"], "string")
     history = Window.partitionBy("stock_id").orderBy("date")
     month_end = F.last_day("date")
     marked = panel.withColumns(

@@ -207,6 +207,7 @@ def test_portfolio_against_a_book_kept_month_by_month(
         held = weights
     actual = rows_of(portfolio.where("cost = 0.005"), "month_end", "net_return")
     np.testing.assert_allclose([value for _, value in actual], [*expected, -0.01], atol=1e-12)
+    assert rows_of(portfolio.where("only_closes AND cost = 0"), "month_end") == [actual[-1][:1]]
 
 
 def test_importances_share_out_each_year(spark, market_dir, predictions):
