@@ -6,11 +6,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelforge.jobs import JOBS
 from panelforge.operators.headers import HeaderError
+from panelforge.plans.updates.stores import StoreMismatchError
 from panelforge.session import local_session
 from panelforge.settings import DEFAULTS, Settings
 from panelforge.sources import files
@@ -18,10 +20,17 @@ from panelforge.sources.parquet import save_table
 
 log = logging.getLogger("panelforge")
 
-_PARSERS = {int: int, date: date.fromisoformat, str | None: str}
+_PARSERS = {int: int, date: date.fromisoformat, str: str, str | None: str}
 _HELP = {
     "files": "the file name of each input table that has another one",
-    "csv_options": "options for Spark's CSV reader, such as multiLine=true",
+    "csv_options": "sep=;, encoding=ISO-8859-1, or malformed=skip to pass bad records by",
+    "stores_dir": "output folder of the update jobs, whose merged tables are then read",
+    "on_changed_base": "if a store's main file has changed: stop (default), keep or rebuild",
+    "date_formats": "further date spellings, such as d-MMM-yyyy",
+    "time_formats": "spellings of a time of day, such as HH:mm:ss, which then joins the key",
+    "missing_tokens": "the texts that mean no value, in place of the usual ones",
+    "column_types": "string, bigint, double or date for stock columns that pass through",
+    "infer_types": "give the other such columns the type that all their cells fit",
     "prepared_dir": "output folder of prepare_all_datasets, whose tables are then reused",
 }
 
@@ -43,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         spark = SparkSession.builder.appName(f"panelforge {options.job}").getOrCreate()
     try:
         run_job(spark, options.job, options.input, options.output, settings).show(options.show)
-    except (HeaderError, FileExistsError, FileNotFoundError) as error:
+    except (HeaderError, StoreMismatchError, FileExistsError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -83,7 +92,9 @@ def _parser() -> argparse.ArgumentParser:
         if isinstance(default, dict):
             shape = {"type": _pair, "nargs": "+", "metavar": "KEY=VALUE"}
         elif isinstance(default, tuple):
-            shape = {"type": float, "nargs": "+", "metavar": "VALUE"}
+            shape = {"type": get_args(setting.type)[0], "nargs": "+", "metavar": "VALUE"}
+        elif isinstance(default, bool):
+            shape = {"action": "store_true"}
         else:
             shape = {"type": _PARSERS.get(setting.type, float), "metavar": "VALUE"}
         group.add_argument(flag, help=_HELP.get(setting.name, f"default {default}"), **shape)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from panelforge.functions import cells
+from panelforge.settings import Settings
 
 # A row's place in its source; greater is later. It decides which of several versions is kept.
 ORDER = "ord"
@@ -72,7 +74,34 @@ class Dataset:
         """How the cells of the resolved column ``name`` are converted."""
         unknown = cells.to_number if self.has_features else cells.to_text
         read = next((field.read for field in self.fields if field.name == name), unknown)
-        return partial(read, missing=self.missing_tokens) if read in cells.TEXT_READERS else read
+        missing = self.missing_tokens
+        if read in cells.TEXT_READERS:
+            return partial(read, missing=missing)
+        if set(missing) <= set(cells.MISSING_TOKENS):
+            return read
+        # Unlike the usual tokens, one such as -999 would be read as a value.
+        return lambda column: F.when(cells.to_text(column, missing).isNotNull(), read(column))
+
+    def configured(self, settings: Settings) -> Dataset:
+        """The variant that reads cells as the input settings say."""
+        dataset = replace(self, missing_tokens=settings.missing_tokens)
+        if settings.date_formats or settings.time_formats:
+            usual = next(field.read for field in self.fields if field.name == "date")
+            spellings = {"formats": settings.date_formats, "times": settings.time_formats}
+            dataset = dataset.reading(date=partial(cells.to_custom_date, usual=usual, **spellings))
+        return dataset.typing(settings.column_types) if self.name == STOCKS.name else dataset
+
+    def typing(self, types: Mapping[str, str]) -> Dataset:
+        """A variant in which text columns, known or not, have these types."""
+        if converted := [
+            f.name for f in self.fields if f.name in types and f.read != cells.to_text
+        ]:
+            raise ValueError(f"The types of {converted} are fixed")
+        readers = {
+            name: cells.READERS_BY_TYPE[kind] for name, kind in types.items() if kind != "string"
+        }
+        unknown = (Field(name, (name,)) for name in readers if name not in self.field_names)
+        return self.extended(*unknown).reading(**readers)
 
     def extended(self, *fields: Field) -> Dataset:
         """A variant that knows more columns, and so can name and type them."""

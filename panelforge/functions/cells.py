@@ -6,7 +6,8 @@ with hundreds of columns costs one call into the JVM per column.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,7 +34,10 @@ _PADDING = r"\p{IsWhite_Space}*+"
 _DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _DATE_PARTS = {
     "yyyy": r"((?!0000)\d{4})", "MM": r"(\d\d)", "M": r"(\d\d?)", "dd": r"(\d\d)", "d": r"(\d\d?)",
+    "MMM": "([A-Za-z]{3})",
 }
+_TIME_PARTS = {"HH": r"(?:[01]\d|2[0-3])", "mm": r"[0-5]\d", "ss": r"[0-5]\d"}
+_MONTH_NAMES = literal("jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec")
 
 # Nearly all cells have one of these shapes, which can be cast as they stand.
 _PLAIN_DECIMAL = literal(r"^-?+\d{1,99}+\.?+\d{0,99}+\z")
@@ -87,11 +91,17 @@ def to_integer(name: str) -> Column:
     return F.expr(f"IF({cell} RLIKE {_PLAIN_INTEGER}, try_cast({cell} AS BIGINT), {truncated})")
 
 
+def to_whole_number(name: str) -> Column:
+    """Digits with optional padding and sign, exactly, or null if they do not fit in 64 bits."""
+    digits = f"regexp_extract({_trimmed_sql(_cell(name))}, {literal(r'^[+-]?\d+\z')}, 0)"
+    return F.expr(f"try_cast({digits} AS BIGINT)")
+
+
 def to_date(name: str, formats: Sequence[str] = MONTH_FIRST_FORMATS) -> Column:
     """A real day written in the first of ``formats`` that fits; a time of day is ignored.
 
-    Formats are made of ``yyyy``, ``MM``, ``M``, ``dd``, ``d`` and separators, and one without a
-    day means the first of the month. Each cell is judged alone, so a column may mix formats.
+    Formats are made of ``yyyy``, ``MMM`` (an English name), ``MM``, ``M``, ``dd``, ``d`` and
+    separators; one without a day means the first of the month. A column may mix formats.
     """
     return F.expr(_date_sql(name, formats))
 
@@ -108,6 +118,34 @@ def to_timestamp(name: str, formats: Sequence[str] = MONTH_FIRST_FORMATS) -> Col
     return F.expr(f"try_cast({day} || {time_of_day} AS TIMESTAMP_NTZ)")
 
 
+def to_custom_date(
+    name: str, usual: Callable[[str], Column], formats: Sequence[str], times: Sequence[str]
+) -> Column:
+    """The first real day that the ``usual`` reader or one of ``formats`` gives.
+
+    With ``times``, which are made of ``HH``, ``mm``, ``ss`` and colons, the result is a timestamp
+    without a zone. Only a space or T and one of those may then follow the day.
+    """
+    day = F.coalesce(usual(name), *(to_date(name, [one]) for one in formats))
+    if not times:
+        return day
+    if not {part for time in times for part in time.split(":")} <= _TIME_PARTS.keys():
+        raise ValueError(f"A time format is made of HH, mm, ss and colons: {times}")
+    layouts = "|".join(":".join(map(_TIME_PARTS.get, time.split(":"))) for time in times)
+    ending = F.regexp_extract(F.expr(_trimmed_sql(_cell(name))), r"(?s)(?<=\d)[ T].*", 0)
+    moment = F.concat(day.cast("string"), ending).try_cast("timestamp_ntz")
+    return F.when(ending.rlike(rf"^(?:[ T](?:{layouts}))?\z"), moment)
+
+
+# The readers for declared and inferred types. Missing tokens are left to the caller.
+READERS_BY_TYPE = {
+    "string": partial(to_text, missing=()),
+    "bigint": to_whole_number,
+    "double": to_number,
+    "date": to_date,
+}
+
+
 def _cell(name: str) -> str:
     return f"CAST({quoted(name)} AS STRING)"
 
@@ -143,6 +181,9 @@ def _date_sql(name: str, formats: Sequence[str]) -> str:
     pattern, replacement = _iso_rewrite(formats)
     rewritten = f"regexp_replace({cell}, {literal(pattern)}, {literal(replacement)})"
     iso_text = f"trim(TRAILING '-' FROM {rewritten})"
+    if any("MMM" in date_format for date_format in formats):
+        month = f"find_in_set(lower(regexp_extract({iso_text}, '[A-Za-z]+', 0)), {_MONTH_NAMES})"
+        iso_text = f"regexp_replace({iso_text}, '[A-Za-z]+', string({month}))"
     if ISO_FORMAT in formats:
         iso_text = f"IF({cell} RLIKE {_PLAIN_DATE}, {cell}, {iso_text})"
     return f"try_cast({iso_text} AS DATE)"
@@ -158,7 +199,7 @@ def _iso_rewrite(formats: Sequence[str]) -> tuple[str, str]:
     layouts = []
     n_groups = 0
     for date_format in formats:
-        pieces = re.split("(yyyy|MM?|dd?)", date_format)
+        pieces = re.split("(yyyy|M{1,3}|dd?)", date_format)
         parts = pieces[1::2]
         if sorted(part[0] for part in parts) not in (["M", "y"], ["M", "d", "y"]):
             raise ValueError(f"A date format needs yyyy, M and at most one d: {date_format!r}")

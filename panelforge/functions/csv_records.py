@@ -9,10 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED_CONTENT = r'[^"]*+(?:""[^"]*+)*+'
-_BARE_CONTENT = r'[^",]*+'
-_FIELD = rf'(?>"{_QUOTED_CONTENT}"|{_BARE_CONTENT})'
-_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-_CONTENT_BEFORE_COMMA = rf'\G"?+((?<="){_QUOTED_CONTENT}|{_BARE_CONTENT})"?+,'
 
 
 def record_content(line: Column) -> Column:
@@ -25,11 +21,15 @@ def header_content(line: Column) -> Column:
     return record_content(F.regexp_replace(line, "^\ufeff", ""))
 
 
-def split_record(content: Column) -> Column:
+def split_record(content: Column, sep: str = ",") -> Column:
     """The record's fields without their quoting, or null if a quote is unclosed or misplaced."""
-    contents = F.regexp_extract_all(F.concat(content, F.lit(",")), F.lit(_CONTENT_BEFORE_COMMA))
-    unescaped = F.transform(contents, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    separator = rf"\u{ord(sep):04x}" if sep != "," else sep
+    bare_content = rf'[^"{separator}]*+'
+    field = rf'(?>"{_QUOTED_CONTENT}"|{bare_content})'
+    next_content = rf'\G"?+((?<="){_QUOTED_CONTENT}|{bare_content})"?+{separator}'
+    contents = F.regexp_extract_all(F.concat(content, F.lit(sep)), F.lit(next_content))
+    unescaped = F.transform(contents, lambda text: F.replace(text, F.lit('""'), F.lit('"')))
     return (
-        F.when(~content.contains('"'), F.split(content, ","))
-        .when(content.rlike(_RECORD), unescaped)
+        F.when(~content.contains('"'), F.split(content, separator))
+        .when(content.rlike(rf"^{field}(?:{separator}{field})*+\z"), unescaped)
     )

@@ -5,11 +5,11 @@ from panelforge.plans.factors import layouts, regimes, series, structure
 from panelforge.plans.features import merges, panel
 from panelforge.plans.forecasts import classification, evaluation, returns, windows
 from panelforge.plans.fundamentals import profiles
-from panelforge.plans.preparation import steps, tables
+from panelforge.plans.preparation import steps, tables, vendor_files
 from panelforge.plans.quality import cells, rows, sizes
 from panelforge.plans.signals import checks
 from panelforge.plans.stocks import groups, history, identifiers, monthly
-from panelforge.plans.updates import deliveries
+from panelforge.plans.updates import deliveries, feature_panel
 from panelforge.streaming import live_tables, stock_feed
 
 _JOBS = (
@@ -18,6 +18,8 @@ _JOBS = (
     tables.clean_factor_returns,
     tables.factor_regime_features,
     tables.prepare_all_datasets,
+    vendor_files.clean_vendor_stock_file,
+    vendor_files.infer_column_types,
     steps.resolve_headers,
     steps.normalize_headers,
     steps.coerce_numbers,
@@ -98,6 +100,7 @@ _JOBS = (
     deliveries.upsert_fundamentals,
     deliveries.refresh_regime_features,
     deliveries.stock_panel_changes,
+    feature_panel.refresh_features_panel,
     live_tables.stream_stock_panel,
     live_tables.stream_regime_features,
     live_tables.stream_latest_fundamentals,

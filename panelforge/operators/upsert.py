@@ -4,19 +4,17 @@ The sender's sequence number ``ord`` decides and arrival does not, so deliveries
 order and any number of times.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from panelforge.datasets import ORDER, RECEIVED_AT, Dataset
+from panelforge.functions.quoting import quoted
 from panelforge.operators.cleaning import keep_latest
 
 
-def as_base(unique: DataFrame) -> DataFrame:
-    """Give the rows of an initial load a null ``ord``, which every delivered row outranks."""
-    return unique.withColumn(ORDER, F.lit(None).cast("long"))
-
-
 def latest_delivered(valid: DataFrame, dataset: Dataset) -> DataFrame:
     """Each key's last valid row in a delivery, with the ``ord`` that later ones compare against."""
     return keep_latest(valid.drop(RECEIVED_AT), dataset.keys)
@@ -31,26 +29,19 @@ def not_yet_seen(delivered: DataFrame, seen: DataFrame | None) -> DataFrame:
     distinct = keep_latest(delivered, [ORDER])
     if seen is None:
         return distinct
-    lowest, highest = delivered.agg(F.min(ORDER), F.max(ORDER)).first()
-    nearby = seen.select(ORDER).where(F.col(ORDER).between(lowest, highest))
-    return distinct.join(nearby, ORDER, "left_anti")
-
+    if is_numbered(delivered):
+        seen = seen.where(F.col(ORDER).between(*delivered.agg(F.min(ORDER), F.max(ORDER)).first()))
+    return distinct.join(seen.select(ORDER), ORDER, "left_anti")
 
-def stacked(saved: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The rows of both, with nulls in any column that only one of them has."""
-    if _is_numbered(saved) and not _is_numbered(delivered):
-        raise ValueError(f"A delivery needs the sender's sequence number in a column {ORDER!r}")
-    return saved.unionByName(delivered, allowMissingColumns=True)
 
-
-def current_versions(layers: DataFrame, dataset: Dataset) -> DataFrame:
-    """Each key's row with the greatest ``ord``, from layers that are each unique by key.
-
-    No key can be hot in them, so one shuffle by entity does it. Windows over an entity's history
-    need that very shuffle and reuse it.
-    """
-    return keep_latest(layers.repartition(dataset.entity), dataset.keys)
+def overridden(saved: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows in place of saved ones with their keys; a column that one side lacks is null."""
+    others = saved.join(rows.select(*keys), list(keys), "left_anti")
+    return others.selectExpr(*map(quoted, saved.columns)).unionByName(
+        rows, allowMissingColumns=True
+    )
 
 
-def _is_numbered(rows: DataFrame) -> bool:
+def is_numbered(rows: DataFrame) -> bool:
+    """Whether ``ord`` is the sender's own number, and not a place in a file."""
     return isinstance(rows.schema[ORDER].dataType, IntegralType)

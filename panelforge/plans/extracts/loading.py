@@ -101,7 +101,7 @@ class Load:
     """
 
     def __init__(self, inputs: Inputs, dataset: Dataset, output_dir: str | None) -> None:
-        self._dataset = dataset
+        self._dataset = dataset.configured(inputs.settings)
         self._folder = output_path(inputs.spark, output_dir, f"{dataset.name}_extracts")
         self._lines = inputs.table(LINES_TABLE)
         self._layouts = self._admit(file_layouts(inputs.table(FILES_TABLE), [dataset]))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelforge.datasets import FACTORS
 from panelforge.functions.names import safe_name
 from panelforge.operators import recipes
 from panelforge.operators.regimes import (
@@ -104,7 +105,7 @@ def regime_features_by_market(
     The table has a folder per pair, which :func:`read_market` opens alone.
     """
     raw = Inputs(spark, data_dir, settings).table(MARKETS_TABLE)
-    returns = recipes.factor_returns(raw, _SELECTION)
+    returns = recipes.factor_returns(raw, _SELECTION, FACTORS.configured(settings))
     regimes = regime_features(returns, settings.windows, Panel(groups=_SELECTION))
     folders = {f"{name}_folder": safe_name(F.col(name)) for name in _SELECTION}
     path = output_path(spark, output_dir, "regime_features_by_market")

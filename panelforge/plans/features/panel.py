@@ -32,9 +32,7 @@ def features_panel(
 
     Nothing is scaled, clipped or filled, and no feature uses a value dated after the month's end.
     """
-    features = feature_names(settings.windows)
-    rows = stock_months(Inputs(spark, data_dir, settings), features)
-    panel = rows.select("stock_id", "month_end", "price", *features)
+    panel = panel_rows(Inputs(spark, data_dir, settings))
     return save_table(panel, output_path(spark, output_dir, "features_panel"))
 
 
@@ -74,6 +72,11 @@ def feature_names(windows: Windows) -> list[str]:
     return [name for names in feature_groups(windows).values() for name in names]
 
 
+def panel_rows(inputs: Inputs) -> DataFrame:
+    features = feature_names(inputs.settings.windows)
+    return stock_months(inputs, features).select("stock_id", "month_end", "price", *features)
+
+
 def stock_months(inputs: Inputs, features: list[str]) -> DataFrame:
     """Every stock month with its targets and ``features``; a file that none needs is not read."""
     settings = inputs.settings

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from panelforge.datasets import DATASETS, FACTORS, FUNDAMENTALS, STOCKS, Dataset
 from panelforge.operators import cleaning, recipes
+from panelforge.operators.inference import type_evidence
 from panelforge.operators.panel_dates import panel_calendar
 from panelforge.operators.regimes import regime_features
 from panelforge.plans import prepared
 from panelforge.settings import DEFAULTS, Settings
 from panelforge.sources import files
 from panelforge.sources.raw import locate, read_raw
+from panelforge.sources.snapshots import Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -51,23 +53,35 @@ class Inputs:
         """The main table of a dataset as it was delivered."""
         return self.table(dataset.table)
 
+    def dataset(self, dataset: Dataset) -> Dataset:
+        """The variant of a dataset that follows the input settings."""
+        dataset = dataset.configured(self.settings)
+        if not self.settings.infer_types or dataset.name != STOCKS.name:
+            return dataset
+        typed = cleaning.typed_rows(self.raw(dataset), dataset).drop(*self.settings.column_types)
+        texts = [name for name, kind in typed.dtypes if kind == "string"]
+        found = type_evidence(typed, texts, dataset.missing_tokens)
+        return dataset.typing({name: evidence.inferred_type for name, evidence in found.items()})
+
     def typed(self, dataset: Dataset) -> DataFrame:
         """All rows, with clean names and converted cells."""
-        return cleaning.typed_rows(self.raw(dataset), dataset)
+        return cleaning.typed_rows(self.raw(dataset), self.dataset(dataset))
 
     def valid(self, dataset: Dataset) -> DataFrame:
         """The valid rows, repeats included."""
-        return cleaning.valid_rows(self.raw(dataset), dataset)
+        return cleaning.valid_rows(self.raw(dataset), self.dataset(dataset))
 
     def unique(self, dataset: Dataset) -> DataFrame:
         """The last valid row of each entity and date."""
-        return cleaning.unique_rows(self.raw(dataset), dataset)
+        return cleaning.unique_rows(self.raw(dataset), self.dataset(dataset))
 
     def stock_panel(self) -> DataFrame:
         """The clean stock panel."""
         if (saved := self._saved(prepared.STOCK_PANEL)) is not None:
             return saved
-        return recipes.stock_panel(self.raw(STOCKS), self.settings.min_history)
+        return recipes.stock_panel(
+            self.raw(STOCKS), self.settings.min_history, self.dataset(STOCKS)
+        )
 
     def fundamentals(self, only: Sequence[str] | None = None) -> DataFrame:
         """The clean fundamentals; naming the features needed saves profiling the others."""
@@ -75,11 +89,12 @@ class Inputs:
             features = FUNDAMENTALS.features(saved.columns)
             wanted = [name for name in features if only is None or name in only]
             return recipes.known_fields_then(saved, FUNDAMENTALS, wanted)
-        return recipes.fundamentals(self.raw(FUNDAMENTALS), self.settings.max_missing_share, only)
+        raw, dataset = self.raw(FUNDAMENTALS), self.dataset(FUNDAMENTALS)
+        return recipes.fundamentals(raw, self.settings.max_missing_share, only, dataset)
 
     def factor_returns(self) -> DataFrame:
         """The clean factor returns."""
-        return recipes.factor_returns(self.raw(FACTORS))
+        return recipes.factor_returns(self.raw(FACTORS), dataset=self.dataset(FACTORS))
 
     def factor_calendar(self) -> DataFrame:
         """The numbered panel dates of the factors; repeats need not be removed to find them."""
@@ -96,7 +111,12 @@ class Inputs:
         return table.origin(self.spark, self.path(table.dataset.table), self.settings)
 
     def _saved(self, table: prepared.PreparedTable) -> DataFrame | None:
-        """The table from the settings' prepared folder, if it is there and up to date."""
+        """The table from the settings' stores, or from their prepared folder if it is current."""
+        if self.settings.stores_dir is not None:
+            merged = Snapshot.latest(self.spark, files.join(self.settings.stores_dir, table.store))
+            if merged.tables:
+                return merged.read(prepared.CLEAN)
+            log.warning("%s holds no merged table, so the main file is used alone", merged.root)
         if self.settings.prepared_dir is None:
             return None
         path = files.join(self.settings.prepared_dir, table.name)

@@ -129,5 +129,5 @@ def panel_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def _before_and_after(inputs: Inputs, dataset: Dataset, name: str) -> DataFrame:
     rows = with_clean_headers(inputs.raw(dataset), dataset)
-    converted = dataset.reader(name)(name)
+    converted = inputs.dataset(dataset).reader(name)(name)
     return rows.select(ORDER, F.col(name).alias(f"{name}_text"), converted.alias(name))

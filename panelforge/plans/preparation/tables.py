@@ -112,11 +112,13 @@ def summary_of(table: PreparedTable, rows: DataFrame) -> DataFrame:
 
 def _sorted_from_raw(table: PreparedTable, inputs: Inputs) -> DataFrame:
     raw, settings = inputs.raw(table.dataset), inputs.settings
+    dataset = inputs.dataset(table.dataset)
     if table is STOCK_PANEL:
-        return recipes.sorted_stock_panel(raw, settings.min_history)
+        return recipes.sorted_stock_panel(raw, settings.min_history, dataset)
     if table is FUNDAMENTALS_TABLE:
-        return recipes.fundamentals(raw, settings.max_missing_share).orderBy(*FUNDAMENTALS.keys)
-    return regime_features(recipes.factor_returns(raw), settings.windows).orderBy("date")
+        reports = recipes.fundamentals(raw, settings.max_missing_share, dataset=dataset)
+        return reports.orderBy(*dataset.keys)
+    return regime_features(inputs.factor_returns(), settings.windows).orderBy("date")
 
 
 def _save(table: PreparedTable, inputs: Inputs, output_dir: str | None) -> DataFrame:

@@ -1,36 +1,48 @@
 """The three saved clean tables, and how to tell that one is finished and up to date."""
 
+import json
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from panelforge.datasets import FACTORS, FUNDAMENTALS, STOCKS, Dataset
-from panelforge.settings import Settings
+from panelforge.settings import INPUT_SETTINGS, Settings
 from panelforge.sources import files
 
 # It lies inside the table's folder, so it goes when that is overwritten. Parquet readers skip it.
 FINISHED = "_finished.json"
+# What a store calls the clean table among its side tables.
+CLEAN = "clean"
 
 
 @dataclass(frozen=True)
 class PreparedTable:
-    """The folder name of a clean table, and the dataset and settings on which it depends."""
+    """The folder names of a clean table and of its store, and what its content depends on."""
 
     name: str
+    store: str
     dataset: Dataset
     depends_on: tuple[str, ...]
 
+    def choices(self, settings: Settings) -> dict[str, Any]:
+        """The settings that shape the table, as they are after a round trip through JSON."""
+        chosen = {name: getattr(settings, name) for name in (*self.depends_on, *INPUT_SETTINGS)}
+        return json.loads(json.dumps(chosen))
+
     def origin(self, spark: SparkSession, source: str, settings: Settings) -> dict[str, Any]:
         """What the table would be made from now: the raw files at ``source`` and the settings."""
-        chosen = {name: getattr(settings, name) for name in self.depends_on}
-        chosen["csv_options"] = dict(settings.csv_options)
+        chosen = self.choices(settings) | {"csv_options": dict(settings.csv_options)}
         return {**chosen, "input": files.fingerprint(spark, source)}
 
 
-STOCK_PANEL = PreparedTable("stock_panel", STOCKS, ("min_history",))
-FUNDAMENTALS_TABLE = PreparedTable("fundamentals", FUNDAMENTALS, ("max_missing_share",))
-REGIME_TABLE = PreparedTable("regime_features", FACTORS, ("short_window", "long_window"))
+STOCK_PANEL = PreparedTable("stock_panel", "stock_panel_store", STOCKS, ("min_history",))
+FUNDAMENTALS_TABLE = PreparedTable(
+    "fundamentals", "fundamentals_store", FUNDAMENTALS, ("max_missing_share",)
+)
+REGIME_TABLE = PreparedTable(
+    "regime_features", "regime_store", FACTORS, ("short_window", "long_window")
+)
 PREPARED_TABLES = (STOCK_PANEL, FUNDAMENTALS_TABLE, REGIME_TABLE)
 
 

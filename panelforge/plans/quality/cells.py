@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DoubleType, StringType
 
 from panelforge.datasets import BOOKKEEPING, Dataset
 from panelforge.functions.cells import to_number, to_text
@@ -16,7 +16,8 @@ from panelforge.settings import DEFAULTS, Settings
 def unparsed_cells(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per number or date column, the ten most common texts that cannot be read as one."""
     inputs = Inputs(spark, data_dir, settings)
-    return most_common_texts(per_dataset(lambda dataset: unreadable(inputs.raw(dataset), dataset)))
+    cells = per_dataset(lambda dataset: unreadable(inputs.raw(dataset), inputs.dataset(dataset)))
+    return most_common_texts(cells)
 
 
 def unreadable(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -25,7 +26,7 @@ def unreadable(raw: DataFrame, dataset: Dataset) -> DataFrame:
     Cells are stacked first, so the plan holds each kind of conversion once, however wide the file.
     """
     readers = {
-        header: to_number if isinstance(field.dataType, NumericType) else dataset.reader(field.name)
+        header: to_number if isinstance(field.dataType, DoubleType) else dataset.reader(field.name)
         for header, field in zip(raw.columns, typed_rows(raw, dataset).schema)
         if field.name not in BOOKKEEPING and not isinstance(field.dataType, StringType)
     }
@@ -36,7 +37,7 @@ def unreadable(raw: DataFrame, dataset: Dataset) -> DataFrame:
     for reader in dict.fromkeys(readers.values()):
         places = [place for place, used in enumerate(readers.values()) if used is reader]
         fails |= F.col("place").isin(places) & reader("cell_text").isNull()
-    return cells.where(to_text("cell_text").isNotNull() & fails).select(
+    return cells.where(to_text("cell_text", dataset.missing_tokens).isNotNull() & fails).select(
         name_at(list(readers), "place").alias("column_name"), "cell_text"
     )
 

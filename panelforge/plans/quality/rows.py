@@ -29,7 +29,9 @@ def rejected_rows(
     folder = output_path(spark, output_dir, "quarantine")
 
     def quarantine(dataset: Dataset) -> DataFrame:
-        rejected = rejections(inputs.raw(dataset), dataset, _min_history(dataset, settings))
+        rejected = rejections(
+            inputs.raw(dataset), inputs.dataset(dataset), _min_history(dataset, settings)
+        )
         return save_table(rejected, files.join(folder, dataset.name)).drop("cells")
 
     return per_dataset(for_each(spark, DATASETS, quarantine).get)

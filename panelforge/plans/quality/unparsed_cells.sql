@@ -17,6 +17,7 @@ FROM cells
 WHERE @text(cell_text) IS NOT NULL
   AND CASE column_name WHEN 'mthcaldt' THEN @month_first_date(cell_text) IS NULL
                        WHEN 'data_date' THEN @day_first_date(cell_text) IS NULL
+                       WHEN 'permno' THEN TRY_CAST(trunc(@number(cell_text)) AS BIGINT) IS NULL
                        ELSE @number(cell_text) IS NULL END
 GROUP BY dataset, column_name, cell_text
 WINDOW w AS (PARTITION BY dataset, column_name)

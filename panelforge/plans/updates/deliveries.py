@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelforge.datasets import FUNDAMENTALS, STOCKS
+from panelforge.datasets import FUNDAMENTALS, STOCKS, Dataset
 from panelforge.operators.cleaning import unique_rows
 from panelforge.operators.headers import with_absent_as_null
 from panelforge.operators.recipes import known_fields_then
@@ -22,8 +22,7 @@ def upsert_stock_panel(
 
     A stock that reaches the minimum history through the delivery appears with all its earlier rows.
     """
-    store = StockPanelStore(spark, output_path(spark, output_dir, "stock_panel_store"), settings)
-    _bring_up_to_date(store, Inputs(spark, data_dir, settings))
+    store = _up_to_date(StockPanelStore, Inputs(spark, data_dir, settings), output_dir)
     return store.read()
 
 
@@ -34,8 +33,7 @@ def upsert_fundamentals(
 
     Features that the table does not keep are returned as all-null columns.
     """
-    store = FundamentalsStore(spark, output_path(spark, output_dir, "fundamentals_store"), settings)
-    _bring_up_to_date(store, Inputs(spark, data_dir, settings))
+    store = _up_to_date(FundamentalsStore, Inputs(spark, data_dir, settings), output_dir)
     features = store.all_features()
     padded = with_absent_as_null(store.read(), features, "double")
     return known_fields_then(padded, FUNDAMENTALS, features)
@@ -45,8 +43,7 @@ def refresh_regime_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Bring the saved regime features up to date with new and corrected factor returns."""
-    store = RegimeStore(spark, output_path(spark, output_dir, "regime_store"), settings)
-    _bring_up_to_date(store, Inputs(spark, data_dir, settings))
+    store = _up_to_date(RegimeStore, Inputs(spark, data_dir, settings), output_dir)
     return store.read()
 
 
@@ -55,17 +52,20 @@ def stock_panel_changes(
 ) -> DataFrame:
     """List what the delivery changes in the stock panel, so that dependent work can be redone."""
     inputs = Inputs(spark, data_dir, settings)
-    return panel_changes(inputs.raw(STOCKS), inputs.table(STOCKS.feed), settings.min_history)
+    raw, delivery = inputs.raw(STOCKS), inputs.table(STOCKS.feed)
+    return panel_changes(raw, delivery, settings.min_history, inputs.dataset(STOCKS))
 
 
-def panel_changes(raw: DataFrame, delivery: DataFrame, min_history: int) -> DataFrame:
+def panel_changes(
+    raw: DataFrame, delivery: DataFrame, min_history: int, dataset: Dataset = STOCKS
+) -> DataFrame:
     """One row per key that is a ``new_stock``, a ``new_date`` or ``revised`` in a number.
 
     Both versions of a key, and both lengths of a stock's history, meet in one shuffle by stock.
     """
 
     def numbers(rows: DataFrame, side: str) -> DataFrame:
-        complete = with_absent_as_null(unique_rows(rows, STOCKS), _COMPARED, "double")
+        complete = with_absent_as_null(unique_rows(rows, dataset), _COMPARED, "double")
         return complete.select(*STOCKS.keys, F.struct(*_COMPARED).alias(side))
 
     both = numbers(raw, "old").unionByName(numbers(delivery, "update"), allowMissingColumns=True)
@@ -92,7 +92,18 @@ def panel_changes(raw: DataFrame, delivery: DataFrame, min_history: int) -> Data
     return changes.selectExpr(*STOCKS.keys, "change_kind", *sides)
 
 
-def _bring_up_to_date(store: Store, inputs: Inputs) -> None:
-    """Load the main file unless the store already holds it, then merge the feed."""
+def open_store[Kind: Store](kind: type[Kind], inputs: Inputs, output_dir: str | None) -> Kind:
+    path = output_path(inputs.spark, output_dir, kind.table.store)
+    return kind(inputs.spark, path, inputs.settings)
+
+
+def load_main_file(store: Store, inputs: Inputs) -> None:
     store.load(inputs.raw(store.dataset), origin=inputs.fingerprint(store.dataset))
+
+
+def _up_to_date[Kind: Store](kind: type[Kind], inputs: Inputs, output_dir: str | None) -> Kind:
+    """Load the main file unless the store already holds it, then merge the feed."""
+    store = open_store(kind, inputs, output_dir)
+    load_main_file(store, inputs)
     store.merge(inputs.table(store.dataset.feed))
+    return store

@@ -1,180 +1,180 @@
 """The three clean tables in a form that deliveries can be merged into.
 
-Rows are saved by five-year period. Corrections are scattered over all of history, so rewriting
-what a delivery touches would mean rewriting everything. A merge therefore adds its rows to their
-periods as a further layer, which readers resolve, and a period is rewritten only once several
-later layers outweigh its first. What is written thus stays in proportion to what is delivered.
+What a store publishes is the merged table itself: plain Parquet by year, one row per key, with
+just the kept columns. A merge rewrites the years that it changes. What later merges need to
+remember, such as waiting rows, dropped features and sequence numbers, lies in side tables.
 
 Each merge is published in one step, so a stopped one leaves the earlier table readable. Merging is
 idempotent and commutative, which lets batch jobs and streams simply run it again.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
-from dataclasses import asdict
-from datetime import date
-from typing import Any
+from dataclasses import asdict, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelforge.datasets import FACTORS, FUNDAMENTALS, ORDER, STOCKS, Dataset
+from panelforge.datasets import ORDER
+from panelforge.functions.quoting import quoted
 from panelforge.operators.cleaning import history_length, unique_rows, valid_rows
+from panelforge.operators.headers import with_absent_as_null
+from panelforge.operators.panel_dates import join_calendar
 from panelforge.operators.recipes import known_fields_then
 from panelforge.operators.regimes import has_regime, regimes_on_all_dates
 from panelforge.operators.sparsity import Coverage, measure_coverage
-from panelforge.operators.upsert import (
-    as_base,
-    current_versions,
-    latest_delivered,
-    not_yet_seen,
-    stacked,
-)
+from panelforge.operators.upsert import is_numbered, latest_delivered, not_yet_seen, overridden
+from panelforge.plans import prepared
+from panelforge.plans.prepared import CLEAN
+from panelforge.plans.updates.changes import Changes
 from panelforge.settings import DEFAULTS, Settings
 from panelforge.sources.scratch import materialize
-from panelforge.sources.snapshots import PART, Snapshot
+from panelforge.sources.snapshots import Snapshot
 
-ROWS = "rows"
-YEARS_PER_PERIOD = 5
-MIN_LAYERS_TO_COMPACT = 4
+# The sequence number of every delivered row that is in force.
+VERSIONS = "versions"
+
+
+class StoreMismatchError(ValueError):
+    """A store was built from another main file, or with other settings."""
 
 
 class Store(ABC):
     """A clean table at ``path``, together with whatever later merges need to remember."""
 
-    dataset: Dataset
-    # The settings that are worked into the saved rows and so must not change between merges.
-    fixed_settings: tuple[str, ...] = ()
+    table: prepared.PreparedTable
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> None:
+        if settings.infer_types:
+            raise ValueError("Later deliveries may not fit inferred types; set column_types")
         self.spark, self.path, self.settings = spark, str(path), settings
+        self.dataset = self.table.dataset.configured(settings)
 
     def snapshot(self) -> Snapshot:
         """The version that readers see now."""
         return Snapshot.latest(self.spark, self.path)
 
+    def paths(self) -> list[str]:
+        """The folders of the clean table, for any reader of Parquet."""
+        return self.snapshot().paths(CLEAN)
+
+    def read(self) -> DataFrame:
+        return self.snapshot().read(CLEAN)
+
     def load(self, raw: DataFrame, origin: str | None = None) -> None:
-        """Replace the content by a raw file, unless it was already loaded from this ``origin``."""
-        current = self.snapshot()
-        notes = {"origin": origin, "settings": self._fixed()}
-        if origin is None or not notes.items() <= current.notes.items():
+        """Fill an empty store from the main file, whose state ``origin`` stands for.
+
+        A filled store may hold deliveries that exist nowhere else. If its origin or settings are
+        different, it is emptied only where the setting ``on_changed_base`` asks for a rebuild.
+        """
+        current, policy = self.snapshot(), self.settings.on_changed_base
+        notes = {"origin": origin, "settings": self.table.choices(self.settings)}
+        is_same = notes.items() <= current.notes.items()
+        if not current.tables or (policy == "rebuild" and not is_same):
             self._load(current.emptied(), raw).noting(**notes).publish()
+        elif not is_same and policy == "stop":
+            self._require_same_settings(current)
+            raise StoreMismatchError(
+                f"The main file was changed or moved since {self.path} was loaded. Set "
+                "on_changed_base to keep, or to rebuild, which drops all merged deliveries"
+            )
 
     def merge(self, delivery: DataFrame) -> None:
         """Apply raw rows, which outrank the initial load and rank among each other by ``ord``."""
         current = self.snapshot()
-        built_with = current.notes.get("settings", self._fixed())
-        if built_with != self._fixed():
-            raise ValueError(f"{self.path} was built with {built_with}; load it anew")
-        merged = self._merge(current, valid_rows(delivery, self.dataset))
-        self._compacted(merged, _outgrown(merged)).noting(settings=built_with).publish()
-
-    def compact(self) -> None:
-        """Rewrite every layered period now, so that plain scans of the table need no shuffle."""
-        current = self.snapshot()
-        self._compacted(current, _layered(current)).publish()
+        self._require_same_settings(current)
+        valid = valid_rows(delivery, self.dataset)
+        if "origin" in current.notes and not is_numbered(valid):
+            raise ValueError(f"A delivery needs the sender's sequence number in a column {ORDER!r}")
+        self._merge(current, valid).noting(settings=self.table.choices(self.settings)).publish()
 
     @abstractmethod
-    def read(self) -> DataFrame:
-        """The clean table."""
+    def _apply(self, current: Snapshot, rows: DataFrame) -> Snapshot:
+        """Write what these key-unique rows replace or add; the store may be empty."""
 
-    @abstractmethod
     def _load(self, empty: Snapshot, raw: DataFrame) -> Snapshot:
-        """Write the content for a raw file."""
+        return self._apply(empty, unique_rows(raw, self.dataset))
 
-    @abstractmethod
     def _merge(self, current: Snapshot, valid: DataFrame) -> Snapshot:
-        """Write what the valid rows of a delivery change; the store may still be empty."""
+        keys = self.dataset.keys
+        winners = self._by_year(materialize(latest_delivered(valid, self.dataset), "delivery"))
+        if winners.parts & current.folders(VERSIONS).keys():
+            known = current.read(VERSIONS, winners.parts).withColumnRenamed(ORDER, "_known")
+            newer = winners.rows.join(known, keys, "left").where(f"nvl({ORDER} > _known, true)")
+            winners = self._by_year(materialize(newer.drop("_known"), "winners"))
+        versions = replace(winners, rows=winners.rows.select(*keys, ORDER))
+        return self._apply(versions.applied(current, VERSIONS), winners.rows.drop(ORDER))
 
-    def _fixed(self) -> dict[str, Any]:
-        return {name: getattr(self.settings, name) for name in self.fixed_settings}
+    def _by_year(self, rows: DataFrame) -> Changes:
+        return Changes.of(rows, self.dataset.keys, F.year("date").cast("string"))
 
-    def _rows(self, snapshot: Snapshot, parts: Collection[str]) -> DataFrame:
-        """The current version of every row in these partitions."""
-        layered = _layered(snapshot) & set(parts)
-        settled = snapshot.read(ROWS, set(parts) - layered)
-        if not layered:
-            return settled
-        resolved = current_versions(snapshot.read(ROWS, layered), self.dataset)
-        return resolved if layered == set(parts) else resolved.unionByName(settled)
-
-    def _add(self, to: Snapshot, rows: DataFrame, replacing: Collection[str] = ()) -> Snapshot:
-        """Save rows that are unique by key as a layer, in their periods unless they name a part."""
-        if ROWS in to.tables:
-            rows = stacked(to.read(ROWS, parts=()), rows)
-        placed = rows if PART in rows.columns else rows.withColumn(PART, _period())
-        return to.write(ROWS, placed.sortWithinPartitions(PART, *self.dataset.keys), replacing)
-
-    def _compacted(self, snapshot: Snapshot, parts: Collection[str]) -> Snapshot:
-        return self._add(snapshot, self._rows(snapshot, parts), parts) if parts else snapshot
+    def _require_same_settings(self, current: Snapshot) -> None:
+        chosen = self.table.choices(self.settings)
+        built_with = current.notes.get("settings", chosen)
+        if differing := [name for name in chosen if built_with.get(name) != chosen[name]]:
+            raise StoreMismatchError(f"{self.path} was built with other values of {differing}")
 
 
 class StockPanelStore(Store):
-    """The stock panel. Rows of stocks still short of history wait in a partition of their own."""
-
-    dataset = STOCKS
-    fixed_settings = ("min_history",)
-    WAITING = "waiting"
-
-    def read(self) -> DataFrame:
-        current = self.snapshot()
-        return self._rows(current, current.parts(ROWS) - {self.WAITING}).drop(ORDER)
-
-    def _load(self, empty: Snapshot, raw: DataFrame) -> Snapshot:
-        return self._add(empty, self._placed(as_base(unique_rows(raw, STOCKS))))
-
-    def _merge(self, current: Snapshot, valid: DataFrame) -> Snapshot:
-        delivered = latest_delivered(valid, STOCKS)
-        if not current.tables:
-            return self._add(current, self._placed(delivered))
-        rows = current_versions(stacked(current.read(ROWS, {self.WAITING}), delivered), STOCKS)
-        # Nothing is ever deleted, so a stock with a row in any period has been released for good.
-        released = current.read(ROWS, current.parts(ROWS) - {self.WAITING}).select("stock_id")
-        return self._add(current, self._placed(rows, released), replacing={self.WAITING})
-
-    def _placed(self, rows: DataFrame, released: DataFrame | None = None) -> DataFrame:
-        """Send each row to its period if its stock has enough ``rows`` or is already released."""
-        passes = history_length(STOCKS.entity) >= self.settings.min_history
-        if released is not None:
-            roster = released.distinct().toDF("_released")
-            rows = rows.join(roster, F.col("stock_id") == F.col("_released"), "left")
-            passes |= F.col("_released").isNotNull()
-        part = F.when(passes, _period()).otherwise(self.WAITING)
-        return rows.withColumn(PART, part).drop("_released")
+    """The stock panel. Rows of stocks that are still short of history wait in a side table."""
+
+    table = prepared.STOCK_PANEL
+    WAITING, ROSTER = "waiting", "roster"
+
+    def _apply(self, current: Snapshot, rows: DataFrame) -> Snapshot:
+        is_released = history_length("stock_id") >= self.settings.min_history
+        roster = rows.select("stock_id").limit(0)
+        if CLEAN in current.tables:
+            # Nothing is ever deleted, so a stock on the roster has been released for good.
+            roster = current.read(self.ROSTER)
+            rows = overridden(current.read(self.WAITING), rows, self.dataset.keys)
+            rows = rows.join(roster.toDF("_listed"), F.expr("stock_id = _listed"), "left")
+            is_released |= F.col("_listed").isNotNull()
+        judged = materialize(rows.withColumn("_released", is_released).drop("_listed"), "stocks")
+        released = judged.where("_released").drop("_released")
+        merged = self._by_year(released).applied(current, CLEAN)
+        merged = merged.write(self.WAITING, judged.where("NOT _released").drop("_released"))
+        return merged.write(self.ROSTER, roster.union(released.select("stock_id")).distinct())
 
 
 class FundamentalsStore(Store):
     """The fundamentals, whose set of columns follows the running missing shares.
 
-    The files hold every feature, since mostly empty columns cost Parquet next to nothing. A feature
-    thus enters the table with its old values, or leaves it, without any row being rewritten. The
+    Dropped features lie in a side table, from which one can return with its old values. The
     sequence numbers already counted are kept, so that no row counts twice.
     """
 
-    dataset = FUNDAMENTALS
-    COUNTED = "counted"
-
-    def read(self) -> DataFrame:
-        current = self.snapshot()
-        kept = self._coverage(current).kept(self.settings.max_missing_share)
-        return known_fields_then(self._rows(current, current.parts(ROWS)), FUNDAMENTALS, kept)
+    table = prepared.FUNDAMENTALS_TABLE
+    SPARSE, COUNTED = "sparse", "counted"
 
     def all_features(self) -> list[str]:
         """Every feature that was ever delivered, kept or not."""
         return list(self._coverage(self.snapshot()).n_values)
 
     def _load(self, empty: Snapshot, raw: DataFrame) -> Snapshot:
-        counted = self._counting(empty, valid_rows(raw, FUNDAMENTALS))
-        return self._add(counted, as_base(unique_rows(raw, FUNDAMENTALS)))
+        return super()._load(self._counting(empty, valid_rows(raw, self.dataset)), raw)
 
     def _merge(self, current: Snapshot, valid: DataFrame) -> Snapshot:
         counted = current.read(self.COUNTED) if self.COUNTED in current.tables else None
-        fresh = materialize(not_yet_seen(valid, counted), "delivery")
-        merged = self._add(self._counting(current, fresh), latest_delivered(fresh, FUNDAMENTALS))
-        return merged.write(self.COUNTED, fresh.select(ORDER), replacing=())
+        fresh = materialize(not_yet_seen(valid, counted), "fresh")
+        merged = super()._merge(self._counting(current, fresh), fresh)
+        return merged.append(self.COUNTED, fresh.select(ORDER))
+
+    def _apply(self, current: Snapshot, rows: DataFrame) -> Snapshot:
+        keys, coverage = self.dataset.keys, self._coverage(current)
+        kept = coverage.kept(self.settings.max_missing_share)
+        dropped = [name for name in coverage.n_values if name not in kept]
+        if CLEAN in current.tables and kept != current.notes["kept"]:
+            rows = overridden(current.read(CLEAN).join(current.read(self.SPARSE), keys), rows, keys)
+            side_tables = current.tables.keys() - {CLEAN, self.SPARSE}
+            current = replace(current, tables={name: current.tables[name] for name in side_tables})
+
+        rows = materialize(with_absent_as_null(rows, [*kept, *dropped], "double"), "reports")
+        clean = self._by_year(known_fields_then(rows, self.dataset, kept))
+        sparse = replace(clean, rows=rows.selectExpr(*keys, *map(quoted, dropped)))
+        return sparse.applied(clean.applied(current, CLEAN), self.SPARSE).noting(kept=kept)
 
     def _counting(self, snapshot: Snapshot, valid: DataFrame) -> Snapshot:
-        added = measure_coverage(valid, FUNDAMENTALS.features(valid.columns))
+        added = measure_coverage(valid, self.dataset.features(valid.columns))
         return snapshot.noting(coverage=asdict(self._coverage(snapshot) + added))
 
     @staticmethod
@@ -185,67 +185,39 @@ class FundamentalsStore(Store):
 class RegimeStore(Store):
     """The regime features and the clean factor returns behind them, always published together.
 
-    Every panel date has a saved row, complete or not, so the table is also the panel's calendar. A
-    merge keeps the rows before its earliest date and recomputes the others from one window earlier.
+    A side table has a row for every panel date, complete or not, and so is the panel's calendar. A
+    changed or new date affects only the windows that hold it, and only those are recomputed.
     """
 
-    dataset = FACTORS
-    fixed_settings = ("short_window", "long_window")
-    REGIMES = "regimes"
-
-    def read(self) -> DataFrame:
-        return self.snapshot().read(self.REGIMES).where(has_regime(self.settings.windows))
+    table = prepared.REGIME_TABLE
+    RETURNS, ALL_DATES = "returns", "all_dates"
 
     def returns(self) -> DataFrame:
         """The clean factor returns."""
-        return self._returns_from(self.snapshot(), date.min).drop(ORDER)
-
-    def _load(self, empty: Snapshot, raw: DataFrame) -> Snapshot:
-        return self._started(empty, as_base(known_fields_then(unique_rows(raw, FACTORS), FACTORS)))
-
-    def _merge(self, current: Snapshot, valid: DataFrame) -> Snapshot:
-        delivered = known_fields_then(latest_delivered(valid, FACTORS), FACTORS, [ORDER])
-        if not current.tables:
-            return self._started(current, delivered)
-        start = valid.agg(F.min("date")).first()[0]
-        return self._refreshed(self._add(current, delivered), start) if start else current
-
-    def _started(self, empty: Snapshot, returns: DataFrame) -> Snapshot:
-        saved = self._add(empty, returns)
-        regimes = regimes_on_all_dates(saved.read(ROWS), self.settings.windows)
-        return saved.write(self.REGIMES, regimes)
-
-    def _refreshed(self, snapshot: Snapshot, start: date) -> Snapshot:
-        windows = self.settings.windows
-        unchanged = snapshot.read(self.REGIMES).where(~_dated_from(start))
-        warm_up = unchanged.select("date").orderBy(F.desc("date")).limit(windows.long - 1)
-        first_needed = min((row["date"] for row in warm_up.collect()), default=start)
-        recomputed = regimes_on_all_dates(self._returns_from(snapshot, first_needed), windows)
-        regimes = unchanged.unionByName(recomputed.where(_dated_from(start)))
-        return snapshot.write(self.REGIMES, regimes)
-
-    def _returns_from(self, snapshot: Snapshot, day: date) -> DataFrame:
-        parts = [part for part in snapshot.parts(ROWS) if int(part) + YEARS_PER_PERIOD > day.year]
-        return current_versions(snapshot.read(ROWS, parts).where(_dated_from(day)), FACTORS)
-
-
-def _period() -> Column:
-    """The first year of the period in which a row's date lies, as text."""
-    return F.expr(f"string(year(date) - year(date) % {YEARS_PER_PERIOD})")
-
-
-def _layered(snapshot: Snapshot) -> set[str]:
-    return {part for part, sizes in snapshot.layer_sizes(ROWS).items() if len(sizes) > 1}
-
-
-def _outgrown(snapshot: Snapshot) -> set[str]:
-    return {
-        part
-        for part, sizes in snapshot.layer_sizes(ROWS).items()
-        if len(sizes) >= MIN_LAYERS_TO_COMPACT and sum(sizes[1:]) > sizes[0]
-    }
-
-
-def _dated_from(day: date) -> Column:
-    """The day is passed as text, because PySpark cannot send a stray year below 1000 as a date."""
-    return F.expr(f"date >= DATE '{day.isoformat()}'")
+        return self.snapshot().read(self.RETURNS)
+
+    def _apply(self, current: Snapshot, rows: DataFrame) -> Snapshot:
+        rows = materialize(known_fields_then(rows, self.dataset), "returns")
+        merged, windows = self._by_year(rows).applied(current, self.RETURNS), self.settings.windows
+        if CLEAN in current.tables:
+            regimes = self._refreshed(merged, rows.select("date").distinct())
+        else:
+            regimes = regimes_on_all_dates(rows, windows)
+        merged = merged.write(self.ALL_DATES, regimes)
+        return merged.write(CLEAN, merged.read(self.ALL_DATES).where(has_regime(windows)))
+
+    def _refreshed(self, merged: Snapshot, changed: DataFrame) -> DataFrame:
+        saved, reach = merged.read(self.ALL_DATES), self.settings.long_window - 1
+
+        def has_change(first: int, last: int) -> Column:
+            return F.count("changed").over(Window.orderBy("date").rowsBetween(first, last)) > 0
+
+        dates = saved.select("date").join(changed.withColumn("changed", F.lit(1)), "date", "full")
+        flags = {"is_affected": has_change(-reach, 0), "is_needed": has_change(-reach, reach)}
+        needed = materialize(dates.withColumns(flags).where("is_needed"), "dates")
+        affected = needed.where("is_affected").select("date")
+
+        returns = merged.read(self.RETURNS, self._by_year(needed).parts)
+        returns = join_calendar(returns, needed.select("date"))
+        recomputed = regimes_on_all_dates(returns, self.settings.windows).join(affected, "date")
+        return saved.join(affected, "date", "left_anti").unionByName(recomputed)

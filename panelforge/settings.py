@@ -4,6 +4,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
+from panelforge.functions.cells import MISSING_TOKENS, READERS_BY_TYPE
+
+# The settings that decide how the cells of any raw file are read.
+INPUT_SETTINGS = ("date_formats", "time_formats", "missing_tokens", "column_types", "infer_types")
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -44,10 +49,24 @@ class Settings:
 
     # File names by table, for inputs that are not called ``<table>.parquet`` or ``<table>.csv``.
     files: Mapping[str, str] = field(default_factory=dict)
-    # Options for Spark's CSV reader, such as another ``sep``, or ``multiLine`` for quoted breaks.
+    # For CSV files: another ``sep`` or ``encoding``, or ``malformed=skip`` to pass bad records by.
     csv_options: Mapping[str, str] = field(default_factory=dict)
     # Where ``prepare_all_datasets`` saved its tables, for jobs to read instead of cleaning again.
     prepared_dir: str | None = None
+    # The output folder of the update jobs, for other jobs to read the merged tables from.
+    stores_dir: str | None = None
+    # What an update job does if its store was loaded from another main file: stop, keep or rebuild.
+    on_changed_base: str = "stop"
+
+    # Date spellings to try after the usual ones, such as ``d-MMM-yyyy``.
+    date_formats: tuple[str, ...] = ()
+    # Spellings of a time of day, such as ``HH:mm:ss``. With any, the time is part of a row's key.
+    time_formats: tuple[str, ...] = ()
+    missing_tokens: tuple[str, ...] = MISSING_TOKENS
+    # Types for stock columns that would pass through as text: string, bigint, double or date.
+    column_types: Mapping[str, str] = field(default_factory=dict)
+    # Whether such columns without a declared type get the one that all their cells fit.
+    infer_types: bool = False
 
     def __post_init__(self) -> None:
         Windows(self.short_window, self.long_window)
@@ -58,6 +77,15 @@ class Settings:
             "publication_lag_months must not be negative": self.publication_lag_months >= 0,
             "train_window_months must be at least 1": self.train_window_months >= 1,
             "long_short_cutoff must be above 0 and at most 0.5": 0 < self.long_short_cutoff <= 0.5,
+            "on_changed_base must be stop, keep or rebuild": (
+                self.on_changed_base in ("stop", "keep", "rebuild")
+            ),
+            f"column_types must be among {list(READERS_BY_TYPE)}": (
+                set(self.column_types.values()) <= READERS_BY_TYPE.keys()
+            ),
+            "csv_options may give sep, encoding and malformed": (
+                self.csv_options.keys() <= {"sep", "encoding", "malformed"}
+            ),
         }
         if broken := [rule for rule, holds in rules.items() if not holds]:
             raise ValueError("; ".join(broken))

@@ -35,6 +35,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     file_system, location = locate(spark, folder)
@@ -43,11 +48,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    file_system, location = locate(spark, folder)
-    return file_system.getContentSummary(location).getLength()
-
-
 def read_json(spark: SparkSession, path: str) -> Any:
     """The document at ``path``, or None if there is none."""
     file_system, location = locate(spark, path)
@@ -79,13 +79,18 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def listing(spark: SparkSession, *paths: str) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of the files under ``paths``."""
+    found = load(spark.read.option("recursiveFileLookup", True), *paths, file_format="binaryFile")
+    return found.drop("content")
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A text that changes with the name, size or modification time of any file under ``paths``.
 
     Spark lists the files and folds their metadata; no content is read.
     """
-    listing = load(spark.read.option("recursiveFileLookup", True), *paths, file_format="binaryFile")
-    n_files, n_bytes, digest = listing.agg(
+    n_files, n_bytes, digest = listing(spark, *paths).agg(
         F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     ).first()
     return f"files{n_files}-bytes{n_bytes or 0}-{(digest or 0) % 2**64:016x}"

@@ -1,14 +1,15 @@
 """Raw inputs: headed CSV files and Parquet tables, each with the order of its rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from panelforge.datasets import ORDER
 from panelforge.sources import files
+from panelforge.sources.csv_files import read_records
 
 _SUFFIXES = (".parquet", ".csv", ".csv.gz", ".csv.bz2")
-_DIALECT = {"escape": '"', "maxColumns": 100_000}
 
 
 def locate(spark: SparkSession, data_dir: str, table: str) -> str:
@@ -20,46 +21,38 @@ def locate(spark: SparkSession, data_dir: str, table: str) -> str:
     raise FileNotFoundError(f"{data_dir} holds no {table} ending in {', '.join(_SUFFIXES)}")
 
 
-def read_raw(spark: SparkSession, path: str, **csv_options: str | bool | int) -> DataFrame:
+def is_parquet(path: str) -> bool:
+    return str(path).rstrip("/").endswith(".parquet")
+
+
+def read_raw(
+    spark: SparkSession, path: str, only_files: Sequence[str] = (), **csv_options: str
+) -> DataFrame:
     """Read a Parquet table or, if the name does not end in ``.parquet``, headed CSV."""
-    is_parquet = str(path).rstrip("/").endswith(".parquet")
-    return read_parquet(spark, path) if is_parquet else read_csv(spark, path, **csv_options)
+    paths = only_files or [path]
+    if is_parquet(path):
+        return with_stored_order(files.load(spark.read, *paths))
+    return read_csv(spark, *paths, **csv_options)
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table whose cells are text or typed; without an ``ord`` its stored order counts."""
-    rows = files.load(spark.read, path)
+def with_stored_order(rows: DataFrame) -> DataFrame:
+    """Give a scan or stream of Parquet files without an ``ord`` one from the rows' places."""
     if ORDER in rows.columns:
         return rows
     return rows.withColumn(ORDER, F.struct("_metadata.file_path", "_metadata.row_index"))
 
 
-def read_csv(spark: SparkSession, path: str, **options: str | bool | int) -> DataFrame:
-    """Read a headed CSV file, or a folder of files with one header, as text.
+def read_csv(
+    spark: SparkSession, *paths: str, malformed: str = "stop", **dialect: str
+) -> DataFrame:
+    """Read headed CSV files, or folders of files with one header, as text.
 
     Nothing is inferred, so codes keep their leading zeros, and headers stay as they are written,
-    repeated ones included. Unless the file numbers its rows in an ``ord`` column, one is added
-    that sorts like the rows' positions however Spark splits the input. ``options`` go to Spark's
-    reader: ``multiLine=True`` allows line breaks in quotes, but then a file is read by one task.
+    repeated ones included. Quoted line breaks are content. A record with surplus fields or a stray
+    quote stops the job, unless ``malformed`` is ``skip``. Unless the file numbers its rows in an
+    ``ord`` column, one is added that sorts like the rows' places however Spark splits the input.
+    The ``dialect`` may give another ``sep`` or ``encoding``.
     """
-    dialect = _DIALECT | options
-    by_line = spark.read.options(**dialect).option("multiLine", False)
-    first_row = files.load(by_line, path, file_format="csv").first() or ()
-    headers = [header or f"unnamed{place}" for place, header in enumerate(first_row)]
-
-    # Only real, distinct names let Spark check that all files of a folder share the header.
-    checkable = all(first_row) and len({header.lower() for header in headers}) == len(headers)
-    names = headers if checkable else [f"column{place}" for place in range(len(headers))]
-    schema = StructType([StructField(name, StringType()) for name in names])
-    reader = spark.read.schema(schema).options(**dialect, header=True, enforceSchema=not checkable)
-    rows = files.load(reader, path, file_format="csv")
-    if ORDER in headers:
-        return rows.toDF(*headers).withColumn(ORDER, F.col(ORDER).cast("long"))
-
-    # Splits are not numbered in file order, so the row number only orders rows within a split.
-    position = F.struct(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("row"),
-    )
-    return rows.select("*", position).toDF(*headers, ORDER)
+    if malformed not in ("stop", "skip"):
+        raise ValueError(f"malformed must be stop or skip, not {malformed!r}")
+    return read_records(spark, *paths, **dialect).table(skip_malformed=malformed == "skip")

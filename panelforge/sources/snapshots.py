@@ -1,9 +1,8 @@
-"""Parquet tables that change in atomic steps, for merges and streams.
+"""A pointer to plain Parquet folders that moves in one step, for merges and streams.
 
 Overwriting a table that is also being read loses it if the job stops half way. So a step writes
-only new folders and then publishes a small manifest that lists the folders of every partition.
-Until then readers see the previous version, and partitions that a step does not touch are shared
-between versions instead of being rewritten. One writer at a time is assumed; a second one fails
+only new folders, and then publishes a small file that names the current folder of every partition.
+Until then readers see the previous version. One writer at a time is assumed; a second one fails
 when it publishes. Nothing is ever deleted.
 """
 
@@ -15,6 +14,7 @@ from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelforge.sources import files
@@ -23,7 +23,7 @@ from panelforge.sources.literals import literal_table
 # The string column by which ``Snapshot.write`` splits rows, if they have it. It is not read back.
 PART = "snapshot_part"
 _WHOLE = "all"
-_MANIFESTS = "_versions"
+_POINTERS = "_versions"
 
 
 @dataclass(frozen=True)
@@ -39,30 +39,30 @@ class Snapshot:
     @classmethod
     def latest(cls, spark: SparkSession, root: str) -> Snapshot:
         """The newest published version, or an empty version 0."""
-        folder = files.join(root, _MANIFESTS)
-        manifests = [name for name in files.list_names(spark, folder) if name.endswith(".json")]
-        content = files.read_json(spark, files.join(folder, manifests[-1])) if manifests else {}
+        folder = files.join(root, _POINTERS)
+        pointers = [name for name in files.list_names(spark, folder) if name.endswith(".json")]
+        content = files.read_json(spark, files.join(folder, pointers[-1])) if pointers else {}
         return cls(spark, str(root), **content)
 
-    def parts(self, table: str) -> set[str]:
-        """The partitions in which ``table`` has files."""
-        return set(self._folders(table))
-
-    def layer_sizes(self, table: str) -> dict[str, list[int]]:
-        """Per partition, the bytes in each of its folders, oldest first."""
-        return {part: list(layers.values()) for part, layers in self._folders(table).items()}
+    def folders(self, table: str) -> Mapping[str, str]:
+        """The folder of each partition of ``table``, below the root."""
+        return self.tables.get(table, {}).get("folders", {})
 
-    def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
-        """The rows of ``table``, from the given partitions only if any are given."""
-        if table not in self.tables:
-            raise FileNotFoundError(f"No table {table!r} has been published in {self.root}")
-        schema = StructType.fromJson(self.tables[table]["schema"])
-        paths = [
+    def paths(self, table: str, parts: Collection[str] | None = None) -> list[str]:
+        """The Parquet folders that together hold ``table``, or the given partitions of it."""
+        return [
             files.join(self.root, folder)
-            for part, folders in self._folders(table).items()
+            for part, folder in self.folders(table).items()
             if parts is None or part in parts
-            for folder in folders
         ]
+
+    def schema(self, table: str) -> StructType:
+        if table not in self.tables:
+            raise FileNotFoundError(f"No table {table!r} has been published in {self.root}")
+        return StructType.fromJson(self.tables[table]["schema"])
+
+    def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
+        schema, paths = self.schema(table), self.paths(table, parts)
         if not paths:
             return literal_table(self.spark, [], schema)
         return files.load(self.spark.read.schema(schema), *paths)
@@ -72,8 +72,7 @@ class Snapshot:
     ) -> Snapshot:
         """Write ``rows`` and return a version with them, which is not yet published.
 
-        They take the place of the partitions in ``replacing``, or of the whole table if that is
-        None. Rows of any other partition are added to it as a further layer.
+        They take the place of the partitions in ``replacing``, or else of the whole table.
         """
         folder = f"{table}/{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         path = files.join(self.root, folder)
@@ -85,17 +84,17 @@ class Snapshot:
             rows.write.parquet(path)
             written = {_WHOLE: folder}
 
-        folders = {
-            part: dict(earlier)
-            for part, earlier in self._folders(table).items()
-            if replacing is not None and part not in replacing
-        }
-        for part, location in written.items():
-            size = files.size_in_bytes(self.spark, files.join(self.root, location))
-            folders.setdefault(part, {})[location] = size
-        entry = {"schema": rows.drop(PART).schema.jsonValue(), "folders": folders}
+        earlier = self.folders(table) if replacing is not None else {}
+        untouched = {part: folder for part, folder in earlier.items() if part not in replacing}
+        if clashing := sorted(untouched.keys() & written.keys()):
+            raise ValueError(f"Rows were given for {clashing}, which are not being replaced")
+        entry = {"schema": rows.drop(PART).schema.jsonValue(), "folders": untouched | written}
         return replace(self, tables={**self.tables, table: entry})
 
+    def append(self, table: str, rows: DataFrame) -> Snapshot:
+        """Like :meth:`write`, for a log to which every version adds a partition."""
+        return self.write(table, rows.withColumn(PART, F.lit(str(self.version))), replacing=())
+
     def noting(self, **notes: Any) -> Snapshot:
         """This version with the given notes added or replaced."""
         return replace(self, notes={**self.notes, **notes})
@@ -107,32 +106,7 @@ class Snapshot:
     def publish(self) -> Snapshot:
         """Make everything that was written and noted visible at once, as the next version."""
         version = self.version + 1
-        manifest = files.join(self.root, _MANIFESTS, f"{version:012d}.json")
+        pointer = files.join(self.root, _POINTERS, f"{version:012d}.json")
         content = {"version": version, "tables": self.tables, "notes": self.notes}
-        files.create_json(self.spark, manifest, content)
+        files.create_json(self.spark, pointer, content)
         return replace(self, version=version)
-
-    def unused_folders(self) -> list[str]:
-        """Folders that this version does not need, for whoever decides on retention."""
-        used = {
-            folder
-            for table in self.tables
-            for folders in self._folders(table).values()
-            for folder in folders
-        }
-        unused = []
-        for table in self.tables:
-            for step in self._below(table):
-                if any(folder.startswith(step + "/") for folder in used):
-                    parts = [folder for folder in self._below(step) if f"/{PART}=" in folder]
-                    unused += [folder for folder in parts if folder not in used]
-                elif step not in used:
-                    unused.append(step)
-        return [files.join(self.root, folder) for folder in unused]
-
-    def _folders(self, table: str) -> Mapping[str, Mapping[str, int]]:
-        return self.tables.get(table, {}).get("folders", {})
-
-    def _below(self, folder: str) -> list[str]:
-        names = files.list_names(self.spark, files.join(self.root, folder))
-        return [files.join(folder, name) for name in names]

@@ -7,9 +7,11 @@ step, so no row is lost or doubled.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.datasets import FACTORS, FUNDAMENTALS, ORDER, STOCKS
+from panelforge.datasets import FACTORS, FUNDAMENTALS, ORDER, STOCKS, Dataset
 from panelforge.operators.cleaning import keep_latest, valid_rows
 from panelforge.operators.headers import with_absent_as_null
+from panelforge.operators.joins import broadcast_if_few
+from panelforge.operators.upsert import not_yet_seen
 from panelforge.plans.features.merges import HEADLINE_ITEMS
 from panelforge.plans.inputs import Inputs
 from panelforge.plans.updates.stores import RegimeStore, StockPanelStore, Store
@@ -19,7 +21,7 @@ from panelforge.sources.snapshots import Snapshot
 from panelforge.streaming.runner import catch_up, read_feed
 
 LATEST_REPORTS = "latest_reports"
-_VERSIONS = "report_versions"
+_COUNTED = "counted"
 
 
 def stream_stock_panel(
@@ -38,12 +40,11 @@ def stream_regime_features(
 ) -> DataFrame:
     """Keep the regime features current while factor returns stream in, late ones included.
 
-    A new panel date shifts every window after it, so rows shown earlier may change or vanish.
-    One old return means recomputing all later dates, so a backlog is taken in few, large batches.
+    A new panel date shifts the windows that reach it, so rows shown earlier may change or vanish.
     """
     store = RegimeStore(spark, output_path(spark, output_dir, "regime_stream"), settings)
     inputs = Inputs(spark, data_dir, settings)
-    return _follow(store, read_feed(inputs, FACTORS.table, store.path, max_files=None))
+    return _follow(store, read_feed(inputs, FACTORS.table, store.path))
 
 
 def stream_latest_fundamentals(
@@ -59,14 +60,15 @@ def stream_latest_fundamentals(
     def publish(batch: DataFrame, _batch_id: int) -> None:
         with_latest_reports(Snapshot.latest(spark, folder), batch).publish()
 
-    catch_up(spark, headline_reports(feed).writeStream.foreachBatch(publish), folder)
+    reports = headline_reports(feed, FUNDAMENTALS.configured(settings))
+    catch_up(spark, reports.writeStream.foreachBatch(publish), folder)
     return Snapshot.latest(spark, folder).read(LATEST_REPORTS)
 
 
-def headline_reports(feed: DataFrame) -> DataFrame:
+def headline_reports(feed: DataFrame, dataset: Dataset = FUNDAMENTALS) -> DataFrame:
     """The identifiers and headline items of the valid reports; no item is dropped for sparsity."""
     names = ["ticker", "company_name", "gvkey"]
-    valid = with_absent_as_null(valid_rows(feed, FUNDAMENTALS), names, "string")
+    valid = with_absent_as_null(valid_rows(feed, dataset), names, "string")
     complete = with_absent_as_null(valid, HEADLINE_ITEMS, "double")
     return complete.select(*FUNDAMENTALS.keys, ORDER, *names, *HEADLINE_ITEMS)
 
@@ -74,18 +76,20 @@ def headline_reports(feed: DataFrame) -> DataFrame:
 def with_latest_reports(current: Snapshot, reports: DataFrame) -> Snapshot:
     """Merge reports into the table of each firm's latest one.
 
-    To count a version once, the sequence numbers of that one period are remembered. A firm's
-    latest period never moves back, so older ones can be forgotten and the state does not grow.
+    Only the firms that have new reports are shuffled, and the table is written once. The sequence
+    numbers already counted are logged, so that a version counts once.
     """
-    keys = FUNDAMENTALS.keys
-    versions = reports.select(*keys, ORDER)
-    if current.tables:
-        versions = versions.unionByName(current.read(_VERSIONS))
-        reports = reports.unionByName(current.read(LATEST_REPORTS).drop("n_versions"))
-    latest = materialize(keep_latest(reports, ["cusip"], ["date", ORDER]), "latest-reports")
-    merged = current.write(_VERSIONS, versions.distinct().join(latest, keys, "left_semi"))
-    counts = merged.read(_VERSIONS).groupBy(*keys).agg(F.count("*").alias("n_versions"))
-    return merged.write(LATEST_REPORTS, latest.join(counts, keys))
+    keys, counted = FUNDAMENTALS.keys, current.read(_COUNTED) if current.tables else None
+    fresh = materialize(not_yet_seen(reports, counted), "fresh")
+    versions = fresh.select(*reports.columns, F.lit(1).cast("long").alias("n_versions"))
+    saved = current.read(LATEST_REPORTS) if current.tables else versions.limit(0)
+    firms = broadcast_if_few(fresh.select("cusip"))
+
+    versions = versions.unionByName(saved.join(firms, "cusip", "left_semi"))
+    counts = versions.groupBy(*keys).agg(F.sum("n_versions").alias("n_versions"))
+    latest = keep_latest(versions.drop("n_versions"), ["cusip"], ["date", ORDER]).join(counts, keys)
+    merged = saved.join(firms, "cusip", "left_anti").unionByName(latest)
+    return current.write(LATEST_REPORTS, merged).append(_COUNTED, fresh.select(ORDER))
 
 
 def _follow(store: Store, rows: DataFrame) -> DataFrame:

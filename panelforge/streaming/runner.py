@@ -9,36 +9,36 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from panelforge.plans.inputs import Inputs
 from panelforge.sources import files
+from panelforge.sources.raw import is_parquet, read_raw, with_stored_order
 from panelforge.sources.scratch import is_local
 
 # A backlog is worked off in about this many batches, and in more once they would get too large.
 N_BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
 _LANDED_FILES = 4 * N_BATCHES
+_MAX_LANDED_ROWS_PER_FILE = 1_000_000
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_feed(
-    inputs: Inputs, table: str, folder: str, max_files: int | None = MAX_FILES_PER_BATCH
-) -> DataFrame:
-    """A raw table as a stream with a declared schema, in batches of at most ``max_files`` files.
+def read_feed(inputs: Inputs, table: str, folder: str) -> DataFrame:
+    """A raw table as a stream with a declared schema, in batches of a bounded number of files.
 
-    A Parquet folder with several files is followed where it lies. Spark never splits a file between
-    batches, so any other table is first cut, unchanged, into files under ``folder``. A restarted
-    job finds those and goes on where it stopped.
+    A Parquet folder is followed where it lies. A single file cannot be followed, and CSV needs the
+    strict reader, so their rows are first cut into Parquet files under ``folder``: each source file
+    once. Either way a row has the ``ord`` that a batch job would give it.
     """
-    spark, rows, source = inputs.spark, inputs.table(table), inputs.path(table)
-    reader = spark.readStream.schema(rows.schema)
-    landing = files.join(folder, "landing")
-    n_files = len(rows.inputFiles())
-    if n_files < N_BATCHES or not source.endswith(".parquet") or files.exists(spark, landing):
-        n_files = _land(rows, files.join(landing, files.fingerprint(spark, source)))
-        reader, source = reader.option("recursiveFileLookup", True), landing
-    files_per_batch = min(math.ceil(n_files / N_BATCHES), max_files or n_files)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(files.as_pattern(source))
+    spark, source = inputs.spark, inputs.path(table)
+    options = {}
+    if not (is_parquet(source) and files.is_folder(spark, source)):
+        source, options = _land(inputs, source, folder), {"recursiveFileLookup": True}
+    stored = files.load(spark.read.options(**options), source)
+    files_per_batch = min(math.ceil(len(stored.inputFiles()) / N_BATCHES), MAX_FILES_PER_BATCH)
+    reader = spark.readStream.schema(stored.schema).options(**options)
+    feed = reader.option("maxFilesPerTrigger", files_per_batch).parquet(files.as_pattern(source))
+    return with_stored_order(feed)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
@@ -75,12 +75,21 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def _land(rows: DataFrame, path: str) -> int:
-    """Cut a table into files at ``path``, unless an earlier run has, and return their number."""
-    spark, receipt = rows.sparkSession, files.join(path, "_landed.json")
-    if not files.exists(spark, receipt):
-        rows_per_file = math.ceil(rows.count() / _LANDED_FILES)
-        rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(path)
-        landed = files.load(spark.read.schema(rows.schema), path)
-        files.create_json(spark, receipt, {"n_files": len(landed.inputFiles())})
-    return files.read_json(spark, receipt)["n_files"]
+def _land(inputs: Inputs, source: str, folder: str) -> str:
+    """Copy the rows of the files that no receipt names yet, and return the folder of all copies."""
+    spark, landing = inputs.spark, files.join(folder, "landing")
+    receipts = [name for name in files.list_names(spark, landing) if name.endswith(".json")]
+    landed = {
+        mark for name in receipts for mark in files.read_json(spark, files.join(landing, name))
+    }
+    mark = "concat_ws(' ', path, length, unix_millis(modificationTime))"
+    present = files.listing(spark, source).selectExpr(mark, "path").collect()
+    new = {mark: path for mark, path in present if mark not in landed}
+    if new or not receipts:
+        step = f"{len(receipts):06d}"
+        rows = read_raw(spark, source, list(new.values()), **inputs.settings.csv_options)
+        rows_per_file = min(math.ceil(rows.count() / _LANDED_FILES), _MAX_LANDED_ROWS_PER_FILE)
+        writer = rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(files.join(landing, step))
+        files.create_json(spark, files.join(landing, f"_{step}.json"), list(new))
+    return landing

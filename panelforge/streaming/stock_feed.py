@@ -9,20 +9,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from panelforge.datasets import ORDER, RECEIVED_AT, STOCKS
+from panelforge.datasets import ORDER, RECEIVED_AT, STOCKS, Dataset
 from panelforge.functions.months import month_number
 from panelforge.operators.as_of import current_spans, join_spans
 from panelforge.operators.cleaning import is_valid, typed_rows, valid_rows
-from panelforge.operators.upsert import not_yet_seen
+from panelforge.operators.upsert import is_numbered, not_yet_seen
 from panelforge.plans.inputs import Inputs
+from panelforge.plans.updates.changes import Changes
 from panelforge.settings import DEFAULTS, Settings
 from panelforge.sources import files
 from panelforge.sources.parquet import save_table
-from panelforge.sources.scratch import output_path
+from panelforge.sources.scratch import materialize, output_path
 from panelforge.sources.snapshots import Snapshot
 from panelforge.streaming.runner import catch_up, read_feed
 
 DAYS = "days"
+_BLOCKS = "blocks"
 _REGIMES = "regimes"
 
 
@@ -34,13 +36,13 @@ def stream_delivery_monitor(
     Days are those of arrival in UTC. A valid row older than the previous month is backdated.
     """
     folder = output_path(spark, output_dir, "delivery_monitor_stream")
-    feed = read_feed(Inputs(spark, data_dir, settings), STOCKS.feed, folder, max_files=None)
+    feed = read_feed(Inputs(spark, data_dir, settings), STOCKS.feed, folder)
 
     def publish(blocks: DataFrame, _batch_id: int) -> None:
-        Snapshot.latest(spark, folder).write(DAYS, daily_totals(blocks)).publish()
+        _with_blocks(Snapshot.latest(spark, folder), blocks).publish()
 
-    writer = arrival_blocks(feed).writeStream.outputMode("complete").foreachBatch(publish)
-    catch_up(spark, writer, folder)
+    blocks = arrival_blocks(feed, STOCKS.configured(settings))
+    catch_up(spark, blocks.writeStream.outputMode("update").foreachBatch(publish), folder)
     return Snapshot.latest(spark, folder).read(DAYS)
 
 
@@ -63,26 +65,28 @@ def stream_attach_regimes(
     def append(batch: DataFrame, batch_id: int) -> None:
         earlier = None
         if batch_id > 0:
-            appended = files.load(spark.read.schema(f"{ORDER} long, batch long"), path)
+            schema = batch.select(ORDER, F.lit(None).cast("long").alias("batch")).schema
+            appended = files.load(spark.read.schema(schema), path)
             earlier = appended.where(F.col("batch") < batch_id)
         enriched = with_newest_regime(not_yet_seen(batch, earlier), regimes)
         save_table(enriched, files.join(path, f"batch={batch_id}"))
 
-    feed = valid_rows(read_feed(inputs, STOCKS.feed, folder), STOCKS)
+    feed = valid_rows(read_feed(inputs, STOCKS.feed, folder), STOCKS.configured(settings))
     catch_up(spark, feed.select(ORDER, *STOCKS.required).writeStream.foreachBatch(append), folder)
     return files.load(spark.read, path).drop("batch")
 
 
-def arrival_blocks(feed: DataFrame) -> DataFrame:
+def arrival_blocks(feed: DataFrame, dataset: Dataset = STOCKS) -> DataFrame:
     """Per day and block of 64 sequence numbers, one bit for each row that has arrived.
 
     Setting a bit twice changes nothing, so copies need not be removed, and the stream's state
     takes a few bits per row where the numbers are dense.
     """
-    arrivals = typed_rows(feed, STOCKS).select(
+    number = ORDER if is_numbered(feed) else f"xxhash64({ORDER})"
+    arrivals = typed_rows(feed, dataset).select(
         _utc_day(feed).alias("received_day"),
-        F.expr(f"shiftright({ORDER}, 6) AS block"),
-        F.expr(f"shiftleft(1L, int({ORDER} & 63)) AS bit"),
+        F.expr(f"shiftright({number}, 6) AS block"),
+        F.expr(f"shiftleft(1L, int({number} & 63)) AS bit"),
         F.when(is_valid(STOCKS), F.col("date")).alias("date"),
     )
     previous_month = "add_months(trunc(received_day, 'month'), -1)"
@@ -113,6 +117,18 @@ def with_newest_regime(rows: DataFrame, regimes: DataFrame) -> DataFrame:
     return join_spans(rows, F.broadcast(calendar_bounded), [], month_number("date"))
 
 
+def _with_blocks(current: Snapshot, blocks: DataFrame) -> Snapshot:
+    """Replace the blocks that a batch has changed, and add up the days of their weeks again."""
+    week = F.expr("nvl(string(trunc(received_day, 'week')), 'unknown')")
+    keyed = materialize(blocks.withColumn("key", F.struct("received_day", "block")), "blocks")
+    changes = Changes.of(keyed, ["key"], week)
+    merged = changes.applied(current, _BLOCKS)
+    days = daily_totals(merged.read(_BLOCKS, changes.parts))
+    if current.tables:
+        days = days.unionByName(current.read(DAYS).where(~week.isin(*changes.parts)))
+    return merged.write(DAYS, days)
+
+
 def _utc_day(feed: DataFrame) -> Column:
     """The day of arrival, whatever the session's time zone; a time without a zone is UTC."""
     if isinstance(feed.schema[RECEIVED_AT].dataType, TimestampType):

@@ -9,6 +9,8 @@ import pytest
 from panelforge import FACTORS
 from panelforge.operators import recipes
 from panelforge.operators.headers import HeaderError, with_clean_headers
+from panelforge.plans.extracts.report_files import load_report_files
+from panelforge.sources.csv_files import read_records
 from panelforge.sources.raw import locate, read_csv, read_raw
 from tests.building import rows_of, write_inputs
 
@@ -58,10 +60,38 @@ def test_a_typed_parquet_table_is_cleaned_in_stored_order(spark, tmp_path):
     ]
 
 
-def test_line_breaks_in_quotes_on_request(spark, tmp_path):
-    (tmp_path / "[a].csv").write_text('a,b\n"one\ntwo",3\n')
-    table = read_csv(spark, str(tmp_path / "[a].csv"), multiLine=True)
-    assert in_order(table) == [("one\ntwo", "3")]
+def test_line_breaks_in_quotes_are_content_even_across_splits(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 50)
+    rows = [(f"one\n\n,{n}\r\ntwo" if n % 3 else "plain", f"{n}\n") for n in range(20)]
+    (tmp_path / "[a].csv").write_text("a,b\n" + "".join(f'"{a}","{b}"\r\n' for a, b in rows))
+    assert in_order(read_csv(spark, str(tmp_path / "[a].csv"))) == rows
+
+
+# Deliberately corrupted records, made up for the test.
+@pytest.mark.parametrize("record", ["Surplus,1,204.5", '"Unclosed,5\nswallowed,6'])
+def test_malformed_records_stop_the_job_unless_they_are_skipped(spark, tmp_path, record):
+    (tmp_path / "a.csv").write_text(f"conm,atq\nShort\n{record}\n")
+    with pytest.raises(Exception, match="Malformed CSV record in .*a.csv"):
+        read_csv(spark, str(tmp_path)).select("conm").collect()
+    assert in_order(read_csv(spark, str(tmp_path), malformed="skip")) == [("Short", None)]
+
+
+def test_another_separator_and_encoding(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes('a|b\n"é|"|1,5\n'.encode("latin-1"))
+    table = read_csv(spark, str(tmp_path), sep="|", encoding="ISO-8859-1")
+    assert in_order(table) == [("é|", "1,5")]
+
+
+def test_a_quarantined_record_displaces_nothing(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("cusip,date,atq\nA,1/1/2020,1\nA,1/1/2020,2\n")
+    (tmp_path / "b.csv").write_text("cusip,date,atq\nA,1/1/2020,1,204.5\nA,soon\n")
+    loaded = load_report_files(read_records(spark, str(tmp_path)), str(tmp_path / "_out"))
+    assert rows_of(loaded, "record_number", "status", "atq") == [
+        (1, "superseded", 1.0),
+        (2, "kept", 2.0),
+        (3, "malformed", None),
+        (4, "invalid", None),
+    ]
 
 
 def test_a_repeated_header_is_a_collision_and_not_renamed(spark, tmp_path):

@@ -1,15 +1,23 @@
 """Merging deliveries gives what a full rebuild gives, in any order and after any stop."""
 
+from dataclasses import replace
 from datetime import date
-from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelforge import Settings
 from panelforge.operators import recipes
-from panelforge.operators.regimes import regime_features
+from panelforge.operators.regimes import regime_features, regimes_on_all_dates
+from panelforge.plans.prepared import CLEAN
+from panelforge.plans.updates import stores
 from panelforge.plans.updates.deliveries import panel_changes
-from panelforge.plans.updates.stores import ROWS, FundamentalsStore, RegimeStore, StockPanelStore
+from panelforge.plans.updates.stores import (
+    FundamentalsStore,
+    RegimeStore,
+    StockPanelStore,
+    StoreMismatchError,
+)
 from panelforge.sources.snapshots import Snapshot
 from tests.building import Stop, month_end, raw, rows_of, stop_on_call
 from tests.comparing import assert_same_rows
@@ -51,28 +59,13 @@ def test_stock_deliveries_may_be_split_reordered_and_repeated(spark, stocks):
     assert_same_rows(stocks.read(), rebuilt)
 
 
-def test_a_period_is_rewritten_only_once_deliveries_outweigh_it(spark, tmp_path):
-    def rows(n_stocks, year):
-        return [(stock, f"{year}-01-31", stock / n_stocks, 1) for stock in range(n_stocks)]
-
-    def n_layers():
-        return {part: len(sizes) for part, sizes in store.snapshot().layer_sizes(ROWS).items()}
-
-    base, few, many = rows(5000, 1990) + rows(5000, 2020), rows(3, 1990), rows(9000, 2020)
-    store = StockPanelStore(spark, tmp_path, Settings(min_history=1))
-    store.load(raw(spark, STOCK_HEADERS, base))
-    first_files = set(store.read().inputFiles())
-    store.merge(raw(spark, STOCK_HEADERS, few))
-    assert first_files < set(store.read().inputFiles())
-
-    for start in range(3):
-        store.merge(raw(spark, STOCK_HEADERS, few + many[start::3]))
-    rebuilt = recipes.stock_panel(raw(spark, STOCK_HEADERS, base + few + many), 1).toArrow()
-    assert n_layers() == {"1990": 5, "2020": 1}
-    assert_same_rows(store.read(), rebuilt)
-    store.compact()
-    assert n_layers() == {"1990": 1, "2020": 1}
-    assert_same_rows(store.read(), rebuilt)
+def test_the_published_files_are_the_table_and_only_touched_years_are_rewritten(spark, stocks):
+    before = stocks.snapshot().folders(CLEAN)
+    stocks.merge(updates(spark, 0))
+    after = stocks.snapshot().folders(CLEAN)
+    assert after["1990"] == before["1990"] and after["2020"] != before["2020"]
+    rebuilt = recipes.stock_panel(raw(spark, STOCK_HEADERS, BASE + UPDATES[:1]), min_history=3)
+    assert_same_rows(spark.read.parquet(*stocks.paths()), rebuilt)
 
 
 def test_a_delivery_may_lack_columns_and_bring_new_ones(spark, stocks):
@@ -89,17 +82,20 @@ def test_a_stopped_merge_leaves_the_earlier_table_and_can_be_run_again(spark, st
 
     stocks.merge(updates(spark, 3))
     assert stocks.read().where("stock_id = 2").count() == 3
-    unused = stocks.snapshot().unused_folders()
-    on_disk = map(str, Path(stocks.path).rglob("*.parquet"))
-    needed = {Path(name).name for name in on_disk if not name.startswith(tuple(unused))}
-    assert unused and needed == {Path(name).name for name in stocks.read().inputFiles()}
 
 
-def test_loading_the_same_origin_again_keeps_the_deliveries(spark, stocks):
+def test_deliveries_are_dropped_only_by_a_requested_rebuild(spark, stocks):
+    def load_another(policy):
+        store = StockPanelStore(spark, stocks.path, replace(SETTINGS, on_changed_base=policy))
+        store.load(raw(spark, STOCK_HEADERS, []), origin="touched or moved")
+
     stocks.merge(updates(spark, 5))
     stocks.load(raw(spark, STOCK_HEADERS, BASE), origin="first")
+    with pytest.raises(StoreMismatchError, match="on_changed_base"):
+        load_another("stop")
+    load_another("keep")
     assert stocks.read().count() == 4
-    stocks.load(raw(spark, STOCK_HEADERS, []), origin="second")
+    load_another("rebuild")
     assert stocks.read().count() == 0
 
 
@@ -135,7 +131,7 @@ def test_features_enter_with_old_values_and_leave_and_no_row_counts_twice(spark,
     delivery = raw(spark, headers, [("D", "31/12/2020", 7, None, None)] * 4, ords=[1, 1, 2, 3])
     for _ in range(2):
         store.merge(delivery)
-        assert store.read().columns == ["cusip", "date", "rising", "steady"]
+        assert spark.read.parquet(*store.paths()).columns == ["cusip", "date", "rising", "steady"]
     assert rows_of(store.read(), "cusip", "rising") == [
         ("A", 1),
         ("B", None),
@@ -161,3 +157,17 @@ def test_regime_rows_appear_change_and_vanish_as_in_a_rebuild(spark, tmp_path):
         rebuilt = recipes.factor_returns(raw(spark, "name,date,ret", so_far))
         assert_same_rows(store.read(), regime_features(rebuilt, SETTINGS.windows))
     assert_same_rows(store.returns(), rebuilt)
+
+
+def test_one_old_correction_recomputes_twelve_dates(spark, tmp_path, monkeypatch):
+    def marked(returns, windows):
+        assert returns.select("date").distinct().count() == 23
+        return regimes_on_all_dates(returns, windows).withColumn("return_dispersion", F.lit(-1.0))
+
+    store = RegimeStore(spark, tmp_path)
+    rows = [(name, month_end(m), m * ord(name) % 11) for name in "ab" for m in range(1, 61)]
+    store.load(raw(spark, "name,date,ret", rows))
+    monkeypatch.setattr(stores, "regimes_on_all_dates", marked)
+    store.merge(raw(spark, "name,date,ret", [("a", month_end(25), 0.5)]))
+    recomputed = rows_of(store.read().where("return_dispersion < 0"), "date")
+    assert recomputed == [(month_end(m),) for m in range(25, 37)]

@@ -9,9 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from panelforge import Settings
 from panelforge.jobs import JOBS
+from panelforge.plans.inputs import Inputs
 from panelforge.sources.parquet import save_table
 from panelforge.sources.snapshots import Snapshot
 from panelforge.streaming import live_tables, stock_feed
+from panelforge.streaming.runner import read_feed
 from tests.building import Stop, month_end, raw_table, rows_of, write_inputs
 from tests.comparing import assert_same_rows, stated
 
@@ -67,6 +69,27 @@ def test_a_stock_is_released_by_a_later_file(spark, tmp_path):
     assert not list((tmp_path / "[out]").glob("*/landing"))
 
 
+@pytest.mark.parametrize("n_files", [1, 2, 3, 12])
+def test_without_sequence_numbers_the_last_stored_row_wins(spark, tmp_path, n_files):
+    folder = tmp_path / "stock_monthly.parquet"
+    table = raw_table("permno,date,ret", [(1, "2020-01-31", n) for n in range(12)]).drop("ord")
+    size = 12 // n_files
+    write_inputs(
+        folder, **{f"{n:02d}": table.slice(n * size, size) for n in reversed(range(n_files))}
+    )
+    panel = live_tables.stream_stock_panel(spark, str(tmp_path), settings=Settings(min_history=1))
+    assert rows_of(panel, "stock_return") == [(11.0,)]
+
+
+def test_only_the_rows_of_a_new_csv_file_are_landed(spark, tmp_path):
+    folder = tmp_path / "[in] put" / "stock_monthly.csv"
+    folder.mkdir(parents=True)
+    for name, n_rows, n_landed in [("a.csv", 30, 30), ("b.csv", 1, 31)]:
+        (folder / name).write_text("permno,date,ret\n" + "1,2020-01-31,0.1\n" * n_rows)
+        read_feed(Inputs(spark, str(folder.parent)), "stock_monthly", str(tmp_path))
+        assert pq.read_table(tmp_path / "landing").num_rows == n_landed
+
+
 def test_the_monitor_counts_utc_days_and_each_row_once(spark, configure, tmp_path):
     configure("spark.sql.session.timeZone", "Pacific/Auckland")
     late_evening = datetime(2025, 4, 30, 23, 59)
