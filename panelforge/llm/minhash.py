@@ -97,7 +97,16 @@ class MinHash:
         equal = (left == right)[:, : self.n_bands * self.band_size]
         return equal.reshape(-1, self.n_bands, self.band_size).all(axis=2).argmax(axis=1)
 
-    def is_link(self, n_shared: np.ndarray, n_either: np.ndarray) -> np.ndarray:
-        """The exact test, in whole numbers, so that a pair right at the threshold is linked."""
+    def are_linked(self, left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+        """The exact test of pairs of sets, in whole numbers, so the threshold itself counts."""
+        sizes = np.array(list(map(_overlap, left, right)), np.int64).reshape(-1, 2)
+        n_shared, n_either = sizes.T
         share = Fraction(self.threshold).limit_denominator(1_000_000)
-        return n_shared * share.denominator >= n_either * share.numerator
+        return (n_shared > 0) & (n_shared * share.denominator >= n_either * share.numerator)
+
+
+def _overlap(left: np.ndarray, right: np.ndarray) -> tuple[int, int]:
+    both = np.concatenate((left, right))
+    both.sort()
+    n_shared = np.count_nonzero(both[1:] == both[:-1])
+    return n_shared, len(both) - n_shared

@@ -3,8 +3,9 @@
 Texts with equal shingle sets are reduced to one. The others are compared within the buckets of
 their signature bands, in two sweeps. The first compares each member with its bucket's leader
 only, which joins even a huge group of near copies in linear work. The second compares what is
-left: members of one bucket that are still in different classes. So no link that could join two
-classes is skipped, and pairs within a class are never listed.
+left: members of one bucket that are still in different classes. It prunes and verifies within
+tiles of bounded size, from which only links come out. So no link that could join two classes is
+skipped, and the pairs of a bucket are never listed.
 """
 
 from collections.abc import Callable, Iterator
@@ -32,8 +33,10 @@ from panelforge.llm.words import shingle_sets, split_words
 from panelforge.operators.joins import broadcast_if_few, join_groups
 from panelforge.sources.scratch import materialize, working_tables
 
-# A large bucket is compared in tiles of two blocks with about this many members each.
+# A large bucket is compared in tiles of two blocks with about this many members each. A long
+# text counts as one member for every so many shingles.
 BLOCK_SIZE = 256
+SHINGLES_PER_MEMBER = 4096
 
 _SALTS = 256
 _PAIRS_AT_ONCE = 50_000
@@ -66,10 +69,9 @@ def near_duplicate_classes(
         members = _shared_buckets(distinct, scheme, store)
 
         candidates = store(_candidates_with_leaders(members, distinct, scheme))
-        classes = smallest_reachable(_verified(candidates, texts, scheme, store))
-        tiles = _tiles_across_classes(members, classes, distinct, block_size, store)
-        candidates = store(tiles.mapInArrow(partial(_prune_tiles, scheme), _PAIR))
-        late_links = _verified(candidates, texts, scheme, store)
+        classes = smallest_reachable(_verified_pairs(candidates, texts, scheme, store))
+        seats = _seats_across_classes(members, classes, distinct, block_size, store)
+        late_links = _links_in_tiles(seats, texts, scheme, store)
 
         classes = smallest_reachable(copy_links.union(classes).union(late_links))
         sizes = materialize(signed.select("id", "n_shingles"), "set-sizes")
@@ -95,23 +97,22 @@ def drop_near_duplicates(documents: DataFrame, scheme: MinHash | None = None) ->
 
 
 def _without_copies(signed: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
-    """The ``id`` and ``signature`` of one text per set, and links from it to the others."""
+    """``id``, ``signature`` and ``weight`` of one text per set, and its links to the others."""
     linkable = signed.where("id IS NOT NULL AND n_shingles > 0")
-    sets = linkable.groupBy("digest", "signature").agg(
-        F.min("id").alias("source"), F.count("*").alias("n_copies")
-    )
-    sets = store(sets)
-    copied = sets.where("n_copies > 1").drop("signature")
+    weight = F.ceil(F.col("n_shingles") / SHINGLES_PER_MEMBER).alias("weight")
+    by_set = linkable.groupBy("digest", "signature", weight)
+    sets = store(by_set.agg(F.min("id").alias("source"), F.count("*").alias("n_copies")))
+    copied = sets.where("n_copies > 1").drop("signature", "weight")
     links = join_groups(linkable.select("digest", "id"), copied, ["digest"], "n_copies")
-    return sets.selectExpr("source AS id", "signature"), links.select("source", "id")
+    return sets.selectExpr("source AS id", "signature", "weight"), links.select("source", "id")
 
 
 def _shared_buckets(distinct: DataFrame, scheme: MinHash, store: Store) -> DataFrame:
-    """``bucket``, ``band``, ``id`` and ``leader`` for all members of a bucket but the first."""
+    """All members of each ``bucket`` but their ``leader``, which has the smallest id."""
     width = scheme.band_size * np.dtype(SIGNATURE_TYPE).itemsize
     bands = distinct.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(scheme.n_bands - 1))))
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
-    bands = bands.select(bucket.alias("bucket"), "band", "id")
+    bands = bands.select(bucket.alias("bucket"), "band", "id", "weight")
     buckets = bands.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
     members = join_groups(bands, store(buckets.where("size > 1")), ["bucket"], "size")
     return store(members.where("id <> leader").drop("size"))
@@ -119,20 +120,21 @@ def _shared_buckets(distinct: DataFrame, scheme: MinHash, store: Store) -> DataF
 
 def _candidates_with_leaders(members: DataFrame, distinct: DataFrame, scheme: MinHash) -> DataFrame:
     pairs = members.selectExpr("leader AS source", "id AS target").distinct()
-    return _with_both_values(pairs, distinct).mapInArrow(partial(_prune_pairs, scheme), _PAIR)
+    signed = _with_both_values(pairs, distinct.select("id", "signature"))
+    return signed.mapInArrow(partial(_prune_pairs, scheme), _PAIR)
 
 
-def _tiles_across_classes(
+def _seats_across_classes(
     members: DataFrame, classes: DataFrame, distinct: DataFrame, block_size: int, store: Store
 ) -> DataFrame:
-    """Bounded lists of members, in one of which any two of a bucket's different classes meet.
+    """Seat members in bounded tiles, so that any two of a bucket's different classes meet once.
 
     The blocks of a bucket's largest class are never paired with each other.
     """
-    placed = store(with_components(members, classes).select("bucket", "band", "id", "component_id"))
+    placed = store(with_components(members, classes).drop("leader", "kept"))
     buckets = (
         placed.groupBy("bucket", "component_id")
-        .count()
+        .agg(F.sum("weight").alias("count"))
         .groupBy("bucket")
         .agg(F.sum("count").alias("size"), F.max(F.struct("count", "component_id")).alias("main"))
     )
@@ -144,25 +146,39 @@ def _tiles_across_classes(
     draw = F.xxhash64("id")
     block = F.when(in_main, n_other + F.pmod(draw, n_main)).otherwise(F.pmod(draw, n_other))
     n_partners = F.when(in_main, n_other).otherwise(n_other + n_main)
-    dealt = mixed.join(distinct, "id").select(
+    dealt = mixed.join(distinct.drop("weight"), "id").select(
         "*", block.alias("block"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner")
     )
-    tile = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    member = F.struct("block", "id", "component_id", "signature")
-    return dealt.groupBy("bucket", "band", *tile).agg(
-        F.sort_array(F.collect_list(member)).alias("members")
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    tile = F.struct("bucket", "band", low.alias("low"), high.alias("high"))
+    return dealt.select(tile.alias("tile"), "block", "id", "component_id", "signature")
+
+
+def _links_in_tiles(seats: DataFrame, texts: DataFrame, scheme: MinHash, store: Store) -> DataFrame:
+    """Signatures tell which members have a surviving pair; only those then meet with their sets."""
+
+    def tiles(seats: DataFrame) -> DataFrame:
+        member = F.struct(*seats.drop("tile").columns)
+        return seats.groupBy("tile").agg(F.sort_array(F.collect_list(member)).alias("members"))
+
+    in_play = store(
+        tiles(seats).mapInArrow(partial(_prune_tiles, scheme), seats.schema.toNullable())
     )
+    with_sets = in_play.join(_sets(in_play.select("id"), texts, scheme, store), "id")
+    seated = tiles(with_sets.select(*seats.columns, "shingles"))
+    return seated.mapInArrow(partial(_verify_tiles, scheme), _PAIR)
+
 
+def _verified_pairs(pairs: DataFrame, texts: DataFrame, scheme: MinHash, store: Store) -> DataFrame:
+    ids = pairs.select(F.explode(F.array("source", "target")).alias("id"))
+    with_sets = _with_both_values(pairs, _sets(ids, texts, scheme, store))
+    return with_sets.mapInArrow(partial(_verify_pairs, scheme), _PAIR)
 
-def _verified(pairs: DataFrame, texts: DataFrame, scheme: MinHash, store: Store) -> DataFrame:
-    """The pairs whose whole sets are similar enough. Only their texts are shingled again."""
-    ids = store(pairs.select(F.explode(F.array("source", "target")).alias("id")).distinct())
-    n_ids = ids.count()
-    if not n_ids:
-        return pairs
-    needed = texts.join(broadcast_if_few(ids, n_ids), "id", "left_semi")
-    sets = store(needed.mapInArrow(partial(_shingle, scheme), "id long, shingles binary"))
-    return _with_both_values(pairs, sets).mapInArrow(partial(_verify, scheme), _PAIR)
+
+def _sets(ids: DataFrame, texts: DataFrame, scheme: MinHash, store: Store) -> DataFrame:
+    """The whole sets of these texts, which are the only ones that are shingled again."""
+    needed = texts.join(broadcast_if_few(store(ids.distinct())), "id", "left_semi")
+    return store(needed.mapInArrow(partial(_shingle, scheme), "id long, shingles binary"))
 
 
 def _with_both_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -183,6 +199,10 @@ def _split(values: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     return [values[start:stop] for start, stop in pairwise(bounds.tolist())]
 
 
+def _shingle_lists(column: pa.Array) -> list[np.ndarray]:
+    return _split(*unpack(column, np.uint64))
+
+
 def _signature_rows(column: pa.Array, scheme: MinHash) -> np.ndarray:
     return unpack(column, SIGNATURE_TYPE)[0].reshape(-1, scheme.n_hashes)
 
@@ -216,41 +236,52 @@ def _prune_pairs(scheme: MinHash, batches: Batches) -> Batches:
         yield batch.select(["source", "target"]).take(rows)
 
 
-def _prune_tiles(scheme: MinHash, batches: Batches) -> Batches:
-    """A pair that shares several bands is passed on from the first of them only."""
-    bounds = scheme.pruning_bounds()
+def _verify_pairs(scheme: MinHash, batches: Batches) -> Batches:
     for batch in batches:
-        *numbers, signatures = batch["members"].flatten().flatten()
-        block, ids, classes = (column.to_numpy() for column in numbers)
-        signatures = _signature_rows(signatures, scheme)
-        sizes = batch["members"].value_lengths().to_numpy()
-        tile, _ = enumerate_lists(sizes)
-        band, low, high = (batch[name].to_numpy()[tile] for name in ("band", "low", "high"))
-
-        # Members are sorted by block, so the partners of each are the last few of its tile.
-        tile_end = bounds_of(sizes)[1:][tile]
-        n_high = np.bincount(tile[block == high], minlength=len(sizes))[tile]
-        n_partners = np.minimum(n_high, tile_end - np.arange(len(ids)) - 1) * (block == low)
-        for start, stop in portions(n_partners, _PAIRS_AT_ONCE):
-            left, step = enumerate_lists(n_partners[start:stop])
-            left += start
-            right = tile_end[left] - 1 - step
-            apart = classes[left] != classes[right]
-            left, right = scheme.survivors(signatures, left[apart], right[apart], bounds)
-            is_first = scheme.first_shared_band(signatures[left], signatures[right]) == band[left]
-            yield pa.record_batch({"source": ids[left[is_first]], "target": ids[right[is_first]]})
-
-
-def _verify(scheme: MinHash, batches: Batches) -> Batches:
+        left, right = (_shingle_lists(batch[end]) for end in ("source_value", "target_value"))
+        yield batch.select(["source", "target"]).filter(scheme.are_linked(left, right))
+
+
+def _prune_tiles(scheme: MinHash, batches: Batches) -> Batches:
     for batch in batches:
-        left, right = (unpack(batch[end], np.uint64) for end in ("source_value", "target_value"))
-        n_shared = np.array(list(map(_n_shared, _split(*left), _split(*right))), np.int64)
-        n_either = np.diff(left[1]) + np.diff(right[1]) - n_shared
-        is_link = scheme.is_link(n_shared, n_either) & (n_shared > 0)
-        yield batch.select(["source", "target"]).filter(is_link)
+        members = pa.RecordBatch.from_struct_array(batch["members"].flatten())
+        in_play = np.zeros(members.num_rows, bool)
+        for left, right in _surviving_pairs(scheme, batch):
+            in_play[left] = in_play[right] = True
+        tile, _ = enumerate_lists(batch["members"].value_lengths().to_numpy())
+        yield members.add_column(0, "tile", batch["tile"].take(tile)).filter(in_play)
 
 
-def _n_shared(left: np.ndarray, right: np.ndarray) -> int:
-    both = np.concatenate((left, right))
-    both.sort()
-    return np.count_nonzero(both[1:] == both[:-1])
+def _verify_tiles(scheme: MinHash, batches: Batches) -> Batches:
+    """One link for each two classes that a verified pair joins."""
+    for batch in batches:
+        members = batch["members"].flatten()
+        classes = members.field("component_id").to_numpy()
+        sets = _shingle_lists(members.field("shingles"))
+        for left, right in _surviving_pairs(scheme, batch):
+            is_link = scheme.are_linked([sets[at] for at in left], [sets[at] for at in right])
+            links = np.unique([classes[left[is_link]], classes[right[is_link]]], axis=1)
+            yield pa.record_batch(list(links), ["source", "target"])
+
+
+def _surviving_pairs(scheme: MinHash, tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    """Pairs of places among all members. One that shares several bands counts only in the first."""
+    members, sizes = tiles["members"].flatten(), tiles["members"].value_lengths().to_numpy()
+    block, classes = (members.field(name).to_numpy() for name in ("block", "component_id"))
+    signatures = _signature_rows(members.field("signature"), scheme)
+    bounds = scheme.pruning_bounds()
+    tile, _ = enumerate_lists(sizes)
+    _, band, low, high = (field.to_numpy()[tile] for field in tiles["tile"].flatten())
+
+    # Members are sorted by block, so the partners of each are the last few of its tile.
+    tile_end = bounds_of(sizes)[1:][tile]
+    n_high = np.bincount(tile[block == high], minlength=len(sizes))[tile]
+    n_partners = np.minimum(n_high, tile_end - np.arange(len(tile)) - 1) * (block == low)
+    for start, stop in portions(n_partners, _PAIRS_AT_ONCE):
+        left, step = enumerate_lists(n_partners[start:stop])
+        left += start
+        right = tile_end[left] - 1 - step
+        apart = classes[left] != classes[right]
+        left, right = scheme.survivors(signatures, left[apart], right[apart], bounds)
+        is_first = scheme.first_shared_band(signatures[left], signatures[right]) == band[left]
+        yield left[is_first], right[is_first]
