@@ -37,6 +37,8 @@ MAX_WAVES = 8
 # At most this many crowded prefixes of each length are sent to the tasks.
 MAX_CROWDED_PREFIXES = 500_000
 
+# At least this many prefixes make up a group, so that dealing them by hash fills groups evenly.
+_PREFIXES_PER_GROUP = 16
 _DRAWS_PER_CROWDED_PREFIX = 32
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PLACE = np.dtype([("id", "i8"), ("version", "i4"), ("start", "i4")])
@@ -128,9 +130,7 @@ def _repeated_windows(texts: DataFrame, depth: int, group_size: int, max_waves:
         n_waves = min(max_waves, math.ceil(n_groups / spark.sparkContext.defaultParallelism))
         n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         per_wave = max(math.ceil(n_groups / n_waves), n_tasks)
-        # Several prefixes make up a group, so that dealing them by hash fills groups evenly.
-        max_per_prefix = max(n_suffixes / (n_waves * per_wave), min(group_size, 8_000)) / 8
-        partition = _partition(corpus, depth, max_per_prefix, store)
+        partition = _partition(corpus, depth, group_size / _PREFIXES_PER_GROUP, store)
 
         found = []
         with option_set(spark, _RELEASE_SHUFFLES, "true"):
