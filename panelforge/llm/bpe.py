@@ -31,6 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # A task forgets the words that it has encoded once they add up to this many bytes.
 MAX_REMEMBERED_BYTES = 5_000_000
+BYTES_AT_ONCE = 4 * SLICE_BYTES
 
 # The bytes with which Unicode's white space characters begin in UTF-8.
 _WHITE_SPACE_FIRST_BYTES = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
@@ -77,7 +78,7 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(_Encoder(self).encode, batches)
+            yield from map(Codec(self).encode, batches)
 
         # Keeps the optimizer from encoding once more for every use of the ids.
         return encode.asNondeterministic()(text.cast("binary"))
@@ -87,8 +88,7 @@ class Tokenizer:
 
         @F.arrow_udf("long")
         def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for ids in map(_Encoder(self).encode, batches):
-                yield pc.list_value_length(ids).cast(pa.int64())
+            yield from map(Codec(self).count, batches)
 
         return count(text.cast("binary"))
 
@@ -97,14 +97,7 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = _tokens_by_id(self)
-            for lists in batches:
-                counts = pc.list_value_length(lists).fill_null(0).to_numpy()
-                parts = [
-                    _joined(tokens, lists[start:stop].flatten(), counts[start:stop])
-                    for start, stop in portions(counts, SLICE_BYTES)
-                ]
-                yield pa.chunked_array(parts, pa.binary()).combine_chunks()
+            yield from map(Codec(self).decode, batches)
 
         return decode(ids)
 
@@ -125,8 +118,8 @@ def serialize_model(ranks: Mapping[bytes, int]) -> bytes:
     return vocabulary + _field(2, bpe_model_type) + _field(3, identity)
 
 
-class _Encoder:
-    """One task's loaded model, with the ids of the stretches of text that it has met."""
+class Codec:
+    """One task's loaded model, for Arrow columns. It remembers the words that it meets."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._processor = SentencePieceProcessor(model_proto=tokenizer.model)
@@ -134,11 +127,37 @@ class _Encoder:
         self._pattern = regex.compile(tokenizer.pattern)
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
+        self._tokens: pa.Array | None = None
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        return pa.chunked_array(self._encode_slices(texts), pa.list_(pa.int32())).combine_chunks()
+
+    def count(self, texts: pa.Array) -> pa.Array:
+        counts = map(pc.list_value_length, self._encode_slices(texts))
+        return pa.chunked_array(counts, pa.int32()).combine_chunks().cast(pa.int64())
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        if self._tokens is None:
+            self._tokens = self._tokens_by_id()
+        counts = pc.list_value_length(lists).fill_null(0).to_numpy()
+        parts = [
+            _joined(self._tokens, lists[start:stop].flatten(), counts[start:stop])
+            for start, stop in portions(counts, SLICE_BYTES // 4)
+        ]
+        return pa.chunked_array(parts, pa.binary()).combine_chunks()
+
+    def _tokens_by_id(self) -> pa.Array:
+        """The model's pieces mapped back to bytes, followed by an empty one for any other id."""
+        tokens = [b""] * (self._ranks.max() + 2)
+        pieces = self._processor.id_to_piece(list(range(len(self._ranks))))
+        for rank, piece in zip(self._ranks.tolist(), pieces):
+            tokens[rank] = piece.translate(_TO_BYTE).encode("latin-1")
+        return pa.array(tokens, pa.binary())
+
+    def _encode_slices(self, texts: pa.Array) -> Iterator[pa.Array]:
         sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-        parts = [self._encode_slice(texts[a:b]) for a, b in portions(sizes, 8 * SLICE_BYTES)]
-        return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+        for start, stop in portions(sizes, BYTES_AT_ONCE):
+            yield self._encode_slice(texts[start:stop])
 
     def _encode_slice(self, texts: pa.Array) -> pa.Array:
         data, text_bounds = unpack(texts)
@@ -196,16 +215,6 @@ def _as_list(values: pa.Array) -> list[bytes]:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
-def _tokens_by_id(tokenizer: Tokenizer) -> pa.Array:
-    """The model's pieces mapped back to bytes, followed by an empty one for any other id."""
-    processor = SentencePieceProcessor(model_proto=tokenizer.model)
-    tokens = [b""] * (tokenizer.ranks.max() + 2)
-    pieces = processor.id_to_piece(list(range(len(tokenizer.ranks))))
-    for rank, piece in zip(tokenizer.ranks.tolist(), pieces):
-        tokens[rank] = piece.translate(_TO_BYTE).encode("latin-1")
-    return pa.array(tokens, pa.binary())
-
-
 def _joined(tokens: pa.Array, ids: pa.Array, counts: np.ndarray) -> pa.Array:
     numbers, nothing = ids.fill_null(-1).to_numpy(), len(tokens) - 1
     pieces = tokens.take(np.where((numbers >= 0) & (numbers < nothing), numbers, nothing))

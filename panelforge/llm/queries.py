@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm.bpe import Tokenizer
+from panelforge.llm.arrays import in_slices
+from panelforge.llm.bpe import BYTES_AT_ONCE, Codec, Tokenizer
 from panelforge.llm.embedding_duplicates import embedding_classes
 from panelforge.llm.main_text import extract_main_text
 from panelforge.llm.minhash import MinHash
@@ -51,20 +52,24 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     tokenizer = Tokenizer.from_file()
 
-    @F.arrow_udf("string")
-    def ids_sha256(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            digests = [sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]
-            yield pa.array(digests, pa.string())
-
-    documents = read_table(spark, data_dir, "documents")
-    encoded = documents.select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
-    )
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = Codec(tokenizer)
+        for batch in in_slices(batches, "text", BYTES_AT_ONCE):
+            lists = codec.encode(batch["text"])
+            packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
+            decoded = codec.decode(lists).to_pylist()
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_tokens": lists.value_lengths().cast(pa.int64()),
+                    "ids_sha256": [sha256(ids).hexdigest() for ids in packed],
+                    "decoded_sha256": [sha256(text).hexdigest() for text in decoded],
+                }
+            )
+
+    texts = read_table(spark, data_dir, "documents").selectExpr("bigint(doc_id)", "binary(text)")
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return texts.mapInArrow(digests, schema)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,16 @@
 import base64
 import os
 import random
+from hashlib import sha256
 from pathlib import Path
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from panelforge.llm.bpe import DEFAULT_VOCABULARY, SPLIT_PATTERN, Tokenizer
+from panelforge.llm.queries import read_table, token_round_trip
 from tests.llm.corpus import prose, table
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -30,14 +33,29 @@ def assert_like_tiktoken(spark, ranks, pattern, texts):
         assert (utf8, n_tokens) == ((text or "").encode(), len(ids))
 
 
-def test_public_vocabulary_on_odd_texts(spark):
+@pytest.fixture
+def public_ranks():
     lines = (Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_VOCABULARY).read_bytes().splitlines()
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+def test_round_trip_digests_of_the_sample_documents(spark, small_dir, public_ranks):
+    expected = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=public_ranks, special_tokens={}
+    )
+    found = {row.doc_id: row[1:] for row in token_round_trip(spark, small_dir).collect()}
+    for row in read_table(spark, small_dir, "documents").collect():
+        ids = np.array(expected.encode_ordinary(row.text), "<u4")
+        digests = (sha256(data).hexdigest() for data in (ids, row.text.encode()))
+        assert found[row.doc_id] == (len(ids), *digests)
+
+
+def test_public_vocabulary_on_odd_texts(spark, public_ranks):
     bits = [*"   \t\n\r\x0b\x1c\x85\xa0  　\x00é€漢🙂▁²7!'", "'s", "'ll", "the", "<unk>"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(bits, k=draw.randrange(30))) for _ in range(1500)]
     texts += [None, "", "<|endoftext|>", "same", "same", "a" * 5000, prose(0, 50_000)]
-    assert_like_tiktoken(spark, ranks, SPLIT_PATTERN, texts)
+    assert_like_tiktoken(spark, public_ranks, SPLIT_PATTERN, texts)
 
 
 def test_ties_gaps_unreachable_tokens_and_another_pattern(spark):
