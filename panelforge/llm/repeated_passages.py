@@ -227,6 +227,14 @@ class _Wave:
             offsets = np.flatnonzero(pair_hashes * self.n_waves >> 16 == self.number)
             offsets, places = _suffixes(batch, bounds, offsets, depth)
             keys, is_settled = self.partition.route(symbols, offsets, places["id"])
+            # Of a run of settled windows, its ends and every depth-th one cover all its words.
+            inner = np.flatnonzero(is_settled & (places["start"] % depth > 0))
+            for step in (-1, 1):
+                neighbours = offsets[inner] + step
+                inner = inner[self.partition.route(symbols, neighbours, places["id"][inner])[1]]
+            offsets, places, keys, is_settled = (
+                np.delete(values, inner) for values in (offsets, places, keys, is_settled)
+            )
 
             groups = np.where(is_settled, -1 - places["id"] % self.n_groups, keys % self.n_groups)
             order = np.argsort(groups)
