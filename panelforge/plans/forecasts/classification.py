@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelforge.datasets import DATASETS
-from panelforge.functions.months import month_number_of
+from panelforge.functions.months import month_number, month_number_of
 from panelforge.models.classifier import RollingClassifier
 from panelforge.models.linear import MonthlyMoments
 from panelforge.plans.features.panel import feature_groups, model_rows
@@ -74,17 +74,20 @@ def feature_importance(
     )
 
 
-def saved_predictions(inputs: Inputs, output_dir: str | None) -> DataFrame:
+def saved_predictions(
+    inputs: Inputs, output_dir: str | None, dataset: DataFrame | None = None
+) -> DataFrame:
     """The table of predictions, after training whichever years it still lacks.
 
     Years are finished a few at a time and survive a stop. Other inputs or settings start afresh.
+    ``dataset`` is the saved modelling table of these inputs, if there is one already.
     """
     settings = inputs.settings
     origin = json.dumps([inputs.fingerprint(*DATASETS), asdict(settings)], default=str)
     path = output_path(inputs.spark, output_dir, "predictions")
     table = ResumableTable(inputs.spark, path, PREDICTION_SCHEMA, "test_year", origin)
     if not table.is_complete:
-        classifier, rows, history = _training_data(inputs)
+        classifier, rows, history = _training_data(inputs, dataset)
         pending = [year for year in _test_years(history, settings) if year not in table.finished]
         for years in batched(pending, YEARS_PER_STEP):
             log.info("Training the models of %s", years)
@@ -118,9 +121,14 @@ def predict(classifier: RollingClassifier, rows: DataFrame, models: list[tuple])
     )
 
 
-def _training_data(inputs: Inputs) -> tuple[RollingClassifier, DataFrame, MonthlyMoments]:
+def _training_data(
+    inputs: Inputs, dataset: DataFrame | None = None
+) -> tuple[RollingClassifier, DataFrame, MonthlyMoments]:
     classifier = classifier_for(inputs.settings)
-    rows = materialize(model_rows(inputs, classifier.features), "model-rows")
+    if dataset is None:
+        rows = materialize(model_rows(inputs, classifier.features), "model-rows")
+    else:
+        rows = dataset.withColumn("month", month_number("month_end"))
     return classifier, rows, classifier.summarize(rows)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.operators.ranking import Ranker
@@ -38,9 +38,13 @@ def prediction_portfolio_returns(
     return net_returns(legs, settings.transaction_costs)
 
 
+def confidence() -> Column:
+    """The probability of a prediction's likelier class."""
+    return F.greatest("probability", 1 - F.col("probability"))
+
+
 def threshold_metrics(predictions: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """Accuracy and Brier score of the predictions whose likelier class reaches each threshold."""
-    confidence = F.greatest("probability", 1 - F.col("probability"))
     hit = (F.col("predicted") == F.col("beats_market")).cast("double")
     squared_error = (F.col("probability") - F.col("beats_market")) ** 2
     metrics = [
@@ -48,9 +52,9 @@ def threshold_metrics(predictions: DataFrame, thresholds: Sequence[float]) -> Da
             F.lit(round(threshold * 100)).alias("threshold_pct"),
             F.count("*").alias("n_rows"),
             F.avg("beats_market").alias("base_rate"),
-            F.count_if(confidence >= threshold).alias("n_confident"),
-            F.avg(F.when(confidence >= threshold, hit)).alias("accuracy"),
-            F.avg(F.when(confidence >= threshold, squared_error)).alias("brier_score"),
+            F.count_if(confidence() >= threshold).alias("n_confident"),
+            F.avg(F.when(confidence() >= threshold, hit)).alias("accuracy"),
+            F.avg(F.when(confidence() >= threshold, squared_error)).alias("brier_score"),
         )
         for threshold in thresholds
     ]
@@ -81,20 +85,25 @@ def net_returns(legs: DataFrame, costs: Sequence[float]) -> DataFrame:
     ``cost``. A month in which positions are only closed has no holdings and just that cost;
     ``only_closes`` marks it, since it is no month of the strategy to average over.
     """
-    weighted = legs.withColumn("weight", F.col("side") / F.col("leg_size"))
-    moves = weighted.selectExpr(
+    months = gross_returns(legs.withColumn("weight", F.col("side") / F.col("leg_size")))
+    priced = months.withColumn("cost", F.explode(F.lit([float(cost) for cost in costs])))
+    net_return = "gross_return - cost * turnover AS net_return"
+    return priced.selectExpr("*", net_return, "n_holdings = 0 AS only_closes")
+
+
+def gross_returns(holdings: DataFrame, portfolio: Sequence[str] = ()) -> DataFrame:
+    """``n_holdings``, ``gross_return`` and ``turnover`` per ``portfolio`` and month that trades."""
+    moves = holdings.selectExpr(
+        *portfolio,
         "stock_id",
         """stack(2, month_end, weight, weight * next_return,
                     last_day(month_end + 1), -weight, NULL) AS (month_end, change, gain)""",
     )
-    trades = moves.groupBy("month_end", "stock_id").agg(
+    trades = moves.groupBy(*portfolio, "month_end", "stock_id").agg(
         F.abs(F.sum("change")).alias("traded"), F.sum("gain").alias("gain")
     )
-    months = trades.groupBy("month_end").agg(
+    return trades.groupBy(*portfolio, "month_end").agg(
         F.count("gain").alias("n_holdings"),
         F.coalesce(F.sum("gain"), F.lit(0.0)).alias("gross_return"),
         F.sum("traded").alias("turnover"),
     )
-    priced = months.withColumn("cost", F.explode(F.lit([float(cost) for cost in costs])))
-    net_return = "gross_return - cost * turnover AS net_return"
-    return priced.selectExpr("*", net_return, "n_holdings = 0 AS only_closes")

@@ -1,17 +1,22 @@
-"""The three saved clean tables, and how to tell that one is finished and up to date."""
+"""The three saved clean tables, and how to tell that a table is finished and up to date."""
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from panelforge.datasets import FACTORS, FUNDAMENTALS, STOCKS, Dataset
+from panelforge.functions.quoting import quoted
 from panelforge.settings import INPUT_SETTINGS, Settings
 from panelforge.sources import files
 
 # It lies inside the table's folder, so it goes when that is overwritten. Parquet readers skip it.
 FINISHED = "_finished.json"
+# A partitioned table without rows has no file that could tell its columns.
+SCHEMA = "_schema.json"
 # What a store calls the clean table among its side tables.
 CLEAN = "clean"
 
@@ -57,5 +62,18 @@ def is_current(spark: SparkSession, path: str, origin: dict[str, Any]) -> bool:
     return finished is not None and finished == _state(spark, path, origin)
 
 
+def kept_or_saved(
+    spark: SparkSession, path: str, origin: dict[str, Any], save: Callable[[], DataFrame]
+) -> DataFrame:
+    """The table at ``path``, which ``save`` overwrites unless it is current for ``origin``."""
+    origin = json.loads(json.dumps(origin, default=str))
+    schema_path = files.join(path, SCHEMA)
+    if not is_current(spark, path, origin):
+        files.create_json(spark, schema_path, save().schema.jsonValue())
+        mark_finished(spark, path, origin)
+    schema = StructType.fromJson(files.read_json(spark, schema_path))
+    return files.load(spark.read.schema(schema), path).select(*map(quoted, schema.names))
+
+
 def _state(spark: SparkSession, path: str, origin: dict[str, Any]) -> dict[str, Any]:
     return {**origin, "output": files.fingerprint(spark, path)}

@@ -1,8 +1,9 @@
 """The choices of a study, in one immutable object that every job accepts."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
+from typing import Self
 
 from panelforge.functions.cells import MISSING_TOKENS, READERS_BY_TYPE
 
@@ -94,5 +95,10 @@ class Settings:
     def windows(self) -> Windows:
         return Windows(self.short_window, self.long_window)
 
+    def for_modelling(self) -> Self:
+        """The same settings with the default trading choices, on which no model depends."""
+        trading = "long_short_cutoff", "confidence_thresholds", "transaction_costs"
+        return replace(self, **{name: getattr(DEFAULTS, name) for name in trading})
+
 
 DEFAULTS = Settings()
