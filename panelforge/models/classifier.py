@@ -48,21 +48,25 @@ class RollingClassifier:
             for name in self.features
             for expression in (f"nvl({name}, 0D) AS {name}", f"double({name} IS NULL) AS no_{name}")
         ]
-        filled = self._encode(rows).selectExpr("month", *pairs, "double(beats_market) AS label")
+        filled = self.encode(rows).selectExpr("month", *pairs, "double(beats_market) AS label")
         coarse = [*self.market_wide, *(f"no_{name}" for name in self.features)]
         return MonthlyMoments.of(filled, filled.columns[1:], coarse)
 
     def fit(self, history: MonthlyMoments, year: int) -> tuple:
         """The model for ``year``, from the months before its January, as a row of the schema."""
-        train = history.before(year * 12, self.window_months).mean_imputed()
+        return year, *self.fit_before(history, year * 12)
+
+    def fit_before(self, history: MonthlyMoments, month: int) -> tuple:
+        """The number of training rows and the parameters, from the window just before ``month``."""
+        train = history.before(month, self.window_months).mean_imputed()
         penalties = [_MARKET_PENALTY] * len(self.market_wide)
         penalties += [_STOCK_PENALTY] * len(self.stock_scales)
-        return year, train.n, *linear.fit_discriminant(train, penalties).parameters()
+        return train.n, *linear.fit_discriminant(train, penalties).parameters()
 
     def with_models(self, rows: DataFrame, models: Iterable[Sequence]) -> DataFrame:
         """Join rows to their year's model; those of years without one are left out."""
         model_per_year = literal_table(rows.sparkSession, models, MODEL_SCHEMA)
-        dated = self._encode(rows).withColumn("test_year", F.year("month_end"))
+        dated = self.encode(rows).withColumn("test_year", F.year("month_end"))
         return dated.join(F.broadcast(model_per_year), "test_year")
 
     def probability(self) -> Column:
@@ -73,7 +77,9 @@ class RollingClassifier:
         """On rows from :meth:`with_models`, what each feature adds to the log-odds."""
         return dict(zip(self.features, linear.terms(self.features)))
 
-    def _encode(self, rows: DataFrame) -> DataFrame:
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Replace the features by the values that the models see."""
+
         def encoded(name: str) -> Column:
             scale = self.stock_scales.get(name)
             value = f"{name} / ({scale} + abs({name}))" if scale else f"double({name})"
