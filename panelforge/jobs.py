@@ -2,8 +2,8 @@
 
 from panelforge.plans.extracts import loading
 from panelforge.plans.factors import layouts, regimes, series, structure
-from panelforge.plans.features import merges, panel
-from panelforge.plans.forecasts import classification, evaluation, returns, windows
+from panelforge.plans.features import merges, panel, ranks
+from panelforge.plans.forecasts import classification, evaluation, returns, scoring, study, windows
 from panelforge.plans.fundamentals import profiles
 from panelforge.plans.preparation import steps, tables, vendor_files
 from panelforge.plans.quality import cells, rows, sizes
@@ -84,6 +84,7 @@ _JOBS = (
     merges.merge_coverage,
     panel.features_panel,
     panel.model_dataset,
+    ranks.ranked_accounting_features,
     checks.signal_rank_correlation,
     checks.signal_long_short_returns,
     checks.signal_summary,
@@ -96,6 +97,8 @@ _JOBS = (
     returns.rolling_return_regression,
     returns.select_model_penalty,
     windows.rolling_train_windows,
+    study.run_backtest_study,
+    scoring.score_new_months,
     deliveries.upsert_stock_panel,
     deliveries.upsert_fundamentals,
     deliveries.refresh_regime_features,
