@@ -22,6 +22,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from panelforge.llm.arrays import SLICE_BYTES, bounds_of, pack, portions, unpack
 
@@ -36,6 +38,9 @@ BYTES_AT_ONCE = 4 * SLICE_BYTES
 # The bytes with which Unicode's white space characters begin in UTF-8.
 _WHITE_SPACE_FIRST_BYTES = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
 
+# A code point that no version of Unicode will ever assign.
+_NONCHARACTER = 0xFFFF
+
 # Byte b is the letter U+0100 + b, so SentencePiece sees no white space or control character.
 _TO_LETTER = {byte: 0x100 + byte for byte in range(256)}
 _TO_BYTE = {letter: byte for byte, letter in _TO_LETTER.items()}
@@ -187,7 +192,9 @@ class Codec:
         return np.flatnonzero(is_cut)
 
     def _learn(self, stretches: list[bytes]) -> None:
-        split = [self._split(stretch.decode(errors="replace")) for stretch in stretches]
+        texts = [stretch.decode(errors="replace") for stretch in stretches]
+        stand_ins = dict.fromkeys(_unassigned("".join(texts)), _NONCHARACTER)
+        split = [self._split(text, stand_ins) for text in texts]
         pre_tokens = pa.array(chain.from_iterable(split), pa.binary()).dictionary_encode()
         packed = self._merge(_as_list(pre_tokens.dictionary))
         ids, bounds = unpack(packed.take(pre_tokens.indices), np.int32)
@@ -195,9 +202,10 @@ class Codec:
         self._known.update(zip(stretches, _as_list(by_stretch)))
         self._known_bytes += sum(map(len, stretches))
 
-    def _split(self, text: str) -> list[str]:
-        if self._pattern.groups:
-            return [match[0] for match in self._pattern.finditer(text)]
+    def _split(self, text: str, stand_ins: Mapping[int, int]) -> list[str]:
+        if stand_ins or self._pattern.groups:
+            matches = self._pattern.finditer(text.translate(stand_ins))
+            return [text[match.start() : match.end()] for match in matches]
         return self._pattern.findall(text)
 
     def _merge(self, pre_tokens: list[bytes]) -> pa.Array:
@@ -211,6 +219,15 @@ class Codec:
         return pack(ids, bounds_of(list(map(len, pieces))))
 
 
+def _unassigned(text: str) -> list[int]:
+    """The text's code points that the Unicode tables of the tokenizer libraries do not know.
+
+    ``regex`` may follow a later Unicode, and would take some of them for letters or numbers.
+    """
+    only_unassigned = Split(Regex(r"\p{Cn}"), "removed", invert=True)
+    return [ord(found) for found, _ in only_unassigned.pre_tokenize_str("".join(set(text)))]
+
+
 def _as_list(values: pa.Array) -> list[bytes]:
     return values.to_numpy(zero_copy_only=False).tolist()
 

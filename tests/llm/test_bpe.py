@@ -3,11 +3,14 @@
 import base64
 import os
 import random
+import sys
+import unicodedata
 from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -58,6 +61,17 @@ def test_public_vocabulary_on_odd_texts(spark, public_ranks):
     assert_like_tiktoken(spark, public_ranks, SPLIT_PATTERN, texts)
 
 
+def test_characters_of_recent_unicode_versions_split_as_in_tiktoken(spark):
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    letters_and_numbers = regex.findall(r"[\p{L}\p{N}]", everything)
+    recent = [char for char in letters_and_numbers if unicodedata.category(char) == "Cn"]
+    # A merge with the character before shows whether both lie in one pre-token.
+    pairs = [bytes([before, first]) for before in b"a1!" for first in range(0xC2, 0xF5)]
+    ranks = SINGLE_BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    texts = [" ".join(before + char for char in recent) for before in "a1!"]
+    assert_like_tiktoken(spark, ranks, SPLIT_PATTERN, texts)
+
+
 def test_ties_gaps_unreachable_tokens_and_another_pattern(spark):
     ranks = SINGLE_BYTES | {b"aa": 300, b"ab": 299, b"aab": 700, b"xyz": 800, b"a b": 900}
     assert_like_tiktoken(spark, ranks, r"(\w| )+|.", ["aaa", "aaab", "xyz", "xyzx", "a b", "a b,a"])
