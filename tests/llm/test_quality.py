@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelforge.llm import urls
 from panelforge.llm.quality import keep_good_documents, score_quality
+from panelforge.llm.queries import read_table
 from tests.llm.corpus import in_order, prose, table
 
 SCHEMA = "doc_id long, text string, url string, kept string, row string"
@@ -45,6 +46,18 @@ def test_held_out_texts_and_odd_rows(spark):
     assert in_order(kept.collect()) == in_order(good + odd_good + blank)
 
 
+def test_held_out_half_of_the_sample_labels(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    known, held_out = (labels.where(F.col("doc_id") % 2 == half) for half in (0, 1))
+    scores = score_quality(documents, known, F.col("source"), F.col("lang"))
+    shares = scores.join(held_out, "doc_id").groupBy("quality", "toxic")
+    kept = {row[:2]: row[2] for row in shares.agg(F.avg(F.col("kept").cast("int"))).collect()}
+    assert kept[1, 0] > 0.995
+    assert kept[0, 0] < 0.03
+    assert kept[1, 1] < 0.2
+
+
 def test_sparse_sites_shrink_to_their_parents(spark):
     def junk(n):
         return made_up_text(8 * n)[0]
