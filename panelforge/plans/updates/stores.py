@@ -102,7 +102,10 @@ class Store(ABC):
             newer = winners.rows.join(known, keys, "left").where(f"nvl({ORDER} > _known, true)")
             winners = self._by_year(materialize(newer.drop("_known"), "winners"))
         versions = replace(winners, rows=winners.rows.select(*keys, ORDER))
-        return self._apply(versions.applied(current, VERSIONS), winners.rows.drop(ORDER))
+        return current.side_by_side(
+            lambda saved: self._apply(saved, winners.rows.drop(ORDER)),
+            lambda saved: versions.applied(saved, VERSIONS),
+        )
 
     def _by_year(self, rows: DataFrame) -> Changes:
         return Changes.of(rows, self.dataset.keys, F.year("date").cast("string"))
@@ -131,9 +134,13 @@ class StockPanelStore(Store):
             is_released |= F.col("_listed").isNotNull()
         judged = materialize(rows.withColumn("_released", is_released).drop("_listed"), "stocks")
         released = judged.where("_released").drop("_released")
-        merged = self._by_year(released).applied(current, CLEAN)
-        merged = merged.write(self.WAITING, judged.where("NOT _released").drop("_released"))
-        return merged.write(self.ROSTER, roster.union(released.select("stock_id")).distinct())
+        waiting = judged.where("NOT _released").drop("_released")
+        listed = roster.union(released.select("stock_id")).distinct()
+        return current.side_by_side(
+            lambda saved: self._by_year(released).applied(saved, CLEAN),
+            lambda saved: saved.write(self.WAITING, waiting),
+            lambda saved: saved.write(self.ROSTER, listed),
+        )
 
 
 class FundamentalsStore(Store):
@@ -171,7 +178,10 @@ class FundamentalsStore(Store):
         rows = materialize(with_absent_as_null(rows, [*kept, *dropped], "double"), "reports")
         clean = self._by_year(known_fields_then(rows, self.dataset, kept))
         sparse = replace(clean, rows=rows.selectExpr(*keys, *map(quoted, dropped)))
-        return sparse.applied(clean.applied(current, CLEAN), self.SPARSE).noting(kept=kept)
+        return current.noting(kept=kept).side_by_side(
+            lambda saved: clean.applied(saved, CLEAN),
+            lambda saved: sparse.applied(saved, self.SPARSE),
+        )
 
     def _counting(self, snapshot: Snapshot, valid: DataFrame) -> Snapshot:
         added = measure_coverage(valid, self.dataset.features(valid.columns))

@@ -9,10 +9,12 @@ when it publishes. Nothing is ever deleted.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -95,6 +97,21 @@ class Snapshot:
         """Like :meth:`write`, for a log to which every version adds a partition."""
         return self.write(table, rows.withColumn(PART, F.lit(str(self.version))), replacing=())
 
+    def side_by_side(self, *steps: Callable[[Snapshot], Snapshot]) -> Snapshot:
+        """Run steps that write different tables at the same time, and unite their changes.
+
+        The cluster then does not idle while a small side table is written. If a step fails, its
+        error is raised once the others have ended.
+        """
+        with ThreadPoolExecutor(len(steps)) as pool:
+            in_session = (inheritable_thread_target(self.spark)(step) for step in steps)
+            runs = [pool.submit(step, self) for step in in_session]
+        tables, notes = dict(self.tables), dict(self.notes)
+        for run in runs:
+            tables |= _changed(self.tables, run.result().tables)
+            notes |= _changed(self.notes, run.result().notes)
+        return replace(self, tables=tables, notes=notes)
+
     def noting(self, **notes: Any) -> Snapshot:
         """This version with the given notes added or replaced."""
         return replace(self, notes={**self.notes, **notes})
@@ -110,3 +127,7 @@ class Snapshot:
         content = {"version": version, "tables": self.tables, "notes": self.notes}
         files.create_json(self.spark, pointer, content)
         return replace(self, version=version)
+
+
+def _changed(before: Mapping[str, Any], after: Mapping[str, Any]) -> dict[str, Any]:
+    return {key: value for key, value in after.items() if (key, value) not in before.items()}

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,36 @@ def test_a_stopped_merge_leaves_the_earlier_table_and_can_be_run_again(spark, st
     assert stocks.read().where("stock_id = 2").count() == 3
 
 
+def test_a_side_table_that_cannot_be_written_stops_the_whole_merge(spark, stocks, monkeypatch):
+    before, write = stocks.snapshot(), Snapshot.write
+
+    def all_but_the_roster(snapshot, table, *arguments):
+        if table == stocks.ROSTER:
+            raise Stop
+        return write(snapshot, table, *arguments)
+
+    monkeypatch.setattr(Snapshot, "write", all_but_the_roster)
+    with pytest.raises(Stop):
+        stocks.merge(updates(spark, 3))
+    assert stocks.snapshot() == before
+
+
+def test_steps_side_by_side_overlap_and_do_not_undo_each_other(spark, tmp_path):
+    both_started = Barrier(2, timeout=60)
+
+    def rewrite(table):
+        def step(saved):
+            both_started.wait()
+            return saved.write(table, spark.range(2)).noting(**{table: "new"})
+
+        return step
+
+    old = Snapshot(spark, str(tmp_path), notes={"a": "old", "c": "old"}).write("a", spark.range(1))
+    new = old.side_by_side(rewrite("a"), rewrite("b"))
+    assert [new.read(table).count() for table in "ab"] == [2, 2]
+    assert new.notes == {"a": "new", "b": "new", "c": "old"}
+
+
 def test_deliveries_are_dropped_only_by_a_requested_rebuild(spark, stocks):
     def load_another(policy):
         store = StockPanelStore(spark, stocks.path, replace(SETTINGS, on_changed_base=policy))
