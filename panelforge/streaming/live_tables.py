@@ -61,7 +61,7 @@ def stream_latest_fundamentals(
         with_latest_reports(Snapshot.latest(spark, folder), batch).publish()
 
     reports = headline_reports(feed, FUNDAMENTALS.configured(settings))
-    catch_up(spark, reports.writeStream.foreachBatch(publish), folder)
+    catch_up(reports.writeStream.foreachBatch(publish), folder)
     return Snapshot.latest(spark, folder).read(LATEST_REPORTS)
 
 
@@ -94,5 +94,5 @@ def with_latest_reports(current: Snapshot, reports: DataFrame) -> Snapshot:
 
 def _follow(store: Store, rows: DataFrame) -> DataFrame:
     writer = rows.writeStream.foreachBatch(lambda batch, _batch_id: store.merge(batch))
-    catch_up(store.spark, writer, store.path)
+    catch_up(writer, store.path)
     return store.read()

@@ -1,16 +1,13 @@
 """Reading a raw table as a stream, and running a stream until it has caught up."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelforge.plans.inputs import Inputs
 from panelforge.sources import files
 from panelforge.sources.raw import is_parquet, read_raw, with_stored_order
-from panelforge.sources.scratch import is_local
 
 # A backlog is worked off in about this many batches, and in more once they would get too large.
 N_BATCHES = 3
@@ -18,10 +15,6 @@ MAX_FILES_PER_BATCH = 1000
 _LANDED_FILES = 4 * N_BATCHES
 _MAX_LANDED_ROWS_PER_FILE = 1_000_000
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def read_feed(inputs: Inputs, table: str, folder: str) -> DataFrame:
     """A raw table as a stream with a declared schema, in batches of a bounded number of files.
@@ -41,40 +34,16 @@ def read_feed(inputs: Inputs, table: str, folder: str) -> DataFrame:
     return with_stored_order(feed)
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
+def catch_up(writer: DataStreamWriter, folder: str) -> None:
     """Process everything that has arrived, recording progress under ``folder``, and stop."""
     writer = writer.option("checkpointLocation", files.join(folder, "checkpoint"))
-    with _state_settings(spark):
-        query = writer.trigger(availableNow=True).start()
+    query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Settings that a stream copies as it starts; the session then gets its own back.
-
-    No row is ever too late, so state has no watermark and keeps growing. It is held in RocksDB
-    rather than on the heap, unless the session names a store itself. Spark never coalesces state
-    partitions, so a single machine gets no more of them than it has cores.
-    """
-    before = {key: spark.conf.get(key, None) for key in (_STATE_STORE, _PARTITIONS)}
-    spark.conf.set(_STATE_STORE, before[_STATE_STORE] or _ROCKSDB)
-    if is_local(spark):
-        cores = spark.sparkContext.defaultParallelism
-        spark.conf.set(_PARTITIONS, min(int(spark.conf.get(_PARTITIONS)), cores))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _land(inputs: Inputs, source: str, folder: str) -> str:
     """Copy the rows of the files that no receipt names yet, and return the folder of all copies."""
     spark, landing = inputs.spark, files.join(folder, "landing")

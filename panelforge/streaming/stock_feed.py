@@ -15,16 +15,16 @@ from panelforge.operators.as_of import current_spans, join_spans
 from panelforge.operators.cleaning import is_valid, typed_rows, valid_rows
 from panelforge.operators.upsert import is_numbered, not_yet_seen
 from panelforge.plans.inputs import Inputs
-from panelforge.plans.updates.changes import Changes
 from panelforge.settings import DEFAULTS, Settings
 from panelforge.sources import files
 from panelforge.sources.parquet import save_table
 from panelforge.sources.scratch import materialize, output_path
-from panelforge.sources.snapshots import Snapshot
+from panelforge.sources.snapshots import PART, Snapshot
 from panelforge.streaming.runner import catch_up, read_feed
 
 DAYS = "days"
 _BLOCKS = "blocks"
+_BLOCK_KEYS = ("received_day", "block")
 _REGIMES = "regimes"
 
 
@@ -38,11 +38,11 @@ def stream_delivery_monitor(
     folder = output_path(spark, output_dir, "delivery_monitor_stream")
     feed = read_feed(Inputs(spark, data_dir, settings), STOCKS.feed, folder)
 
-    def publish(blocks: DataFrame, _batch_id: int) -> None:
-        _with_blocks(Snapshot.latest(spark, folder), blocks).publish()
+    def publish(batch: DataFrame, _batch_id: int) -> None:
+        _with_arrivals(Snapshot.latest(spark, folder), batch).publish()
 
-    blocks = arrival_blocks(feed, STOCKS.configured(settings))
-    catch_up(spark, blocks.writeStream.outputMode("update").foreachBatch(publish), folder)
+    arrivals = arrival_bits(feed, STOCKS.configured(settings))
+    catch_up(arrivals.writeStream.foreachBatch(publish), folder)
     return Snapshot.latest(spark, folder).read(DAYS)
 
 
@@ -72,15 +72,15 @@ def stream_attach_regimes(
         save_table(enriched, files.join(path, f"batch={batch_id}"))
 
     feed = valid_rows(read_feed(inputs, STOCKS.feed, folder), STOCKS.configured(settings))
-    catch_up(spark, feed.select(ORDER, *STOCKS.required).writeStream.foreachBatch(append), folder)
+    catch_up(feed.select(ORDER, *STOCKS.required).writeStream.foreachBatch(append), folder)
     return files.load(spark.read, path).drop("batch")
 
 
-def arrival_blocks(feed: DataFrame, dataset: Dataset = STOCKS) -> DataFrame:
-    """Per day and block of 64 sequence numbers, one bit for each row that has arrived.
+def arrival_bits(feed: DataFrame, dataset: Dataset = STOCKS) -> DataFrame:
+    """Each row as one bit in its day's block of 64 sequence numbers.
 
-    Setting a bit twice changes nothing, so copies need not be removed, and the stream's state
-    takes a few bits per row where the numbers are dense.
+    Setting a bit twice changes nothing, so neither copies nor replayed batches need be removed,
+    and what is remembered takes a few bits per row where the numbers are dense.
     """
     number = ORDER if is_numbered(feed) else f"xxhash64({ORDER})"
     arrivals = typed_rows(feed, dataset).select(
@@ -90,17 +90,27 @@ def arrival_blocks(feed: DataFrame, dataset: Dataset = STOCKS) -> DataFrame:
         F.when(is_valid(STOCKS), F.col("date")).alias("date"),
     )
     previous_month = "add_months(trunc(received_day, 'month'), -1)"
-    return arrivals.groupBy("received_day", "block").agg(
-        F.expr("bit_or(bit) AS arrived"),
-        F.expr("bit_or(IF(date IS NULL, bit, 0)) AS invalid"),
-        F.expr(f"bit_or(IF(date < {previous_month}, bit, 0)) AS backdated"),
-        F.min("date").alias("oldest_date"),
-        F.max("date").alias("newest_date"),
+    return arrivals.selectExpr(
+        *_BLOCK_KEYS,
+        "bit AS arrived",
+        "IF(date IS NULL, bit, 0) AS invalid",
+        f"IF(date < {previous_month}, bit, 0) AS backdated",
+        "date AS oldest_date",
+        "date AS newest_date",
+    )
+
+
+def united_blocks(bits: DataFrame) -> DataFrame:
+    """One row per day and block, from rows of :func:`arrival_bits` and blocks united earlier."""
+    return bits.groupBy(*_BLOCK_KEYS).agg(
+        *(F.bit_or(name).alias(name) for name in ("arrived", "invalid", "backdated")),
+        F.min("oldest_date").alias("oldest_date"),
+        F.max("newest_date").alias("newest_date"),
     )
 
 
 def daily_totals(blocks: DataFrame) -> DataFrame:
-    """Add up the result of :func:`arrival_blocks` per day."""
+    """Add up the result of :func:`united_blocks` per day."""
     return blocks.groupBy("received_day").agg(
         F.sum(F.bit_count("arrived")).alias("n_rows"),
         F.sum(F.bit_count("invalid")).alias("n_invalid"),
@@ -117,16 +127,20 @@ def with_newest_regime(rows: DataFrame, regimes: DataFrame) -> DataFrame:
     return join_spans(rows, F.broadcast(calendar_bounded), [], month_number("date"))
 
 
-def _with_blocks(current: Snapshot, blocks: DataFrame) -> Snapshot:
-    """Replace the blocks that a batch has changed, and add up the days of their weeks again."""
+def _with_arrivals(current: Snapshot, bits: DataFrame) -> Snapshot:
+    """Set a batch's bits in the saved blocks, and add up the days of the touched weeks again."""
     week = F.expr("nvl(string(trunc(received_day, 'week')), 'unknown')")
-    keyed = materialize(blocks.withColumn("key", F.struct("received_day", "block")), "blocks")
-    changes = Changes.of(keyed, ["key"], week)
-    merged = changes.applied(current, _BLOCKS)
-    days = daily_totals(merged.read(_BLOCKS, changes.parts))
+    blocks = materialize(united_blocks(bits), "blocks")
+    (weeks,) = blocks.agg(F.collect_set(week)).first()
+    other_days = daily_totals(blocks).limit(0)
     if current.tables:
-        days = days.unionByName(current.read(DAYS).where(~week.isin(*changes.parts)))
-    return merged.write(DAYS, days)
+        blocks = united_blocks(blocks.unionByName(current.read(_BLOCKS, weeks)))
+        other_days = current.read(DAYS).where(~week.isin(weeks))
+    by_week = blocks.withColumn(PART, week).hint("rebalance", PART)
+    return current.side_by_side(
+        lambda saved: saved.write(_BLOCKS, by_week, replacing=weeks),
+        lambda saved: saved.write(DAYS, daily_totals(blocks).unionByName(other_days)),
+    )
 
 
 def _utc_day(feed: DataFrame) -> Column:

@@ -100,6 +100,20 @@ def test_the_monitor_counts_utc_days_and_each_row_once(spark, configure, tmp_pat
     ]
 
 
+def test_the_monitor_remembers_rows_across_restarts_and_leaves_other_weeks_alone(spark, tmp_path):
+    def run(*arrivals):
+        for number, day in arrivals:
+            row = arrival(number, datetime(2025, 4, day), "2025-03-31")
+            deliver(tmp_path / "stock_updates.parquet", row)
+        days = stock_feed.stream_delivery_monitor(spark, str(tmp_path), str(tmp_path / "out"))
+        saved = Snapshot.latest(spark, str(tmp_path / "out" / "delivery_monitor_stream"))
+        return rows_of(days, "received_day", "n_rows"), saved.folders("blocks")["2025-03-31"]
+
+    _, first_week = run((1, 1), (2, 15))
+    counts = [(date(2025, 4, 1), 1), (date(2025, 4, 15), 2)]
+    assert run((2, 15), (3, 15)) == (counts, first_week)
+
+
 def test_enriched_rows_are_appended_once_across_restarts(spark, tmp_path, monkeypatch):
     returns = [(name, month_end(m), m * len(name)) for name in ("a", "bb") for m in (1, 2, 3)]
     data_dir = write_inputs(tmp_path / "[in]", factor_monthly=raw_table("name,date,ret", returns))
@@ -132,7 +146,7 @@ def test_sequence_numbers_of_any_size_count_once_each(spark):
     numbers = [*range(-70, 200), -(2**63), 2**63 - 1, 10**15]
     rows = [arrival(number, datetime(2025, 4, 1), "2025-03-31") for number in numbers]
     feed = spark.createDataFrame(pa.concat_tables(rows + rows[:50] + [rows[0]] * 500))
-    totals = stock_feed.daily_totals(stock_feed.arrival_blocks(feed))
+    totals = stock_feed.daily_totals(stock_feed.united_blocks(stock_feed.arrival_bits(feed)))
     assert rows_of(totals, "n_rows", "n_invalid", "n_backdated") == [(len(numbers), 0, 0)]
 
 
