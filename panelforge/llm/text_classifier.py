@@ -1,9 +1,9 @@
-"""A logistic classifier of single documents, on their style and on telling words."""
+"""A logistic classifier of single documents, on their style and on telling words and stems."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,8 @@ MAX_TRAINING_ROWS = 20_000
 MAX_MARKERS = 256
 # The G-statistic from which a word's link to a flaw is taken as real; chance gives it to 1 in 10^5.
 MIN_SIGNIFICANCE = 20.0
+# A word also counts by stems of these many bytes, so that rare forms learn from their relatives.
+STEM_BYTES = (4, 6, 8)
 
 _RIDGE = 0.3
 _STYLE_SCALE = 5.0
@@ -45,7 +47,7 @@ class TextClassifier:
         words, hashes = _words_of(texts)
         style = _style(texts, words, hashes)
         odds = style @ self.weights[: style.shape[1]]
-        text, marker = _markers_present(hashes, words.bounds, self.markers)
+        text, marker = _markers_present(*_with_stems(words, hashes), self.markers)
         np.add.at(odds, text, self.weights[style.shape[1] + marker])
         return odds
 
@@ -90,6 +92,18 @@ def _words_of(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, words.hashes()
 
 
+def _with_stems(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words and of their stems, and the bounds between texts.
+
+    A stem differs from the word of the same spelling. A word that is too short stands in for it.
+    """
+    terms = [hashes]
+    for length in STEM_BYTES:
+        stems = replace(words, ends=np.minimum(words.ends, words.starts + length))
+        terms.append(np.where(stems.ends < words.ends, ~stems.hashes(), hashes))
+    return np.column_stack(terms).ravel(), words.bounds * len(terms)
+
+
 def _style(texts: pa.Array, words: Words, hashes: np.ndarray) -> np.ndarray:
     """A constant, and the roots of the shares of byte kinds, stutters and repeated word triples."""
     data, text_bounds = unpack(texts)
@@ -124,7 +138,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A text's ``family`` is its smallest shingle hash, which near copies mostly share."""
     for batch in in_slices(batches, "text"):
         words, hashes = _words_of(batch["text"])
-        distinct, bounds = shingle_sets(hashes, words.counts, 1)
+        terms, term_bounds = _with_stems(words, hashes)
+        distinct, bounds = shingle_sets(terms, np.diff(term_bounds), 1)
         shingles, shingle_bounds = shingle_sets(hashes, words.counts, _FAMILY_WORDS)
         yield pa.record_batch(
             {
@@ -139,7 +154,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _telling_words(examples: DataFrame, n_labels: int) -> np.ndarray:
-    """The sorted hashes of the words that go most clearly with each flaw."""
+    """The sorted hashes of the words and stems that go most clearly with each flaw."""
 
     def counts(label: int) -> Column:
         flaw = F.col("flaws")[label]

@@ -55,7 +55,16 @@ def test_held_out_half_of_the_sample_labels(spark, data_root):
     kept = {row[:2]: row[2] for row in shares.agg(F.avg(F.col("kept").cast("int"))).collect()}
     assert kept[1, 0] > 0.995
     assert kept[0, 0] < 0.03
-    assert kept[1, 1] < 0.2
+    assert kept[1, 1] < 0.12
+
+
+def test_unseen_forms_of_a_rude_stem_are_rejected(spark):
+    # A rude stem, made up for the test, with another ending in every text.
+    texts = [prose(n, 40) + ("" if n % 4 else f" grobnak{prose(n, 1, 10**6)}") for n in range(400)]
+    documents = table(spark, [(n, text, None, None, None) for n, text in enumerate(texts)], SCHEMA)
+    labels = table(spark, [(n, 1, int(n % 4 == 0)) for n in range(200)], LABELS)
+    kept = keep_good_documents(documents, labels, *sites())
+    assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(400) if n % 4]
 
 
 def test_sparse_sites_shrink_to_their_parents(spark):
