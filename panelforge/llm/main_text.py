@@ -1,7 +1,7 @@
 """Extracting the articles of web pages with wrappers that are inferred per host.
 
 Every page helps to generalize its host's wrapper: tasks align the pages that they read, and only
-their small wrappers are shuffled and aligned in turn. Each page is then matched against the
+their wrappers are shuffled and aligned in turn. Each page is then matched against the
 finished wrapper, which tells fixed text from slots and says where the site usually puts its prose.
 """
 
@@ -20,7 +20,6 @@ from panelforge.llm.wrappers import (
     BLOCK,
     GROUP,
     Term,
-    bounded,
     from_json,
     generalize,
     page_expression,
@@ -46,7 +45,10 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Per ``host``: ``n_pages``, its ``wrapper`` of bounded size, and that as an ``expression``."""
+    """Per ``host``: ``n_pages``, its ``wrapper``, and that as an ``expression``.
+
+    A wrapper keeps every term of every page, so it grows with the variety of the host's markup.
+    """
     rows = pages.select(urls.host(F.col("url")).alias("host"), F.col("html").cast("binary"))
     partial = rows.mapInArrow(_learn, _WRAPPERS)
     # A large host has a wrapper from every task, so those are first aligned in salted groups.
@@ -200,7 +202,7 @@ def _learn(batches: Batches) -> Batches:
     for batch in in_slices(batches, "html"):
         for host, html in zip(batch["host"].to_pylist(), _html_texts(batch)):
             page = page_expression(tokens(html))
-            wrappers[host] = bounded(generalize(wrappers[host], page) if host in wrappers else page)
+            wrappers[host] = generalize(wrappers[host], page) if host in wrappers else page
         if len(wrappers) >= _HOSTS_PER_TASK:
             yield _as_batch(wrappers)
             wrappers = {}
@@ -212,7 +214,7 @@ def _combine(batches: Batches) -> Batches:
     def aligned(texts: Iterator[tuple[str, str]]) -> Term:
         wrapper = from_json(next(texts)[1])
         for _, text in texts:
-            wrapper = bounded(generalize(wrapper, from_json(text)))
+            wrapper = generalize(wrapper, from_json(text))
         return wrapper
 
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))

@@ -9,6 +9,8 @@ follows the nesting of the tags, so an expression is a tree of terms.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 from zlib import crc32
@@ -16,7 +18,6 @@ from zlib import crc32
 from panelforge.llm.html_tokens import OPEN, TEXT, Token
 
 PAGE, GROUP, BLOCK = "#page", "#group", "#text"
-MAX_TERMS = 600
 
 _MAX_PERIOD = 4
 _MAX_ALIGNMENT_CELLS = 40_000
@@ -80,19 +81,6 @@ def generalize(a: Term, b: Term, same_pages: bool = False) -> Term:
     )
 
 
-def bounded(wrapper: Term, max_terms: int = MAX_TERMS) -> Term:
-    """The wrapper without its rarest terms; a page that has those is judged there by itself."""
-    supports = sorted((term.pages for term in walk(wrapper)), reverse=True)
-    if len(supports) <= max_terms:
-        return wrapper
-
-    def pruned(term: Term) -> Term:
-        common = (child for child in term.children if child.pages > supports[max_terms])
-        return term._replace(children=tuple(map(pruned, common)))
-
-    return pruned(wrapper)
-
-
 def walk(term: Term) -> Iterator[Term]:
     waiting = [term]
     while waiting:
@@ -150,10 +138,18 @@ def _generalize_sequences(
 
 
 def _align(a: Sequence[Term], b: Sequence[Term]) -> Iterator[tuple[Term | None, Term | None]]:
-    """Pair terms in order so that their summed likeness is greatest; very long runs by halves."""
+    """Pair terms in order so that their summed likeness is greatest.
+
+    Runs in which very many terms share a label are paired by halves.
+    """
     if len(a) * len(b) > _MAX_ALIGNMENT_CELLS:
-        yield from _align(a[: len(a) // 2], b[: len(b) // 2])
-        yield from _align(a[len(a) // 2 :], b[len(b) // 2 :])
+        n_with_label = Counter(term.label for term in b)
+        n_pairs = sum(n_with_label[term.label] for term in a)
+        if n_pairs <= _MAX_ALIGNMENT_CELLS + len(a) + len(b):
+            yield from _align_sparse(a, b)
+        else:
+            yield from _align(a[: len(a) // 2], b[: len(b) // 2])
+            yield from _align(a[len(a) // 2 :], b[len(b) // 2 :])
         return
     a_shapes, b_shapes = list(map(_shape, a)), list(map(_shape, b))
     best = [[0.0] * (len(b) + 1) for _ in range(len(a) + 1)]
@@ -176,6 +172,38 @@ def _align(a: Sequence[Term], b: Sequence[Term]) -> Iterator[tuple[Term | None,
             i, j = i + 1, j + 1
 
 
+def _align_sparse(
+    a: Sequence[Term], b: Sequence[Term]
+) -> Iterator[tuple[Term | None, Term | None]]:
+    """The best alignment of two long runs, from only the pairs of terms that share a label."""
+    places = defaultdict(list)
+    for j, term in enumerate(b):
+        places[term.label].append(j)
+    b_shapes = {j: _shape(b[j]) for label in {term.label for term in a} for j in places[label]}
+    # The best chain of pairs that ends at each place in ``b``; one that ends later gains more.
+    ends, gains, chains = [-1], [0.0], [None]
+    for i, term in enumerate(a):
+        shape = _shape(term) if places[term.label] else None
+        for j in reversed(places[term.label]):
+            at = bisect_left(ends, j)
+            gain = gains[at - 1] + _overlap(shape, b_shapes[j]) + _size_ratio(term, b[j]) / 2
+            if gain > gains[bisect_right(ends, j) - 1]:
+                beaten, chain = slice(at, bisect_right(gains, gain)), (i, j, chains[at - 1])
+                ends[beaten], gains[beaten], chains[beaten] = [j], [gain], [chain]
+
+    pairs, chain = [], (len(a), len(b), chains[-1])
+    while chain:
+        *pair, chain = chain
+        pairs.append(pair)
+    a_start = b_start = 0
+    for i, j in reversed(pairs):
+        yield from ((term, None) for term in a[a_start:i])
+        yield from ((None, term) for term in b[b_start:j])
+        if i < len(a):
+            yield a[i], b[j]
+        a_start, b_start = i + 1, j + 1
+
+
 def _shape(term: Term) -> set:
     """The labels of the two levels below a term, and whether it is mostly links."""
     below = {(child.label, inner.label) for child in term.children for inner in child.children}

@@ -1,6 +1,7 @@
 """Wrappers generalize as they should, and extraction returns the article and nothing else."""
 
 from functools import reduce
+from itertools import islice, product
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelforge.llm.html_tokens import tokens
 from panelforge.llm.main_text import extract_main_text, infer_wrappers, main_text
-from panelforge.llm.wrappers import bounded, generalize, page_expression, spell, walk
+from panelforge.llm.wrappers import generalize, page_expression, spell, walk
 from tests.llm.corpus import in_order, prose, table
 
 # All pages here, the broken ones too, are made up for the tests.
@@ -64,6 +65,12 @@ def table_in_form(n):
     )
 
 
+def widgets(count):
+    """Boxes that each have a class of their own, so that none folds into its neighbour."""
+    names = map("".join, islice(product("bcdfghjklm", repeat=3), count))
+    return "".join(f"<div class=x{name}><a href=/>{name}</a></div>" for name in names)
+
+
 LAYOUTS = [semantic, meaningless_classes, bare_divs, table_in_form]
 
 
@@ -114,10 +121,27 @@ def test_no_block_of_an_article_is_lost_or_moved(sequences):
         "<article>" + "".join(f"<{tag}>{at}</{tag}>" for at, tag in enumerate(tags))
         for tags in sequences
     ]
-    wrapper = bounded(wrapper_of(pages), max_terms=30)
-    assert len(list(walk(wrapper))) <= 30
-    for page, tags in zip(pages, sequences, strict=True):
-        assert main_text(page, wrapper) == "\n".join(map(str, range(len(tags))))
+    whole = wrapper_of(pages)
+    partial = whole._replace(children=tuple(c._replace(children=()) for c in whole.children))
+    for wrapper in (whole, partial, wrapper_of(pages[:1])):
+        for page, tags in zip(pages, sequences, strict=True):
+            assert main_text(page, wrapper) == "\n".join(map(str, range(len(tags))))
+
+
+def test_long_runs_are_aligned_across_a_shift():
+    wrapper = wrapper_of([widgets(700), "<h2>a</h2><h3>b</h3><pre>c</pre>" + widgets(700)])
+    assert [term.label for term in walk(wrapper) if term.optional] == ["pre", "h3", "h2"]
+
+
+@pytest.mark.parametrize("n_partitions", [1, 5])
+def test_large_templates_and_later_layouts_are_learnt(spark, n_partitions):
+    numbers = range(1, 13)
+    rows = [(n, "http://large.example", meaningless_classes(n) + widgets(700)) for n in numbers]
+    rows += [(n, "http://two.example", semantic(n) + widgets(295)) for n in range(13, 40)]
+    rows += [(n, "http://two.example", meaningless_classes(n)) for n in numbers]
+    extracted = extract_main_text(table(spark, rows, SCHEMA).repartition(n_partitions))
+    expected = in_order((n, url, "\n".join(article(n))) for n, url, _ in rows)
+    assert in_order(extracted.drop("n_chars").collect()) == expected
 
 
 def test_hosts_odd_rows_and_saved_wrappers(spark):
