@@ -14,24 +14,27 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.llm.arrays import SLICE_BYTES, bounds_of, in_slices, pack, starts_run, unpack
 from panelforge.llm.suffix_tree import (
+    EDGE,
+    EDGES_PER_SYMBOL,
     END,
     SYMBOL,
     PrefixPartition,
+    label_width,
     prefix_keys,
     prefix_lengths,
     repeated_leaves,
+    suffix_labels,
 )
 from panelforge.llm.words import Words, split_words
 from panelforge.session import option_set
 from panelforge.sources.scratch import materialize, working_tables
 
-# A suffix takes about 80 bytes on its way, and some 300 while its subtree is built.
+# A suffix takes about 90 bytes on its way, and some 300 while its subtree is built.
 GROUP_SIZE = 300_000
 MAX_WAVES = 8
 # At most this many crowded prefixes of each length are sent to the tasks.
@@ -58,7 +61,7 @@ def cut_repeated_passages(
 ) -> DataFrame:
     """``doc_id``, the remaining ``text``, ``n_words``, ``n_removed`` and ``removed`` for every row.
 
-    Words are parted by ASCII white space and compared unchanged, as 32-bit hashes. A word is
+    Words are parted by ASCII white space and compared unchanged, as 64-bit hashes. A word is
     removed if it lies in a run of ``window_words`` that a document with a smaller id also has in
     its input text. Stretches of such words that are shorter than ``min_passage_words`` stay.
     ``removed`` lists the cuts as ranges of word numbers. Remaining text keeps its white space.
@@ -178,7 +181,7 @@ def _spell(batches: Batches) -> Batches:
         is_word = np.ones(bounds[-1], bool)
         is_word[bounds[:-1]] = is_word[bounds[1:] - 1] = False
         symbols = np.full(bounds[-1], END, SYMBOL)
-        symbols[is_word] = np.maximum(words.hashes().astype(SYMBOL), END + 1)
+        symbols[is_word] = np.maximum(words.hashes(), END + 1)
         spelt = batch.drop_columns("text").append_column("n_words", pa.array(words.counts))
         yield spelt.append_column("symbols", pack(symbols, bounds))
 
@@ -198,7 +201,7 @@ def _suffixes(
 
 def _draw_prefixes(depth: int, rate: float, batches: Batches) -> Batches:
     random = np.random.default_rng(0)
-    for batch in in_slices(batches, "symbols", 4 * SLICE_BYTES):
+    for batch in in_slices(batches, "symbols", SYMBOL().itemsize * SLICE_BYTES):
         symbols, bounds = unpack(batch["symbols"], SYMBOL)
         drawn = random.choice(len(symbols), random.binomial(len(symbols), rate), replace=False)
         offsets, places = _suffixes(batch, bounds, np.sort(drawn), depth)
@@ -221,9 +224,10 @@ class _Wave:
     def deal(self, batches: Batches) -> Batches:
         """One parcel of suffixes per slice and group. Settled repeats go without labels."""
         depth = self.partition.depth
-        for batch in in_slices(batches, "symbols", self.n_waves * SLICE_BYTES // 2):
+        for batch in in_slices(batches, "symbols", self.n_waves * SLICE_BYTES):
             symbols, bounds = unpack(batch["symbols"], SYMBOL)
-            pair_hashes = (symbols[:-1] * SYMBOL(0x9E3779B1) + symbols[1:]) >> 16
+            edges = symbols.astype(EDGE)
+            pair_hashes = (edges[:-1] * EDGE(0x9E3779B1) + edges[1:]) >> 16
             offsets = np.flatnonzero(pair_hashes * self.n_waves >> 16 == self.number)
             offsets, places = _suffixes(batch, bounds, offsets, depth)
             keys, is_settled = self.partition.route(symbols, offsets, places["id"])
@@ -241,7 +245,7 @@ class _Wave:
             groups, n_settled = groups[order], np.count_nonzero(is_settled)
             cuts = np.append(np.flatnonzero(starts_run(groups)), len(groups))
             if len(order):
-                labels = sliding_window_view(symbols, depth + 2)[offsets[order[n_settled:]] - 1]
+                labels = suffix_labels(symbols, offsets[order[n_settled:]], depth)
                 yield pa.record_batch(
                     {
                         "group": groups[cuts[:-1]],
@@ -254,10 +258,11 @@ class _Wave:
 def _search(depth: int) -> Callable[[pa.Table], pa.Table]:
     def repeated_windows(parcels: pa.Table) -> pa.Table:
         """The two ends of each maximal repeat, and just enough windows between to cover it."""
-        labels, _ = unpack(parcels["labels"].combine_chunks(), SYMBOL)
+        labels, _ = unpack(parcels["labels"].combine_chunks(), EDGE)
         places, _ = unpack(parcels["places"].combine_chunks(), _PLACE)
         if len(labels):
-            leaves, is_end = repeated_leaves(labels.reshape(-1, depth + 2), places["id"])
+            labels = labels.reshape(-1, label_width(depth))
+            leaves, is_end = repeated_leaves(labels, places["id"], EDGES_PER_SYMBOL)
             places = places.take(leaves[is_end | (places["start"][leaves] % depth == 0)])
         return pa.table({name: places[name] for name in _PLACE.names})
 

@@ -1,6 +1,6 @@
 """The parts of a word-level suffix tree that single tasks handle: prefixes and their subtrees.
 
-A word is a 32-bit symbol, and ``END`` stands before and after each document. A suffix travels as
+A word is a 64-bit symbol, and ``END`` stands before and after each document. A suffix travels as
 a label of its previous word, its first ``depth`` words and the next one, which is all that the
 tree needs to find the nodes of that depth and to tell where their repeats begin and end.
 """
@@ -11,12 +11,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from panelforge.llm.arrays import scramble, starts_run
 from panelforge.llm.words import FOLD
 
 END = 0
-SYMBOL = np.uint32
+SYMBOL = np.uint64
+EDGE = np.uint32
+EDGES_PER_SYMBOL = 2
 SHORTEST_PREFIX = 2
 
 
@@ -34,6 +37,22 @@ def prefix_keys(symbols: np.ndarray, starts: np.ndarray, length: int) -> np.ndar
     return scramble(keys).view(np.int64)
 
 
+def label_width(depth: int) -> int:
+    return depth + 1 + 2 * EDGES_PER_SYMBOL
+
+
+def suffix_labels(symbols: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
+    """A row of edges per suffix: the whole word before its window, the window, the whole next word.
+
+    The window has an edge for one half of each symbol, and a last one that folds the other halves.
+    The fold is one-to-one in each word, so windows are told apart by at least 64 bits.
+    """
+    halves = sliding_window_view(symbols, depth + 2)[starts - 1].view(EDGE)
+    before, window, after = np.split(halves, [EDGES_PER_SYMBOL, -EDGES_PER_SYMBOL], axis=1)
+    folded = window[:, 1::2] @ np.cumprod(np.full(depth, FOLD)).astype(EDGE)
+    return np.column_stack([before, window[:, ::2], folded, after])
+
+
 @dataclass(frozen=True)
 class PrefixPartition:
     """The top of the tree: which prefixes have too many suffixes for one group.
@@ -66,31 +85,39 @@ class PrefixPartition:
         return keys, is_settled
 
 
-def repeated_leaves(labels: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def repeated_leaves(
+    labels: np.ndarray, doc_ids: np.ndarray, margin: int = 1
+) -> tuple[np.ndarray, np.ndarray]:
     """Build the subtrees of these suffixes, and find the leaves that repeat an earlier document.
 
     The tree grows from the top, a word per level, and a suffix that is alone on its edge is a leaf
     and done with. What is left at full depth hangs under deep internal nodes. Returned are the
     leaves of those with a smaller document beside them, and whether each bounds a maximal repeat:
-    no earlier document extends it to the left, or none to the right.
+    no earlier document extends it to the left, or none to the right. The first and last ``margin``
+    edges of a label spell the words on those sides.
     """
     leaves, nodes = np.arange(len(labels)), np.zeros(len(labels), np.int64)
-    for level in range(1, labels.shape[1] - 1):
+    for level in range(margin, labels.shape[1] - margin):
         order, is_first = _branch(nodes, labels[leaves, level])
         is_alone = is_first & np.roll(is_first, -1)
         leaves, nodes = leaves[order[~is_alone]], np.cumsum(is_first[~is_alone])
 
-    def follows_earlier(symbols: np.ndarray) -> np.ndarray:
-        """Whether a smaller document under the same node has the same symbol."""
-        order, is_first = _branch(nodes, symbols)
+    def follows_earlier(edges: np.ndarray) -> np.ndarray:
+        """Whether a smaller document under the same node has the same row of edges."""
+        keys = [*edges.T, nodes]
+        order = np.lexsort(keys)
+        is_first = np.any([starts_run(key[order]) for key in keys], axis=0)
         documents = doc_ids[leaves[order]]
         earliest = np.minimum.reduceat(documents, np.flatnonzero(is_first))
         follows = np.empty(len(leaves), bool)
         follows[order] = documents > earliest[np.cumsum(is_first) - 1]
-        return follows & (symbols != END)
+        return follows
+
+    def extends(word: np.ndarray) -> np.ndarray:
+        return follows_earlier(word) & (word != END).any(axis=1)
 
-    is_repeat = follows_earlier(labels[leaves, 1])
-    is_inside = follows_earlier(labels[leaves, 0]) & follows_earlier(labels[leaves, -1])
+    is_repeat = follows_earlier(labels[leaves, :0])
+    is_inside = extends(labels[leaves, :margin]) & extends(labels[leaves, -margin:])
     return leaves[is_repeat], ~is_inside[is_repeat]
 
 

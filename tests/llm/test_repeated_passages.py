@@ -1,12 +1,14 @@
 """Cuts equal those of looking every window up in a dictionary."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from panelforge.llm import repeated_passages
 from panelforge.llm.repeated_passages import cut_repeated_passages, drop_repeated_passages
 from panelforge.llm.suffix_tree import repeated_leaves
+from panelforge.llm.words import split_words
 from tests.llm.corpus import in_order, prose, table, words_of
 
 
@@ -49,6 +51,22 @@ def test_cuts_equal_those_of_a_dictionary(spark, monkeypatch, size, group_size,
     assert in_order(found) == in_order(kept_words(rows, size))
 
 
+@pytest.mark.parametrize("group_size", [300_000, 400])
+def test_words_that_share_half_their_hash_are_told_apart(spark, group_size):
+    # Made-up words, enough for two of them to agree in the lower 32 bits of their hashes.
+    words = [f"item{n}" for n in range(400_000)]
+    halves = split_words(pa.array(words)).hashes().astype(np.uint32)
+    order = np.argsort(halves)
+    at = np.flatnonzero(np.diff(halves[order]) == 0)[0]
+    one, other = words[order[at]], words[order[at + 1]]
+
+    lines = [f"{prose(1, 6)} {{}} {prose(2, 6)}", f"{{}} {prose(3, 20)}", f"{prose(4, 20)} {{}}"]
+    rows = list(enumerate(line.format(word) for word in [one] * 60 + [other] for line in lines))
+    cuts = cut_repeated_passages(table(spark, rows), group_size=group_size, max_waves=2)
+    found = [(row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in cuts.collect()]
+    assert in_order(found) == in_order(kept_words(rows, 13))
+
+
 def test_only_the_ends_of_a_maximal_repeat_are_flagged():
     documents = {1: [0, 9, 1, 2, 3, 4, 5, 0], 2: [0, 1, 2, 3, 4, 5, 8, 0]}
     labels = np.array(
