@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelforge.llm.bpe import Tokenizer
 from panelforge.llm.near_duplicates import drop_near_duplicates
-from panelforge.llm.packing import pack_documents
+from panelforge.llm.packing import pack_sequences
 from panelforge.llm.quality import keep_good_documents
 from panelforge.llm.queries import read_table
 from panelforge.llm.repeated_passages import drop_repeated_passages
@@ -51,11 +51,11 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of 512 to 8,192 tokens.
+    """One row per sequence of 512 to 8,192 ``input_ids``, with the ``pieces`` that it holds.
 
     Every row is placed, with an end token, also if it is repeated, empty or has no id.
     """
-    return pack_documents(docs, Tokenizer.from_file())
+    return pack_sequences(docs, Tokenizer.from_file())
 
 
 STAGES = [

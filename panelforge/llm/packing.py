@@ -10,14 +10,26 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right, insort
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelforge.llm.bpe import Tokenizer
+from panelforge.llm.arrays import (
+    bounds_of,
+    enumerate_lists,
+    in_slices,
+    pack,
+    portions,
+    starts_run,
+    unpack,
+)
+from panelforge.llm.bpe import BYTES_AT_ONCE, Codec, Tokenizer
+from panelforge.operators.joins import broadcast_if_few
 from panelforge.sources.scratch import materialize
 
 # Each pool leaves about one sequence part-filled, which is nothing among this many pieces.
@@ -27,6 +39,18 @@ _PLACEMENT = (
     "doc_id long, copy long, piece long, token_start long, n_tokens long, "
     "sequence_id long, offset long, capacity long"
 )
+_ENCODED = (
+    "doc_id long, version long, doc_tokens long, piece long, token_start long, n_tokens long, "
+    "ids binary"
+)
+_PIECE_FIELDS = ("doc_id", "copy", "piece", "token_start", "n_tokens", "offset")
+_SEQUENCES = (
+    "sequence_id long, capacity long, n_tokens long, input_ids array<int>, "
+    f"pieces array<struct<{', '.join(f'{name}: long' for name in _PIECE_FIELDS)}>>"
+)
+_TOKENS_AT_ONCE = 1 << 19
+
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -84,20 +108,12 @@ def pack_lengths(
             "piece",
             token_start.alias("token_start"),
             F.least(F.col("n_tokens") - token_start, F.lit(longest)).alias("n_tokens"),
-            F.pmod(F.xxhash64("doc_id", "n_tokens", "copy", "piece"), F.lit(n_pools)).alias("pool"),
+            _pool("n_tokens", n_pools).alias("pool"),
         )
     )
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        ties = [(name, "descending") for name in ("doc_id", "copy", "piece")]
-        pool = pool.sort_by([("n_tokens", "ascending"), *ties])
-        sequence, offset, capacity = best_fit(pool["n_tokens"].to_pylist(), sizes)
-        placed = {
-            "sequence_id": sequence * n_pools + pool["pool"].to_numpy(),
-            "offset": offset,
-            "capacity": capacity,
-        }
-        return pa.table(dict(zip(pool.column_names, pool.columns)) | placed).drop_columns("pool")
+        return _place(pool, sizes, n_pools)
 
     return pieces.groupBy("pool").applyInArrow(pack_pool, _PLACEMENT)
 
@@ -110,6 +126,44 @@ def pack_documents(
     return pack_lengths(documents.select("doc_id", n_tokens.alias("n_tokens")), sizes)
 
 
+def pack_sequences(
+    documents: DataFrame,
+    tokenizer: Tokenizer,
+    sizes: SequenceSizes | None = None,
+    pieces_per_pool: int = PIECES_PER_POOL,
+) -> DataFrame:
+    """One row per training sequence: its ``input_ids``, of which the first ``n_tokens`` are filled.
+
+    Each text is followed by the end token, whose id is one above the vocabulary's last and which
+    also pads a sequence to its ``capacity``. ``pieces`` says whose tokens lie where, in the columns
+    of ``pack_lengths``. Texts are encoded once, and their ids are shuffled once, to their pool.
+
+    A null text has only the end token. Repeated rows, rows that share an id and rows without one
+    each keep their own tokens. No rows give no rows, and other columns are ignored.
+    """
+    sizes = sizes or SequenceSizes()
+    end_id = int(tokenizer.ranks.max()) + 1
+    texts = documents.selectExpr("bigint(doc_id)", "binary(text)", "xxhash64(text) AS version")
+    encoded = texts.mapInArrow(partial(_encode, tokenizer, end_id, sizes.capacities[-1]), _ENCODED)
+    pieces = materialize(encoded.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    n_pools = math.ceil((pieces.count() or 1) / pieces_per_pool)
+
+    # Copies are numbered apart from their ids, which would otherwise be shuffled a second time.
+    alike = Window.partitionBy("doc_id", "doc_tokens", "piece").orderBy("version", "row")
+    numbered = pieces.select("row", (F.row_number().over(alike) - 1).cast("long").alias("copy"))
+    copies = broadcast_if_few(materialize(numbered.where("copy > 0"), "copies"))
+    pieces = pieces.join(copies, "row", "left").fillna({"copy": 0}).drop("row", "version")
+
+    def pack_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pool = pa.Table.from_batches(batches)
+        ids = pool["ids"].cast(pa.large_binary()).combine_chunks()
+        pool = pool.drop_columns("ids").append_column("row", pa.array(np.arange(len(ids))))
+        yield from _assemble(_place(pool.sort_by("doc_tokens"), sizes, n_pools), ids, end_id)
+
+    pools = pieces.withColumn("pool", _pool("doc_tokens", n_pools)).groupBy("pool")
+    return pools.applyInArrow(pack_pool, _SEQUENCES)
+
+
 def assemble_sequences(placement: DataFrame, tokens: DataFrame, pad_id: int) -> DataFrame:
     """The ``input_ids`` of each sequence, padded to its capacity, and where its pieces start.
 
@@ -150,6 +204,72 @@ def best_fit(lengths: list[int], sizes: SequenceSizes) -> tuple[np.ndarray, np.n
     return sequences, offsets, capacities[sequences]
 
 
+def _pool(document_length: str, n_pools: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id", document_length, "copy", "piece"), F.lit(n_pools))
+
+
+def _place(pool: pa.Table, sizes: SequenceSizes, n_pools: int) -> pa.Table:
+    ties = [(name, "descending") for name in ("doc_id", "copy", "piece")]
+    pool = pool.sort_by([("n_tokens", "ascending"), *ties])
+    sequence, offset, capacity = best_fit(pool["n_tokens"].to_pylist(), sizes)
+    placed = {
+        "sequence_id": sequence * n_pools + pool["pool"].to_numpy(),
+        "offset": offset,
+        "capacity": capacity,
+    }
+    return pa.table(dict(zip(pool.column_names, pool.columns)) | placed).drop_columns("pool")
+
+
+def _encode(tokenizer: Tokenizer, end_id: int, longest: int, batches: Batches) -> Batches:
+    """The pieces of each text, with their ids in the narrowest type that holds them."""
+    codec = Codec(tokenizer)
+    for batch in in_slices(batches, "text", BYTES_AT_ONCE):
+        lists = codec.encode(batch["text"])
+        counts = lists.value_lengths().to_numpy().astype(np.int64) + 1
+        ids = lists.flatten().to_numpy().astype(np.min_scalar_type(end_id))
+        ids = np.insert(ids, np.cumsum(counts - 1), end_id)
+        text, piece = enumerate_lists(-(-counts // longest))
+        n_tokens = np.minimum(counts[text] - piece * longest, longest)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(text),
+                "version": batch["version"].take(text),
+                "doc_tokens": counts[text],
+                "piece": piece,
+                "token_start": piece * longest,
+                "n_tokens": n_tokens,
+                "ids": pack(ids, bounds_of(n_tokens)),
+            }
+        )
+
+
+def _assemble(placed: pa.Table, ids: pa.Array, end_id: int) -> Batches:
+    """The sequences of one pool, a few at a time. A piece's ``row`` is its place in ``ids``."""
+    placed = placed.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+    bounds = np.append(np.flatnonzero(starts_run(placed["sequence_id"].to_numpy())), len(placed))
+    sequence, capacity = (
+        placed[name].to_numpy()[bounds[:-1]] for name in ("sequence_id", "capacity")
+    )
+    filled = np.add.reduceat(placed["n_tokens"].to_numpy(), bounds[:-1])
+    for start, stop in portions(capacity, _TOKENS_AT_ONCE):
+        some, pieces = slice(start, stop), placed[bounds[start] : bounds[stop]]
+        tokens, _ = unpack(ids.take(pieces["row"].to_numpy()), np.min_scalar_type(end_id))
+        runs = np.column_stack([filled[some], capacity[some] - filled[some]]).ravel()
+        input_ids = np.full(runs.sum(), end_id, np.int32)
+        input_ids[np.repeat(np.tile([True, False], stop - start), runs)] = tokens
+        listed = pieces.select(_PIECE_FIELDS).to_struct_array().combine_chunks()
+        piece_bounds = bounds[start : stop + 1] - bounds[start]
+        yield pa.record_batch(
+            {
+                "sequence_id": sequence[some],
+                "capacity": capacity[some],
+                "n_tokens": filled[some],
+                "input_ids": pa.ListArray.from_arrays(bounds_of(capacity[some]), input_ids),
+                "pieces": pa.ListArray.from_arrays(piece_bounds, listed),
+            }
+        )
+
+
 def _cheapest_opening(lengths: list[int], piece: int, sizes: SequenceSizes) -> int:
     """The capacity with the least cost per token, were it topped up from the waiting pieces."""
 

@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of a folder, with their production settings.
 
 Each takes a session and the folder. Where an operator's output is as large as the corpus, the
-query reports it by its digest.
+query reports it by its digest; packed sequences are returned whole.
 """
 
 from collections.abc import Iterator
@@ -17,7 +17,7 @@ from panelforge.llm.embedding_duplicates import embedding_classes
 from panelforge.llm.main_text import extract_main_text
 from panelforge.llm.minhash import MinHash
 from panelforge.llm.near_duplicates import near_duplicate_classes
-from panelforge.llm.packing import pack_documents
+from panelforge.llm.packing import pack_sequences
 from panelforge.llm.quality import score_quality
 from panelforge.llm.repeated_passages import cut_repeated_passages
 from panelforge.llm.sharding import assign_shards
@@ -93,8 +93,8 @@ def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the tokens of each document lie in sequences of 512 to 8,192 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"), Tokenizer.from_file())
+    """The token ids of all documents in sequences of 512 to 8,192, and whose they are."""
+    return pack_sequences(read_table(spark, data_dir, "documents"), Tokenizer.from_file())
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:

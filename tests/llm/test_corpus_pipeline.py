@@ -1,5 +1,7 @@
 """Each stage takes effect on what the one before it kept."""
 
+from collections import defaultdict
+
 import pytest
 
 import corpus_pipeline
@@ -30,12 +32,20 @@ def test_junk_copies_and_repeated_passages_go_and_the_rest_is_packed(spark, run_
     quoting = [(300, f"{prose(300, 90)} {prose(3, 60)}"), (301, prose(4, 60))]
     labels = [(n, 1, 0) for n in range(40)] + [(n, 0, 0) for n in range(100, 120)]
 
-    pieces = run_on(clean + junk + copies + quoting, labels)
+    sequences = run_on(clean + junk + copies + quoting, labels)
+    pieces = sequences.selectExpr("input_ids", "inline(pieces)")
     remaining = table(spark, [*clean, (300, prose(300, 90))])
     expected = remaining.select("doc_id", Tokenizer.from_file().count(remaining.text) + 1)
     packed = pieces.groupBy("doc_id").sum("n_tokens")
     assert in_order(packed.collect()) == in_order(expected.collect())
 
+    read_back = defaultdict(list)
+    for piece in pieces.orderBy("piece").collect():
+        read_back[piece.doc_id] += piece.input_ids[piece.offset :][: piece.n_tokens]
+    tokenizer = Tokenizer.from_file()
+    encoded = remaining.select("doc_id", tokenizer.encode(remaining.text)).collect()
+    assert read_back == {doc_id: [*ids, tokenizer.ranks.max() + 1] for doc_id, ids in encoded}
+
 
 def test_empty_tables(run_on):
     assert run_on([], []).count() == 0

@@ -12,6 +12,7 @@ from panelforge.llm.packing import (
     best_fit,
     pack_documents,
     pack_lengths,
+    pack_sequences,
 )
 from tests.llm.corpus import in_order, prose, table
 
@@ -85,5 +86,31 @@ def test_assembled_sequences_hold_the_texts(spark):
     assert list(read_back.values()) == [[*(text or "").encode(), 256] for text in texts]
 
 
+def test_sequences_hold_the_tokens_of_every_row_as_placed(spark):
+    tokenizer = Tokenizer.from_ranks({bytes([byte]): byte for byte in range(256)})
+    sizes = SequenceSizes((16, 64))
+    rows = [(n, prose(n, n)) for n in range(40)] + [(40, None), (41, "x" * 63), (42, "x" * 64)]
+    rows += [rows[30], (30, "another"), (None, "ab" * 50), (None, "cd" * 50), (None, "é")]
+    documents = table(spark, rows)
+    sequences = pack_sequences(documents, tokenizer, sizes, pieces_per_pool=30)
+
+    ids_of = {}
+    for row in sequences.collect():
+        assert row.n_tokens == sum(piece.n_tokens for piece in row.pieces)
+        assert row.input_ids[row.n_tokens :] == [256] * (row.capacity - row.n_tokens)
+        ids_of[row.sequence_id] = row.input_ids
+    pieces = sequences.selectExpr("sequence_id", "capacity", "inline(pieces)")
+    found = [
+        (piece.doc_id, piece.token_start, ids_of[piece[0]][piece.offset :][: piece.n_tokens])
+        for piece in pieces.collect()
+    ]
+    encoded = [(doc_id, [*(text or "").encode(), 256]) for doc_id, text in rows]
+    assert in_order(found) == in_order(
+        (doc_id, at, ids[at : at + 64]) for doc_id, ids in encoded for at in range(0, len(ids), 64)
+    )
+    plan = pack_lengths(table(spark, [(n, len(ids)) for n, ids in encoded], SCHEMA), sizes, 30)
+    assert in_order(pieces.select(plan.columns).collect()) == in_order(plan.collect())
+
+
 def test_empty_table(spark):
     assert pack_lengths(table(spark, [], SCHEMA)).collect() == []
