@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,6 @@ from panelforge.llm.words import PUNCTUATION, WHITE_SPACE, Words, shingle_sets,
 from panelforge.sources.scratch import working_tables
 
 MAX_TRAINING_ROWS = 20_000
-MAX_MARKERS = 256
 # The G-statistic from which a word's link to a flaw is taken as real; chance gives it to 1 in 10^5.
 MIN_SIGNIFICANCE = 20.0
 # A word also counts by stems of these many bytes, so that rare forms learn from their relatives.
@@ -63,6 +63,7 @@ def fit_classifier(
     At most ``max_training_rows`` labelled documents are used, chosen by the hash of their id.
     Copies and most near copies count once. A null label is unknown, and a flaw wins where repeated
     labels disagree. A label without examples of both outcomes is left out of the classifier.
+    Every word and stem that goes significantly with a flaw is used, however many there are.
     """
     flaws = [F.max(F.col(quoted(name)).cast("int") != value) for name, value in wanted.items()]
     chosen = (
@@ -82,9 +83,12 @@ def fit_classifier(
     with working_tables(documents.sparkSession, "classifier") as store:
         examples = store(distinct.select("family", "flaws", "x.*"))
         markers = _telling_words(examples, len(wanted))
-        present = F.array_intersect("words", F.lit(markers.view(np.int64)))
-        examples = examples.withColumn("words", present).orderBy("family", "flaws")
-        return _fit(examples.limit(max_training_rows).toArrow(), list(wanted), markers)
+        marked = examples.mapInArrow(
+            partial(_mark, markers),
+            "family long, flaws array<boolean>, style array<double>, markers array<int>",
+        )
+        training = marked.orderBy("family", "flaws").limit(max_training_rows)
+        return _fit(training.toArrow(), list(wanted), markers)
 
 
 def _words_of(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -153,8 +157,19 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _mark(markers: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each example's ``words`` with the numbers of the markers among them."""
+    for batch in batches:
+        hashes = batch["words"].flatten().to_numpy().view(np.uint64)
+        bounds = batch["words"].offsets.to_numpy()
+        text, marker = _markers_present(hashes, bounds - bounds[0], markers)
+        bounds = np.searchsorted(text, np.arange(batch.num_rows + 1))
+        present = pa.ListArray.from_arrays(bounds, marker.astype(np.int32))
+        yield batch.drop_columns("words").append_column("markers", present)
+
+
 def _telling_words(examples: DataFrame, n_labels: int) -> np.ndarray:
-    """The sorted hashes of the words and stems that go most clearly with each flaw."""
+    """The sorted hashes of all words and stems that go clearly with a flaw."""
 
     def counts(label: int) -> Column:
         flaw = F.col("flaws")[label]
@@ -174,46 +189,86 @@ def _telling_words(examples: DataFrame, n_labels: int) -> np.ndarray:
             clear = by_word.where(
                 (bad > F.greatest(good, expected)) & (statistic > MIN_SIGNIFICANCE)
             )
-            best = clear.orderBy(statistic.desc(), "word").limit(MAX_MARKERS)
-            telling = telling.union(best.select("word"))
+            telling = telling.union(clear.select("word"))
     return np.unique(np.array([row.word for row in telling.collect()], np.int64).view(np.uint64))
 
 
+@dataclass(frozen=True)
+class _SparseMatrix:
+    """The ``values`` at some ``rows`` and ``columns``, with zeros everywhere else."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
+
+    def transposed(self) -> _SparseMatrix:
+        return _SparseMatrix(self.columns, self.rows, self.values, self.shape[::-1])
+
+
+def _features(examples: pa.Table, n_markers: int) -> _SparseMatrix:
+    """A row per example: its style, and then a one for each marker that it holds."""
+    style, present = np.array(examples["style"].to_pylist()), examples["markers"].combine_chunks()
+    rows, columns = np.nonzero(style)
+    text, marker = present.value_parent_indices().to_numpy(), present.flatten().to_numpy()
+    return _SparseMatrix(
+        np.append(rows, text),
+        np.append(columns, style.shape[1] + marker),
+        np.append(style[rows, columns], np.ones(len(marker))),
+        (len(style), style.shape[1] + n_markers),
+    )
+
+
 def _fit(examples: pa.Table, labels: list[str], markers: np.ndarray) -> TextClassifier:
     if not examples.num_rows:
         return TextClassifier((), markers, np.zeros((0, 0)))
-    words = examples["words"].combine_chunks()
-    hashes = words.values.to_numpy().view(np.uint64)
-    presence = np.zeros((examples.num_rows, len(markers)), bool)
-    presence[_markers_present(hashes, words.offsets.to_numpy(), markers)] = True
-    features = np.hstack([examples["style"].to_pylist(), presence])
-
     weights = {}
     for label, flaws in zip(labels, np.array(examples["flaws"].to_pylist(), float).T):
         if (flaws == 0).any() and (flaws == 1).any():
             known = ~np.isnan(flaws)
-            weights[label] = _logistic_regression(features[known], 1 - flaws[known])
+            features = _features(examples.filter(known), len(markers))
+            weights[label] = _logistic_regression(features, 1 - flaws[known])
     return TextClassifier(tuple(weights), markers, np.array(list(weights.values())).T)
 
 
-def _logistic_regression(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
-    """Newton's method with a ridge penalty, which all but spares the leading constant."""
+def _logistic_regression(features: _SparseMatrix, outcomes: np.ndarray) -> np.ndarray:
+    """Newton's method with a ridge penalty, which all but spares the leading constant.
+
+    The curvature is only ever applied to vectors, so nothing grows with the square of the markers.
+    """
     penalty = np.full(features.shape[1], _RIDGE)
     penalty[0] /= 100
+    transposed = features.transposed()
 
     def loss(weights: np.ndarray) -> float:
         odds = features @ weights
         return np.logaddexp(0, odds).sum() - outcomes @ odds + penalty @ weights**2 / 2
 
+    def curvature(variance: np.ndarray, vector: np.ndarray) -> np.ndarray:
+        return transposed @ (variance * (features @ vector)) + penalty * vector
+
     weights = np.zeros(features.shape[1])
     for _ in range(50):
         chance = (1 + np.tanh(features @ weights / 2)) / 2
-        gradient = features.T @ (chance - outcomes) + penalty * weights
-        curvature = (features.T * (chance * (1 - chance))) @ features + np.diag(penalty)
-        step = np.linalg.solve(curvature, gradient)
+        gradient = transposed @ (chance - outcomes) + penalty * weights
+        step = _solve(partial(curvature, chance * (1 - chance)), gradient)
         if gradient @ step < 1e-6:
             break
         while loss(weights - step) > loss(weights):
             step /= 2
         weights -= step
     return weights
+
+
+def _solve(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """Conjugate gradients: the vector that a positive definite map takes to ``target``."""
+    solution, residual, direction = np.zeros(len(target)), target, target
+    while (error := residual @ residual) > 1e-10 * (target @ target):
+        image = multiply(direction)
+        length = error / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        direction = residual + (residual @ residual) / error * direction
+    return solution

@@ -27,6 +27,16 @@ def made_up_text(number):
     return spoilt.get(number % 8, (text, 1, 0))
 
 
+def test_every_telling_word_counts_in_a_wide_vocabulary(spark):
+    # 400 stand-ins for rude words, made up for the test. Every fifth text has one of them.
+    rude = prose(0, 400, vocabulary=10**9).split()
+    rows = [(n, prose(n, 12) + f" q{rude[n // 5 % 400]}" * (n % 5 == 0)) for n in range(22_000)]
+    labels = table(spark, [(n, 1, int(n % 5 == 0)) for n in range(20_000)], LABELS)
+    kept = keep_good_documents(table(spark, rows), labels, F.lit("host"), F.lit("path"))
+    held_out = {row.doc_id for row in kept.where("doc_id >= 20000").collect()}
+    assert held_out == {n for n in range(20_000, 22_000) if n % 5}
+
+
 def test_held_out_texts_and_odd_rows(spark):
     made = {n: made_up_text(n) for n in range(800)}
     rows = [(n, made[n][0], f"http://h{n % 7}.example/p{n % 3}/x", "a", "b") for n in made]
