@@ -7,16 +7,20 @@ once, at any level, so a huge group of copies never has its pairs listed.
 
 How much is pruned depends on the data. Clustered vectors leave few pairs of cells; vectors spread
 evenly over many dimensions leave nearly all, and then no exact method avoids quadratic work.
+Memory stays bounded even then: cells are packed into bundles of a fixed size, and a task holds two
+bundles at a time. A cell's tree travels once per bundle that it meets, in small pieces.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelforge.llm.arrays import starts_run, unpack
 from panelforge.llm.cover_tree import NODE, SLACK, CoverTree, linked_nodes, net, reach_of
 from panelforge.llm.graph import smallest_reachable, unite, with_components
 from panelforge.operators.joins import broadcast_if_few
@@ -24,10 +28,14 @@ from panelforge.sources.scratch import materialize, working_tables
 
 CELL_SIZE = 8192
 MAX_CHILDREN = 64
+BUNDLE_BYTES = 32 << 20
 
 # The centres of an upper node's children are picked from about this many of its points. Radii
 # are then measured on all points, so the pick affects only the speed.
 _CANDIDATES = 512
+# Spark reads, sorts and converts rows by the thousand, so none may be as large as a cell.
+_PIECE_BYTES = 8 << 10
+_TILE = ["low_bundle", "high_bundle"]
 _LINKS = "id long, n_links long, relative long"
 
 Store = Callable[[DataFrame], DataFrame]
@@ -35,7 +43,10 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def embedding_classes(
-    embeddings: DataFrame, min_cosine: float = 0.9, cell_size: int = CELL_SIZE
+    embeddings: DataFrame,
+    min_cosine: float = 0.9,
+    cell_size: int = CELL_SIZE,
+    bundle_bytes: int = BUNDLE_BYTES,
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row.
 
@@ -48,15 +59,16 @@ def embedding_classes(
     has no class. Rows that repeat an id all get the result of the greatest of their usable vectors.
     No rows give no rows, and other columns are ignored.
     """
-    if not -1 <= min_cosine < 1 or cell_size < 1:
-        raise ValueError("min_cosine must be from -1 to below 1, and cell_size positive")
+    if not -1 <= min_cosine < 1 or cell_size < 1 or bundle_bytes < 1:
+        raise ValueError("min_cosine must be from -1 to below 1, and both sizes positive")
     with working_tables(embeddings.sparkSession, "cover-tree") as store:
         points, levels = _grow_upper_levels(store(_unit_vectors(embeddings)), cell_size, store)
         nodes = reduce(DataFrame.unionByName, levels)
         cells = nodes.where(F.col("size") <= cell_size)
         whole, undecided = _traverse_upper_levels(levels, cells, reach_of(min_cosine), store)
 
-        found = _links_between_cells(undecided, points, min_cosine, store)
+        tiled = _in_tiles(undecided, cells, bundle_bytes, store)
+        found = _links_between_cells(tiled, points, min_cosine, store)
         found = store(found.unionByName(_links_of_whole_nodes(whole, nodes, cells, points)))
         classes = smallest_reachable(found.select("id", "relative"))
         counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
@@ -124,10 +136,11 @@ def _split_nodes(
     centres = centres.join(crowded.select("node", "size", "path"), "node")
 
     n_blocks = F.ceil(F.col("size") / cell_size)
-    blocks = points.groupBy("node", F.pmod(draw, n_blocks).alias("block")).agg(_gathered(draw))
+    blocks = points.select("id", "vector", "node", F.pmod(draw, n_blocks).alias("block"))
     per_block = centres.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
     schema = "id long, vector array<double>, node long, child int, distance double"
-    handed = blocks.join(per_block, ["node", "block"]).mapInArrow(_hand_down, schema)
+    with_centres = blocks.groupBy("node", "block").cogroup(per_block.groupBy("node", "block"))
+    handed = with_centres.applyInArrow(_hand_down, schema)
     child_name = F.xxhash64("node", "child")
     handed = store(handed.withColumn("node", child_name))
 
@@ -184,14 +197,42 @@ def _links_of_whole_nodes(
     return of_points.union(directed.selectExpr("x.first_id", "0L", "y.first_id"))
 
 
+def _in_tiles(pairs: DataFrame, cells: DataFrame, bundle_bytes: int, store: Store) -> DataFrame:
+    """Add to each pair of cells its tile: the two bundles that hold them.
+
+    Neighbours in the tree share a bundle, which exceeds ``bundle_bytes`` by one cell at most.
+    """
+    # A point has its coordinates, its id and up to two nodes.
+    n_bytes = F.col("size") * (8 * F.size("centre") + 8 + 2 * NODE.itemsize)
+    total = cells.agg(F.sum(n_bytes)).first()[0] or 1
+    # Few points get smaller bundles, so that every core has about two tiles.
+    min_bundles = 2 * math.sqrt(cells.sparkSession.sparkContext.defaultParallelism)
+    bundle_bytes = min(bundle_bytes, math.ceil(total / min_bundles))
+    before = F.sum(n_bytes).over(Window.orderBy("path")) - n_bytes
+    bundles = store(cells.select("node", F.floor(before / bundle_bytes).alias("bundle")))
+    placed = pairs.join(bundles.toDF("a", "x"), "a").join(bundles.toDF("b", "y"), "b")
+    tiled = placed.select(F.least("x", "y"), F.greatest("x", "y"), "a", "b")
+    return store(tiled.toDF(*_TILE, "a", "b"))
+
+
 def _links_between_cells(
     pairs: DataFrame, points: DataFrame, min_cosine: float, store: Store
 ) -> DataFrame:
-    by_cell = points.groupBy("node").agg(_gathered(F.xxhash64("id")))
-    schema = "node long, tree array<binary>"
-    trees = store(by_cell.mapInArrow(partial(_build_trees, reach_of(min_cosine)), schema))
-    paired = pairs.join(trees.toDF("a", "left"), "a").join(trees.toDF("b", "right"), "b")
-    return paired.mapInArrow(partial(_traverse_cells, min_cosine), _LINKS)
+    def build(cell: pa.Table) -> pa.Table:
+        return _tree_in_pieces(cell, reach_of(min_cosine))
+
+    def traverse(tile: pa.Table, pieces: pa.Table) -> pa.Table:
+        return _traverse_tile(tile, _unpacked(pieces), min_cosine)
+
+    by_cell = points.withColumn("draw", F.xxhash64("id")).groupBy("node")
+    trees = store(by_cell.applyInArrow(build, "node long, piece long, content binary"))
+    needed = store(pairs.select(*_TILE, F.explode(F.array("a", "b")).alias("node")).distinct())
+    n_tasks = max(1, 2 * needed.select(*_TILE).distinct().count())
+    tiles, pieces = (
+        rows.repartition(n_tasks, *_TILE).groupBy(*_TILE)
+        for rows in (pairs, trees.join(needed, "node"))
+    )
+    return tiles.cogroup(pieces).applyInArrow(traverse, _LINKS)
 
 
 def _each_row(batches: Batches) -> Iterator[dict[str, pa.Scalar]]:
@@ -219,62 +260,87 @@ def _pick_centres(cell_size: int, batches: Batches) -> Batches:
         yield pa.record_batch({"node": [row["node"]], "centres": [centres]})
 
 
-def _hand_down(batches: Batches) -> Batches:
+def _hand_down(block: pa.Table, parent: pa.Table) -> pa.Table:
     """Copies have children with one centre, and are dealt among these in turn."""
-    for row in _each_row(batches):
-        _, ids, vectors = row["points"].values.flatten()
-        points, centres = _matrix(vectors), _matrix(row["centres"].values)
-        offsets = centres - centres[0]
-        if offsets.any():
-            nearness = (points - centres[0]) @ offsets.T - (offsets**2).sum(axis=1) / 2
-            child = nearness.argmax(axis=1)
-        else:
-            child = (row["block"].as_py() + np.arange(len(ids))) % len(centres)
-        yield pa.record_batch(
-            {
-                "id": ids,
-                "vector": vectors,
-                "node": pa.repeat(row["node"], len(ids)),
-                "child": child.astype(np.int32),
-                "distance": np.linalg.norm(points - centres[child], axis=1),
-            }
-        )
-
-
-def _build_trees(reach: float, batches: Batches) -> Batches:
-    for row in _each_row(batches):
-        _, ids, vectors = row["points"].values.flatten()
-        tree = CoverTree.build(ids.to_numpy(), _matrix(vectors), reach)
-        packed = [values.tobytes() for values in (tree.ids, tree.points, tree.nodes)]
-        yield pa.record_batch({"node": [row["node"]], "tree": [packed]})
-
-
-def _unpacked(tree: pa.ListScalar) -> CoverTree:
-    ids, points, nodes = map(np.frombuffer, tree.as_py(), (np.int64, np.float64, NODE))
-    return CoverTree(ids, points.reshape(len(ids), -1), nodes)
+    if not len(block):
+        return pa.table({})
+    block = block.sort_by("id")
+    points = _matrix(block["vector"].combine_chunks())
+    centres = _matrix(parent["centres"][0].values)
+    offsets = centres - centres[0]
+    if offsets.any():
+        nearness = (points - centres[0]) @ offsets.T - (offsets**2).sum(axis=1) / 2
+        child = nearness.argmax(axis=1)
+    else:
+        child = (parent["block"][0].as_py() + np.arange(len(block))) % len(centres)
+    return pa.table(
+        {
+            "id": block["id"],
+            "vector": block["vector"],
+            "node": block["node"],
+            "child": child.astype(np.int32),
+            "distance": np.linalg.norm(points - centres[child], axis=1),
+        }
+    )
 
 
-def _traverse_cells(min_cosine: float, batches: Batches) -> Batches:
-    """For each point with links in a pair of cells, their number and one relative of its class."""
-    for row in _each_row(batches):
-        left, right = _unpacked(row["left"]), _unpacked(row["right"])
-        left_sizes, right_sizes = left.sizes(), right.sizes()
-        left_credit, right_credit = np.zeros_like(left_sizes), np.zeros_like(right_sizes)
-        ids = np.concatenate([left.ids, right.ids])
-        roots = np.arange(len(ids))
-        for a, b in linked_nodes(left, right, min_cosine):
-            np.add.at(left_credit, a, right_sizes[b])
-            np.add.at(right_credit, b, left_sizes[a])
-            roots = unite(roots, left.nodes["start"][a], len(left.ids) + right.nodes["start"][b])
-
-        # All points of a linked node are in one class, so each is related to the one before it.
-        follows = np.append(left.to_points(left_credit, 1), right.to_points(right_credit, 1))
-        roots = unite(roots, np.flatnonzero(follows), np.flatnonzero(follows) - 1)
-        if row["a"] == row["b"]:
-            n_links = left.to_points(left_credit) - 1
-        else:
-            n_links = np.append(left.to_points(left_credit), right.to_points(right_credit))
-        linked = np.flatnonzero(n_links > 0)
-        yield pa.record_batch(
-            {"id": ids[linked], "n_links": n_links[linked], "relative": ids[roots[linked]]}
-        )
+def _tree_in_pieces(cell: pa.Table, reach: float) -> pa.Table:
+    """The shape of the cell's points, then its tree's ids, points and nodes, as numbered pieces."""
+    cell = cell.sort_by([("draw", "ascending"), ("id", "ascending")])
+    tree = CoverTree.build(cell["id"].to_numpy(), _matrix(cell["vector"].combine_chunks()), reach)
+    shape = np.array(tree.points.shape, np.int64)
+    packed = b"".join(values.tobytes() for values in (shape, tree.ids, tree.points, tree.nodes))
+    pieces = [packed[start : start + _PIECE_BYTES] for start in range(0, len(packed), _PIECE_BYTES)]
+    node = pa.repeat(cell["node"][0], len(pieces))
+    return pa.table({"node": node, "piece": np.arange(len(pieces)), "content": pieces})
+
+
+def _unpacked(pieces: pa.Table) -> dict[int, CoverTree]:
+    pieces = pieces.sort_by([("node", "ascending"), ("piece", "ascending")])
+    cells, (content, bounds) = pieces["node"].to_numpy(), unpack(pieces["content"].combine_chunks())
+    starts, trees = np.flatnonzero(starts_run(cells)), {}
+    for cell, packed in zip(cells[starts].tolist(), np.split(content, bounds[starts[1:]])):
+        words = packed.view(np.int64)
+        size, n_dimensions = words[:2]
+        ids, points, nodes = np.split(words[2:], [size, size * (1 + n_dimensions)])
+        trees[cell] = CoverTree(ids, points.view(np.float64).reshape(size, -1), nodes.view(NODE))
+    return trees
+
+
+def _traverse_tile(pairs: pa.Table, trees: dict[int, CoverTree], min_cosine: float) -> pa.Table:
+    """For each point with links in a tile, their number and one relative of its class."""
+    ids = np.concatenate([tree.ids for tree in trees.values()])
+    ends = np.cumsum([len(tree.ids) for tree in trees.values()])
+    places_of = dict(zip(trees, np.split(np.arange(len(ids)), ends[:-1])))
+    n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
+        linked, counts, relatives = _traverse_cells(trees[a], trees[b], min_cosine)
+        if len(linked):
+            places = np.append(places_of[a], places_of[b])
+            n_links[places[linked]] += counts
+            roots = unite(roots, places[linked], places[relatives])
+    linked = np.flatnonzero(n_links)
+    return pa.table({"id": ids[linked], "n_links": n_links[linked], "relative": ids[roots[linked]]})
+
+
+def _traverse_cells(
+    left: CoverTree, right: CoverTree, min_cosine: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of the linked points, left before right, their link counts and their relatives."""
+    left_sizes, right_sizes = left.sizes(), right.sizes()
+    left_credit, right_credit = np.zeros_like(left_sizes), np.zeros_like(right_sizes)
+    roots = np.arange(len(left.ids) + len(right.ids))
+    for a, b in linked_nodes(left, right, min_cosine):
+        np.add.at(left_credit, a, right_sizes[b])
+        np.add.at(right_credit, b, left_sizes[a])
+        roots = unite(roots, left.nodes["start"][a], len(left.ids) + right.nodes["start"][b])
+
+    # All points of a linked node are in one class, so each is related to the one before it.
+    follows = np.append(left.to_points(left_credit, 1), right.to_points(right_credit, 1))
+    roots = unite(roots, np.flatnonzero(follows), np.flatnonzero(follows) - 1)
+    if left is right:
+        n_links = left.to_points(left_credit) - 1
+    else:
+        n_links = np.append(left.to_points(left_credit), right.to_points(right_credit))
+    linked = np.flatnonzero(n_links > 0)
+    return linked, n_links[linked], roots[linked]

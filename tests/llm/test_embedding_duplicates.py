@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from panelforge.llm.cover_tree import CoverTree, linked_nodes, reach_of
 from panelforge.llm.embedding_duplicates import embedding_classes
+from panelforge.sources import scratch
 from tests.llm.corpus import in_order, smallest_relatives, table
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -50,6 +51,27 @@ def test_several_upper_levels_with_a_hot_vector(spark):
     assert in_order(found.collect()) == in_order(expected)
 
 
+def test_evenly_spread_vectors_are_linked_exactly_without_rows_of_a_cells_size(spark, monkeypatch):
+    save_table, row_bytes = scratch.save_table, []
+
+    def measured(*arguments):
+        saved = save_table(*arguments)
+        content = saved.toArrow()
+        row_bytes.append(content.nbytes / max(1, content.num_rows))
+        return saved
+
+    monkeypatch.setattr(scratch, "save_table", measured)
+    draw = np.random.default_rng(2)
+    points = np.tile(draw.normal(size=(1000, 64)), (2, 1)) + draw.normal(0, 0.33, (2000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    linked = (points @ points.T >= 0.9) & ~np.eye(2000, dtype=bool)
+    roots = smallest_relatives(range(2000), np.argwhere(linked).tolist())
+    expected = [(n, int(linked[n].sum()), root, n == root) for n, root in roots.items()]
+    found = embedding_classes(table(spark, list(enumerate(points.tolist())), SCHEMA), cell_size=400)
+    assert in_order(found.collect()) == in_order(expected)
+    assert max(row_bytes) < 10_000
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0] * 4, [1.0, None, 0, 0], [np.nan, 0, 0, 0], [np.inf, 0, 0, 0]] * 2
     rows = [(1, [1.0, 0, 0, 0]), (1, [-1.0, 0, 0, 0]), (None, [1.0, 0, 0, 0]), (4, [1.0, 0, 0])]
