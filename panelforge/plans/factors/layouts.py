@@ -1,5 +1,7 @@
 """The date-by-factor matrix of returns, in long and in wide form."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,15 +10,16 @@ from panelforge.functions.names import safe_name
 from panelforge.functions.quoting import quoted
 from panelforge.operators.panel_dates import complete_grid
 from panelforge.plans.inputs import Inputs
+from panelforge.session import session_for_width
 from panelforge.settings import DEFAULTS, Settings
 from panelforge.sources import files
 from panelforge.sources.literals import literal_table
 from panelforge.sources.parquet import save_table
 from panelforge.sources.scratch import materialize, output_path
 
-# Spark's plans and Parquet's writers suffer beyond this many columns.
-MAX_WIDTH = 5000
 COLUMNS = "_columns.json"
+# Every task and every file pays for each column, so each gets about a Parquet row group of cells.
+_CELLS_PER_TASK = 16_000_000
 
 
 def factor_return_grid(
@@ -47,17 +50,19 @@ def factor_wide_table(
     return saved
 
 
-def pivot(returns: DataFrame, max_width: int = MAX_WIDTH) -> tuple[DataFrame, dict[str, str]]:
-    """The wide table and the factor of each of its columns, or an error if they are too many.
+def pivot(returns: DataFrame, max_width: int | None = None) -> tuple[DataFrame, dict[str, str]]:
+    """The wide table and the factor of each of its columns, or an error above any ``max_width``.
 
     One shuffle gathers the cells into an array per date, and the table is then a plain projection.
-    Spark's own ``pivot`` would plan an aggregate with a buffer for every column.
+    Spark's own ``pivot`` would plan an aggregate with a buffer for every column. A very wide table
+    belongs to a session of its own, so only a global view can show it to the caller's SQL.
     """
     returns = materialize(returns.select("factor_name", "date", "return"), "returns")
     factors = returns.select("factor_name").distinct()
-    if (n_factors := factors.count()) > max_width:
+    n_factors = factors.count()
+    if max_width is not None and n_factors > max_width:
         raise ValueError(
-            f"{n_factors} factors are more than the {max_width} columns that can be planned; "
+            f"{n_factors} factors are more than the {max_width} columns that are allowed; "
             "factor_return_grid gives the same cells in long form"
         )
     named = factors.select(safe_name(F.col("factor_name")), "factor_name")
@@ -69,5 +74,8 @@ def pivot(returns: DataFrame, max_width: int = MAX_WIDTH) -> tuple[DataFrame, di
         F.sort_array(F.collect_list(F.struct("place", "return"))).alias("cells")
     )
     line = densify(F.col("cells.place"), F.col("cells.return"), F.lit(n_factors), fill=None)
+    lines = gathered.select("date", line.alias("line"))
+    lines = materialize(lines, "lines", reader=session_for_width(returns.sparkSession, n_factors))
+    n_tasks = max(1, math.ceil(lines.count() * n_factors / _CELLS_PER_TASK))
     columns = [f"get(line, {n}) AS {quoted(name)}" for n, name in enumerate(factor_of_column)]
-    return gathered.withColumn("line", line).selectExpr("date", *columns), factor_of_column
+    return lines.coalesce(n_tasks).selectExpr("date", *columns), factor_of_column

@@ -51,6 +51,25 @@ def test_any_width_is_one_table_that_a_rerun_replaces_whole(spark, tmp_path):
         layouts.pivot(Inputs(spark, data_dir).factor_returns(), max_width=1)
 
 
+@pytest.fixture
+def many_factors(tmp_path):
+    rows = [(f"f{n:04d}", month_end(1 + n % 2), n) for n in range(5001)]
+    return write_inputs(tmp_path / "in", factor_monthly=raw_table("name,date,ret", rows))
+
+
+def assert_all_cells(wide):
+    places = np.arange(5001)
+    assert list(wide.columns) == ["date", *(f"f{n:04d}" for n in places)]
+    expected = [np.where(places % 2 == month, places, np.nan) for month in (0, 1)]
+    np.testing.assert_array_equal(wide.set_index("date").sort_index().to_numpy(), expected)
+
+
+def test_thousands_of_factors_are_pivoted_without_changing_the_session(spark, many_factors):
+    before = spark.conf.getAll
+    assert_all_cells(to_pandas(layouts.factor_pivot(spark, many_factors)))
+    assert spark.conf.getAll == before
+
+
 def test_every_factor_gets_a_column_whatever_its_name(spark, tmp_path):
     names = ["size", "Size", "size ", "date", "a.b", "a`b", "\N{INCREMENT}", "x" * 300]
     rows = [(name, "2020-01-31", number) for number, name in enumerate(names)]
