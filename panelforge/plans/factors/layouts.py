@@ -42,12 +42,13 @@ def factor_wide_table(
     """Save the clean returns as one table with a row per date and a column per factor.
 
     Not every name can serve as a column's, so a file inside the table gives each column's factor.
+    The rows are returned without reading the table back, which is slow with very many columns.
     """
     path = output_path(spark, output_dir, "factor_wide_table")
     wide, factor_of_column = pivot(Inputs(spark, data_dir, settings).factor_returns())
-    saved = save_table(wide, path)
+    save_table(wide, path)
     files.create_json(spark, files.join(path, COLUMNS), factor_of_column)
-    return saved
+    return wide
 
 
 def pivot(returns: DataFrame, max_width: int | None = None) -> tuple[DataFrame, dict[str, str]]:

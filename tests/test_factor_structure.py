@@ -70,6 +70,11 @@ def test_thousands_of_factors_are_pivoted_without_changing_the_session(spark, ma
     assert spark.conf.getAll == before
 
 
+def test_thousands_of_factors_are_saved_as_one_table(spark, many_factors, tmp_path):
+    assert_all_cells(to_pandas(layouts.factor_wide_table(spark, many_factors, str(tmp_path))))
+    assert_all_cells(pd.read_parquet(tmp_path / "factor_wide_table"))
+
+
 def test_every_factor_gets_a_column_whatever_its_name(spark, tmp_path):
     names = ["size", "Size", "size ", "date", "a.b", "a`b", "\N{INCREMENT}", "x" * 300]
     rows = [(name, "2020-01-31", number) for number, name in enumerate(names)]
