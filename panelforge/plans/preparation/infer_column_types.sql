@@ -1,12 +1,16 @@
 -- Per raw column: how many cells are present, numbers and integers, and the type that follows.
+-- A row of nulls counts for nothing, and keeps the columns of a table without rows.
 WITH cells AS (
-    SELECT 'stocks' AS dataset, column_name, cell FROM stock_monthly
+    SELECT 'stocks' AS dataset, column_name, cell
+    FROM (FROM stock_monthly UNION ALL BY NAME SELECT NULL AS ord)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (* EXCLUDE (ord)))
     UNION ALL
-    SELECT 'fundamentals', column_name, cell FROM firm_reports
+    SELECT 'fundamentals', column_name, cell
+    FROM (FROM firm_reports UNION ALL BY NAME SELECT NULL AS ord)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (* EXCLUDE (ord)))
     UNION ALL
-    SELECT 'factors', column_name, cell FROM factor_monthly
+    SELECT 'factors', column_name, cell
+    FROM (FROM factor_monthly UNION ALL BY NAME SELECT NULL AS ord)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (* EXCLUDE (ord)))
 ), counts AS (
     SELECT dataset, column_name, count(@text(cell)) AS n_present,

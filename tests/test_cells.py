@@ -105,3 +105,12 @@ def test_trimming_and_identifiers(spark):
 def test_white_space_is_pythons_without_the_information_separators():
     spaces = {chr(code) for code in range(sys.maxunicode + 1) if chr(code).isspace()}
     assert set(cells.WHITE_SPACE) == spaces - set("\x1c\x1d\x1e\x1f")
+
+
+def test_text_that_is_no_whole_number_costs_no_failed_cast(spark, configure, monkeypatch):
+    configure("spark.sql.ansi.enabled", True)
+    parse = cells.F.expr
+    monkeypatch.setattr(cells.F, "expr", lambda sql: parse(sql.replace("try_cast", "cast")))
+    expected = dict.fromkeys(["Acme", "0.25", "7.0", "", " ", "-", "1 2", "9" * 20, None])
+    expected |= {"7": 7, "　-007\t": -7, "+0": 0, "0" * 30 + "5": 5, str(-(2**63)): -(2**63)}
+    assert convert(spark, cells.to_whole_number, expected) == list(expected.values())
