@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from panelforge.datasets import ORDER
 from panelforge.functions.quoting import quoted
-from panelforge.operators.cleaning import history_length, unique_rows, valid_rows
+from panelforge.operators.cleaning import unique_rows_by_entity, valid_rows
 from panelforge.operators.headers import with_absent_as_null
+from panelforge.operators.joins import broadcast_if_few
 from panelforge.operators.panel_dates import join_calendar
 from panelforge.operators.recipes import known_fields_then
 from panelforge.operators.regimes import has_regime, regimes_on_all_dates
@@ -89,10 +90,10 @@ class Store(ABC):
 
     @abstractmethod
     def _apply(self, current: Snapshot, rows: DataFrame) -> Snapshot:
-        """Write what these key-unique rows replace or add; the store may be empty."""
+        """Write what these materialized, key-unique rows replace or add; the store may be empty."""
 
     def _load(self, empty: Snapshot, raw: DataFrame) -> Snapshot:
-        return self._apply(empty, unique_rows(raw, self.dataset))
+        return self._apply(empty, materialize(unique_rows_by_entity(raw, self.dataset), "loaded"))
 
     def _merge(self, current: Snapshot, valid: DataFrame) -> Snapshot:
         keys = self.dataset.keys
@@ -124,17 +125,16 @@ class StockPanelStore(Store):
     WAITING, ROSTER = "waiting", "roster"
 
     def _apply(self, current: Snapshot, rows: DataFrame) -> Snapshot:
-        is_released = history_length("stock_id") >= self.settings.min_history
         roster = rows.select("stock_id").limit(0)
         if CLEAN in current.tables:
             # Nothing is ever deleted, so a stock on the roster has been released for good.
             roster = current.read(self.ROSTER)
             rows = overridden(current.read(self.WAITING), rows, self.dataset.keys)
-            rows = rows.join(roster.toDF("_listed"), F.expr("stock_id = _listed"), "left")
-            is_released |= F.col("_listed").isNotNull()
-        judged = materialize(rows.withColumn("_released", is_released).drop("_listed"), "stocks")
-        released = judged.where("_released").drop("_released")
-        waiting = judged.where("NOT _released").drop("_released")
+        short = rows.groupBy("stock_id").count().where(F.col("count") < self.settings.min_history)
+        held = short.join(roster, "stock_id", "left_anti").selectExpr("stock_id AS _held")
+        held = broadcast_if_few(materialize(held, "held-stocks"))
+        released = rows.join(held, F.expr("stock_id = _held"), "left_anti")
+        waiting = rows.join(held, F.expr("stock_id = _held"), "left_semi")
         listed = roster.union(released.select("stock_id")).distinct()
         return current.side_by_side(
             lambda saved: self._by_year(released).applied(saved, CLEAN),
@@ -172,10 +172,11 @@ class FundamentalsStore(Store):
         dropped = [name for name in coverage.n_values if name not in kept]
         if CLEAN in current.tables and kept != current.notes["kept"]:
             rows = overridden(current.read(CLEAN).join(current.read(self.SPARSE), keys), rows, keys)
+            rows = materialize(rows, "reports")
             side_tables = current.tables.keys() - {CLEAN, self.SPARSE}
             current = replace(current, tables={name: current.tables[name] for name in side_tables})
 
-        rows = materialize(with_absent_as_null(rows, [*kept, *dropped], "double"), "reports")
+        rows = with_absent_as_null(rows, [*kept, *dropped], "double")
         clean = self._by_year(known_fields_then(rows, self.dataset, kept))
         sparse = replace(clean, rows=rows.selectExpr(*keys, *map(quoted, dropped)))
         return current.noting(kept=kept).side_by_side(
@@ -207,7 +208,7 @@ class RegimeStore(Store):
         return self.snapshot().read(self.RETURNS)
 
     def _apply(self, current: Snapshot, rows: DataFrame) -> Snapshot:
-        rows = materialize(known_fields_then(rows, self.dataset), "returns")
+        rows = known_fields_then(rows, self.dataset)
         merged, windows = self._by_year(rows).applied(current, self.RETURNS), self.settings.windows
         if CLEAN in current.tables:
             regimes = self._refreshed(merged, rows.select("date").distinct())

@@ -53,6 +53,19 @@ def stocks(spark, tmp_path):
     return store
 
 
+@pytest.fixture
+def copies(stocks, monkeypatch):
+    """The columns of each intermediate table that is written after the load."""
+    materialize, columns = stores.materialize, []
+
+    def noted(rows, label):
+        columns.append(rows.columns)
+        return materialize(rows, label)
+
+    monkeypatch.setattr(stores, "materialize", noted)
+    return columns
+
+
 def test_stock_deliveries_may_be_split_reordered_and_repeated(spark, stocks):
     for numbers in [(1, 3, 3), (5, 4, 2), (0,), (1, 3)]:
         stocks.merge(updates(spark, *numbers))
@@ -69,6 +82,11 @@ def test_the_published_files_are_the_table_and_only_touched_years_are_rewritten(
     assert_same_rows(spark.read.parquet(*stocks.paths()), rebuilt)
 
 
+def test_a_delivery_is_copied_once_on_its_way_into_the_table(spark, stocks, copies):
+    stocks.merge(updates(spark, 1, 3))
+    assert sum("price" in columns for columns in copies) == 1
+
+
 def test_a_delivery_may_lack_columns_and_bring_new_ones(spark, stocks):
     stocks.merge(raw(spark, "permno,date,ret,ticker", [(1, "2020-01-31", 0.5, "A")]))
     assert rows_of(stocks.read(), "price", "ticker") == [(None, "A"), (1.0, None), (2.0, None)]
