@@ -6,18 +6,32 @@ order and any number of times.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from panelforge.datasets import ORDER, RECEIVED_AT, Dataset
 from panelforge.functions.quoting import quoted
-from panelforge.operators.cleaning import keep_latest
+from panelforge.operators.cleaning import keep_latest, thin_repeats
 
 
-def latest_delivered(valid: DataFrame, dataset: Dataset) -> DataFrame:
-    """Each key's last valid row in a delivery, with the ``ord`` that later ones compare against."""
-    return keep_latest(valid.drop(RECEIVED_AT), dataset.keys)
+def latest_delivered(
+    valid: DataFrame, dataset: Dataset, known: DataFrame | None = None
+) -> DataFrame:
+    """Each key's last valid row in a delivery, with the ``ord`` that later ones compare against.
+
+    A row is left out unless it outranks the ``ord`` that is ``known`` for its key. Both meet in the
+    shuffle by entity, where a join would shuffle the whole rows once more.
+    """
+    keys, rows = dataset.keys, thin_repeats(valid.drop(RECEIVED_AT), dataset)
+    if known is None:
+        return keep_latest(rows.repartition(dataset.entity), keys)
+    marks = known.selectExpr(*keys, f"{ORDER} AS _mark").where("_mark IS NOT NULL")
+    both = rows.unionByName(marks, allowMissingColumns=True).repartition(dataset.entity)
+    versions = Window.partitionBy(*keys).orderBy(F.desc(ORDER))
+    everything = versions.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = both.withColumn("_known", F.max("_mark").over(everything)).where("_mark IS NULL")
+    return keep_latest(marked, keys).where(f"nvl({ORDER} > _known, true)").drop("_mark", "_known")
 
 
 def not_yet_seen(delivered: DataFrame, seen: DataFrame | None) -> DataFrame:

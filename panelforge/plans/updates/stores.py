@@ -96,12 +96,12 @@ class Store(ABC):
         return self._apply(empty, materialize(unique_rows_by_entity(raw, self.dataset), "loaded"))
 
     def _merge(self, current: Snapshot, valid: DataFrame) -> Snapshot:
-        keys = self.dataset.keys
-        winners = self._by_year(materialize(latest_delivered(valid, self.dataset), "delivery"))
-        if winners.parts & current.folders(VERSIONS).keys():
-            known = current.read(VERSIONS, winners.parts).withColumnRenamed(ORDER, "_known")
-            newer = winners.rows.join(known, keys, "left").where(f"nvl({ORDER} > _known, true)")
-            winners = self._by_year(materialize(newer.drop("_known"), "winners"))
+        keys, known = self.dataset.keys, None
+        if current.folders(VERSIONS):
+            if parts := self._by_year(valid).parts & current.folders(VERSIONS).keys():
+                known = current.read(VERSIONS, parts)
+        newest = latest_delivered(valid, self.dataset, known)
+        winners = self._by_year(materialize(newest, "delivery"))
         versions = replace(winners, rows=winners.rows.select(*keys, ORDER))
         return current.side_by_side(
             lambda saved: self._apply(saved, winners.rows.drop(ORDER)),

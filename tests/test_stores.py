@@ -87,6 +87,14 @@ def test_a_delivery_is_copied_once_on_its_way_into_the_table(spark, stocks, copi
     assert sum("price" in columns for columns in copies) == 1
 
 
+def test_earlier_deliveries_cost_a_later_one_no_further_copy(spark, stocks, copies):
+    stocks.merge(updates(spark, 1))
+    copies.clear()
+    stocks.merge(updates(spark, 0, 1, 5))
+    assert sum("price" in columns for columns in copies) == 1
+    assert rows_of(stocks.read(), "stock_return") == [(0.1,), (0.2,), (0.7,), (1.1,)]
+
+
 def test_a_delivery_may_lack_columns_and_bring_new_ones(spark, stocks):
     stocks.merge(raw(spark, "permno,date,ret,ticker", [(1, "2020-01-31", 0.5, "A")]))
     assert rows_of(stocks.read(), "price", "ticker") == [(None, "A"), (1.0, None), (2.0, None)]
