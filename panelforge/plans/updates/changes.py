@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,9 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.functions.quoting import quoted
-from panelforge.operators.joins import broadcast_if_few
+from panelforge.operators.cleaning import keep_latest
+from panelforge.operators.joins import MAX_BROADCAST_ROWS
 from panelforge.sources.snapshots import PART, Snapshot
 
+_ROWS_PER_BUCKET = 200_000
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -34,13 +38,31 @@ class Changes:
 
         The saved rows are only filtered, not shuffled, unless the changed keys are very many.
         """
-        rows, parts = self.rows.withColumn(PART, self.part).hint("rebalance", PART), None
+        new, parts = self.rows.withColumn(PART, self.part), None
+        rows = new.hint("rebalance", PART)
         if table in snapshot.tables:
             columns = snapshot.schema(table).names
             if set(self.rows.columns) <= set(columns):
                 parts = self.parts
-            changed = broadcast_if_few(self.rows.select(*self.keys), self.n_rows)
-            others = snapshot.read(table, parts).join(changed, list(self.keys), "left_anti")
-            others = others.select(*map(quoted, columns), self.part.alias(PART))
-            rows = others.unionByName(rows, allowMissingColumns=True)
+            saved = snapshot.read(table, parts).withColumn(PART, self.part)
+            if self.n_rows > MAX_BROADCAST_ROWS:
+                rows = self._merged_in_buckets(saved, new)
+            else:
+                changed = F.broadcast(self.rows.select(*self.keys))
+                others = saved.join(changed, list(self.keys), "left_anti")
+                others = others.select(*map(quoted, saved.columns))
+                rows = others.unionByName(rows, allowMissingColumns=True)
         return snapshot.write(table, rows.sortWithinPartitions(PART, *self.keys), parts)
+
+    def _merged_in_buckets(self, saved: DataFrame, new: DataFrame) -> DataFrame:
+        """One shuffle by partition and first key both finds the replaced rows and lays out files.
+
+        A join on all keys would scatter each entity's rows, which then compress badly, and have
+        every task write to every partition.
+        """
+        n_buckets = math.ceil((saved.count() + self.n_rows) / len(self.parts) / _ROWS_PER_BUCKET)
+        both = saved.unionByName(new.withColumn("_is_new", F.lit(True)), allowMissingColumns=True)
+        both = both.withColumn("_bucket", F.pmod(F.xxhash64(self.keys[0]), n_buckets))
+        together = both.repartition(PART, "_bucket")
+        merged = keep_latest(together, [PART, *self.keys, "_bucket"], ["_is_new"])
+        return merged.drop("_is_new", "_bucket")

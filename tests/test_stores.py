@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from panelforge import Settings
 from panelforge.operators import recipes
+from panelforge.operators.joins import MAX_BROADCAST_ROWS
 from panelforge.operators.regimes import regime_features, regimes_on_all_dates
 from panelforge.plans.prepared import CLEAN
 from panelforge.plans.updates import stores
+from panelforge.plans.updates.changes import Changes
 from panelforge.plans.updates.deliveries import panel_changes
 from panelforge.plans.updates.stores import (
     FundamentalsStore,
@@ -95,6 +97,20 @@ def test_earlier_deliveries_cost_a_later_one_no_further_copy(spark, stocks, copi
     assert rows_of(stocks.read(), "stock_return") == [(0.1,), (0.2,), (0.7,), (1.1,)]
 
 
+def test_too_many_changes_to_broadcast_do_not_scatter_the_years(spark, tmp_path, configure):
+    def changes(first, last, value):
+        rows = spark.range(first, last).selectExpr("id", f"{value} AS value")
+        return Changes.of(rows, ["id"], F.expr("string(2000 + id % 10)"))
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    saved = changes(0, 600, "1").applied(Snapshot(spark, str(tmp_path)), CLEAN)
+    many = replace(changes(400, 1000, "int(NULL)"), n_rows=MAX_BROADCAST_ROWS + 1)
+    merged = many.applied(saved, CLEAN).read(CLEAN)
+    assert rows_of(merged) == [(n, 1 if n < 400 else None) for n in range(1000)]
+    assert len(merged.inputFiles()) == 10
+
+
 def test_a_delivery_may_lack_columns_and_bring_new_ones(spark, stocks):
     stocks.merge(raw(spark, "permno,date,ret,ticker", [(1, "2020-01-31", 0.5, "A")]))
     assert rows_of(stocks.read(), "price", "ticker") == [(None, "A"), (1.0, None), (2.0, None)]
