@@ -9,10 +9,12 @@ from types import SimpleNamespace
 import pytest
 
 from panelforge.jobs import JOBS
+from panelforge.operators.recipes import sorted_stock_panel
 from panelforge.operators.upsert import not_yet_seen
 from panelforge.plans.features.merges import with_reports
 from panelforge.plans.inputs import Inputs
 from panelforge.sources.scratch import materialize, shared_folder
+from tests.building import month_end, raw, rows_of
 
 
 def plan_of(frame) -> str:
@@ -56,6 +58,13 @@ def test_repeats_are_dropped_before_the_first_shuffle(spark, small_dir):
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
+def test_whole_rows_of_a_stock_stay_together_on_their_way_to_the_sorted_panel(spark):
+    rows = raw(spark, "permno,date,ret", [(1, month_end(1 + n % 2), n) for n in range(40)])
+    panel = sorted_stock_panel(rows.repartition(5), min_history=2)
+    assert not re.search(r"hashpartitioning\([^)]*date#", plan_of(panel))
+    assert rows_of(panel) == [(1, month_end(1), 38.0), (1, month_end(2), 39.0)]
+
+
 def test_distinct_texts_are_cut_to_the_top_before_they_meet(spark, small_dir):
     steps = operators(plan_of(JOBS["unparsed_cells"](spark, small_dir)))
     assert ("WindowGroupLimit", "Exchange") in pairwise(steps)
