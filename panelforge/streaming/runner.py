@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelforge.plans.inputs import Inputs
+from panelforge.session import bound_tasks
 from panelforge.sources import files
 from panelforge.sources.raw import is_parquet, read_raw, with_stored_order
 
@@ -28,6 +29,7 @@ def read_feed(inputs: Inputs, table: str, folder: str) -> DataFrame:
     if not (is_parquet(source) and files.is_folder(spark, source)):
         source, options = _land(inputs, source, folder), {"recursiveFileLookup": True}
     stored = files.load(spark.read.options(**options), source)
+    bound_tasks(spark, files.total_bytes(spark, source))
     files_per_batch = min(math.ceil(len(stored.inputFiles()) / N_BATCHES), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(stored.schema).options(**options)
     feed = reader.option("maxFilesPerTrigger", files_per_batch).parquet(files.as_pattern(source))
