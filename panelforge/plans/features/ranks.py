@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from panelforge.sources.scratch import materialize, output_path
 
 _KEYS = ["stock_id", "month_end"]
 _CODES = ["hdr_cusip", "cusip"]
+# A month with more cells than this is not ranked in one task.
+_MAX_CELLS_PER_TASK = 16_000_000
 
 
 def ranked_accounting_features(
@@ -38,7 +42,8 @@ def ranked_accounting_features(
     merged = with_reports(months, reports, settings.publication_lag_months)
     rows = materialize(merged.select(*_KEYS, "report_date", *map(quoted, kept)), "reported")
 
-    ranked = centred_ranks(rows, kept, Ranker.sized_for(rows, ["month_end"]).sliced)
+    ranker = Ranker.sized_for(rows, ["month_end"], _MAX_CELLS_PER_TASK // len(rows.columns))
+    ranked = centred_ranks(rows, kept, ranker.sliced)
     saved = save_table(ranked, output_path(spark, output_dir, "ranked_accounting_features"))
     delivered = with_clean_headers(inputs.raw(FUNDAMENTALS), FUNDAMENTALS)
     features = FUNDAMENTALS.features(delivered.columns)
@@ -49,14 +54,44 @@ def ranked_accounting_features(
 def centred_ranks(rows: DataFrame, features: Sequence[str], sliced: bool = False) -> DataFrame:
     """Replace ``features`` by ``2 * rank / (n + 1) - 1`` among their month's ``n`` values.
 
-    ``rows`` has one row per stock and month, and is read three times. Equal values share their
-    mean rank. All features are ranked in one long table, so more of them add no shuffle; a month
-    that is too large for one task should be ``sliced``.
+    ``rows`` has one row per stock and month. Equal values share their mean rank. More features add
+    no shuffle; a month that is too large for one task should be ``sliced``.
     """
+    return _ranks_in_slices(rows, features) if sliced else _ranks_by_month(rows, features)
+
+
+def _ranks_by_month(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Whole rows are shuffled once, and a month's task ranks them column by column."""
+    others = [name for name in rows.columns if name not in features]
+
+    def rank(month: pa.Table) -> pa.Table:
+        n_filled = np.zeros(len(month), np.int32)
+        for place in range(len(others), month.num_columns):
+            values, is_present = month[place].drop_null(), month[place].is_valid().to_numpy()
+            _, tie, n_tied = np.unique(values.to_numpy(), return_inverse=True, return_counts=True)
+            mean_ranks = np.cumsum(n_tied) - (n_tied - 1) / 2
+            centred = np.zeros(len(month))
+            centred[is_present] = 2 * mean_ranks[tie] / (len(values) + 1) - 1
+            n_filled += ~is_present
+            month = month.set_column(place, month.column_names[place], pa.array(centred))
+        return month.append_column("n_filled", pa.array(n_filled))
+
+    # Grouped functions cannot take names with dots.
+    plain = [f"_{place}" for place in range(len(rows.columns))]
+    dated = rows.where("month_end IS NOT NULL").select(*map(quoted, [*others, *features]))
+    renamed = dated.toDF(*plain)
+    schema = renamed.withColumn("n_filled", F.lit(0)).schema
+    ranked = renamed.groupBy(plain[others.index("month_end")]).applyInArrow(rank, schema)
+    named = ranked.toDF(*others, *features, "n_filled")
+    return named.select(*map(quoted, [*others, "n_filled", *features]))
+
+
+def _ranks_in_slices(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """All features are ranked in one long table of cells, for which rows are read several times."""
     cells = rows.select(*_KEYS, F.posexplode(feature_array(features)).alias("place", "value"))
     # Adding zero turns -0 into 0.
     cells = cells.where("value IS NOT NULL").withColumn("value", F.col("value") + 0.0)
-    ranked = Ranker(("month_end", "place"), sliced).with_average_rank(cells, "value", "rank")
+    ranked = Ranker(("month_end", "place"), sliced=True).with_average_rank(cells, "value", "rank")
     ranks = ranked.groupBy(*_KEYS).agg(
         F.map_from_entries(F.collect_list(F.struct("place", "rank"))).alias("_ranks")
     )

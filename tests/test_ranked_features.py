@@ -8,7 +8,8 @@ import pytest
 from panelforge.plans.features.ranks import centred_ranks, ranked_accounting_features
 from panelforge.sources.literals import literal_table
 from tests.building import to_pandas
-from tests.comparing import stated
+from tests.comparing import assert_same_rows, stated
+from tests.test_plans import operators, plan_of
 
 JANUARY, FEBRUARY = date(2020, 1, 31), date(2020, 2, 29)
 SCHEMA = "stock_id long, month_end date, `a.b` double, value double"
@@ -34,6 +35,19 @@ def test_ties_gaps_and_lone_values(spark, sliced):
     ]
 
 
+def test_months_that_fit_a_task_take_one_shuffle_of_whole_rows(spark):
+    rows = spark.range(500).selectExpr(
+        "id AS stock_id",
+        "last_day(make_date(2020, 1 + int(id % 3), 1)) AS month_end",
+        "double(nullif(hash(id) % 7, 3)) AS tied",
+        "double(hash(id)) AS spread",
+    )
+    ranked = centred_ranks(rows, ["tied", "spread"])
+    steps = operators(plan_of(ranked))
+    assert steps.count("Exchange") == 1 and "Generate" not in steps
+    assert_same_rows(ranked, centred_ranks(rows, ["tied", "spread"], sliced=True))
+
+
 def test_rows_stay_without_any_feature(spark):
     rows = literal_table(spark, [(1, JANUARY)], "stock_id long, month_end date")
     assert centred_ranks(rows, []).collect() == [(1, JANUARY, 0)]
