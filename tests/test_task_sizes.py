@@ -13,6 +13,7 @@ SPLIT, PARTITIONS = "spark.sql.files.maxPartitionBytes", "spark.sql.shuffle.part
 STOCK_JOBS = [
     "clean_stock_panel",
     "prepare_all_datasets",
+    "clean_vendor_stock_file",
 ]
 
 
