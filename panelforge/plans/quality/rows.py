@@ -1,7 +1,8 @@
 """Accounting for every raw row: which were dropped, at what stage, and where repeats disagree."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
 from panelforge.datasets import DATASETS, FACTORS, ORDER, STOCKS, Dataset
 from panelforge.functions.quoting import quoted
@@ -14,8 +15,9 @@ from panelforge.sources import files
 from panelforge.sources.parquet import save_table
 from panelforge.sources.scratch import output_path
 
-# The copies of one key are spread over this many join keys.
+# The copies of one key are spread over this many groups, in runs of 2 ** _RUN_BITS raw rows.
 _SALTS = 256
+_RUN_BITS = 12
 
 
 def rejected_rows(
@@ -57,14 +59,15 @@ def rejections(raw: DataFrame, dataset: Dataset, min_history: int = 1) -> DataFr
     """The raw rows that do not reach the clean table: ``ord``, ``reason`` and their ``cells``.
 
     A superseded row names its key's last valid row in ``winner_ord``. Rows learn their key's fate
-    through a salted join, so a key with very many copies never gathers in one task.
+    in a shuffle by entity and salt, so a key with very many copies never gathers in one task. A
+    join on the date as well would part an entity's rows, whose cells then compress badly.
     """
     header_of = dict(zip(with_clean_headers(raw, dataset).columns, raw.columns))
     required = [dataset.reader(name)(header_of[name]).alias(name) for name in dataset.required]
     rows = raw.select(
         ORDER,
         computed_once(required),
-        F.pmod(F.xxhash64(ORDER), _SALTS).alias("salt"),
+        _salt(raw).alias("salt"),
         F.struct(*(quoted(name) for name in raw.columns if name != ORDER)).alias("cells"),
     )
     fates = _fates(rows.where(is_valid(dataset)), dataset, min_history)
@@ -76,7 +79,10 @@ def rejections(raw: DataFrame, dataset: Dataset, min_history: int = 1) -> DataFr
     reason = reason.when(F.col(ORDER) < F.col("winner"), "superseded")
     reason = reason.when(F.col("too_short"), "short_history")
 
-    judged = rows.join(fates, [*dataset.keys, "salt"], "left").withColumn("reason", reason)
+    both = rows.unionByName(fates, allowMissingColumns=True).repartition(dataset.entity, "salt")
+    share = Window.partitionBy(*dataset.keys, "salt")
+    told = both.withColumns({name: F.max(name).over(share) for name in ("winner", "too_short")})
+    judged = told.where("cells IS NOT NULL").withColumn("reason", reason)
     return judged.where("reason IS NOT NULL").selectExpr(
         ORDER, "reason", "IF(reason = 'superseded', winner, NULL) AS winner_ord", "cells"
     )
@@ -121,6 +127,16 @@ def conflicts(valid: DataFrame, dataset: Dataset) -> DataFrame:
     return disputed.withColumn("entity", F.col("entity").cast("string"))
 
 
+def _salt(raw: DataFrame) -> Column:
+    """Equal for neighbouring rows, whether ``ord`` is a number or a file and a place in it."""
+    kind = raw.schema[ORDER].dataType
+    parts = [(F.col(ORDER), kind)]
+    if isinstance(kind, StructType):
+        parts = [(F.col(ORDER)[field.name], field.dataType) for field in kind]
+    run = (F.shiftright(p, _RUN_BITS) if isinstance(k, IntegralType) else p for p, k in parts)
+    return F.pmod(F.xxhash64(*run), _SALTS)
+
+
 def _fates(valid: DataFrame, dataset: Dataset, min_history: int) -> DataFrame:
     """For each key and salt that loses a row: the key's ``winner`` and whether it is ``too_short``.
 

@@ -8,11 +8,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from panelforge.datasets import STOCKS
 from panelforge.jobs import JOBS
 from panelforge.operators.recipes import sorted_stock_panel
 from panelforge.operators.upsert import not_yet_seen
 from panelforge.plans.features.merges import with_reports
 from panelforge.plans.inputs import Inputs
+from panelforge.plans.quality.rows import rejections
 from panelforge.sources.scratch import materialize, shared_folder
 from tests.building import month_end, raw, rows_of
 
@@ -65,6 +67,20 @@ def test_whole_rows_of_a_stock_stay_together_on_their_way_to_the_sorted_panel(sp
     assert rows_of(panel) == [(1, month_end(1), 38.0), (1, month_end(2), 39.0)]
 
 
+def test_raw_cells_of_a_stock_stay_together_on_their_way_to_the_quarantine(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(1, month_end(1), value) for value in (0.1, 0.2, 0.3, "C")]
+    rejected = rejections(raw(spark, "permno,date,ret", rows, [1, 2, 10**6, 10**6 + 1]), STOCKS, 2)
+    shuffles = re.findall(r"Exchange\nInput .*cells#.*\nArguments: (.*)", plan_of(rejected))
+    assert len(shuffles) == 1 and "date#" not in shuffles[0]
+    assert rows_of(rejected, "ord", "reason", "winner_ord", "cells.ret") == [
+        (1, "superseded", 10**6, "0.1"),
+        (2, "superseded", 10**6, "0.2"),
+        (10**6, "short_history", None, "0.3"),
+        (10**6 + 1, "no_return", None, "C"),
+    ]
+
+
 def test_distinct_texts_are_cut_to_the_top_before_they_meet(spark, small_dir):
     steps = operators(plan_of(JOBS["unparsed_cells"](spark, small_dir)))
     assert ("WindowGroupLimit", "Exchange") in pairwise(steps)
