@@ -15,6 +15,7 @@ STOCK_JOBS = [
     "prepare_all_datasets",
     "clean_vendor_stock_file",
     "attach_fundamentals",
+    "conflicting_duplicates",
 ]
 
 
