@@ -6,32 +6,38 @@ order and any number of times.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from panelforge.datasets import ORDER, RECEIVED_AT, Dataset
 from panelforge.functions.quoting import quoted
-from panelforge.operators.cleaning import keep_latest, thin_repeats
+from panelforge.operators.cleaning import keep_latest, thin_crowded
 
 
 def latest_delivered(
-    valid: DataFrame, dataset: Dataset, known: DataFrame | None = None
+    valid: DataFrame, dataset: Dataset, known: DataFrame | None = None, group: Column | None = None
 ) -> DataFrame:
     """Each key's last valid row in a delivery, with the ``ord`` that later ones compare against.
 
-    A row is left out unless it outranks the ``ord`` that is ``known`` for its key. Both meet in the
-    shuffle by entity, where a join would shuffle the whole rows once more.
+    A row is left out unless it outranks the ``ord`` that is ``known`` for its key. Both meet in one
+    shuffle, where a join would shuffle the whole rows once more. It is by entity, or by a ``group``
+    that depends on the keys alone, and each group's rows stay together in the result.
     """
-    keys, rows = dataset.keys, thin_repeats(valid.drop(RECEIVED_AT), dataset)
+    keys, rows = dataset.keys, thin_crowded(valid.drop(RECEIVED_AT), dataset)
+    if known is not None:
+        marks = known.selectExpr(*keys, f"{ORDER} AS _mark").where("_mark IS NOT NULL")
+        rows = rows.unionByName(marks, allowMissingColumns=True)
+    if group is not None:
+        keys, rows = ["_group", *keys], rows.withColumn("_group", group)
+    rows = rows.repartition(keys[0])
     if known is None:
-        return keep_latest(rows.repartition(dataset.entity), keys)
-    marks = known.selectExpr(*keys, f"{ORDER} AS _mark").where("_mark IS NOT NULL")
-    both = rows.unionByName(marks, allowMissingColumns=True).repartition(dataset.entity)
+        return keep_latest(rows, keys).drop("_group")
     versions = Window.partitionBy(*keys).orderBy(F.desc(ORDER))
     everything = versions.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marked = both.withColumn("_known", F.max("_mark").over(everything)).where("_mark IS NULL")
-    return keep_latest(marked, keys).where(f"nvl({ORDER} > _known, true)").drop("_mark", "_known")
+    marked = rows.withColumn("_known", F.max("_mark").over(everything)).where("_mark IS NULL")
+    newer = keep_latest(marked, keys).where(f"nvl({ORDER} > _known, true)")
+    return newer.drop("_group", "_mark", "_known")
 
 
 def not_yet_seen(delivered: DataFrame, seen: DataFrame | None) -> DataFrame:
@@ -50,10 +56,21 @@ def not_yet_seen(delivered: DataFrame, seen: DataFrame | None) -> DataFrame:
 
 def overridden(saved: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows in place of saved ones with their keys; a column that one side lacks is null."""
-    others = saved.join(rows.select(*keys), list(keys), "left_anti")
-    return others.selectExpr(*map(quoted, saved.columns)).unionByName(
-        rows, allowMissingColumns=True
-    )
+    return without_keys(saved, rows.select(*keys)).unionByName(rows, allowMissingColumns=True)
+
+
+def without_keys(saved: DataFrame, keys: DataFrame) -> DataFrame:
+    """The saved rows that match no row of ``keys``, with their columns in unchanged order."""
+    return saved.join(keys, keys.columns, "left_anti").selectExpr(*map(quoted, saved.columns))
+
+
+def shared_keys(saved: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that two key-unique tables have in common.
+
+    Unlike a join, a shuffle by the first key keeps an entity's keys together, so they compress.
+    """
+    both = saved.select(*keys).union(rows.select(*keys)).repartition(keys[0])
+    return both.groupBy(*keys).count().where("count > 1").drop("count")
 
 
 def is_numbered(rows: DataFrame) -> bool:

@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelforge.functions.quoting import quoted
 from panelforge.operators.cleaning import keep_latest
 from panelforge.operators.joins import MAX_BROADCAST_ROWS
+from panelforge.operators.upsert import shared_keys, without_keys
+from panelforge.sources.scratch import materialize
 from panelforge.sources.snapshots import PART, Snapshot
 
 _ROWS_PER_BUCKET = 200_000
@@ -19,41 +20,63 @@ _ROWS_PER_BUCKET = 200_000
 
 @dataclass(frozen=True)
 class Changes:
-    """Rows that are unique by ``keys``, with the partitions into which ``part`` puts them."""
+    """Rows that are unique by ``keys``, with the partitions into which ``part`` puts them.
+
+    With ``is_gathered``, each partition's rows already lie together and are written as they lie.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
     part: Column
     parts: frozenset[str]
     n_rows: int
+    is_gathered: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], part: Column) -> Changes:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], part: Column, is_gathered: bool = False
+    ) -> Changes:
         """``rows`` should be cheap to read, and ``part`` must be a period of the calendar."""
         parts, n_rows = rows.agg(F.collect_set(part), F.count("*")).first()
-        return cls(rows, keys, part, frozenset(parts), n_rows)
+        return cls(rows, keys, part, frozenset(parts), n_rows, is_gathered)
+
+    @property
+    def is_large(self) -> bool:
+        """Whether the keys are too many to broadcast."""
+        return self.n_rows > MAX_BROADCAST_ROWS
 
     def applied(self, snapshot: Snapshot, table: str) -> Snapshot:
         """Rewrite the touched partitions of ``table``, or all if the rows bring new columns.
 
-        The saved rows are only filtered, not shuffled, unless the changed keys are very many.
+        The saved rows are only filtered, not shuffled, unless very many of them may be replaced.
         """
         new, parts = self.rows.withColumn(PART, self.part), None
-        rows = new.hint("rebalance", PART)
+        rows = new if self.is_gathered else new.hint("rebalance", PART)
         if table in snapshot.tables:
             columns = snapshot.schema(table).names
             if set(self.rows.columns) <= set(columns):
                 parts = self.parts
             saved = snapshot.read(table, parts).withColumn(PART, self.part)
-            if self.n_rows > MAX_BROADCAST_ROWS:
+            if (replaced := self._few_replaced_keys(saved)) is None:
                 rows = self._merged_in_buckets(saved, new)
             else:
-                changed = F.broadcast(self.rows.select(*self.keys))
-                others = saved.join(changed, list(self.keys), "left_anti")
-                others = others.select(*map(quoted, saved.columns))
+                others = without_keys(saved, F.broadcast(replaced))
                 rows = others.unionByName(rows, allowMissingColumns=True)
         return snapshot.write(table, rows.sortWithinPartitions(PART, *self.keys), parts)
 
+    def _few_replaced_keys(self, saved: DataFrame) -> DataFrame | None:
+        """Keys that cover every replaced row and are few enough to broadcast, or None.
+
+        A large delivery mostly adds rows, so its keys are first compared with the saved ones. That
+        saves nothing where the rows are hardly wider than their keys.
+        """
+        if not self.is_large:
+            return self.rows.select(*self.keys)
+        if len(self.rows.columns) <= 2 * len(self.keys):
+            return None
+        replaced = materialize(shared_keys(saved, self.rows, self.keys), "replaced-keys")
+        return replaced if replaced.count() <= MAX_BROADCAST_ROWS else None
+
     def _merged_in_buckets(self, saved: DataFrame, new: DataFrame) -> DataFrame:
         """One shuffle by partition and first key both finds the replaced rows and lays out files.
 
@@ -66,3 +89,14 @@ class Changes:
         together = both.repartition(PART, "_bucket")
         merged = keep_latest(together, [PART, *self.keys, "_bucket"], ["_is_new"])
         return merged.drop("_is_new", "_bucket")
+
+
+def part_buckets(rows: DataFrame, entity: str, part: Column) -> Column:
+    """A number for each of the buckets of bounded size into which the partitions of ``rows`` fall.
+
+    Each partition is cut by ``entity`` as often as its own size asks, so a small one stays whole.
+    """
+    sizes = rows.groupBy(part).count().collect()
+    counts = [(name, math.ceil(n_rows / _ROWS_PER_BUCKET)) for name, n_rows in sizes]
+    n_buckets = F.create_map(*(F.lit(value) for pair in counts for value in pair))[part]
+    return F.hash(part, F.pmod(F.xxhash64(entity), n_buckets))

@@ -23,10 +23,17 @@ from panelforge.operators.panel_dates import join_calendar
 from panelforge.operators.recipes import known_fields_then
 from panelforge.operators.regimes import has_regime, regimes_on_all_dates
 from panelforge.operators.sparsity import Coverage, measure_coverage
-from panelforge.operators.upsert import is_numbered, latest_delivered, not_yet_seen, overridden
+from panelforge.operators.upsert import (
+    is_numbered,
+    latest_delivered,
+    not_yet_seen,
+    overridden,
+    shared_keys,
+    without_keys,
+)
 from panelforge.plans import prepared
 from panelforge.plans.prepared import CLEAN
-from panelforge.plans.updates.changes import Changes
+from panelforge.plans.updates.changes import Changes, part_buckets
 from panelforge.settings import DEFAULTS, Settings
 from panelforge.sources.scratch import materialize
 from panelforge.sources.snapshots import Snapshot
@@ -89,27 +96,33 @@ class Store(ABC):
         self._merge(current, valid).noting(settings=self.table.choices(self.settings)).publish()
 
     @abstractmethod
-    def _apply(self, current: Snapshot, rows: DataFrame) -> Snapshot:
-        """Write what these materialized, key-unique rows replace or add; the store may be empty."""
+    def _apply(self, current: Snapshot, rows: DataFrame, is_gathered: bool = False) -> Snapshot:
+        """Write what these materialized, key-unique rows replace or add; the store may be empty.
+
+        With ``is_gathered``, the rows of each year already lie together.
+        """
 
     def _load(self, empty: Snapshot, raw: DataFrame) -> Snapshot:
         return self._apply(empty, materialize(unique_rows_by_entity(raw, self.dataset), "loaded"))
 
     def _merge(self, current: Snapshot, valid: DataFrame) -> Snapshot:
-        keys, known = self.dataset.keys, None
-        if current.folders(VERSIONS):
-            if parts := self._by_year(valid).parts & current.folders(VERSIONS).keys():
-                known = current.read(VERSIONS, parts)
-        newest = latest_delivered(valid, self.dataset, known)
-        winners = self._by_year(materialize(newest, "delivery"))
+        """A large delivery is shuffled just once, by year, and is then written as it lies."""
+        keys, delivered = self.dataset.keys, self._by_year(valid)
+        known, dates = None, valid.select("date")
+        if parts := delivered.parts & current.folders(VERSIONS).keys():
+            known = current.read(VERSIONS, parts)
+            dates = dates.union(known.select("date"))
+        group = part_buckets(dates, self.dataset.entity, _year()) if delivered.is_large else None
+        newest = latest_delivered(valid, self.dataset, known, group)
+        winners = self._by_year(materialize(newest, "delivery"), delivered.is_large)
         versions = replace(winners, rows=winners.rows.select(*keys, ORDER))
         return current.side_by_side(
-            lambda saved: self._apply(saved, winners.rows.drop(ORDER)),
+            lambda saved: self._apply(saved, winners.rows.drop(ORDER), winners.is_gathered),
             lambda saved: versions.applied(saved, VERSIONS),
         )
 
-    def _by_year(self, rows: DataFrame) -> Changes:
-        return Changes.of(rows, self.dataset.keys, F.year("date").cast("string"))
+    def _by_year(self, rows: DataFrame, is_gathered: bool = False) -> Changes:
+        return Changes.of(rows, self.dataset.keys, _year(), is_gathered)
 
     def _require_same_settings(self, current: Snapshot) -> None:
         chosen = self.table.choices(self.settings)
@@ -124,12 +137,12 @@ class StockPanelStore(Store):
     table = prepared.STOCK_PANEL
     WAITING, ROSTER = "waiting", "roster"
 
-    def _apply(self, current: Snapshot, rows: DataFrame) -> Snapshot:
+    def _apply(self, current: Snapshot, rows: DataFrame, is_gathered: bool = False) -> Snapshot:
         roster = rows.select("stock_id").limit(0)
         if CLEAN in current.tables:
             # Nothing is ever deleted, so a stock on the roster has been released for good.
             roster = current.read(self.ROSTER)
-            rows = overridden(current.read(self.WAITING), rows, self.dataset.keys)
+            rows = self._with_waiting(current.read(self.WAITING), rows, is_gathered)
         short = rows.groupBy("stock_id").count().where(F.col("count") < self.settings.min_history)
         held = short.join(roster, "stock_id", "left_anti").selectExpr("stock_id AS _held")
         held = broadcast_if_few(materialize(held, "held-stocks"))
@@ -137,11 +150,22 @@ class StockPanelStore(Store):
         waiting = rows.join(held, F.expr("stock_id = _held"), "left_semi")
         listed = roster.union(released.select("stock_id")).distinct()
         return current.side_by_side(
-            lambda saved: self._by_year(released).applied(saved, CLEAN),
+            lambda saved: self._by_year(released, is_gathered).applied(saved, CLEAN),
             lambda saved: saved.write(self.WAITING, waiting),
             lambda saved: saved.write(self.ROSTER, listed),
         )
 
+    def _with_waiting(self, waiting: DataFrame, rows: DataFrame, is_gathered: bool) -> DataFrame:
+        """The rows with the waiting ones that they do not replace.
+
+        Several steps read the result, so the delivered keys are compared once, beforehand.
+        """
+        replaced = materialize(shared_keys(waiting, rows, self.dataset.keys), "replaced-keys")
+        others = without_keys(waiting, broadcast_if_few(replaced))
+        if is_gathered:
+            others = others.withColumn("_year", _year()).hint("rebalance", "_year").drop("_year")
+        return others.unionByName(rows, allowMissingColumns=True)
+
 
 class FundamentalsStore(Store):
     """The fundamentals, whose set of columns follows the running missing shares.
@@ -166,18 +190,18 @@ class FundamentalsStore(Store):
         merged = super()._merge(self._counting(current, fresh), fresh)
         return merged.append(self.COUNTED, fresh.select(ORDER))
 
-    def _apply(self, current: Snapshot, rows: DataFrame) -> Snapshot:
+    def _apply(self, current: Snapshot, rows: DataFrame, is_gathered: bool = False) -> Snapshot:
         keys, coverage = self.dataset.keys, self._coverage(current)
         kept = coverage.kept(self.settings.max_missing_share)
         dropped = [name for name in coverage.n_values if name not in kept]
         if CLEAN in current.tables and kept != current.notes["kept"]:
             rows = overridden(current.read(CLEAN).join(current.read(self.SPARSE), keys), rows, keys)
-            rows = materialize(rows, "reports")
+            rows, is_gathered = materialize(rows, "reports"), False
             side_tables = current.tables.keys() - {CLEAN, self.SPARSE}
             current = replace(current, tables={name: current.tables[name] for name in side_tables})
 
         rows = with_absent_as_null(rows, [*kept, *dropped], "double")
-        clean = self._by_year(known_fields_then(rows, self.dataset, kept))
+        clean = self._by_year(known_fields_then(rows, self.dataset, kept), is_gathered)
         sparse = replace(clean, rows=rows.selectExpr(*keys, *map(quoted, dropped)))
         return current.noting(kept=kept).side_by_side(
             lambda saved: clean.applied(saved, CLEAN),
@@ -207,9 +231,9 @@ class RegimeStore(Store):
         """The clean factor returns."""
         return self.snapshot().read(self.RETURNS)
 
-    def _apply(self, current: Snapshot, rows: DataFrame) -> Snapshot:
-        rows = known_fields_then(rows, self.dataset)
-        merged, windows = self._by_year(rows).applied(current, self.RETURNS), self.settings.windows
+    def _apply(self, current: Snapshot, rows: DataFrame, is_gathered: bool = False) -> Snapshot:
+        rows, windows = known_fields_then(rows, self.dataset), self.settings.windows
+        merged = self._by_year(rows, is_gathered).applied(current, self.RETURNS)
         if CLEAN in current.tables:
             regimes = self._refreshed(merged, rows.select("date").distinct())
         else:
@@ -232,3 +256,7 @@ class RegimeStore(Store):
         returns = join_calendar(returns, needed.select("date"))
         recomputed = regimes_on_all_dates(returns, self.settings.windows).join(affected, "date")
         return saved.join(affected, "date", "left_anti").unionByName(recomputed)
+
+
+def _year() -> Column:
+    return F.year("date").cast("string")
