@@ -35,7 +35,7 @@ def attach_fundamentals(
     The merged panel is saved with all kept features; the headline items are returned.
     """
     inputs = Inputs(spark, data_dir, settings)
-    panel, reports = inputs.stock_panel(), inputs.fundamentals()
+    panel, reports = inputs.stock_panel(whole_rows=True), inputs.fundamentals()
     merged = with_reports(panel, reports, settings.publication_lag_months)
     saved = save_table(merged, output_path(spark, output_dir, "stocks_with_fundamentals"))
     saved = with_absent_as_null(saved, HEADLINE_ITEMS, "double")

@@ -12,11 +12,12 @@ from panelforge.datasets import STOCKS
 from panelforge.jobs import JOBS
 from panelforge.operators.recipes import sorted_stock_panel
 from panelforge.operators.upsert import not_yet_seen
+from panelforge.plans.features import merges
 from panelforge.plans.features.merges import with_reports
 from panelforge.plans.inputs import Inputs
 from panelforge.plans.quality.rows import rejections
 from panelforge.sources.scratch import materialize, shared_folder
-from tests.building import month_end, raw, rows_of
+from tests.building import month_end, raw, raw_table, rows_of, write_inputs
 
 
 def plan_of(frame) -> str:
@@ -116,6 +117,26 @@ def test_attaching_reports_takes_six_shuffles(spark, configure, small_dir):
     assert operators(plan_of(merged)).count("Exchange") == 6
 
 
+def test_reports_are_attached_without_sorting_a_whole_input_split(spark, tmp_path, monkeypatch):
+    save_table, plans = merges.save_table, []
+
+    def noted(rows, path):
+        plans.append(plan_of(rows))
+        return save_table(rows, path)
+
+    monkeypatch.setattr(merges, "save_table", noted)
+    stocks = [(1 + n // 48, month_end(1 + n % 24), n, "A") for n in range(50)]
+    data_dir = write_inputs(
+        tmp_path,
+        stock_monthly=raw_table("permno,date,ret,cusip", stocks),
+        firm_reports=raw_table("cusip,date,atq", [("A", "31/01/2020", 7)]),
+    )
+    merged = rows_of(merges.attach_fundamentals(spark, data_dir), "stock_return", "atq")
+    assert merged == [(n, 7 if n >= 27 else None) for n in range(24, 48)]
+    steps = operators(plans[0])
+    assert steps.index("Exchange") < steps.index("Sort")
+
+
 def test_only_the_needed_columns_are_read_and_each_is_converted_once(spark, small_dir):
     plan = plan_of(JOBS["stock_rolling_features"](spark, small_dir))
     assert "ReadSchema: struct<ord:bigint,permno:string,mthcaldt:string,mthret:string>" in plan
